@@ -5,7 +5,7 @@ zone, which moves any time that falls into that zone's daylight-saving gap. The
 never leave the zone-less type.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ MICROSECOND = timedelta(microseconds=1)
 EPOCH = datetime(1970, 1, 1)
 
 
+def midnight(day: date) -> datetime:
+    """The first moment of ``day``."""
+    return datetime.combine(day, time.min)
+
+
 def utc_literal(moment: datetime) -> Column:
     """A constant timestamp. A ``moment`` without a zone is taken to be in UTC."""
     if moment.tzinfo is not None:
@@ -51,3 +56,8 @@ def start_of_month(moment: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds as a decimal, exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Elapsed hours with their fraction."""
+    return seconds_between(start, end).cast("double") / 3600

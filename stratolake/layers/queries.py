@@ -1,12 +1,11 @@
 """Named queries that show each step of the layers on a data folder, without storing a table."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, local_time, year_week
 from stratolake.functions.rules import quality_columns
+from stratolake.functions.timestamps import midnight
 from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import bronze_key, to_bronze
 from stratolake.layers.gold import to_gold, with_daily_key
@@ -15,7 +14,7 @@ from stratolake.layers.silver import hourly_winners, to_silver
 from stratolake.sources import datasets
 from stratolake.sources.schemas import PLACE_DAY, READING_COLUMNS
 
-CLOCK = datetime.combine(datasets.RAW_DATE, time.min)
+CLOCK = midnight(datasets.RAW_DATE)
 
 
 def reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:

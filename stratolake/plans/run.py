@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
+from stratolake.functions.timestamps import midnight
 from stratolake.layers.bronze import SOURCE_SYSTEM
 
 
@@ -36,7 +37,7 @@ class Run:
     @property
     def clock(self) -> datetime:
         """The one time that all stages of this run write."""
-        return self.stamped_at or datetime.combine(self.run_date, time.min)
+        return self.stamped_at or midnight(self.run_date)
 
 
 @dataclass(frozen=True)

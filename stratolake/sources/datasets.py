@@ -6,8 +6,10 @@ Each table is one Parquet file or folder called ``<name>.parquet``.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratolake.sources import schemas
+from stratolake.sources.snapshots import stack_deliveries
 
 # The run dates of the exports that don't carry their own.
 RAW_DATE = date(2025, 1, 6)
@@ -30,6 +32,15 @@ def backlog_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DATED_READINGS).parquet(f"{data_dir}/backlog_readings.parquet")
 
 
+def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first, the next and the backlog exports in this order, as ``stack_deliveries`` has it."""
+    return stack_deliveries(
+        raw_readings(spark, data_dir).withColumn("run_date", F.lit(RAW_DATE)),
+        next_readings(spark, data_dir).withColumn("run_date", F.lit(NEXT_DATE)),
+        backlog_readings(spark, data_dir),
+    )
+
+
 def reshaped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export made after the source changed its schema, read as it is."""
     return spark.read.parquet(f"{data_dir}/reshaped_readings.parquet")

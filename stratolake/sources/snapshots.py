@@ -3,6 +3,7 @@
 import re
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from stratolake.sources.locations import Location
 
+DELIVERY = ("export", "run_date")
+
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -66,3 +69,12 @@ class Snapshots:
 def with_source_file(rows: DataFrame) -> DataFrame:
     """Rows read from files, with the path of each row's file in ``source_file``."""
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def stack_deliveries(*exports: DataFrame) -> DataFrame:
+    """Exports that have a ``run_date`` as one table, each with its position in ``export``.
+
+    Together, the two ``DELIVERY`` columns name a snapshot and put snapshots in order.
+    """
+    numbered = [rows.withColumn("export", F.lit(position)) for position, rows in enumerate(exports)]
+    return reduce(DataFrame.unionByName, numbered)
