@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite
+from stratolake.functions.rules import IMPOSSIBLE_TEMPERATURE
 from stratolake.sources.schemas import PLACE_DAY
 
 
@@ -27,3 +28,9 @@ def daily_series(days: DataFrame, *measures: str) -> DataFrame:
     for measure in measures:
         series = series.where(is_finite(F.col(measure)))
     return series
+
+
+def possible_days(days: DataFrame) -> DataFrame:
+    """The daily rows whose mean temperature is physically possible; others would wreck a fit."""
+    limits = IMPOSSIBLE_TEMPERATURE
+    return days.where(F.col("avg_temperature").between(limits.lower_limit, limits.upper_limit))
