@@ -36,7 +36,8 @@ def top_with_group_size(
     The count is an aggregate of its own: as a window it would pull each whole group into a task.
     """
     sizes = rows.groupBy(*group).agg(F.count("*").alias(size))
-    return join_null_safe(top_per_group(rows, group, order, count, rank), sizes, group)
+    top = top_per_group(rows, group, order, count, rank)
+    return join_null_safe(top, sizes, group).select(*top.columns, size)
 
 
 def drop_copies(rows: DataFrame, identity: Sequence[str] = ("id",)) -> DataFrame:
