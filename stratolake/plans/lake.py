@@ -21,7 +21,8 @@ BUILT_FROM = {
 }
 KEYED_LAYERS = ("bronze", "silver", "gold", "bi")
 LAYERS = ("staging", *KEYED_LAYERS, "city_summary", "weekly_rollup")
-FOLDERS = ("raw", *LAYERS, "quarantine")
+TABLES = (*LAYERS, "quarantine")
+FOLDERS = ("raw", *TABLES)
 
 
 class Lake:

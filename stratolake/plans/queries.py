@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stratolake.history.restatements import restated_days
 from stratolake.layers.bronze import to_bronze
 from stratolake.layers.gold import to_gold, with_daily_key
+from stratolake.layers.staging import rows_per_file
 from stratolake.plans import stages
 from stratolake.plans.audit import audit_grain, layer_row_counts, merge_conflicts_of
 from stratolake.plans.daily import backfill, run_daily_job
@@ -20,6 +21,7 @@ from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import Lake, scratch_lake
 from stratolake.plans.run import Run
 from stratolake.sources import datasets
+from stratolake.sources.schemas import READINGS
 from stratolake.sources.scratch import scratch_folder
 from stratolake.sources.snapshots import with_source_file
 
@@ -30,10 +32,19 @@ RESHAPED_RUN = Run(datasets.RESHAPED_DATE)
 Stage = Callable[[Lake, Run], object]
 
 
+def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog read back from its dated folders, each row with its file and run date."""
+    return _with_backlog(scratch_lake(spark), data_dir).snapshots.read_all(READINGS)
+
+
+def source_file_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each file of the backlog's dated folders."""
+    return rows_per_file(snapshot_scan(spark, data_dir))
+
+
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the earliest and then the latest backlog snapshot: only the latest remains."""
-    lake = scratch_lake(spark)
-    lake.snapshots.publish_by_date(datasets.backlog_readings(spark, data_dir))
+    lake = _with_backlog(scratch_lake(spark), data_dir)
     dates = lake.snapshots.dates()
     for run_date in dates[:1] + dates[-1:]:
         stages.run_staging(lake, Run(run_date))
@@ -138,12 +149,10 @@ def daily_run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a first run and a backfill of all backlog snapshots."""
-    lake = scratch_lake(spark)
+    lake = _with_backlog(scratch_lake(spark), data_dir)
     first_export = with_source_file(datasets.raw_readings(spark, data_dir))
     stages.stage_snapshot(lake, FIRST_RUN, first_export)
     run_daily_job(lake, FIRST_RUN)
-
-    lake.snapshots.publish_by_date(datasets.backlog_readings(spark, data_dir))
     if dates := lake.snapshots.dates():
         backfill(lake, dates[0], dates[-1])
     return lake.gold.read()
@@ -215,6 +224,11 @@ def _from_archive(spark: SparkSession, data_dir: str, stage: Stage) -> Lake:
     return lake
 
 
+def _with_backlog(lake: Lake, data_dir: str) -> Lake:
+    lake.snapshots.publish_by_date(datasets.backlog_readings(lake.spark, data_dir))
+    return lake
+
+
 def _with_two_snapshots(lake: Lake, data_dir: str) -> Lake:
     lake.snapshots.publish(datasets.raw_readings(lake.spark, data_dir), FIRST_RUN.run_date)
     lake.snapshots.publish(datasets.next_readings(lake.spark, data_dir), SECOND_RUN.run_date)
