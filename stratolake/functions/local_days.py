@@ -19,6 +19,9 @@ CITY_ZONES = {
 DEFAULT_ZONE = "Australia/Sydney"
 DAY_STARTS_AT = timedelta(hours=6)
 
+# In any zone, a reporting day and the UTC dates of its readings are at most this far apart.
+MAX_DAYS_FROM_UTC = 2
+
 
 def local_time(timestamp: Column, zone: Column) -> Column:
     """The wall time in ``zone`` of a UTC timestamp, daylight saving applied."""

@@ -38,11 +38,7 @@ def rounded_mean(column: str) -> Column:
     extreme = f"sum(if({moderate}, 0, {value}))"
     count = f"nullif(count({value}), 0)"
 
-    total = (
-        f"(cast({hundredths} * 0.01 as decimal(19,2))"
-        f" + coalesce(cast({longer} as decimal(37,20)), 0))"
-    )
-    rounded_hundredths = f"(abs({total}) div 0.005 + {count}) div (2 * {count})"
-    exact = f"if({total} < 0, -1, 1) * ({rounded_hundredths}) / 100"
-    floating = f"round(({extreme} + {total}) / {count}, 2)"
-    return F.expr(f"if({extreme} = 0, {exact}, {floating})")
+    # Cutting the total to whole half hundredths never moves its mean across a rounding boundary.
+    total = f"cast({longer} as decimal(37,20)) + cast({hundredths} * 0.01 as decimal(19,2))"
+    half_hundredths = f"coalesce(({total}) div 0.005, 2 * {hundredths})"
+    return F.expr(f"round({half_hundredths} / (200 * {count}) + {extreme} / {count}, 2)")

@@ -3,16 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def squeeze_spaces(text: Column) -> Column:
     """Each run of Unicode white space made one space, with none at either end."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
 def clean_category(text: Column) -> Column:
     """A weather category in lower case, without outer Unicode white space; null if empty."""
-    # The look-behind keeps the search linear on long inner runs of white space.
-    stripped = F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
-    return F.nullif(F.lower(stripped), F.lit(""))
+    return F.nullif(F.lower(F.btrim(text, F.lit(WHITE_SPACE))), F.lit(""))

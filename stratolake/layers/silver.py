@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.rules import DEFAULT_RULES, VALID, RangeRule, quality_columns
@@ -18,11 +18,6 @@ _TIE_BREAKERS = (
 )
 
 
-def city_hour() -> Column:
-    """Silver's grain as one value: the exact city and the number of the UTC clock hour."""
-    return F.struct("city", hour_number(F.col("timestamp")).alias("hour"))
-
-
 def hourly_winners(readings: DataFrame) -> DataFrame:
     """The earliest reading of each city and UTC hour, whatever its country or quality.
 
@@ -30,7 +25,8 @@ def hourly_winners(readings: DataFrame) -> DataFrame:
     smallest first and nulls last, so the choice never depends on the order of the input.
     """
     ties = [F.asc_nulls_last(name) for name in _TIE_BREAKERS if name in readings.columns]
-    return first_per_group(readings, [hour_number(F.col("timestamp")), "city"], ["timestamp", *ties])
+    city_hour = [hour_number(F.col("timestamp")), "city"]
+    return first_per_group(readings, city_hour, ["timestamp", *ties])
 
 
 def flagged_winners(readings: DataFrame, rules: Sequence[RangeRule] = DEFAULT_RULES) -> DataFrame:

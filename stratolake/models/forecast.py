@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import finite_or_null
 from stratolake.models.seasons import with_time_terms
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 from stratolake.operators.regression import fitted_value, least_squares
 from stratolake.sources.schemas import PLACE, PLACE_DAY
 from stratolake.sources.scratch import materialize
@@ -71,7 +71,7 @@ def _examples(days: DataFrame, cycles: DataFrame) -> DataFrame:
     recent_anomaly = F.avg(temperature - season).over(history.rangeBetween(-_RECENT_DAYS, -1))
     two_days_ago = F.max(temperature).over(history.rangeBetween(-2, -2))
     return (
-        join_null_safe(with_time_terms(daily_series(days, "avg_temperature")), cycles, PLACE, "left")
+        balanced_join(with_time_terms(daily_series(days, "avg_temperature")), cycles, PLACE, "left")
         .withColumns({"day": F.unix_date("reporting_day"), "normal": fitted_value(_WAVE)})
         .withColumn("previous_temperature", F.max(temperature).over(history.rangeBetween(-1, -1)))
         .select(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 from stratolake.sources.scratch import materialize_counted
 
 
@@ -60,4 +60,4 @@ def _survivors(
         .where("_low < _high and greatest(_high - _mean, _mean - _low) > _reach")
     )
     within_reach = F.abs(F.col(value) - F.col("_mean")) <= F.col("_reach")
-    return join_null_safe(rows, limits, group).where(within_reach).select(*group, value)
+    return balanced_join(rows, limits, group).where(within_reach).select(*group, value)

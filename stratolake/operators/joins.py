@@ -1,4 +1,4 @@
-"""Joins in which null is a value like any other."""
+"""A join that stays balanced when one key holds much of a side."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(
+def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that null keys match each other.
+    """Like ``left.join(right, keys, how)``, but null keys match and a hot key gets split.
 
-    The keys are compared as one struct, which is never null itself, so this stays an ordinary
-    equi-join that adaptive execution can broadcast or split where it is skewed.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
+    and nothing after the join relies on its partitioning. A plain join with a side that was just
+    grouped by the same keys fails that test and leaves the hot key to one task. For a null-safe
+    comparison Spark shuffles on columns of its own, so both conditions always hold.
     """
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_keys", F.struct(*keys)).drop(*keys)
-
-    return packed(left).join(packed(right), "_keys", how).select("_keys.*", "*").drop("_keys")
+    twins = {key: f"_right_{key}" for key in keys}
+    same_keys = " and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(same_keys), how)
+    if how.startswith(("full", "right", "outer")):
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())

@@ -1,92 +1,134 @@
-"""Upserts, written as joins so that they work on plain Parquet."""
+"""Upserts and scoped replacements that work on plain Parquet.
 
-from pyspark.sql import Column, DataFrame
+Both upserts give the rows of a table after a source is merged into it on a key:
+
+* A source row replaces each stored row with its key in all columns; repeats stay as many.
+* Source rows with a new or null key are appended, repeats included.
+* Nothing is deleted.
+* A stored key that the source holds more than once is a conflict. Its stored rows stay, and its
+  source rows come back with ``SET_ASIDE`` true.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratolake.sources.schemas import require_same_columns
-from stratolake.sources.table import SET_ASIDE
+from stratolake.operators.joins import balanced_join
+from stratolake.sources.schemas import SET_ASIDE, require_same_columns
+
+# How to work out, for a row of a table, those columns of a scope that the table lacks.
+Grain = dict[str, Column]
 
 
 class MergeConflictError(ValueError):
-    """A strict merge found a stored key that the source holds more than once."""
+    """The source of a strict merge holds a stored key more than once."""
 
 
-def shared_keys(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The non-null keys on both sides, with ``stored_rows`` and ``source_rows``.
+def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Merge by joins, which suits a source that is small beside the table, and any hot key.
 
-    Only keys are shuffled, after each task has counted its own.
+    The right side of each join has one row per non-null key, so no join multiplies rows.
     """
-    keys = stored.select(key, F.lit(True).alias("is_stored")).unionByName(
-        source.select(key, F.lit(False).alias("is_stored"))
+    offers = _shared_keys(stored, source, key).select(key, F.col("source_rows").alias("_offers"))
+    offered = balanced_join(source, offers, [key], "left")
+    whole_row = F.struct(*stored.columns)
+
+    updates = offered.where("_offers = 1").select(key, whole_row.alias("_update"))
+    updated = (
+        balanced_join(stored, updates, [key], "left")
+        .select(F.coalesce("_update", whole_row).alias("_row"))
+        .select("_row.*", F.lit(False).alias(SET_ASIDE))
     )
-    return (
-        keys.groupBy(key)
-        .agg(
-            F.count(F.when(F.col("is_stored"), F.col(key))).alias("stored_rows"),
-            F.count_if(~F.col("is_stored")).alias("source_rows"),
-        )
-        .where("stored_rows > 0 and source_rows > 0")
+    new_or_conflicting = offered.where("_offers is null or _offers > 1").select(
+        *stored.columns, F.isnotnull("_offers").alias(SET_ASIDE)
     )
+    return updated.unionByName(new_or_conflicting)
 
 
-def conflicting_keys(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The stored keys that the source holds more than once, which leaves their update unclear."""
-    return shared_keys(stored, source, key).where("source_rows > 1")
+def upsert_in_one_pass(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Merge by a window, which reads and shuffles each side only once.
 
+    The rows of a key meet in one task, so this is for tables whose grain leaves each key only a
+    few of them. Rows without a key may be many; they are spread out by their content.
+    """
+    spread = F.when(F.isnull(key), F.xxhash64(*stored.columns))
+    same_key = Window.partitionBy(key, spread)
+    counts = {name: count.over(same_key) for name, count in _rows_per_side(key).items()}
+    copies = "case when source_rows != 1 then 1 when _is_stored then 0 else stored_rows end"
+    return (
+        _both_sides(stored, source)
+        .withColumns(counts)
+        .withColumn("_copies", F.expr(f"if(stored_rows = 0, 1, {copies})").cast("int"))
+        .withColumn("_copy", F.expr("explode(array_repeat(0, _copies))"))
+        .select(
+            *stored.columns,
+            F.expr("not _is_stored and stored_rows > 0 and source_rows > 1").alias(SET_ASIDE),
+        )
+    )
 
-def upsert(stored: DataFrame, source: DataFrame, key: str, strict: bool = False) -> DataFrame:
-    """The rows of a table after ``source`` is merged into it on ``key``.
 
-    * A source row replaces each stored row with its key in all columns; repeats stay as many.
-    * Source rows with a new or null key are appended, repeats included.
-    * Nothing is deleted.
-    * For a conflicting key the stored rows stay, and the source rows come back with
-      ``SET_ASIDE`` true. With ``strict``, a conflict raises ``MergeConflictError`` instead.
+def conflicts(stored: DataFrame, source: DataFrame, key: str, *labels: str) -> DataFrame:
+    """The conflicting keys with ``source_rows``, ``stored_rows`` and ``source_versions``.
 
-    The right side of each join has one row per key, so no join multiplies rows, and adaptive
-    execution can split a key that fills much of the left side.
+    The last counts a key's distinct source rows, so 1 means that they are mere repeats.
+    ``labels`` are columns that depend on the key alone; they follow it.
     """
-    require_same_columns(stored.schema, source.schema)
-    if strict:
-        examples = [row[key] for row in conflicting_keys(stored, source, key).take(3)]
-        if examples:
-            raise MergeConflictError(f"the source repeats stored keys, such as {examples}")
-
-    matches = shared_keys(stored, source, key).select(key, F.col("source_rows").alias("_offers"))
-    offered = source.join(matches, key, "left")
-    whole_row = F.struct(*stored.columns)
-
-    updates = offered.where("_offers = 1").select(key, whole_row.alias("_update"))
-    updated = (
-        stored.join(updates, key, "left")
-        .select(F.coalesce("_update", whole_row).alias("_row"))
-        .select("_row.*", F.lit(False).alias(SET_ASIDE))
+    count = F.count("*")
+    repeated = (
+        source.where(F.isnotnull(key))
+        .groupBy(*source.columns)
+        .agg(count.alias("_copies"))
+        .groupBy(key, *labels)
+        .agg(F.sum("_copies").alias("source_rows"), count.alias("source_versions"))
+        .where("source_rows > 1")
     )
-    new_or_conflicting = offered.where("_offers is null or _offers > 1").withColumn(
-        SET_ASIDE, F.isnotnull("_offers")
+    held = stored.groupBy(key).agg(count.alias("stored_rows"))
+    return repeated.join(held, key).select(
+        key, *labels, "source_rows", "stored_rows", "source_versions"
     )
-    return updated.unionByName(new_or_conflicting.drop("_offers"))
 
 
-def upsert_unique(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """``upsert`` with a single join, for sides that never repeat a non-null key."""
-    require_same_columns(stored.schema, source.schema)
-    return source.unionByName(stored.join(source.select(key), key, "left_anti"))
+def refuse_conflicts(stored: DataFrame, source: DataFrame, key: str) -> None:
+    """Raise ``MergeConflictError`` if merging ``source`` would set any of its rows aside."""
+    conflicting = _shared_keys(stored, source, key).where("source_rows > 1")
+    if examples := [row[key] for row in conflicting.take(3)]:
+        raise MergeConflictError(f"the source repeats stored keys, such as {examples}")
 
 
-def rows_in_scope(rows: DataFrame, scope: DataFrame, scope_of: Column) -> DataFrame:
-    """The rows whose ``scope_of`` occurs in the one-column table ``scope``."""
-    return _match_scope(rows, scope, scope_of, "left_semi")
+def rows_in_scope(rows: DataFrame, scope: DataFrame, grain: Grain | None = None) -> DataFrame:
+    """The rows that agree with a row of ``scope`` in all of its columns; null equals null."""
+    return _match_scope(rows, scope, grain, "left_semi")
 
 
 def replace_scope(
-    stored: DataFrame, source: DataFrame, scope: DataFrame, scope_of: Column
+    stored: DataFrame, source: DataFrame, scope: DataFrame, grain: Grain | None = None
 ) -> DataFrame:
     """Remove the stored rows in ``scope`` and add ``source``. Unlike an upsert, this deletes."""
     require_same_columns(stored.schema, source.schema)
-    return _match_scope(stored, scope, scope_of, "left_anti").unionByName(source)
+    return _match_scope(stored, scope, grain, "left_anti").unionByName(source)
+
+
+def _both_sides(stored: DataFrame, source: DataFrame) -> DataFrame:
+    require_same_columns(stored.schema, source.schema)
+    return stored.withColumn("_is_stored", F.lit(True)).unionByName(
+        source.withColumn("_is_stored", F.lit(False))
+    )
+
+
+def _rows_per_side(key: str) -> dict[str, Column]:
+    """Aggregates over ``_both_sides``. Null keys aren't counted, so they never match."""
+    return {
+        "stored_rows": F.expr(f"count(if(_is_stored, `{key}`, null))"),
+        "source_rows": F.expr(f"count(if(_is_stored, null, `{key}`))"),
+    }
+
+
+def _shared_keys(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The keys on both sides. Only keys are shuffled, after each task has counted its own."""
+    counts = [count.alias(name) for name, count in _rows_per_side(key).items()]
+    counted = _both_sides(stored, source).groupBy(key).agg(*counts)
+    return counted.where("stored_rows > 0 and source_rows > 0")
 
 
-def _match_scope(rows: DataFrame, scope: DataFrame, scope_of: Column, how: str) -> DataFrame:
-    scoped = rows.withColumn("_scope", scope_of)
-    return scoped.join(scope.toDF("_scope"), "_scope", how).drop("_scope")
+def _match_scope(rows: DataFrame, scope: DataFrame, grain: Grain | None, how: str) -> DataFrame:
+    matched = balanced_join(rows.withColumns(grain or {}), scope, scope.columns, how)
+    return matched.select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 
 Columns = Sequence[str | Column]
 
@@ -37,7 +37,7 @@ def top_with_group_size(
     """
     sizes = rows.groupBy(*group).agg(F.count("*").alias(size))
     top = top_per_group(rows, group, order, count, rank)
-    return join_null_safe(top, sizes, group).select(*top.columns, size)
+    return balanced_join(top, sizes, group).select(*top.columns, size)
 
 
 def drop_copies(rows: DataFrame, identity: Sequence[str] = ("id",)) -> DataFrame:

@@ -11,7 +11,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 
 # A column counts as a combination of earlier ones if they leave less of its variance than this.
 _MIN_OWN_VARIANCE = 1e-12
@@ -59,7 +59,7 @@ def with_mahalanobis(rows: DataFrame, group: Sequence[str], columns: Sequence[st
     is 0, the distance is null.
     """
     indexes = range(len(columns))
-    scored = join_null_safe(rows, _factor(rows, group, columns, {}), group)
+    scored = balanced_join(rows, _factor(rows, group, columns, {}), group)
     for j, name in enumerate(columns):
         explained = "".join(f" - _slope_{i}_{j} * _residual_{i}" for i in range(j))
         scored = scored.withColumn(f"_residual_{j}", F.expr(f"`{name}` - _mean_{j}{explained}"))

@@ -8,14 +8,12 @@ from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
 
-from stratolake.plans.lake import Lake
+from stratolake.plans.lake import REPORTS, Lake
 from stratolake.plans.run import Run, StageReport
 from stratolake.plans.stages import STAGES, run_staging
 
 log = logging.getLogger(__name__)
 
-REPORTS = ("city_summary", "weekly_rollup")
-
 
 @dataclass(frozen=True)
 class Backfill:
@@ -34,7 +32,17 @@ def run_daily_job(lake: Lake, run: Run, rerun: bool = False) -> list[StageReport
     and never applies one twice. ``rerun`` stages the snapshot afresh, which runs all stages anew.
     A stage that fails raises, so those that depend on it don't run.
     """
-    return _up_to_gold(lake, run, rerun) + _catch_up_together(lake, run, ("bi", *REPORTS))
+    return _stage_unless_staged(lake, run, rerun) + finish_run(lake, run)
+
+
+def finish_run(lake: Lake, run: Run, with_reports: bool = True) -> list[StageReport]:
+    """Run, in order, the stages after staging whose table lags behind its input."""
+    done = []
+    for name in ("bronze", "silver", "gold"):
+        if lake.versions_behind(name):
+            done.append(STAGES[name](lake, run))
+    from_gold = ("bi", *REPORTS) if with_reports else ("bi",)
+    return done + _run_together(lake, run, list(filter(lake.versions_behind, from_gold)))
 
 
 def run_reports(lake: Lake, run: Run) -> list[StageReport]:
@@ -42,41 +50,47 @@ def run_reports(lake: Lake, run: Run) -> list[StageReport]:
     return _run_together(lake, run, REPORTS)
 
 
-def backfill(lake: Lake, first: date, last: date, settings: Run | None = None) -> Backfill:
+def backfill(
+    lake: Lake, first: date, last: date, settings: Run | None = None, rerun: bool = False
+) -> Backfill:
     """Load the snapshots from ``first`` to ``last`` as if the job had run on each of their days.
 
     Dates without a snapshot are skipped and reported. The reports keep no history, so they are
-    rebuilt only once, at the end.
+    rebuilt only once, at the end. A backfill that is started again goes on from the date at which
+    it stopped; ``rerun`` makes it begin at ``first`` all the same.
     """
     if first > last:
         raise ValueError(f"the first date {first} lies after the last date {last}")
     landed = set(lake.snapshots.dates())
     span = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    loaded = [day for day in span if day in landed]
     missing = [day for day in span if day not in landed]
     if missing:
         log.warning("no snapshot for %s", ", ".join(map(str, missing)))
 
+    due = [day for day in span if day in landed]
+    if not rerun:
+        due = due[_finished_dates(lake, due) :]
     stages = []
-    for day in loaded:
+    for day in due:
         run = replace(settings or Run(), run_date=day)
-        stages += _up_to_gold(lake, run, rerun=False)
-        stages += _catch_up_together(lake, run, ("bi", *REPORTS) if day == loaded[-1] else ("bi",))
-    return Backfill(loaded, missing, stages)
+        stages += _stage_unless_staged(lake, run, rerun)
+        stages += finish_run(lake, run, with_reports=day == due[-1])
+    return Backfill(due, missing, stages)
 
 
-def _up_to_gold(lake: Lake, run: Run, rerun: bool) -> list[StageReport]:
-    done = []
-    if rerun or lake.staging.version().tags.get("run_date") != run.run_date.isoformat():
-        done.append(run_staging(lake, run))
-    for name in ("bronze", "silver", "gold"):
-        if lake.versions_behind(name):
-            done.append(STAGES[name](lake, run))
-    return done
+def _stage_unless_staged(lake: Lake, run: Run, rerun: bool) -> list[StageReport]:
+    if rerun or lake.staged_dates(1) != [run.run_date]:
+        return [run_staging(lake, run)]
+    return []
 
 
-def _catch_up_together(lake: Lake, run: Run, names: Sequence[str]) -> list[StageReport]:
-    return _run_together(lake, run, [name for name in names if lake.versions_behind(name)])
+def _finished_dates(lake: Lake, due: list[date]) -> int:
+    """How many of ``due`` an earlier attempt got past, if the last dates staged are its first."""
+    staged = lake.staged_dates(len(due))
+    if not staged or staged[-1] not in due:
+        return 0
+    begun = due[: due.index(staged[-1]) + 1]
+    return len(begun) - 1 if staged[-len(begun) :] == begun else 0
 
 
 def _run_together(lake: Lake, run: Run, names: Sequence[str]) -> list[StageReport]:

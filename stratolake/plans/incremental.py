@@ -1,65 +1,58 @@
 """Updates whose cost follows the size of a delivery rather than the size of the table."""
 
-from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
-from stratolake.functions.rules import DEFAULT_RULES, RangeRule
-from stratolake.functions.timestamps import HOUR, MICROSECOND, start_of_hour
+from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
+from stratolake.functions.timestamps import HOUR, MICROSECOND, hour_number, start_of_hour
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import city_hour, to_silver
-from stratolake.operators.merge import replace_scope, rows_in_scope
-from stratolake.sources.partitioning import days_of, with_adjacent_days
+from stratolake.layers.silver import to_silver
+from stratolake.operators.merge import Grain, replace_scope, rows_in_scope
+from stratolake.plans.run import Run
+from stratolake.sources.partitioning import Delivery
 from stratolake.sources.table import Table, Tags, WriteCounts
 
 
 def refresh_silver_hours(
-    bronze: Table,
-    silver: Table,
-    delivered: DataFrame,
-    clock: datetime,
-    rules: Sequence[RangeRule] = DEFAULT_RULES,
-    tags: Tags | None = None,
+    bronze: Table, silver: Table, delivery: Delivery, run: Run, tags: Tags | None = None
 ) -> WriteCounts:
-    """Choose the winner anew for each city hour in ``delivered``, removing the former one."""
-    hours = _touched_hours(delivered)
-    days = days_of(delivered, "timestamp")
-    winners = to_silver(rows_in_scope(bronze.read(days), hours, city_hour()), clock, rules)
-    replace = partial(replace_scope, scope=hours, scope_of=city_hour())
-    return silver.update(winners, replace, days, tags)
+    """Choose the winner anew for each city hour of ``delivery``, removing the former one."""
+    hours = _touched_hours(delivery)
+    contenders = rows_in_scope(bronze.read(delivery.days), hours, _by_hour())
+    replace = partial(replace_scope, scope=hours, grain=_by_hour())
+    return silver.update(to_silver(contenders, run.clock, run.rules), replace, delivery.days, tags)
 
 
 def refresh_gold_days(
-    silver: Table,
-    gold: Table,
-    delivered: DataFrame,
-    clock: datetime,
-    calendar: ReportingCalendar = DEFAULT_CALENDAR,
-    tags: Tags | None = None,
+    silver: Table, gold: Table, delivery: Delivery, run: Run, tags: Tags | None = None
 ) -> WriteCounts:
-    """Recompute each city day that ``delivered`` can change, removing those left empty.
+    """Recompute each city day that ``delivery`` can change, removing those left empty.
 
     The scope leaves out the country, because an hour's new winner can name another one. It takes
     the days of both ends of each hour, because in a half-hour zone an hour can straddle two days
     and the displaced winner may lie in the other.
     """
-    start = start_of_hour(F.col("touched.hour"))
-    ends = F.explode(F.array(start, start + F.lit(HOUR - MICROSECOND))).alias("timestamp")
-    day = calendar.day_in_city(F.col("timestamp"), F.col("city"))
-    city_day = F.struct("city", day.alias("reporting_day"))
-    scope = _touched_hours(delivered).select("touched.city", ends).select(city_day).distinct()
+    by_day = {"reporting_day": run.calendar.day_in_city(F.col("timestamp"), F.col("city"))}
+    start = start_of_hour(F.col("hour"))
+    city_days = (
+        _touched_hours(delivery)
+        .withColumn("timestamp", F.explode(F.array(start, start + F.lit(HOUR - MICROSECOND))))
+        .withColumns(by_day)
+        .select("reporting_day", "city")
+        .distinct()
+    )
 
-    # In any zone, a reporting day and the UTC dates of its readings are at most two days apart.
-    gold_days = with_adjacent_days(days_of(delivered, "timestamp"), reach=2)
-    readings = silver.read(with_adjacent_days(gold_days, reach=2))
-    figures = to_gold(rows_in_scope(readings, scope, city_day), clock, calendar)
-    replace = partial(replace_scope, scope=scope, scope_of=F.struct("city", "reporting_day"))
-    return gold.update(figures, replace, gold_days, tags)
+    nearby = silver.read(delivery.days_within(2 * MAX_DAYS_FROM_UTC))
+    figures = to_gold(rows_in_scope(nearby, city_days, by_day), run.clock, run.calendar)
+    replace = partial(replace_scope, scope=city_days)
+    return gold.update(figures, replace, delivery.days_within(MAX_DAYS_FROM_UTC), tags)
 
 
-def _touched_hours(delivered: DataFrame) -> DataFrame:
-    return delivered.select(city_hour().alias("touched")).distinct()
+def _by_hour() -> Grain:
+    return {"hour": hour_number(F.col("timestamp"))}
+
+
+def _touched_hours(delivery: Delivery) -> DataFrame:
+    return delivery.rows.withColumns(_by_hour()).select("hour", "city").distinct()

@@ -1,6 +1,7 @@
 """Where the layers are stored and which is built from which."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,8 @@ BUILT_FROM = {
     "weekly_rollup": "gold",
 }
 KEYED_LAYERS = ("bronze", "silver", "gold", "bi")
-LAYERS = ("staging", *KEYED_LAYERS, "city_summary", "weekly_rollup")
+REPORTS = ("city_summary", "weekly_rollup")
+LAYERS = ("staging", *KEYED_LAYERS, *REPORTS)
 TABLES = (*LAYERS, "quarantine")
 FOLDERS = ("raw", *TABLES)
 
@@ -62,14 +64,39 @@ class Lake:
         """A table by its name."""
         return getattr(self, name)
 
-    def lineage(self, name: str) -> Tags:
-        """Tags for a write to the table ``name`` that say which state of its input it reflects."""
-        return {"input_version": self.table(BUILT_FROM[name]).version().number}
+    def staged_dates(self, count: int) -> list[date]:
+        """The run dates of the last ``count`` snapshots that were staged, in that order."""
+        numbers = range(self.staging.version().number, 0, -1)[:count]
+        versions = [self.staging.past_version(number) for number in reversed(numbers)]
+        return [date.fromisoformat(version.tags["run_date"]) for version in versions]
+
+    def lineage(self, name: str, snapshot_only: bool = False) -> Tags:
+        """Tags for a write that brings the table ``name`` up to its stored input.
+
+        ``snapshot_only`` records that the write changes only what the staged snapshot touches.
+        """
+        tags = {"input_version": self.table(BUILT_FROM[name]).version().number}
+        return tags | {"scope": self.staging.version().number} if snapshot_only else tags
+
+    def present_lineage(self, name: str) -> Tags:
+        """Tags for a write that brings the table ``name`` no closer to its stored input."""
+        return {"input_version": self.table(name).version().tags.get("input_version", 0)}
 
     def versions_behind(self, name: str) -> int:
         """How many writes its input has had since the table ``name`` was last brought up to it."""
-        reflected = self.table(name).version().tags.get("input_version", 0)
-        return self.table(BUILT_FROM[name]).version().number - reflected
+        return self.lineage(name)["input_version"] - self.present_lineage(name)["input_version"]
+
+    def lacks_only_the_snapshot(self, name: str) -> bool:
+        """Whether the staged snapshot accounts for all that the table ``name`` hasn't seen yet.
+
+        It doesn't on a first load or after an abandoned run.
+        """
+        scope = self.table(BUILT_FROM[name]).version().tags.get("scope")
+        return (
+            self.table(name).exists()
+            and self.versions_behind(name) == 1
+            and scope == self.staging.version().number
+        )
 
 
 def scratch_lake(spark: SparkSession) -> Lake:

@@ -1,26 +1,26 @@
-"""Named queries that run the job on a data folder and return a table it stored.
+"""Named queries that run stages of the job on a data folder and return what they stored.
 
-Each works in a lake of its own in the shared scratch space, so it is safe beside production.
+Each works in a lake of its own in the shared scratch space, so it is safe beside production. A
+query about one layer stores that layer and the one it reads; those further up are only planned.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.history.restatements import restated_days
-from stratolake.layers.bronze import to_bronze
-from stratolake.layers.gold import to_gold, with_daily_key
+from stratolake.layers.gold import with_daily_key
 from stratolake.layers.staging import rows_per_file
-from stratolake.plans import stages
-from stratolake.plans.audit import audit_grain, layer_row_counts, merge_conflicts_of
-from stratolake.plans.daily import backfill, run_daily_job
+from stratolake.plans import audit, stages
+from stratolake.plans.daily import backfill, finish_run, run_daily_job
 from stratolake.plans.drill import stop_while_writing
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import Lake, scratch_lake
+from stratolake.plans.preview import Layers, pending_conflicts, pending_restatements
 from stratolake.plans.run import Run
 from stratolake.sources import datasets
+from stratolake.sources.partitioning import Delivery
 from stratolake.sources.schemas import READINGS
 from stratolake.sources.scratch import scratch_folder
 from stratolake.sources.snapshots import with_source_file
@@ -29,8 +29,6 @@ FIRST_RUN = Run(datasets.RAW_DATE)
 SECOND_RUN = Run(datasets.NEXT_DATE)
 RESHAPED_RUN = Run(datasets.RESHAPED_DATE)
 
-Stage = Callable[[Lake, Run], object]
-
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog read back from its dated folders, each row with its file and run date."""
@@ -73,48 +71,64 @@ def bronze_conform_reshaped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the next snapshot has been upserted into it."""
-    return _after_two_runs(spark, data_dir).bronze.read()
+    return _after_two_runs(spark, data_dir, later_stages=()).bronze.read()
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after its first load from bronze."""
-    return _after_first_run(spark, data_dir, stages.run_silver).silver.read()
+    return _after_first_run(spark, data_dir, ["silver"]).silver.read()
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a second upsert; winners that late readings displaced are still there."""
-    return _after_two_runs(spark, data_dir, stages.run_silver).silver.read()
+    return _after_two_runs(spark, data_dir, ["silver"]).silver.read()
 
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after its first load from silver."""
-    return _after_first_run(spark, data_dir, stages.run_silver, stages.run_gold).gold.read()
+    lake = scratch_lake(spark)
+    stages.run_silver(lake, FIRST_RUN, _first_layers(spark, data_dir).bronze)
+    stages.run_gold(lake, FIRST_RUN)
+    return lake.gold.read()
 
 
 def gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a second upsert; days that lost all valid readings keep their old row."""
-    return _after_two_runs(spark, data_dir, stages.run_silver, stages.run_gold).gold.read()
+    lake = scratch_lake(spark)
+    for run, layers in _layers_by_run(spark, data_dir):
+        stages.run_silver(lake, run, layers.bronze)
+        stages.run_gold(lake, run)
+    return lake.gold.read()
 
 
 def bi_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table after its first load, from the archived days."""
-    return _from_archive(spark, data_dir, stages.run_bi).bi.read()
+    lake = scratch_lake(spark)
+    stages.run_bi(lake, FIRST_RUN, with_daily_key(datasets.daily_archive(spark, data_dir)))
+    return lake.bi.read()
 
 
 def bi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table after a second upsert from gold."""
-    lake = _after_two_runs(spark, data_dir, stages.run_silver, stages.run_gold, stages.run_bi)
+    lake = scratch_lake(spark)
+    for run, layers in _layers_by_run(spark, data_dir):
+        stages.run_gold(lake, run, layers.silver)
+        stages.run_bi(lake, run)
     return lake.bi.read()
 
 
 def report_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored city summary of the archived days."""
-    return _from_archive(spark, data_dir, stages.run_city_summary).city_summary.read()
+    lake = scratch_lake(spark)
+    stages.run_city_summary(lake, FIRST_RUN, datasets.daily_archive(spark, data_dir))
+    return lake.city_summary.read()
 
 
 def report_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly report of the archived days."""
-    return _from_archive(spark, data_dir, stages.run_weekly_rollup).weekly_rollup.read()
+    lake = scratch_lake(spark)
+    stages.run_weekly_rollup(lake, FIRST_RUN, datasets.daily_archive(spark, data_dir))
+    return lake.weekly_rollup.read()
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,87 +157,96 @@ def daily_run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for number, run in enumerate((FIRST_RUN, SECOND_RUN, SECOND_RUN), start=1):
         run_daily_job(lake, run, rerun=True)
-        counts.append(layer_row_counts(lake).select(F.lit(number).alias("run_number"), "*"))
+        counts.append(audit.layer_row_counts(lake).select(F.lit(number).alias("run_number"), "*"))
     return reduce(DataFrame.unionByName, counts)
 
 
 def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a first run and a backfill of all backlog snapshots."""
     lake = _with_backlog(scratch_lake(spark), data_dir)
-    first_export = with_source_file(datasets.raw_readings(spark, data_dir))
-    stages.stage_snapshot(lake, FIRST_RUN, first_export)
-    run_daily_job(lake, FIRST_RUN)
+    stages.run_staging(lake, FIRST_RUN, with_source_file(datasets.raw_readings(spark, data_dir)))
+    finish_run(lake, FIRST_RUN)
     if dates := lake.snapshots.dates():
-        backfill(lake, dates[0], dates[-1])
+        backfill(lake, dates[0], dates[-1], rerun=True)
     return lake.gold.read()
 
 
 def silver_replace_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after only the hours that the next snapshot touches have been rebuilt."""
-    lake = _after_first_run(spark, data_dir, stages.run_silver)
-    _replace_hours(lake, datasets.next_readings(spark, data_dir))
+    lake = _after_first_run(spark, data_dir, ["silver"])
+    _replace_hours(lake, _next_delivery(spark, data_dir))
     return lake.silver.read()
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after only the days that the next snapshot can change have been recomputed."""
-    _, after = _gold_around_refresh(spark, data_dir)
-    return after.drop("aggregated_at")
+    lake = _after_first_run(spark, data_dir, ["silver", "gold"])
+    delivery = _next_delivery(spark, data_dir)
+    _replace_hours(lake, delivery)
+    refresh_gold_days(lake.silver, lake.gold, delivery, SECOND_RUN)
+    return lake.gold.read().drop("aggregated_at")
 
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that the next snapshot adds, changes or removes."""
-    return restated_days(*_gold_around_refresh(spark, data_dir))
+    delivery = _next_delivery(spark, data_dir)
+    return pending_restatements(_first_layers(spark, data_dir), delivery, SECOND_RUN)
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that make the second run's merges into bronze and gold ambiguous."""
-    lake = _after_first_run(spark, data_dir, stages.run_silver, stages.run_gold)
-    delivered = datasets.next_readings(spark, data_dir)
-    in_bronze = merge_conflicts_of(lake, "bronze", to_bronze(delivered, SECOND_RUN.clock))
-    _load(lake, SECOND_RUN, delivered, stages.run_silver)
-    in_gold = merge_conflicts_of(lake, "gold", to_gold(lake.silver.read(), SECOND_RUN.clock))
-    return in_bronze.unionByName(in_gold)
+    """The keys that would make the second run's merges into bronze and gold ambiguous."""
+    delivery = _next_delivery(spark, data_dir)
+    return pending_conflicts(_first_layers(spark, data_dir), delivery, SECOND_RUN)
 
 
 def layer_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and surplus rows per layer and city after two runs."""
-    return audit_grain(
-        _after_two_runs(spark, data_dir, stages.run_silver, stages.run_gold, stages.run_bi)
-    )
+    return audit.audit_grain(_after_two_runs(spark, data_dir, ["silver", "gold", "bi"]))
+
 
+def gold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days in which gold, after two upserts, no longer agrees with bronze."""
+    return audit.drift_from_bronze(_after_two_runs(spark, data_dir, ["silver", "gold"]), SECOND_RUN)
 
-def _load(lake: Lake, run: Run, readings: DataFrame, *later_stages: Stage) -> Lake:
-    stages.merge_into_bronze(lake, run, readings)
-    for stage in later_stages:
-        stage(lake, run)
+
+def _next_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery(datasets.next_readings(spark, data_dir))
+
+
+def _first_layers(spark: SparkSession, data_dir: str) -> Layers:
+    return Layers.first_load(datasets.raw_readings(spark, data_dir), FIRST_RUN)
+
+
+def _layers_by_run(spark: SparkSession, data_dir: str) -> list[tuple[Run, Layers]]:
+    first = _first_layers(spark, data_dir)
+    second = first.after(datasets.next_readings(spark, data_dir), SECOND_RUN)
+    return [(FIRST_RUN, first), (SECOND_RUN, second)]
+
+
+def _load(lake: Lake, run: Run, readings: DataFrame, later_stages: Sequence[str]) -> Lake:
+    stages.run_bronze(lake, run, readings)
+    for name in later_stages:
+        stages.STAGES[name](lake, run)
     return lake
 
 
-def _after_first_run(spark: SparkSession, data_dir: str, *later_stages: Stage) -> Lake:
+def _after_first_run(spark: SparkSession, data_dir: str, later_stages: Sequence[str]) -> Lake:
     readings = datasets.raw_readings(spark, data_dir)
-    return _load(scratch_lake(spark), FIRST_RUN, readings, *later_stages)
+    return _load(scratch_lake(spark), FIRST_RUN, readings, later_stages)
 
 
-def _after_two_runs(spark: SparkSession, data_dir: str, *later_stages: Stage) -> Lake:
-    lake = _after_first_run(spark, data_dir, *later_stages)
-    return _load(lake, SECOND_RUN, datasets.next_readings(spark, data_dir), *later_stages)
+def _after_two_runs(spark: SparkSession, data_dir: str, later_stages: Sequence[str]) -> Lake:
+    lake = _after_first_run(spark, data_dir, later_stages)
+    return _load(lake, SECOND_RUN, datasets.next_readings(spark, data_dir), later_stages)
 
 
 def _staged_into_bronze(export: DataFrame, run: Run) -> DataFrame:
     lake = scratch_lake(export.sparkSession)
-    stages.stage_snapshot(lake, run, with_source_file(export))
+    stages.run_staging(lake, run, with_source_file(export))
     stages.run_bronze(lake, run)
     return lake.bronze.read()
 
 
-def _from_archive(spark: SparkSession, data_dir: str, stage: Stage) -> Lake:
-    lake = scratch_lake(spark)
-    lake.gold.overwrite(with_daily_key(datasets.daily_archive(spark, data_dir)))
-    stage(lake, FIRST_RUN)
-    return lake
-
-
 def _with_backlog(lake: Lake, data_dir: str) -> Lake:
     lake.snapshots.publish_by_date(datasets.backlog_readings(lake.spark, data_dir))
     return lake
@@ -235,15 +258,6 @@ def _with_two_snapshots(lake: Lake, data_dir: str) -> Lake:
     return lake
 
 
-def _replace_hours(lake: Lake, delivered: DataFrame) -> None:
-    stages.merge_into_bronze(lake, SECOND_RUN, delivered)
-    refresh_silver_hours(lake.bronze, lake.silver, delivered, SECOND_RUN.clock)
-
-
-def _gold_around_refresh(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lake = _after_first_run(spark, data_dir, stages.run_silver, stages.run_gold)
-    before = lake.gold.read()
-    delivered = datasets.next_readings(spark, data_dir)
-    _replace_hours(lake, delivered)
-    refresh_gold_days(lake.silver, lake.gold, delivered, SECOND_RUN.clock)
-    return before, lake.gold.read()
+def _replace_hours(lake: Lake, delivery: Delivery) -> None:
+    stages.run_bronze(lake, SECOND_RUN, delivery.rows)
+    refresh_silver_hours(lake.bronze, lake.silver, delivery, SECOND_RUN)

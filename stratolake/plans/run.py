@@ -49,3 +49,8 @@ class StageReport:
     rows_written: int
     rows_set_aside: int
     details: Mapping[str, object]
+
+    def __str__(self) -> str:
+        counts = f"{self.rows_written} rows written, {self.rows_set_aside} set aside"
+        details = "".join(f"; {name}: {value}" for name, value in self.details.items() if value)
+        return f"{self.run_date} {self.stage}: {counts}{details}"

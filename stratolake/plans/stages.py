@@ -1,7 +1,11 @@
-"""The stages of the daily job. Each reads the stored table before it and can be run alone."""
+"""The stages of the daily job.
+
+Each reads the stored table before it and can be run alone. To load rows that come from elsewhere,
+such as an archive, pass them as the last argument; they then stand in for that table.
+"""
 
 import logging
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -13,23 +17,20 @@ from stratolake.layers.conform import conform, to_quarantine
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
 from stratolake.layers.staging import rows_per_file, to_staging
-from stratolake.operators.merge import upsert, upsert_unique
+from stratolake.operators.merge import refuse_conflicts, upsert, upsert_in_one_pass
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
-from stratolake.sources.partitioning import days_of
-from stratolake.sources.table import Tags, WriteCounts
+from stratolake.sources.partitioning import Delivery
+from stratolake.sources.table import Combine, Tags, WriteCounts
 
 log = logging.getLogger(__name__)
 
 
-def run_staging(lake: Lake, run: Run) -> StageReport:
+def run_staging(lake: Lake, run: Run, snapshot: DataFrame | None = None) -> StageReport:
     """Replace staging with the snapshot of the run date; without one, fail and change nothing."""
-    return stage_snapshot(lake, run, lake.snapshots.read(run.run_date))
-
-
-def stage_snapshot(lake: Lake, run: Run, snapshot: DataFrame) -> StageReport:
-    """Replace the rows and the schema of staging with rows that name their ``source_file``."""
+    if snapshot is None:
+        snapshot = lake.snapshots.read(run.run_date)
     # One row per file, so no more than the file listing that Spark already holds.
     files = dict(rows_per_file(snapshot).collect())
     counts = lake.staging.overwrite(
@@ -40,88 +41,60 @@ def stage_snapshot(lake: Lake, run: Run, snapshot: DataFrame) -> StageReport:
     return _report("staging", run, counts, rows_read=sum(files.values()), rows_per_file=files)
 
 
-def run_bronze(lake: Lake, run: Run) -> StageReport:
-    """Conform the staged rows and upsert them, quarantining those that cannot be converted."""
-    staged = conform(lake.staging.read())
-    details = {"added_columns": staged.added_columns, "retyped_columns": staged.retyped_columns}
-    if staged.rejected is not None and lake.versions_behind("quarantine"):
-        counts = lake.quarantine.append(to_quarantine(staged.rejected), lake.lineage("quarantine"))
-        details["rows_quarantined"] = counts.rows_written
-    counts = merge_into_bronze(lake, run, staged.readings, _scoped_lineage(lake, "bronze"))
-    return _report("bronze", run, counts, **details)
-
+def run_bronze(lake: Lake, run: Run, readings: DataFrame | None = None) -> StageReport:
+    """Conform the staged rows and upsert them, quarantining those that cannot be converted.
 
-def merge_into_bronze(
-    lake: Lake, run: Run, readings: DataFrame, tags: Tags | None = None
-) -> WriteCounts:
-    """Upsert readings. A key fixes its timestamp, so only their own partitions are rewritten."""
-    days = days_of(readings, "timestamp") if lake.bronze.exists() else None
+    A key fixes its timestamp, so only the partitions of the delivered days are rewritten.
+    """
+    if readings is None:
+        readings, details = _conform_staging(lake)
+        tags = lake.lineage("bronze", snapshot_only=True)
+    else:
+        details, tags = {}, lake.present_lineage("bronze")
+    days = Delivery(readings).days if lake.bronze.exists() else None
     rows = to_bronze(readings, run.clock, run.source_system)
-    return lake.bronze.update(rows, _upsert(run), days, tags)
+    counts = lake.bronze.update(rows, _merging_by(upsert, run.strict), days, tags)
+    return _report("bronze", run, counts, **details)
 
 
-def run_silver(lake: Lake, run: Run) -> StageReport:
+def run_silver(lake: Lake, run: Run, bronze: DataFrame | None = None) -> StageReport:
     """Bring the hourly winners of bronze into silver."""
-    if run.incremental and _only_the_snapshot_changed(lake, "silver"):
-        delivered = conform(lake.staging.read()).readings
-        tags = _scoped_lineage(lake, "silver")
-        counts = refresh_silver_hours(
-            lake.bronze, lake.silver, delivered, run.clock, run.rules, tags
-        )
-        return _report("silver", run, counts)
-
-    tags = lake.lineage("silver")
-    winners = to_silver(lake.bronze.read(), run.clock, run.rules)
-    if run.incremental:
-        return _report("silver", run, lake.silver.overwrite(winners, tags))
-    merge = partial(upsert_unique, key=SURROGATE_KEY)
-    return _report("silver", run, lake.silver.update(winners, merge, tags=tags))
+    if bronze is None and run.incremental and lake.lacks_only_the_snapshot("silver"):
+        return _refresh(lake, run, "silver", refresh_silver_hours)
+    bronze, tags = _input(lake, "silver", bronze)
+    # Each winner has a key of its own, so there are no conflicts to look for.
+    return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), tags, strict=False)
 
 
-def run_gold(lake: Lake, run: Run) -> StageReport:
+def run_gold(lake: Lake, run: Run, silver: DataFrame | None = None) -> StageReport:
     """Bring the daily figures of silver into gold."""
-    if run.incremental and _only_the_snapshot_changed(lake, "gold"):
-        delivered = conform(lake.staging.read()).readings
-        tags = _scoped_lineage(lake, "gold")
-        counts = refresh_gold_days(lake.silver, lake.gold, delivered, run.clock, run.calendar, tags)
-        return _report("gold", run, counts)
-
-    tags = lake.lineage("gold")
-    days = to_gold(lake.silver.read(), run.clock, run.calendar)
-    if run.incremental or not lake.gold.exists():
-        return _report("gold", run, lake.gold.overwrite(days, tags))
-    # The upsert reads its source several times; caching spares it as many passes over silver.
-    days.persist()
-    try:
-        return _report("gold", run, lake.gold.update(days, _upsert(run), tags=tags))
-    finally:
-        days.unpersist()
-
-
-def run_bi(lake: Lake, run: Run) -> StageReport:
+    if silver is None and run.incremental and lake.lacks_only_the_snapshot("gold"):
+        return _refresh(lake, run, "gold", refresh_gold_days)
+    silver, tags = _input(lake, "gold", silver)
+    return _store(lake, run, "gold", to_gold(silver, run.clock, run.calendar), tags, run.strict)
+
+
+def run_bi(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Bring gold into the dashboard table. Every row is renewed, since its age has changed."""
-    tags = lake.lineage("bi")
-    rows = to_bi(lake.gold.read(), run.clock)
-    if run.incremental:
-        return _report("bi", run, lake.bi.overwrite(rows, tags))
-    return _report("bi", run, lake.bi.update(rows, _upsert(run), tags=tags))
+    gold, tags = _input(lake, "bi", gold)
+    return _store(lake, run, "bi", to_bi(gold, run.clock), tags, run.strict)
 
 
-def run_city_summary(lake: Lake, run: Run) -> StageReport:
+def run_city_summary(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Rebuild the city summary from gold; a change of its schema is refused."""
-    tags = lake.lineage("city_summary")
-    rows = reports.city_summary(lake.gold.read(), run.clock)
-    return _report("city_summary", run, lake.city_summary.overwrite(rows, tags))
+    gold, tags = _input(lake, "city_summary", gold)
+    counts = lake.city_summary.overwrite(reports.city_summary(gold, run.clock), tags)
+    return _report("city_summary", run, counts)
 
 
-def run_weekly_rollup(lake: Lake, run: Run) -> StageReport:
+def run_weekly_rollup(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Rebuild the weekly report from gold; a change of its schema is refused."""
-    tags = lake.lineage("weekly_rollup")
-    rows = reports.weekly_rollup(lake.gold.read(), run.clock)
-    return _report("weekly_rollup", run, lake.weekly_rollup.overwrite(rows, tags))
+    gold, tags = _input(lake, "weekly_rollup", gold)
+    counts = lake.weekly_rollup.overwrite(reports.weekly_rollup(gold, run.clock), tags)
+    return _report("weekly_rollup", run, counts)
 
 
-STAGES = {
+STAGES: dict[str, Callable[[Lake, Run], StageReport]] = {
     "staging": run_staging,
     "bronze": run_bronze,
     "silver": run_silver,
@@ -132,26 +105,49 @@ STAGES = {
 }
 
 
-def _upsert(run: Run):
-    return partial(upsert, key=SURROGATE_KEY, strict=run.strict)
+def _conform_staging(lake: Lake) -> tuple[DataFrame, dict[str, object]]:
+    """The usable staged readings, and what there is to report. The others go into quarantine."""
+    staged = conform(lake.staging.read())
+    details = {"added_columns": staged.added_columns, "retyped_columns": staged.retyped_columns}
+    if staged.rejected is not None and lake.versions_behind("quarantine"):
+        counts = lake.quarantine.append(to_quarantine(staged.rejected), lake.lineage("quarantine"))
+        details["rows_quarantined"] = counts.rows_written
+    return staged.readings, details
+
+
+def _input(lake: Lake, name: str, stand_in: DataFrame | None) -> tuple[DataFrame, Tags]:
+    """The rows to build the table ``name`` from, and the tags for that write."""
+    if stand_in is not None:
+        return stand_in, lake.present_lineage(name)
+    return lake.table(BUILT_FROM[name]).read(), lake.lineage(name)
 
 
-def _scoped_lineage(lake: Lake, name: str) -> Tags:
-    """Lineage tags for a write that changes only what the staged snapshot touches."""
-    return {**lake.lineage(name), "scope": lake.staging.version().number}
+def _store(
+    lake: Lake, run: Run, name: str, rows: DataFrame, tags: Tags, strict: bool
+) -> StageReport:
+    """Store a layer that was computed from the whole of its input."""
+    if run.incremental:
+        counts = lake.table(name).overwrite(rows, tags)
+    else:
+        counts = lake.table(name).update(rows, _merging_by(upsert_in_one_pass, strict), tags=tags)
+    return _report(name, run, counts)
 
 
-def _only_the_snapshot_changed(lake: Lake, name: str) -> bool:
-    """Whether the staged snapshot accounts for all that the table ``name`` hasn't seen yet.
+def _refresh(lake: Lake, run: Run, name: str, refresh: Callable[..., WriteCounts]) -> StageReport:
+    """Update only the part of a layer that the staged snapshot touches."""
+    delivery = Delivery(conform(lake.staging.read()).readings)
+    tags = lake.lineage(name, snapshot_only=True)
+    counts = refresh(lake.table(BUILT_FROM[name]), lake.table(name), delivery, run, tags)
+    return _report(name, run, counts)
 
-    It doesn't on a first load or after a skipped run; the table is then rebuilt in full.
-    """
-    scope = lake.table(BUILT_FROM[name]).version().tags.get("scope")
-    return (
-        lake.table(name).exists()
-        and lake.versions_behind(name) == 1
-        and scope == lake.staging.version().number
-    )
+
+def _merging_by(merge: Callable[[DataFrame, DataFrame, str], DataFrame], strict: bool) -> Combine:
+    def combine(stored: DataFrame, source: DataFrame) -> DataFrame:
+        if strict:
+            refuse_conflicts(stored, source, SURROGATE_KEY)
+        return merge(stored, source, SURROGATE_KEY)
+
+    return combine
 
 
 def _report(stage: str, run: Run, counts: WriteCounts, **details: object) -> StageReport:

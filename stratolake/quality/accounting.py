@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratolake.functions import rules
 from stratolake.functions.timestamps import hour_number, start_of_hour, start_of_month
 from stratolake.layers.silver import flagged_winners
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 from stratolake.operators.ranking import drop_copies, top_with_group_size
 from stratolake.sources.selections import placed_readings
 
@@ -31,7 +31,7 @@ def scorecard(readings: DataFrame) -> DataFrame:
             *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()),
         )
     )
-    return join_null_safe(delivered, winners, ["city", "month_start"]).selectExpr(
+    return balanced_join(delivered, winners, ["city", "month_start"]).selectExpr(
         "city",
         "month_start",
         "readings",

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,7 @@ class Partitioning:
 
     def holding(self, days: Days, labels: Collection[str]) -> set[str]:
         """Those of the partitions ``labels`` that hold one of the ``days``."""
+        # NumPy's calendar, unlike Python's, covers the absurd years that a broken clock can send.
         unit = f"datetime64[{self.period[0].upper()}]"
 
         def period_of(day: int | str | None) -> str:
@@ -44,12 +46,30 @@ class Partitioning:
         return {label for label in labels if period_of(label) in periods}
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Readings that have just arrived."""
+
+    rows: DataFrame
+
+    @cached_property
+    def days(self) -> Days:
+        """The UTC days of the readings, found once for all the tables that they update."""
+        return days_of(self.rows, "timestamp")
+
+    def days_within(self, reach: int) -> Days:
+        """``days`` and all days at most ``reach`` before or after one of them."""
+        steps = range(-reach, reach + 1)
+        return {None if day is None else day + step for day in self.days for step in steps}
+
+
 def days_of(rows: DataFrame, column: str) -> Days:
     """The distinct days in a date or timestamp column. The calendar bounds their number."""
     return {row[0] for row in rows.select(day_number(F.col(column))).distinct().collect()}
 
 
-def with_adjacent_days(days: Days, reach: int = 1) -> Days:
-    """``days`` and all days at most ``reach`` before or after one of them."""
-    steps = range(-reach, reach + 1)
-    return {None if day is None else day + step for day in days for step in steps}
+def on_days(rows: DataFrame, column: str, days: Days) -> DataFrame:
+    """The rows whose date or timestamp lies on one of ``days``."""
+    numbers = ", ".join(str(day) for day in days if day is not None) or "null"
+    undated = f" or `{column}` is null" if None in days else ""
+    return rows.where(f"unix_date(cast(`{column}` as date)) in ({numbers}){undated}")

@@ -77,6 +77,9 @@ MEASURES = tuple(field.name for field in READINGS if field.dataType == DoubleTyp
 PLACE = ("city", "country")
 PLACE_DAY = (*PLACE, "reporting_day")
 
+# Rows for which this optional boolean column is true are stored beside a table, not in it.
+SET_ASIDE = "is_set_aside"
+
 
 class SchemaMismatchError(ValueError):
     """Rows don't have the columns that a table or a stage needs."""

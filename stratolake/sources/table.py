@@ -18,11 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratolake.sources.locations import Location
-from stratolake.sources.partitioning import Days, Partitioning
-from stratolake.sources.schemas import require_same_columns
-
-# Rows for which this optional boolean column is true are stored beside the table, not in it.
-SET_ASIDE = "is_set_aside"
+from stratolake.sources.partitioning import Days, Partitioning, on_days
+from stratolake.sources.schemas import SET_ASIDE, require_same_columns
 
 # An append rewrites a partition once it is spread over this many folders.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -32,6 +29,8 @@ _WHOLE_TABLE = "all"
 _ASIDE = "set_aside"
 
 Tags = Mapping[str, str | int]
+# Makes the new rows of a table from its stored rows and the incoming ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -75,20 +74,27 @@ class Table:
         while (versions / str(number + 1)).exists():
             number += 1
         if number != self._latest.number:
-            self._latest = Version(**json.loads((versions / str(number)).read_text()))
+            self._latest = self.past_version(number)
         return self._latest
 
+    def past_version(self, number: int) -> Version:
+        """The state that the write with this number left."""
+        return Version(**json.loads((self.location / "versions" / str(number)).read_text()))
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
         return self.version().number > 0
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, or those of the partitions that hold ``days``.
+        """The current rows; with ``days``, a partitioned table reads and gives only theirs.
 
         Later writes don't change what the returned DataFrame sees.
         """
         version = self.version()
-        return self._read_partitions(version, version.labels(days))
+        rows = self._read_partitions(version, version.labels(days))
+        if days is None or version.partitioning is None:
+            return rows
+        return on_days(rows, version.partitioning["column"], days)
 
     def read_set_aside(self) -> DataFrame:
         """The rows that writes have set aside since the table was last overwritten."""
@@ -118,11 +124,7 @@ class Table:
         return self._commit(base, rows, fragmented, tags)
 
     def update(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        days: Days | None = None,
-        tags: Tags | None = None,
+        self, rows: DataFrame, combine: Combine, days: Days | None = None, tags: Tags | None = None
     ) -> WriteCounts:
         """Create the table from ``rows``, or replace it with ``combine(stored, rows)``.
 

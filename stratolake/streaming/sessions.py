@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.timestamps import HOUR
-from stratolake.operators.joins import join_null_safe
+from stratolake.operators.joins import balanced_join
 from stratolake.operators.spans import block_spans, merge_spans
 from stratolake.sources.partitioning import Days, days_of
 from stratolake.sources.schemas import PLACE
@@ -53,5 +53,5 @@ class ReportingSessions:
         reach = readings.groupBy(*PLACE).agg(
             (F.min("timestamp") - pause).alias("since"), (F.max("timestamp") + pause).alias("until")
         )
-        near = join_null_safe(self.sessions.read(), reach, PLACE)
+        near = balanced_join(self.sessions.read(), reach, PLACE)
         return days_of(near.where("session_end >= since and session_start <= until"), "session_start")
