@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from stratolake.catalog import named_queries
 from stratolake.plans.audit import audit_grain
-from stratolake.plans.daily import REPORTS, backfill, run_daily_job, run_reports
-from stratolake.plans.lake import FOLDERS, TABLES, Lake
+from stratolake.plans.daily import backfill, run_daily_job, run_reports
+from stratolake.plans.lake import FOLDERS, REPORTS, TABLES, Lake
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.stages import STAGES
 from stratolake.session import build_session

@@ -10,9 +10,8 @@ from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import is_valid
 from stratolake.functions.timestamps import HOUR, hour_number, start_of_hour
 from stratolake.operators.merge import replace_scope, rows_in_scope
-from stratolake.operators.ranking import drop_copies
 from stratolake.series.resampling import trusted_temperatures
-from stratolake.sources.partitioning import days_of, with_adjacent_days
+from stratolake.sources.partitioning import Delivery, days_of
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings
 from stratolake.sources.table import Table
@@ -37,14 +36,13 @@ class QualityAlerts:
         verdicts = placed_readings(batch.rows).select(
             "id", "city", "timestamp", (~is_valid()).alias("is_bad")
         )
-        days = days_of(verdicts, "timestamp")
-        self.ledger.append(unseen(verdicts, self.ledger, days))
+        delivery = Delivery(verdicts)
+        self.ledger.append(unseen(verdicts, self.ledger, delivery.days))
 
-        days = with_adjacent_days(days, reach=self.window_hours // 24 + 1)
-        window = F.struct("city", "window_start")
-        touched = self._hours_by_window(verdicts).select(window).distinct()
-        alerts = rows_in_scope(self._failing_windows(self.ledger.read(days)), touched, window)
-        self.alerts.update(alerts, partial(replace_scope, scope=touched, scope_of=window), days)
+        days = delivery.days_within(self.window_hours // 24 + 1)
+        touched = self._hours_by_window(verdicts).select("city", "window_start").distinct()
+        alerts = rows_in_scope(self._failing_windows(self.ledger.read(days)), touched)
+        self.alerts.update(alerts, partial(replace_scope, scope=touched), days)
 
     def _hours_by_window(self, verdicts: DataFrame) -> DataFrame:
         """Counts per city and hour, repeated for each window that the hour lies in."""

@@ -14,9 +14,10 @@ from stratolake.layers.bronze import SOURCE_SYSTEM, bronze_key, to_bronze
 from stratolake.layers.silver import hourly_winners, to_silver
 from stratolake.operators.ranking import first_per_group
 from stratolake.plans.incremental import refresh_gold_days
-from stratolake.sources.partitioning import days_of
-from stratolake.sources.schemas import READING_COLUMNS
-from stratolake.sources.table import SET_ASIDE, Table
+from stratolake.plans.run import Run
+from stratolake.sources.partitioning import Delivery, days_of
+from stratolake.sources.schemas import READING_COLUMNS, SET_ASIDE
+from stratolake.sources.table import Table
 from stratolake.streaming.inbox import Batch
 
 
@@ -63,8 +64,8 @@ class DailyGold:
 
     def __call__(self, batch: Batch) -> None:
         HourlySilver(self.silver, self.rules)(batch)
-        now = datetime.now(timezone.utc)
-        refresh_gold_days(self.silver, self.gold, batch.rows, now, self.calendar)
+        run = Run(stamped_at=datetime.now(timezone.utc), calendar=self.calendar)
+        refresh_gold_days(self.silver, self.gold, Delivery(batch.rows), run)
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:

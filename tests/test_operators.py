@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from stratolake.operators.components import with_component
 from stratolake.operators.lookback import with_earlier_row
-from stratolake.operators.merge import MergeConflictError, upsert, upsert_unique
+from stratolake.operators.merge import (
+    MergeConflictError,
+    refuse_conflicts,
+    upsert,
+    upsert_in_one_pass,
+)
 from stratolake.operators.nearest import nearest_neighbours
 from stratolake.operators.regression import least_squares
 from stratolake.sources.schemas import SchemaMismatchError
@@ -18,7 +23,8 @@ from tests.support import assert_same_rows, frame, grouped, rows_of
 KEYED = "key string, value int"
 
 
-def test_upsert_follows_its_rules_for_every_mix_of_repeats(spark):
+@pytest.mark.parametrize("merge", [upsert, upsert_in_one_pass])
+def test_upsert_follows_its_rules_for_every_mix_of_repeats(spark, merge):
     mixes = [(kept, offered) for kept in range(3) for offered in range(3)]
     stored = [(f"{kept}{offered}", copy) for kept, offered in mixes for copy in range(kept)]
     source = [(f"{kept}{offered}", None) for kept, offered in mixes for _ in range(offered)]
@@ -29,19 +35,20 @@ def test_upsert_follows_its_rules_for_every_mix_of_repeats(spark):
     expected += [
         (key, value, key in known) for key, value in source if key not in known or offers[key] > 1
     ]
-    merged = upsert(frame(spark, stored, KEYED), frame(spark, source, KEYED), "key")
+    merged = merge(frame(spark, stored, KEYED), frame(spark, source, KEYED), "key")
     assert_same_rows(merged, expected)
 
 
 def test_a_strict_upsert_minds_only_repeats_of_stored_keys(spark):
     stored = frame(spark, [("a", 1), (None, 1)], KEYED)
     harmless = frame(spark, [("a", 2), ("b", 1), ("b", 2), (None, 1), (None, 1)], KEYED)
-    assert upsert(stored, harmless, "key", strict=True).count() == 6
+    refuse_conflicts(stored, harmless, "key")
+    assert upsert(stored, harmless, "key").count() == 6
     with pytest.raises(MergeConflictError, match="'a'"):
-        upsert(stored, frame(spark, [("a", 2), ("a", 2)], KEYED), "key", strict=True)
+        refuse_conflicts(stored, frame(spark, [("a", 2), ("a", 2)], KEYED), "key")
 
 
-@pytest.mark.parametrize("merge", [upsert, upsert_unique])
+@pytest.mark.parametrize("merge", [upsert, upsert_in_one_pass])
 def test_merges_match_columns_by_name_and_refuse_others(spark, merge):
     stored = frame(spark, [("a", 1), ("b", 1)], KEYED)
     reordered = frame(spark, [(2, "a")], "value int, key string")
