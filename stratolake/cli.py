@@ -1,20 +1,36 @@
-"""The command line: the daily job, its single stages, upkeep, and the named queries."""
+"""The command line: the daily job, its single stages, streams, checks and the named queries."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from stratolake.catalog import named_queries
-from stratolake.plans.audit import audit_grain
-from stratolake.plans.daily import backfill, run_daily_job, run_reports
+from stratolake.plans.audit import audit_grain, drift_from_bronze
+from stratolake.plans.backfill import backfill
+from stratolake.plans.daily import run_daily_job, run_reports
 from stratolake.plans.lake import FOLDERS, REPORTS, TABLES, Lake
+from stratolake.plans.preview import Preview
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.stages import STAGES
+from stratolake.quality.inventory import take_inventory
 from stratolake.session import build_session
+from stratolake.sources.locations import Location
 from stratolake.sources.partitioning import PERIODS
+from stratolake.sources.schemas import DATED_READINGS
+from stratolake.streaming import jobs
+from stratolake.streaming.inbox import Inbox
+
+STREAMS = (
+    jobs.bronze,
+    jobs.silver,
+    jobs.gold,
+    jobs.quality_alerts,
+    jobs.sessions,
+    jobs.record_alerts,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,65 +38,158 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stratolake").setLevel(logging.INFO)
-    options.action(options)
+    result = options.action(options)
+    if result is None:
+        return
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
 
 
-def _daily(options: argparse.Namespace) -> None:
+def _daily(options: Namespace) -> None:
+    """Run or resume the whole job for one date."""
     run_daily_job(_lake(options), _run(options), options.rerun)
 
 
-def _stage(options: argparse.Namespace) -> None:
+def _stage(options: Namespace) -> None:
     options.stage(_lake(options), _run(options))
 
 
-def _backfill(options: argparse.Namespace) -> None:
-    backfill(_lake(options), options.run_date, options.last, _run(options))
+def _backfill(options: Namespace) -> None:
+    """Load a range of dates in order."""
+    backfill(_lake(options), options.run_date, options.last, _run(options), options.rerun)
+
+
+def _stream(options: Namespace) -> None:
+    spark = build_session()
+    root = Location(spark, options.root)
+    lookups = [spark.read.parquet(options.archive)] if "archive" in options else []
+    sink = options.job(root, *lookups)
+    checkpoint = root / "checkpoints" / options.job.__name__
+    inbox = Inbox(Location(spark, options.inbox), checkpoint, DATED_READINGS)
+    if options.every:
+        inbox.follow(sink, options.every).awaitTermination()
+    else:
+        inbox.drain(sink)
+
+
+def _table(options: Namespace) -> DataFrame:
+    """Show or export a stored table."""
+    table = _lake(options).table(options.name)
+    return table.read_set_aside() if options.set_aside else table.read()
+
+
+def _inventory(options: Namespace) -> DataFrame:
+    """Count the rows and files of each snapshot, and find the dates without one."""
+    lake = _lake(options)
+    return take_inventory(lake.snapshots, lake.file_counts).orderBy("run_date")
+
+
+def _conflicts(options: Namespace) -> DataFrame:
+    """List the keys that loading a snapshot would set aside."""
+    return Preview.of_snapshot(_lake(options), Run(options.run_date)).conflicts()
+
+
+def _restatements(options: Namespace) -> DataFrame:
+    """List the days that a snapshot would add, change or remove."""
+    return Preview.of_snapshot(_lake(options), Run(options.run_date)).restatements()
+
+
+def _audit(options: Namespace) -> DataFrame:
+    """Find the cities whose rows break a layer's grain."""
+    return audit_grain(_lake(options)).where("not passed")
 
 
-def _audit(options: argparse.Namespace) -> None:
-    _deliver(audit_grain(_lake(options)).where("not passed"), options.output)
+def _drift(options: Namespace) -> DataFrame:
+    """Find the gold days that no longer agree with bronze."""
+    return drift_from_bronze(_lake(options), Run())
 
 
-def _obsolete(options: argparse.Namespace) -> None:
+def _obsolete(options: Namespace) -> None:
+    """List the folders that no table uses any more."""
     lake = _lake(options)
     for name in TABLES:
         for folder in lake.table(name).obsolete_folders():
             print(folder)
 
 
-def _query(options: argparse.Namespace) -> None:
-    _deliver(named_queries()[options.name](build_session(), options.data_dir), options.output)
+def _query(options: Namespace) -> DataFrame:
+    """Run a named query on a data folder."""
+    return named_queries()[options.name](build_session(), options.data_dir)
 
 
-def _queries(_options: argparse.Namespace) -> None:
+def _queries(_options: Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:28}{_summary(query)}")
 
 
-def _lake(options: argparse.Namespace) -> Lake:
+def _lake(options: Namespace) -> Lake:
     return Lake(build_session(), options.root, options.period, dict(options.path))
 
 
-def _run(options: argparse.Namespace) -> Run:
+def _run(options: Namespace) -> Run:
     stamped_at = datetime.now(timezone.utc) if options.stamp_now else None
     return Run(options.run_date, stamped_at, options.strict, options.incremental)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
 
 
-def _summary(function) -> str:
-    return function.__doc__.splitlines()[0]
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stratolake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    daily = _command(commands, "daily", _daily, _lake_options, _run_options, _date_option)
+    catch_up = _command(commands, "backfill", _backfill, _lake_options, _run_options)
+    catch_up.add_argument("run_date", metavar="first", type=date.fromisoformat)
+    catch_up.add_argument("last", type=date.fromisoformat)
+    for command in (daily, catch_up):
+        command.add_argument("--rerun", action="store_true", help="repeat finished stages too")
+    single = {name: stage for name, stage in STAGES.items() if name not in REPORTS}
+    for name, stage in (single | {"reports": run_reports}).items():
+        groups = (_lake_options, _run_options, _date_option)
+        _command(commands, name, _stage, *groups, about=stage).set_defaults(stage=stage)
+
+    stream = commands.add_parser("stream", help="Keep tables current while files arrive.")
+    streams = stream.add_subparsers(required=True, metavar="JOB")
+    for job in STREAMS:
+        _command(streams, job.__name__, _stream, _stream_options, about=job).set_defaults(job=job)
+    streams.choices["record_alerts"].add_argument("archive", help="daily rows of earlier years")
+
+    table = _command(commands, "table", _table, _lake_options, _output_option)
+    table.add_argument("name", choices=TABLES)
+    table.add_argument("--set-aside", action="store_true", help="its conflicting rows instead")
+    for name, check in (("inventory", _inventory), ("audit", _audit), ("drift", _drift)):
+        _command(commands, name, check, _lake_options, _output_option)
+    for name, preview in (("conflicts", _conflicts), ("restatements", _restatements)):
+        _command(commands, name, preview, _lake_options, _date_option, _output_option)
+    _command(commands, "obsolete", _obsolete, _lake_options)
+
+    _command(commands, "queries", _queries)
+    query = _command(commands, "query", _query, _output_option)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("data_dir")
+    return parser
+
+
+def _command(
+    commands, name: str, action: Callable, *option_groups: Callable, about: Callable | None = None
+) -> ArgumentParser:
+    """Add a command, described by the docstring of ``about`` or else of its ``action``."""
+    summary = _summary(about or action)
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(action=action)
+    for add_options in option_groups:
+        add_options(command)
+    return command
 
-def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("root", help="the folder that holds the snapshots and the tables")
-    lake.add_argument(
+
+def _lake_options(command: ArgumentParser) -> None:
+    command.add_argument("root", help="the folder that holds the snapshots and the tables")
+    command.add_argument(
         "--path",
         nargs=2,
         action="append",
@@ -88,44 +197,30 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "PATH"),
         help=f"keep one of {', '.join(FOLDERS)} outside the root",
     )
-    lake.add_argument("--period", choices=PERIODS, default="month", help="partitions of new tables")
+    command.add_argument("--period", choices=PERIODS, help="the partitions of new reading tables")
 
-    run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--strict", action="store_true", help="fail on a merge conflict")
-    run.add_argument("--incremental", action="store_true", help="rebuild only what is touched")
-    run.add_argument("--stamp-now", action="store_true", help="write the real time, not midnight")
 
-    dated = argparse.ArgumentParser(add_help=False, parents=[lake, run])
-    dated.add_argument(
-        "run_date", nargs="?", type=date.fromisoformat, default=today_in_utc(), help="today in UTC"
-    )
+def _run_options(command: ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="fail on a merge conflict")
+    command.add_argument("--incremental", action="store_true", help="rebuild only what is touched")
+    command.add_argument("--stamp-now", action="store_true", help="write the time, not midnight")
 
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new Parquet folder for the result; else it is shown")
 
-    parser = argparse.ArgumentParser(prog="stratolake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, summary: str, action, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(action=action)
-        return added
+def _date_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "run_date",
+        nargs="?",
+        type=date.fromisoformat,
+        default=today_in_utc(),
+        help="yyyy-MM-dd; by default today in UTC",
+    )
 
-    daily = command("daily", "Run or resume the whole job for one date.", _daily, dated)
-    daily.add_argument("--rerun", action="store_true", help="repeat finished stages too")
-    single = {name: stage for name, stage in STAGES.items() if name not in REPORTS}
-    for name, stage in (single | {"reports": run_reports}).items():
-        command(name, _summary(stage), _stage, dated).set_defaults(stage=stage)
 
-    catch_up = command("backfill", "Load a range of dates in order.", _backfill, lake, run)
-    catch_up.add_argument("run_date", metavar="first", type=date.fromisoformat)
-    catch_up.add_argument("last", type=date.fromisoformat)
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("inbox", help="the folder in which Parquet files arrive")
+    command.add_argument("root", help="a folder of this job's own, for its tables and its progress")
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    command("audit", "Find the cities whose rows break a layer's grain.", _audit, lake, result)
-    command("obsolete", "List the folders that no table uses any more.", _obsolete, lake)
 
-    command("queries", "List the named queries.", _queries)
-    query = command("query", "Run a named query on a data folder.", _query, result)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir")
-    return parser
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="a new Parquet folder for all rows; else some are shown")

@@ -11,14 +11,6 @@ SUSPECT = "suspect"
 INVALID = "invalid"
 
 
-def out_of_range(value: Column, lower: Column, upper: Column) -> Column:
-    """True if ``value`` lies strictly outside the limits.
-
-    A null value or limit breaks nothing, and NaN is above every number.
-    """
-    return (value < lower) | (value > upper)
-
-
 @dataclass(frozen=True)
 class RangeRule:
     """Limits for one measure, in one country or, if ``country`` is None, everywhere."""
@@ -32,8 +24,15 @@ class RangeRule:
     rule_id: int | None = None
 
     def is_broken(self) -> Column:
-        """True for the readings that break this rule; false or null for the others."""
-        broken = out_of_range(F.col(self.measure), F.lit(self.lower_limit), F.lit(self.upper_limit))
+        """True if the measure lies strictly outside the limits; else false or null.
+
+        A null value or limit breaks nothing, and NaN is above every number.
+        """
+        lower, upper = (
+            "null" if limit is None else f"double('{float(limit)}')"
+            for limit in (self.lower_limit, self.upper_limit)
+        )
+        broken = F.expr(f"`{self.measure}` < {lower} or `{self.measure}` > {upper}")
         return broken if self.country is None else broken & (F.col("country") == self.country)
 
 

@@ -10,6 +10,7 @@ from stratolake.functions.rules import DEFAULT_RULES, VALID, RangeRule, quality_
 from stratolake.functions.timestamps import hour_number, utc_literal
 from stratolake.operators.ranking import first_per_group
 from stratolake.sources.schemas import READING_COLUMNS
+from stratolake.sources.selections import placed_readings
 
 _TIE_BREAKERS = (
     *(name for name in READING_COLUMNS if name not in ("city", "timestamp")),
@@ -29,18 +30,29 @@ def hourly_winners(readings: DataFrame) -> DataFrame:
     return first_per_group(readings, city_hour, ["timestamp", *ties])
 
 
+def winning_times(readings: DataFrame) -> DataFrame:
+    """``city`` and ``timestamp`` of the winners that have a key, from these two columns alone."""
+    hours = placed_readings(readings).groupBy(hour_number(F.col("timestamp")), "city")
+    return hours.agg(F.min("timestamp").alias("timestamp")).select("timestamp", "city")
+
+
 def flagged_winners(readings: DataFrame, rules: Sequence[RangeRule] = DEFAULT_RULES) -> DataFrame:
     """The hourly winners with ``data_quality_flag`` and ``data_quality_notes``."""
     return hourly_winners(readings).withColumns(quality_columns(rules))
 
 
+def with_quality(
+    bronze: DataFrame, clock: datetime, rules: Sequence[RangeRule] = DEFAULT_RULES
+) -> DataFrame:
+    """Bronze rows with the columns that silver adds: ``processed_at``, flag and note."""
+    return bronze.withColumns({"processed_at": utc_literal(clock), **quality_columns(rules)})
+
+
 def to_silver(
     bronze: DataFrame, clock: datetime, rules: Sequence[RangeRule] = DEFAULT_RULES
 ) -> DataFrame:
-    """Silver rows: the bronze columns of each hourly winner, ``processed_at``, flag and note."""
-    return hourly_winners(bronze).withColumns(
-        {"processed_at": utc_literal(clock), **quality_columns(rules)}
-    )
+    """Silver rows: the hourly winners of bronze with their quality."""
+    return with_quality(hourly_winners(bronze), clock, rules)
 
 
 def only_valid(silver: DataFrame) -> DataFrame:

@@ -24,24 +24,23 @@ class MergeConflictError(ValueError):
 
 
 def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Merge by joins, which suits a source that is small beside the table, and any hot key.
+    """Merge by a join, which suits a source that is small beside the table, and any hot key.
 
-    The right side of each join has one row per non-null key, so no join multiplies rows.
+    Every row meets one summary of its key, so the join multiplies nothing and can be split.
     """
-    offers = _shared_keys(stored, source, key).select(key, F.col("source_rows").alias("_offers"))
-    offered = balanced_join(source, offers, [key], "left")
+    both = _both_sides(stored, source)
     whole_row = F.struct(*stored.columns)
-
-    updates = offered.where("_offers = 1").select(key, whole_row.alias("_update"))
-    updated = (
-        balanced_join(stored, updates, [key], "left")
-        .select(F.coalesce("_update", whole_row).alias("_row"))
-        .select("_row.*", F.lit(False).alias(SET_ASIDE))
-    )
-    new_or_conflicting = offered.where("_offers is null or _offers > 1").select(
-        *stored.columns, F.isnotnull("_offers").alias(SET_ASIDE)
+    offers = both.select(key, "_is_stored", F.when(~F.col("_is_stored"), whole_row).alias("_offer"))
+    shared = _shared_keys(offers, key, F.first("_offer", ignorenulls=True).alias("_offer"))
+    return (
+        balanced_join(both, shared, [key], "left")
+        .where("_is_stored or source_rows is distinct from 1")
+        .select(
+            F.coalesce(F.expr("if(source_rows = 1, _offer, null)"), whole_row).alias("_row"),
+            F.expr("not _is_stored and source_rows is not null").alias(SET_ASIDE),
+        )
+        .select("_row.*", SET_ASIDE)
     )
-    return updated.unionByName(new_or_conflicting)
 
 
 def upsert_in_one_pass(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -89,7 +88,7 @@ def conflicts(stored: DataFrame, source: DataFrame, key: str, *labels: str) -> D
 
 def refuse_conflicts(stored: DataFrame, source: DataFrame, key: str) -> None:
     """Raise ``MergeConflictError`` if merging ``source`` would set any of its rows aside."""
-    conflicting = _shared_keys(stored, source, key).where("source_rows > 1")
+    conflicting = _shared_keys(_both_sides(stored, source), key).where("source_rows > 1")
     if examples := [row[key] for row in conflicting.take(3)]:
         raise MergeConflictError(f"the source repeats stored keys, such as {examples}")
 
@@ -122,11 +121,10 @@ def _rows_per_side(key: str) -> dict[str, Column]:
     }
 
 
-def _shared_keys(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The keys on both sides. Only keys are shuffled, after each task has counted its own."""
+def _shared_keys(both: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The keys on both sides, with their row counts. Each task sums up its own rows first."""
     counts = [count.alias(name) for name, count in _rows_per_side(key).items()]
-    counted = _both_sides(stored, source).groupBy(key).agg(*counts)
-    return counted.where("stored_rows > 0 and source_rows > 0")
+    return both.groupBy(key).agg(*counts, *more).where("stored_rows > 0 and source_rows > 0")
 
 
 def _match_scope(rows: DataFrame, scope: DataFrame, grain: Grain | None, how: str) -> DataFrame:

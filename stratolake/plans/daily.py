@@ -1,10 +1,7 @@
-"""Running the stages together: one day, or a stretch of missed days."""
+"""Running the stages together for one day."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
 
@@ -12,19 +9,10 @@ from stratolake.plans.lake import REPORTS, Lake
 from stratolake.plans.run import Run, StageReport
 from stratolake.plans.stages import STAGES, run_staging
 
-log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Backfill:
-    """The outcome of a backfill."""
-
-    loaded_dates: list[date]
-    missing_dates: list[date]
-    stages: list[StageReport]
-
-
-def run_daily_job(lake: Lake, run: Run, rerun: bool = False) -> list[StageReport]:
+def run_daily_job(
+    lake: Lake, run: Run, rerun: bool = False, postponed: Collection[str] = ()
+) -> list[StageReport]:
     """Take the snapshot of the run date through all layers and rebuild both reports.
 
     Every table records which state of its input it reflects, in the same step that publishes its
@@ -32,16 +20,21 @@ def run_daily_job(lake: Lake, run: Run, rerun: bool = False) -> list[StageReport
     and never applies one twice. ``rerun`` stages the snapshot afresh, which runs all stages anew.
     A stage that fails raises, so those that depend on it don't run.
     """
-    return _stage_unless_staged(lake, run, rerun) + finish_run(lake, run)
+    is_staged = lake.staged_dates(1) == [run.run_date]
+    done = [] if is_staged and not rerun else [run_staging(lake, run)]
+    return done + finish_run(lake, run, postponed)
 
 
-def finish_run(lake: Lake, run: Run, with_reports: bool = True) -> list[StageReport]:
-    """Run, in order, the stages after staging whose table lags behind its input."""
+def finish_run(lake: Lake, run: Run, postponed: Collection[str] = ()) -> list[StageReport]:
+    """Run, in order, the stages after staging whose table lags behind its input.
+
+    ``postponed`` names tables built from gold that are left to a later run.
+    """
     done = []
     for name in ("bronze", "silver", "gold"):
         if lake.versions_behind(name):
             done.append(STAGES[name](lake, run))
-    from_gold = ("bi", *REPORTS) if with_reports else ("bi",)
+    from_gold = [name for name in ("bi", *REPORTS) if name not in postponed]
     return done + _run_together(lake, run, list(filter(lake.versions_behind, from_gold)))
 
 
@@ -50,49 +43,6 @@ def run_reports(lake: Lake, run: Run) -> list[StageReport]:
     return _run_together(lake, run, REPORTS)
 
 
-def backfill(
-    lake: Lake, first: date, last: date, settings: Run | None = None, rerun: bool = False
-) -> Backfill:
-    """Load the snapshots from ``first`` to ``last`` as if the job had run on each of their days.
-
-    Dates without a snapshot are skipped and reported. The reports keep no history, so they are
-    rebuilt only once, at the end. A backfill that is started again goes on from the date at which
-    it stopped; ``rerun`` makes it begin at ``first`` all the same.
-    """
-    if first > last:
-        raise ValueError(f"the first date {first} lies after the last date {last}")
-    landed = set(lake.snapshots.dates())
-    span = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    missing = [day for day in span if day not in landed]
-    if missing:
-        log.warning("no snapshot for %s", ", ".join(map(str, missing)))
-
-    due = [day for day in span if day in landed]
-    if not rerun:
-        due = due[_finished_dates(lake, due) :]
-    stages = []
-    for day in due:
-        run = replace(settings or Run(), run_date=day)
-        stages += _stage_unless_staged(lake, run, rerun)
-        stages += finish_run(lake, run, with_reports=day == due[-1])
-    return Backfill(due, missing, stages)
-
-
-def _stage_unless_staged(lake: Lake, run: Run, rerun: bool) -> list[StageReport]:
-    if rerun or lake.staged_dates(1) != [run.run_date]:
-        return [run_staging(lake, run)]
-    return []
-
-
-def _finished_dates(lake: Lake, due: list[date]) -> int:
-    """How many of ``due`` an earlier attempt got past, if the last dates staged are its first."""
-    staged = lake.staged_dates(len(due))
-    if not staged or staged[-1] not in due:
-        return 0
-    begun = due[: due.index(staged[-1]) + 1]
-    return len(begun) - 1 if staged[-len(begun) :] == begun else 0
-
-
 def _run_together(lake: Lake, run: Run, names: Sequence[str]) -> list[StageReport]:
     """Run stages that don't depend on each other side by side; one failing stops no other."""
     in_thread = inheritable_thread_target(lake.spark)

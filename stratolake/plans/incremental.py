@@ -2,16 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
 from stratolake.functions.timestamps import HOUR, MICROSECOND, hour_number, start_of_hour
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
-from stratolake.operators.merge import Grain, replace_scope, rows_in_scope
+from stratolake.operators.merge import replace_scope, rows_in_scope
 from stratolake.plans.run import Run
-from stratolake.sources.partitioning import Delivery
+from stratolake.sources.days import Delivery, days_within
 from stratolake.sources.table import Table, Tags, WriteCounts
 
 
@@ -19,9 +18,10 @@ def refresh_silver_hours(
     bronze: Table, silver: Table, delivery: Delivery, run: Run, tags: Tags | None = None
 ) -> WriteCounts:
     """Choose the winner anew for each city hour of ``delivery``, removing the former one."""
-    hours = _touched_hours(delivery)
-    contenders = rows_in_scope(bronze.read(delivery.days), hours, _by_hour())
-    replace = partial(replace_scope, scope=hours, grain=_by_hour())
+    by_hour = {"hour": hour_number(F.col("timestamp"))}
+    hours = delivery.rows.withColumns(by_hour).select("hour", "city").distinct()
+    contenders = rows_in_scope(bronze.read(delivery.days), hours, by_hour)
+    replace = partial(replace_scope, scope=hours, grain=by_hour)
     return silver.update(to_silver(contenders, run.clock, run.rules), replace, delivery.days, tags)
 
 
@@ -35,24 +35,16 @@ def refresh_gold_days(
     and the displaced winner may lie in the other.
     """
     by_day = {"reporting_day": run.calendar.day_in_city(F.col("timestamp"), F.col("city"))}
-    start = start_of_hour(F.col("hour"))
+    start = F.col("hour_start")
     city_days = (
-        _touched_hours(delivery)
+        delivery.rows.withColumn("hour_start", start_of_hour(hour_number(F.col("timestamp"))))
         .withColumn("timestamp", F.explode(F.array(start, start + F.lit(HOUR - MICROSECOND))))
         .withColumns(by_day)
         .select("reporting_day", "city")
         .distinct()
     )
 
-    nearby = silver.read(delivery.days_within(2 * MAX_DAYS_FROM_UTC))
+    days = days_within(delivery.days, MAX_DAYS_FROM_UTC)
+    nearby = silver.read(days_within(days, MAX_DAYS_FROM_UTC))
     figures = to_gold(rows_in_scope(nearby, city_days, by_day), run.clock, run.calendar)
-    replace = partial(replace_scope, scope=city_days)
-    return gold.update(figures, replace, delivery.days_within(MAX_DAYS_FROM_UTC), tags)
-
-
-def _by_hour() -> Grain:
-    return {"hour": hour_number(F.col("timestamp"))}
-
-
-def _touched_hours(delivery: Delivery) -> DataFrame:
-    return delivery.rows.withColumns(_by_hour()).select("hour", "city").distinct()
+    return gold.update(figures, partial(replace_scope, scope=city_days), days, tags)

@@ -23,7 +23,7 @@ BUILT_FROM = {
 KEYED_LAYERS = ("bronze", "silver", "gold", "bi")
 REPORTS = ("city_summary", "weekly_rollup")
 LAYERS = ("staging", *KEYED_LAYERS, *REPORTS)
-TABLES = (*LAYERS, "quarantine")
+TABLES = (*LAYERS, "quarantine", "file_counts")
 FOLDERS = ("raw", *TABLES)
 
 
@@ -31,32 +31,31 @@ class Lake:
     """The snapshot folders and tables of one installation.
 
     Each of ``FOLDERS`` lies under ``root`` unless ``paths`` names another place for it. New
-    reading tables are partitioned by ``period`` and the much smaller daily tables one step
-    coarser. Choose ``day`` once a day of readings fills several files.
+    reading tables are partitioned by ``period``, or else as the session's settings say.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        period: str = "month",
+        period: str | None = None,
         paths: Mapping[str, str] | None = None,
     ):
         paths = paths or {}
         if unknown := paths.keys() - set(FOLDERS):
             raise ValueError(f"unknown folders {sorted(unknown)}; choose from {FOLDERS}")
         at = {name: Location(spark, paths.get(name, f"{root}/{name}")) for name in FOLDERS}
-        by_timestamp = Partitioning("timestamp", period)
-        by_day = Partitioning("reporting_day", "month" if period == "day" else "year")
+        by_time = Partitioning("timestamp", period) if period else Partitioning.for_readings(spark)
 
         self.spark = spark
         self.snapshots = Snapshots(at["raw"])
+        self.file_counts = Table(at["file_counts"])
         self.staging = Table(at["staging"])
         self.quarantine = Table(at["quarantine"])
-        self.bronze = Table(at["bronze"], by_timestamp)
-        self.silver = Table(at["silver"], by_timestamp)
-        self.gold = Table(at["gold"], by_day)
-        self.bi = Table(at["bi"], by_day)
+        self.bronze = Table(at["bronze"], by_time)
+        self.silver = Table(at["silver"], by_time)
+        self.gold = Table(at["gold"], by_time.for_daily_rows())
+        self.bi = Table(at["bi"], by_time.for_daily_rows())
         self.city_summary = Table(at["city_summary"])
         self.weekly_rollup = Table(at["weekly_rollup"])
 
@@ -86,6 +85,12 @@ class Lake:
         """How many writes its input has had since the table ``name`` was last brought up to it."""
         return self.lineage(name)["input_version"] - self.present_lineage(name)["input_version"]
 
+    def is_settled(self) -> bool:
+        """Whether every keyed layer has been built and reflects the whole of its input."""
+        return all(
+            self.table(name).exists() and not self.versions_behind(name) for name in KEYED_LAYERS
+        )
+
     def lacks_only_the_snapshot(self, name: str) -> bool:
         """Whether the staged snapshot accounts for all that the table ``name`` hasn't seen yet.
 

@@ -1,4 +1,4 @@
-"""Dry runs: what loading some readings would do, worked out without writing anything."""
+"""Dry runs: what loading a delivery would do, worked out without writing anything."""
 
 from __future__ import annotations
 
@@ -11,13 +11,15 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
 from stratolake.history.restatements import restated_days
 from stratolake.layers.bronze import to_bronze
+from stratolake.layers.conform import conform
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import to_silver
-from stratolake.operators.merge import conflicts, upsert, upsert_in_one_pass
+from stratolake.layers.silver import to_silver, winning_times
+from stratolake.operators.merge import conflicts, replace_scope, upsert
 from stratolake.plans.lake import Lake
 from stratolake.plans.run import Run
-from stratolake.sources.partitioning import Days, Delivery, on_days
+from stratolake.sources.days import Delivery, days_within, is_on_days
 from stratolake.sources.schemas import PLACE_DAY, SET_ASIDE
+from stratolake.sources.selections import due_for_merge
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,9 @@ class Layers:
     gold: DataFrame
 
     @classmethod
-    def stored_in(cls, lake: Lake, days: Days | None = None) -> Layers:
-        """The layers as they are now, or just their rows of ``days``."""
-        return cls(lake.bronze.read(days), lake.silver.read(days), lake.gold.read(days))
+    def stored_in(cls, lake: Lake) -> Layers:
+        """The layers as they are now."""
+        return cls(lake.bronze.read(), lake.silver.read(), lake.gold.read())
 
     @classmethod
     def rebuilt_from(cls, bronze: DataFrame, run: Run) -> Layers:
@@ -44,42 +46,57 @@ class Layers:
         """The layers after loading ``readings`` into an empty lake."""
         return cls.rebuilt_from(to_bronze(readings, run.clock, run.source_system), run)
 
-    def after(self, readings: DataFrame, run: Run) -> Layers:
-        """The layers after upserting ``readings`` and then each layer into the next."""
-        delivered = to_bronze(readings, run.clock, run.source_system)
-        bronze = _kept(upsert(self.bronze, delivered, SURROGATE_KEY))
-        winners = to_silver(bronze, run.clock, run.rules)
-        silver = _kept(upsert_in_one_pass(self.silver, winners, SURROGATE_KEY))
-        days = to_gold(silver, run.clock, run.calendar)
-        return Layers(bronze, silver, _kept(upsert_in_one_pass(self.gold, days, SURROGATE_KEY)))
-
-
-def days_at_stake(delivery: Delivery) -> Days:
-    """The reporting days that a delivery can change, and the UTC days of all their readings."""
-    return delivery.days_within(2 * MAX_DAYS_FROM_UTC)
-
-
-def pending_conflicts(layers: Layers, delivery: Delivery, run: Run) -> DataFrame:
-    """The keys whose rows the merges into bronze and gold would set aside, by ``layer``."""
-    delivered = to_bronze(delivery.rows, run.clock, run.source_system)
-    days = to_gold(layers.after(delivery.rows, run).silver, run.clock, run.calendar)
-    in_bronze = conflicts(layers.bronze, delivered, SURROGATE_KEY, "city")
-    # Daily rows with one key differ in their country, so their figures needn't be worked out.
-    in_gold = conflicts(layers.gold, days.select(SURROGATE_KEY, *PLACE_DAY), SURROGATE_KEY, "city")
-    return in_bronze.select(F.lit("bronze").alias("layer"), "*").unionByName(
-        in_gold.withColumn("layer", F.lit("gold"))
-    )
-
-
-def pending_restatements(layers: Layers, delivery: Delivery, run: Run) -> DataFrame:
-    """The place days that an incremental run would add, change or remove."""
-    at_stake = on_days(layers.bronze, "timestamp", days_at_stake(delivery))
-    before = Layers.rebuilt_from(at_stake, run)
-    delivered = to_bronze(delivery.rows, run.clock, run.source_system)
-    after = Layers.rebuilt_from(_kept(upsert(at_stake, delivered, SURROGATE_KEY)), run)
-    # Days at the edge of the selection are incomplete, but equally so on both sides.
-    return restated_days(before.gold, after.gold)
-
-
-def _kept(merged: DataFrame) -> DataFrame:
-    return merged.where(~F.col(SET_ASIDE)).drop(SET_ASIDE)
+
+@dataclass(frozen=True)
+class Preview:
+    """A delivery that is yet to be loaded. Only the days that it can change are worked through."""
+
+    before: Layers
+    delivery: Delivery
+    run: Run
+
+    @classmethod
+    def of_snapshot(cls, lake: Lake, run: Run) -> Preview:
+        """The snapshot of the run date against the stored layers."""
+        readings = conform(lake.snapshots.read(run.run_date)).readings
+        return cls(Layers.stored_in(lake), Delivery(readings), run)
+
+    def contenders(self) -> DataFrame:
+        """The rows of the merged bronze table whose winners would change silver."""
+        return self._merged(self._bronze_due())
+
+    def silver(self) -> DataFrame:
+        """Silver after its upsert, except that rows of other days keep their old clock."""
+        winners = to_silver(self.contenders(), self.run.clock, self.run.rules)
+        # A merge neither adds nor loses a key, so the winning times are known without it.
+        times = winning_times(self._bronze_due().unionByName(self._delivered()))
+        return replace_scope(self.before.silver, winners, times)
+
+    def conflicts(self) -> DataFrame:
+        """The keys whose rows the merges into bronze and gold would set aside, by ``layer``."""
+        in_bronze = conflicts(self._bronze_due(), self._delivered(), SURROGATE_KEY, "city")
+        # Daily rows with one key differ in their country, so their figures needn't be worked out.
+        days = to_gold(self.silver(), self.run.clock, self.run.calendar)
+        days = days.select(SURROGATE_KEY, *PLACE_DAY)
+        in_gold = conflicts(self.before.gold, days, SURROGATE_KEY, "city")
+        return in_bronze.select(F.lit("bronze").alias("layer"), "*").unionByName(
+            in_gold.withColumn("layer", F.lit("gold"))
+        )
+
+    def restatements(self) -> DataFrame:
+        """The place days that an incremental run would add, change or remove."""
+        # Days at the edge of this selection are incomplete, but equally so before and after.
+        nearby = days_within(self.delivery.days, 2 * MAX_DAYS_FROM_UTC)
+        bronze = self.before.bronze.where(is_on_days("timestamp", nearby))
+        old, new = (Layers.rebuilt_from(rows, self.run) for rows in (bronze, self._merged(bronze)))
+        return restated_days(old.gold, new.gold)
+
+    def _delivered(self) -> DataFrame:
+        return to_bronze(self.delivery.rows, self.run.clock, self.run.source_system)
+
+    def _bronze_due(self) -> DataFrame:
+        return due_for_merge(self.before.bronze, "timestamp", self.delivery.days)
+
+    def _merged(self, bronze: DataFrame) -> DataFrame:
+        merged = upsert(bronze, self._delivered(), SURROGATE_KEY)
+        return merged.where(~F.col(SET_ASIDE)).drop(SET_ASIDE)

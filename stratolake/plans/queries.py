@@ -5,6 +5,7 @@ query about one layer stores that layer and the one it reads; those further up a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from stratolake.layers.gold import with_daily_key
 from stratolake.layers.staging import rows_per_file
 from stratolake.plans import audit, stages
-from stratolake.plans.daily import backfill, finish_run, run_daily_job
+from stratolake.plans.backfill import backfill
+from stratolake.plans.daily import finish_run, run_daily_job
 from stratolake.plans.drill import stop_while_writing
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import Lake, scratch_lake
-from stratolake.plans.preview import Layers, pending_conflicts, pending_restatements
+from stratolake.plans.preview import Layers, Preview
 from stratolake.plans.run import Run
 from stratolake.sources import datasets
-from stratolake.sources.partitioning import Delivery
+from stratolake.sources.days import Delivery
 from stratolake.sources.schemas import READINGS
 from stratolake.sources.scratch import scratch_folder
 from stratolake.sources.snapshots import with_source_file
@@ -86,18 +88,14 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after its first load from silver."""
-    lake = scratch_lake(spark)
-    stages.run_silver(lake, FIRST_RUN, _first_layers(spark, data_dir).bronze)
-    stages.run_gold(lake, FIRST_RUN)
-    return lake.gold.read()
+    return _with_first_gold(spark, data_dir).gold.read()
 
 
 def gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a second upsert; days that lost all valid readings keep their old row."""
-    lake = scratch_lake(spark)
-    for run, layers in _layers_by_run(spark, data_dir):
-        stages.run_silver(lake, run, layers.bronze)
-        stages.run_gold(lake, run)
+    lake, second = _with_first_gold(spark, data_dir), _second_load(spark, data_dir)
+    stages.run_silver(lake, replace(SECOND_RUN, only_days=second.delivery.days), second.contenders())
+    stages.run_gold(lake, SECOND_RUN)
     return lake.gold.read()
 
 
@@ -110,9 +108,9 @@ def bi_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table after a second upsert from gold."""
-    lake = scratch_lake(spark)
-    for run, layers in _layers_by_run(spark, data_dir):
-        stages.run_gold(lake, run, layers.silver)
+    lake, second = scratch_lake(spark), _second_load(spark, data_dir)
+    for run, silver in ((FIRST_RUN, second.before.silver), (SECOND_RUN, second.silver())):
+        stages.run_gold(lake, run, silver)
         stages.run_bi(lake, run)
     return lake.bi.read()
 
@@ -189,14 +187,12 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published days that the next snapshot adds, changes or removes."""
-    delivery = _next_delivery(spark, data_dir)
-    return pending_restatements(_first_layers(spark, data_dir), delivery, SECOND_RUN)
+    return _second_load(spark, data_dir).restatements()
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would make the second run's merges into bronze and gold ambiguous."""
-    delivery = _next_delivery(spark, data_dir)
-    return pending_conflicts(_first_layers(spark, data_dir), delivery, SECOND_RUN)
+    return _second_load(spark, data_dir).conflicts()
 
 
 def layer_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,10 +213,15 @@ def _first_layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers.first_load(datasets.raw_readings(spark, data_dir), FIRST_RUN)
 
 
-def _layers_by_run(spark: SparkSession, data_dir: str) -> list[tuple[Run, Layers]]:
-    first = _first_layers(spark, data_dir)
-    second = first.after(datasets.next_readings(spark, data_dir), SECOND_RUN)
-    return [(FIRST_RUN, first), (SECOND_RUN, second)]
+def _second_load(spark: SparkSession, data_dir: str) -> Preview:
+    return Preview(_first_layers(spark, data_dir), _next_delivery(spark, data_dir), SECOND_RUN)
+
+
+def _with_first_gold(spark: SparkSession, data_dir: str) -> Lake:
+    lake = scratch_lake(spark)
+    stages.run_silver(lake, FIRST_RUN, _first_layers(spark, data_dir).bronze)
+    stages.run_gold(lake, FIRST_RUN)
+    return lake
 
 
 def _load(lake: Lake, run: Run, readings: DataFrame, later_stages: Sequence[str]) -> Lake:

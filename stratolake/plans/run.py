@@ -8,6 +8,7 @@ from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
 from stratolake.functions.timestamps import midnight
 from stratolake.layers.bronze import SOURCE_SYSTEM
+from stratolake.sources.days import Days
 
 
 def today_in_utc() -> date:
@@ -19,11 +20,13 @@ def today_in_utc() -> date:
 class Run:
     """The settings of one run of the daily job.
 
-    ``stamped_at`` is the time written into the audit columns; by default it is the start of the
-    run date, so that a run can be repeated exactly. ``strict`` makes a merge conflict fail the
-    stage instead of setting its rows aside. ``incremental`` rebuilds only the hours and days that
-    the snapshot touches and deletes what they displace, instead of recomputing whole layers and
-    upserting them.
+    * ``stamped_at`` is the time written into the audit columns. By default it is the start of the
+      run date, so that a run can be repeated exactly.
+    * ``strict`` makes a merge conflict fail the stage instead of setting its rows aside.
+    * ``incremental`` rebuilds only the hours and days that the snapshot touches and deletes what
+      they displace, instead of recomputing whole layers and upserting them.
+    * ``only_days`` limits the upserts into silver, gold and bi to these days. If they cover all
+      that the snapshot can change, the other rows miss nothing but the new clock.
     """
 
     run_date: date = field(default_factory=today_in_utc)
@@ -33,6 +36,11 @@ class Run:
     rules: Sequence[RangeRule] = DEFAULT_RULES
     calendar: ReportingCalendar = DEFAULT_CALENDAR
     source_system: str = SOURCE_SYSTEM
+    only_days: Days | None = None
+
+    def __post_init__(self) -> None:
+        if self.incremental and self.only_days is not None:
+            raise ValueError("an incremental run finds its own days")
 
     @property
     def clock(self) -> datetime:

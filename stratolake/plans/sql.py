@@ -92,21 +92,27 @@ _REBUILT_GOLD = layers.gold("silver_source_2", "2025-01-07")
 
 GOLD_INCREMENTAL = f"{_TWO_RUNS} SELECT * EXCLUDE (aggregated_at) FROM ({_REBUILT_GOLD})"
 
-GOLD_RESTATEMENTS = f"""
-    {_TWO_RUNS}
-    SELECT coalesce(o.city, n.city) AS city, coalesce(o.country, n.country) AS country,
-        coalesce(o.reporting_day, n.reporting_day) AS reporting_day,
-        CASE WHEN o.total_readings IS NULL THEN 'added'
-            WHEN n.total_readings IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
-        o.avg_temperature AS old_avg_temperature, n.avg_temperature AS new_avg_temperature,
-        o.total_readings AS old_readings, n.total_readings AS new_readings
-    FROM gold_1 o FULL JOIN ({_REBUILT_GOLD}) n
-        ON o.city IS NOT DISTINCT FROM n.city AND o.country IS NOT DISTINCT FROM n.country
-        AND o.reporting_day IS NOT DISTINCT FROM n.reporting_day
-    WHERE [o.total_readings, o.avg_temperature, o.max_temperature, o.min_temperature,
-            o.avg_feels_like, o.avg_humidity, o.avg_wind_speed, o.avg_pressure]
-        IS DISTINCT FROM [n.total_readings, n.avg_temperature, n.max_temperature, n.min_temperature,
-            n.avg_feels_like, n.avg_humidity, n.avg_wind_speed, n.avg_pressure]"""
+
+def _changed_by_a_rebuild(gold: str) -> str:
+    compared = """[{0}.total_readings, {0}.avg_temperature, {0}.max_temperature,
+        {0}.min_temperature, {0}.avg_feels_like, {0}.avg_humidity, {0}.avg_wind_speed,
+        {0}.avg_pressure]"""
+    return f"""
+        {_TWO_RUNS}
+        SELECT coalesce(o.city, n.city) AS city, coalesce(o.country, n.country) AS country,
+            coalesce(o.reporting_day, n.reporting_day) AS reporting_day,
+            CASE WHEN o.total_readings IS NULL THEN 'added'
+                WHEN n.total_readings IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+            o.avg_temperature AS old_avg_temperature, n.avg_temperature AS new_avg_temperature,
+            o.total_readings AS old_readings, n.total_readings AS new_readings
+        FROM {gold} o FULL JOIN ({_REBUILT_GOLD}) n
+            ON o.city IS NOT DISTINCT FROM n.city AND o.country IS NOT DISTINCT FROM n.country
+            AND o.reporting_day IS NOT DISTINCT FROM n.reporting_day
+        WHERE {compared.format("o")} IS DISTINCT FROM {compared.format("n")}"""
+
+
+GOLD_RESTATEMENTS = _changed_by_a_rebuild("gold_1")
+GOLD_DRIFT = _changed_by_a_rebuild("gold_2")
 
 MERGE_CONFLICTS = _TWO_RUNS + " UNION ALL ".join(
     f"""

@@ -6,22 +6,25 @@ such as an archive, pass them as the last argument; they then stand in for that
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stratolake.functions.keys import SURROGATE_KEY
+from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
 from stratolake.layers import reports
 from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import to_bronze
 from stratolake.layers.conform import conform, to_quarantine
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import to_silver
+from stratolake.layers.silver import to_silver, winning_times
 from stratolake.layers.staging import rows_per_file, to_staging
-from stratolake.operators.merge import refuse_conflicts, upsert, upsert_in_one_pass
+from stratolake.operators.merge import refuse_conflicts, replace_scope, upsert, upsert_in_one_pass
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
-from stratolake.sources.partitioning import Delivery
+from stratolake.sources.days import Delivery, days_within
+from stratolake.sources.selections import due_for_merge
 from stratolake.sources.table import Combine, Tags, WriteCounts
 
 log = logging.getLogger(__name__)
@@ -62,8 +65,10 @@ def run_silver(lake: Lake, run: Run, bronze: DataFrame | None = None) -> StageRe
     if bronze is None and run.incremental and lake.lacks_only_the_snapshot("silver"):
         return _refresh(lake, run, "silver", refresh_silver_hours)
     bronze, tags = _input(lake, "silver", bronze)
-    # Each winner has a key of its own, so there are no conflicts to look for.
-    return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), tags, strict=False)
+    bronze = due_for_merge(bronze, "timestamp", run.only_days)
+    # Each winner has a key of its own, so it simply takes the place of the row with that key.
+    merge = partial(replace_scope, scope=winning_times(bronze))
+    return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), merge, tags)
 
 
 def run_gold(lake: Lake, run: Run, silver: DataFrame | None = None) -> StageReport:
@@ -71,13 +76,17 @@ def run_gold(lake: Lake, run: Run, silver: DataFrame | None = None) -> StageRepo
     if silver is None and run.incremental and lake.lacks_only_the_snapshot("gold"):
         return _refresh(lake, run, "gold", refresh_gold_days)
     silver, tags = _input(lake, "gold", silver)
-    return _store(lake, run, "gold", to_gold(silver, run.clock, run.calendar), tags, run.strict)
+    if run.only_days is not None:
+        silver = due_for_merge(silver, "timestamp", days_within(run.only_days, MAX_DAYS_FROM_UTC))
+    rows = due_for_merge(to_gold(silver, run.clock, run.calendar), "reporting_day", run.only_days)
+    return _store(lake, run, "gold", rows, _merging_by(upsert_in_one_pass, run.strict), tags)
 
 
 def run_bi(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Bring gold into the dashboard table. Every row is renewed, since its age has changed."""
     gold, tags = _input(lake, "bi", gold)
-    return _store(lake, run, "bi", to_bi(gold, run.clock), tags, run.strict)
+    rows = to_bi(due_for_merge(gold, "reporting_day", run.only_days), run.clock)
+    return _store(lake, run, "bi", rows, _merging_by(upsert_in_one_pass, run.strict), tags)
 
 
 def run_city_summary(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
@@ -123,13 +132,13 @@ def _input(lake: Lake, name: str, stand_in: DataFrame | None) -> tuple[DataFrame
 
 
 def _store(
-    lake: Lake, run: Run, name: str, rows: DataFrame, tags: Tags, strict: bool
+    lake: Lake, run: Run, name: str, rows: DataFrame, merge: Combine, tags: Tags
 ) -> StageReport:
-    """Store a layer that was computed from the whole of its input."""
+    """Merge recomputed rows into a layer; an incremental run replaces the layer with them."""
     if run.incremental:
         counts = lake.table(name).overwrite(rows, tags)
     else:
-        counts = lake.table(name).update(rows, _merging_by(upsert_in_one_pass, strict), tags=tags)
+        counts = lake.table(name).update(rows, merge, run.only_days, tags)
     return _report(name, run, counts)
 
 

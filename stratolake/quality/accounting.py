@@ -58,10 +58,12 @@ def lost_hours(readings: DataFrame) -> DataFrame:
     valid = placed.where(rules.is_valid()).select("city", hour, "id", "timestamp")
     hour_start = start_of_hour(F.col("hour")).alias("hour_start")
     return (
-        drop_copies(valid)
-        .join(bad_winners, ["city", "hour"])
+        balanced_join(valid, bad_winners, ["hour", "city"])
         .groupBy("city", hour_start, "winner_timestamp", "winner_flag")
-        .agg(F.count("*").alias("valid_readings"), F.min("timestamp").alias("first_valid_timestamp"))
+        .agg(
+            F.count_distinct("id").alias("valid_readings"),
+            F.min("timestamp").alias("first_valid_timestamp"),
+        )
     )
 
 

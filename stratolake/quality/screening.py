@@ -12,7 +12,6 @@ from stratolake.functions.rules import (
     RangeRule,
     is_valid,
     of_first_broken,
-    out_of_range,
     quality_columns,
     rules_broken,
 )
@@ -78,7 +77,7 @@ def _flag_by_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
     verdicts = (
         values.select("id", "value", subject)
         .join(limits.select(subject, rule, "lower_limit", "upper_limit"), "subject")
-        .where(out_of_range(F.col("value"), F.col("lower_limit"), F.col("upper_limit")))
+        .where("value < lower_limit or value > upper_limit")
         .groupBy("id")
         .agg(F.min("rule").alias("_first"), F.count("*").alias("_broken"))
     )

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.text import squeeze_spaces
+from stratolake.operators.joins import balanced_join
+from stratolake.sources.scratch import materialize
 
 
 def spelling_variants(readings: DataFrame) -> DataFrame:
@@ -17,6 +19,8 @@ def spelling_variants(readings: DataFrame) -> DataFrame:
         .agg(F.count_distinct("id").alias("readings"))
         .withColumn("normal_name", _normal_name(F.col("city")))
     )
+    # Stored, or the filters below would be pushed down and call Python for every reading.
+    spellings = materialize(spellings, "spellings")
     names = (
         spellings.groupBy("normal_name")
         .agg(
@@ -25,7 +29,7 @@ def spelling_variants(readings: DataFrame) -> DataFrame:
         )
         .where("spellings > 1 and normal_name != ''")
     )
-    return spellings.join(names, "normal_name").selectExpr(
+    return balanced_join(spellings, names, ["normal_name"]).selectExpr(
         "city", "normal_name", "readings", "usual_city", "city = usual_city as is_usual"
     )
 

@@ -1,21 +1,20 @@
 """How a table is split by time, so that an update reads and rewrites only the days it touches."""
 
+from __future__ import annotations
+
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.functions.timestamps import day_number
+from stratolake.sources.days import Days
 
 PERIODS = ("day", "month", "year")
+PERIOD_SETTING = "spark.stratolake.partitionPeriod"
 UNDATED = "undated"
 
-# Days counted from 1970-01-01; None stands for the rows without a date.
-Days = Collection[int | None]
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -28,6 +27,15 @@ class Partitioning:
         if self.period not in PERIODS:
             raise ValueError(f"period must be one of {PERIODS}, not {self.period!r}")
 
+    @classmethod
+    def for_readings(cls, spark: SparkSession, column: str = "timestamp") -> Partitioning:
+        """By ``PERIOD_SETTING``: ``month``, or ``day`` once a day fills several files."""
+        return cls(column, spark.conf.get(PERIOD_SETTING, "month"))
+
+    def for_daily_rows(self) -> Partitioning:
+        """One step coarser, for the much smaller tables that sum these readings up by day."""
+        return Partitioning("reporting_day", "month" if self.period == "day" else "year")
+
     def label(self) -> Column:
         """The name of each row's partition."""
         day = F.col(self.column).cast("date")
@@ -44,32 +52,3 @@ class Partitioning:
 
         periods = {period_of(day) for day in days}
         return {label for label in labels if period_of(label) in periods}
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """Readings that have just arrived."""
-
-    rows: DataFrame
-
-    @cached_property
-    def days(self) -> Days:
-        """The UTC days of the readings, found once for all the tables that they update."""
-        return days_of(self.rows, "timestamp")
-
-    def days_within(self, reach: int) -> Days:
-        """``days`` and all days at most ``reach`` before or after one of them."""
-        steps = range(-reach, reach + 1)
-        return {None if day is None else day + step for day in self.days for step in steps}
-
-
-def days_of(rows: DataFrame, column: str) -> Days:
-    """The distinct days in a date or timestamp column. The calendar bounds their number."""
-    return {row[0] for row in rows.select(day_number(F.col(column))).distinct().collect()}
-
-
-def on_days(rows: DataFrame, column: str, days: Days) -> DataFrame:
-    """The rows whose date or timestamp lies on one of ``days``."""
-    numbers = ", ".join(str(day) for day in days if day is not None) or "null"
-    undated = f" or `{column}` is null" if None in days else ""
-    return rows.where(f"unix_date(cast(`{column}` as date)) in ({numbers}){undated}")

@@ -1,13 +1,21 @@
-"""The rows that analyses of a place's history can use."""
+"""The rows that a merge has to look at, and those that analyses of a place's history can use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite
 from stratolake.functions.rules import IMPOSSIBLE_TEMPERATURE
+from stratolake.sources.days import Days, is_on_days
 from stratolake.sources.schemas import PLACE_DAY
 
 
+def due_for_merge(rows: DataFrame, column: str, days: Days | None) -> DataFrame:
+    """The rows of ``days``, or all for None, and those without a key: every merge appends them."""
+    if days is None:
+        return rows
+    return rows.where(is_on_days(column, days | {None}) | F.isnull("city"))
+
+
 def placed_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a city and a timestamp. A null country is a value like any other."""
     return readings.where("city is not null and timestamp is not null")

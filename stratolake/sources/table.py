@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratolake.sources.days import Days, is_on_days
 from stratolake.sources.locations import Location
-from stratolake.sources.partitioning import Days, Partitioning, on_days
+from stratolake.sources.partitioning import Partitioning
 from stratolake.sources.schemas import SET_ASIDE, require_same_columns
 
-# An append rewrites a partition once it is spread over this many folders.
+# A write also gathers the partitions that have become spread over this many folders.
 MAX_FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "table_partition"
@@ -50,6 +51,11 @@ class Version:
             return set(self.partitions)
         return Partitioning(**self.partitioning).holding(days, self.partitions)
 
+    def fragmented_labels(self) -> set[str]:
+        """The partitions that many writes have added to."""
+        limit = MAX_FOLDERS_PER_PARTITION
+        return {label for label, writes in self.partitions.items() if len(writes) >= limit}
+
 
 @dataclass(frozen=True)
 class WriteCounts:
@@ -94,7 +100,7 @@ class Table:
         rows = self._read_partitions(version, version.labels(days))
         if days is None or version.partitioning is None:
             return rows
-        return on_days(rows, version.partitioning["column"], days)
+        return rows.where(is_on_days(version.partitioning["column"], days))
 
     def read_set_aside(self) -> DataFrame:
         """The rows that writes have set aside since the table was last overwritten."""
@@ -110,25 +116,16 @@ class Table:
         return self._commit(Version(base.number, schema, base.partitioning), rows, set(), tags)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> WriteCounts:
-        """Create the table or add to it, gathering partitions that have become fragmented."""
-        base = self.version()
-        fragmented = {
-            label
-            for label, writes in base.partitions.items()
-            if len(writes) >= MAX_FOLDERS_PER_PARTITION
-        }
-        if fragmented:
-            require_same_columns(StructType.fromJson(base.schema), rows.drop(SET_ASIDE).schema)
-            gathered = self._read_partitions(base, fragmented)
-            rows = rows.unionByName(gathered, allowMissingColumns=True)
-        return self._commit(base, rows, fragmented, tags)
+        """Create the table or add to it."""
+        return self._commit(self.version(), rows, set(), tags)
 
     def update(
         self, rows: DataFrame, combine: Combine, days: Days | None = None, tags: Tags | None = None
     ) -> WriteCounts:
         """Create the table from ``rows``, or replace it with ``combine(stored, rows)``.
 
-        With ``days``, only the partitions that hold them are read and replaced.
+        With ``days``, only the partitions that hold them are read and replaced; rows that fall
+        into other partitions are added to these.
         """
         base = self.version()
         labels = base.labels(days)
@@ -193,6 +190,11 @@ class Table:
         if base.number > 0:
             partitioning = base.partitioning and Partitioning(**base.partitioning)
 
+        if fragmented := base.fragmented_labels() - replaced:
+            gathered = self._read_partitions(base, fragmented)
+            rows = rows.unionByName(gathered, allowMissingColumns=True)
+            replaced = replaced | fragmented
+
         write = f"{base.number + 1}-{uuid.uuid4().hex}"
         counts = _write_files(rows, self.location / "data" / write, partitioning)
 
@@ -235,5 +237,9 @@ def _write_files(
         F.count_if(~is_aside).alias("rows_written"),
         F.count_if(is_aside).alias("rows_set_aside"),
     )
-    counted.write.partitionBy(_PARTITION).parquet(str(folder))
+    if partitioning or SET_ASIDE in rows.columns:
+        counted.write.partitionBy(_PARTITION).parquet(str(folder))
+    else:
+        # A partitioned write would sort the rows by their constant label.
+        counted.drop(_PARTITION).write.parquet(f"{folder}/{_PARTITION}={_WHOLE_TABLE}")
     return WriteCounts(**observation.get)

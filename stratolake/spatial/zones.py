@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.layers.gold import daily_figures
 from stratolake.layers.silver import only_valid
-from stratolake.operators.ranking import first_per_group
 from stratolake.sources.schemas import PLACE
-from stratolake.sources.scratch import materialize, materialize_counted
+from stratolake.sources.scratch import materialize
 from stratolake.spatial.register import first_entries, nearest_entries
 
 
@@ -52,20 +51,28 @@ def propose_zones(register: DataFrame) -> DataFrame:
     known = entries.where("time_zone is not null").selectExpr(
         "city_id", "time_zone", "0 as fill_round", "cast(null as bigint) as donor_id"
     )
-    links, pending = materialize_counted(_possible_donors(entries), "donors")
-    filled = [known]
-    while pending:
-        donors = filled[-1].selectExpr("city_id as donor_id", "time_zone")
-        chosen = first_per_group(links.join(donors, "donor_id"), ["city_id"], ["neighbour_rank"])
-        step = chosen.withColumn("fill_round", F.lit(len(filled))).select(*known.columns)
-        step, pending = materialize_counted(step, "zones")
-        if pending:
-            filled.append(step)
-            links = materialize(links.join(step, "city_id", "left_anti"), "donors")
+    filled, waiting = [known], materialize(_possible_donors(entries), "donors")
+    while True:
+        step = materialize(_take_zones(waiting, filled[-1]), "zones")
+        takers = step.where("time_zone is not null").withColumn("fill_round", F.lit(len(filled)))
+        if takers.isEmpty():
+            break
+        filled.append(takers.select(*known.columns))
+        waiting = step.where("time_zone is null").selectExpr("city_id", "inline(links)")
     zones = reduce(DataFrame.unionByName, filled)
     return register.select("city_id", *PLACE).join(zones, "city_id", "left")
 
 
+def _take_zones(waiting: DataFrame, donors: DataFrame) -> DataFrame:
+    """Each waiting entry with its few ``links`` and its nearest of the ``donors``, if it has one."""
+    offers = waiting.join(donors.selectExpr("city_id as donor_id", "time_zone"), "donor_id", "left")
+    rank = F.when(F.isnotnull("time_zone"), F.col("neighbour_rank"))
+    return offers.groupBy("city_id").agg(
+        F.collect_list(F.struct("neighbour_rank", "donor_id")).alias("links"),
+        *(F.min_by(name, rank).alias(name) for name in ("time_zone", "donor_id")),
+    )
+
+
 def _possible_donors(entries: DataFrame) -> DataFrame:
     """Links from each entry without a zone to its nearest neighbours in the same country."""
     lacking = entries.where("time_zone is null").select("city_id", "country")

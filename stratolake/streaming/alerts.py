@@ -1,17 +1,15 @@
 """Sinks that raise alerts."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import is_valid
-from stratolake.functions.timestamps import HOUR, hour_number, start_of_hour
-from stratolake.operators.merge import replace_scope, rows_in_scope
+from stratolake.functions.timestamps import hour_number, start_of_hour
 from stratolake.series.resampling import trusted_temperatures
-from stratolake.sources.partitioning import Delivery, days_of
+from stratolake.sources.days import days_within, is_on_days
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings
 from stratolake.sources.table import Table
@@ -23,8 +21,8 @@ from stratolake.streaming.ledger import unseen
 class QualityAlerts:
     """Sliding windows, one starting every hour, in which half of a city's readings are bad.
 
-    ``ledger`` keeps the verdict on each id. The windows that a batch touches are counted anew
-    from it, which also withdraws the alerts that late good readings undo.
+    ``ledger`` keeps the verdict on each id. The windows of the days that a batch touches are
+    counted anew from it, which also withdraws the alerts that late good readings undo.
     """
 
     ledger: Table
@@ -36,31 +34,31 @@ class QualityAlerts:
         verdicts = placed_readings(batch.rows).select(
             "id", "city", "timestamp", (~is_valid()).alias("is_bad")
         )
-        delivery = Delivery(verdicts)
-        self.ledger.append(unseen(verdicts, self.ledger, delivery.days))
+        self.ledger.append(unseen(verdicts, self.ledger, batch.days))
 
-        days = delivery.days_within(self.window_hours // 24 + 1)
-        touched = self._hours_by_window(verdicts).select("city", "window_start").distinct()
-        alerts = rows_in_scope(self._failing_windows(self.ledger.read(days)), touched)
-        self.alerts.update(alerts, partial(replace_scope, scope=touched), days)
+        reach = self.window_hours // 24 + 1
+        days = days_within(batch.days, reach)
+        recounted = is_on_days("window_start", days)
+        alerts = self._failing_windows(self.ledger.read(days_within(days, reach))).where(recounted)
+        self.alerts.update(alerts, lambda old, new: old.where(~recounted).unionByName(new), days)
 
-    def _hours_by_window(self, verdicts: DataFrame) -> DataFrame:
-        """Counts per city and hour, repeated for each window that the hour lies in."""
-        hour = F.col("hour")
+    def _failing_windows(self, verdicts: DataFrame) -> DataFrame:
+        """Count per hour first, so that it is the hours that get repeated for each window."""
+        hour, first_hour = F.col("hour"), F.col("first_hour")
         return (
             verdicts.groupBy("city", hour_number(F.col("timestamp")).alias("hour"))
             .agg(F.count("*").alias("total"), F.count_if("is_bad").alias("bad"))
-            .withColumn("first_hour", F.explode(F.sequence(hour - (self.window_hours - 1), hour)))
-            .withColumn("window_start", start_of_hour(F.col("first_hour")))
-        )
-
-    def _failing_windows(self, verdicts: DataFrame) -> DataFrame:
-        end = F.col("window_start") + F.lit(self.window_hours * HOUR)
-        return (
-            self._hours_by_window(verdicts)
-            .groupBy("city", "window_start", end.alias("window_end"))
+            .withColumn("step", F.explode(F.lit(list(range(self.window_hours)))))
+            .groupBy("city", (hour - F.col("step")).alias("first_hour"))
             .agg(F.sum("total").alias("readings"), F.sum("bad").alias("bad_readings"))
-            .where((F.col("readings") >= self.min_readings) & F.expr("2 * bad_readings >= readings"))
+            .where(f"readings >= {self.min_readings} and 2 * bad_readings >= readings")
+            .select(
+                "city",
+                start_of_hour(first_hour).alias("window_start"),
+                start_of_hour(first_hour + self.window_hours).alias("window_end"),
+                "readings",
+                "bad_readings",
+            )
         )
 
 
@@ -86,4 +84,4 @@ class RecordAlerts:
                 "if(temperature > record_high, record_high, record_low) as archive_record",
             )
         )
-        self.alerts.append(unseen(alerts, self.alerts, days_of(readings, "timestamp")))
+        self.alerts.append(unseen(alerts, self.alerts, batch.days))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from stratolake.sources.days import Delivery
 from stratolake.sources.locations import Location
 from stratolake.sources.table import Table, Tags
 
 
 @dataclass(frozen=True)
-class Batch:
+class Batch(Delivery):
     """The rows of one micro-batch, under a name that stays the same when it is repeated."""
 
-    rows: DataFrame
     name: str
 
     @property

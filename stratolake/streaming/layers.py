@@ -11,11 +11,10 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
 from stratolake.layers.bronze import SOURCE_SYSTEM, bronze_key, to_bronze
-from stratolake.layers.silver import hourly_winners, to_silver
+from stratolake.layers.silver import hourly_winners, with_quality
 from stratolake.operators.ranking import first_per_group
 from stratolake.plans.incremental import refresh_gold_days
 from stratolake.plans.run import Run
-from stratolake.sources.partitioning import Delivery, days_of
 from stratolake.sources.schemas import READING_COLUMNS, SET_ASIDE
 from stratolake.sources.table import Table
 from stratolake.streaming.inbox import Batch
@@ -37,7 +36,7 @@ class LatestBronze:
             return
         source = F.lit(self.source_system).alias("source_system")
         rows = batch.rows.select(bronze_key(), *READING_COLUMNS, source, "id", "run_date")
-        self.bronze.fold(rows, _latest_per_key, days_of(rows, "timestamp"), batch.tags)
+        self.bronze.fold(rows, _latest_per_key, batch.days, batch.tags)
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,8 @@ class HourlySilver:
 
     def __call__(self, batch: Batch) -> None:
         now = datetime.now(timezone.utc)
-        contenders = to_silver(to_bronze(batch.rows, now), now, self.rules)
-        self.silver.fold(contenders, hourly_winners, days_of(batch.rows, "timestamp"))
+        contenders = with_quality(to_bronze(batch.rows, now), now, self.rules)
+        self.silver.fold(contenders, hourly_winners, batch.days)
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ class DailyGold:
     def __call__(self, batch: Batch) -> None:
         HourlySilver(self.silver, self.rules)(batch)
         run = Run(stamped_at=datetime.now(timezone.utc), calendar=self.calendar)
-        refresh_gold_days(self.silver, self.gold, Delivery(batch.rows), run)
+        refresh_gold_days(self.silver, self.gold, batch, run)
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stratolake.operators.ranking import drop_copies
-from stratolake.sources.partitioning import Days
+from stratolake.sources.days import Days
 from stratolake.sources.table import Table
 
 

@@ -1,67 +1,54 @@
-"""Named queries that replay a table of a data folder as a stream and return what the sink stored."""
+"""Named queries that stream a table of a data folder into a job and return what it stored."""
+
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratolake.climate.extremes import monthly_records
 from stratolake.sources.datasets import backlog_readings, daily_archive, raw_readings
-from stratolake.sources.partitioning import Partitioning
-from stratolake.sources.scratch import materialize, scratch_folder
-from stratolake.sources.table import Table
-from stratolake.streaming.alerts import QualityAlerts, RecordAlerts
-from stratolake.streaming.inbox import replay
-from stratolake.streaming.layers import DailyGold, HourlySilver, LatestBronze
-from stratolake.streaming.sessions import ReportingSessions
+from stratolake.sources.locations import Location
+from stratolake.sources.scratch import scratch_folder
+from stratolake.streaming import jobs
+from stratolake.streaming.inbox import Sink, replay
 
-_BY_TIMESTAMP = Partitioning("timestamp")
+_Sink = TypeVar("_Sink", bound=Sink)
 
 
 def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze kept current from the backlog snapshots, in whatever order they land."""
-    folder = scratch_folder(spark, "stream")
-    sink = LatestBronze(Table(folder / "bronze", _BY_TIMESTAMP))
-    replay(backlog_readings(spark, data_dir), sink, folder)
-    return sink.bronze.read()
+    return _streamed(backlog_readings(spark, data_dir), jobs.bronze).bronze.read()
 
 
 def stream_silver_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged first reading of each city and hour, kept current from a stream."""
-    folder = scratch_folder(spark, "stream")
-    sink = HourlySilver(Table(folder / "silver", _BY_TIMESTAMP))
-    replay(raw_readings(spark, data_dir), sink, folder)
+    sink = _streamed(raw_readings(spark, data_dir), jobs.silver)
     return sink.silver.read().drop("ingested_at", "processed_at")
 
 
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures kept current from a stream."""
-    folder = scratch_folder(spark, "stream")
-    gold = Table(folder / "gold", Partitioning("reporting_day", "year"))
-    sink = DailyGold(Table(folder / "silver", _BY_TIMESTAMP), gold)
-    replay(raw_readings(spark, data_dir), sink, folder)
-    return gold.read().drop("aggregated_at")
+    return _streamed(raw_readings(spark, data_dir), jobs.gold).gold.read().drop("aggregated_at")
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour windows in which half or more of a city's readings fail the rules."""
-    folder = scratch_folder(spark, "stream")
-    alerts = Table(folder / "alerts", Partitioning("window_start"))
-    sink = QualityAlerts(Table(folder / "ledger", _BY_TIMESTAMP), alerts)
-    replay(raw_readings(spark, data_dir), sink, folder)
-    return alerts.read()
+    return _streamed(raw_readings(spark, data_dir), jobs.quality_alerts).alerts.read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's periods of reporting without a pause of more than four hours."""
-    folder = scratch_folder(spark, "stream")
-    sessions = Table(folder / "sessions", Partitioning("session_start"))
-    sink = ReportingSessions(Table(folder / "ledger", _BY_TIMESTAMP), sessions)
-    replay(raw_readings(spark, data_dir), sink, folder)
-    return sessions.read()
+    return _streamed(raw_readings(spark, data_dir), jobs.sessions).sessions.read()
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that beat their place's archived record for the month."""
-    folder = scratch_folder(spark, "stream")
-    records = materialize(monthly_records(daily_archive(spark, data_dir)), "records")
-    sink = RecordAlerts(records, Table(folder / "alerts", _BY_TIMESTAMP))
-    replay(raw_readings(spark, data_dir), sink, folder)
-    return sink.alerts.read()
+    job = partial(jobs.record_alerts, archive=daily_archive(spark, data_dir))
+    return _streamed(raw_readings(spark, data_dir), job).alerts.read()
+
+
+def _streamed(rows: DataFrame, job: Callable[[Location], _Sink]) -> _Sink:
+    folder = scratch_folder(rows.sparkSession, "stream")
+    sink = job(folder)
+    replay(rows, sink, folder)
+    return sink

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratolake.functions.timestamps import HOUR
 from stratolake.operators.joins import balanced_join
 from stratolake.operators.spans import block_spans, merge_spans
-from stratolake.sources.partitioning import Days, days_of
+from stratolake.sources.days import Days, days_of
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings
 from stratolake.sources.table import Table
@@ -33,11 +33,10 @@ class ReportingSessions:
 
     def __call__(self, batch: Batch) -> None:
         readings = placed_readings(batch.rows).select("id", *PLACE, "timestamp")
-        days = days_of(readings, "timestamp")
-        fresh = unseen(readings, self.ledger, days)
+        fresh = unseen(readings, self.ledger, batch.days)
         if not batch.is_in(self.sessions):
             spans = block_spans(fresh, PLACE, self.max_pause_hours).withColumnsRenamed(_AS_SESSION)
-            affected = {*days, *self._starts_of_sessions_near(readings)}
+            affected = batch.days | self._starts_of_sessions_near(readings)
             self.sessions.fold(spans, self._merged, affected, batch.tags)
         self.ledger.append(fresh.select("id", "timestamp"))
 
@@ -53,5 +52,6 @@ class ReportingSessions:
         reach = readings.groupBy(*PLACE).agg(
             (F.min("timestamp") - pause).alias("since"), (F.max("timestamp") + pause).alias("until")
         )
-        near = balanced_join(self.sessions.read(), reach, PLACE)
-        return days_of(near.where("session_end >= since and session_start <= until"), "session_start")
+        of_place = balanced_join(self.sessions.read(), reach, PLACE)
+        near = of_place.where("session_end >= since and session_start <= until")
+        return days_of(near, "session_start")

@@ -4,7 +4,8 @@ from stratolake.catalog import named_queries
 from stratolake.cli import main
 from stratolake.plans.lake import LAYERS, Lake
 from stratolake.plans.run import today_in_utc
-from tests.support import frame, reading
+from stratolake.sources.table import Table
+from tests.support import frame, reading, values_of
 
 
 def test_single_stages_then_the_whole_job_then_upkeep(spark, tmp_path, capsys):
@@ -31,6 +32,43 @@ def test_single_stages_then_the_whole_job_then_upkeep(spark, tmp_path, capsys):
     assert all("/data/1-" in line for line in capsys.readouterr().out.split("\n")[:-1])
 
 
+def test_previews_foretell_what_a_load_sets_aside_and_leaves_behind(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    first = [reading(1, "Perth", "2025-01-04 03:00"), reading(2, "Sydney", "2025-01-04 03:00")]
+    second = [first[0], first[0], {**first[1], "temperature": -999.0}]
+    for day, rows in ((6, first), (8, second)):
+        Lake(spark, root).snapshots.publish(frame(spark, rows), date(2025, 1, day))
+
+    def result_of(command: str, *arguments: str):
+        main([command, root, *arguments, "--output", str(tmp_path / command)])
+        return spark.read.parquet(str(tmp_path / command))
+
+    assert values_of(result_of("inventory").orderBy("run_date"), "row_count") == [2, 0, 3]
+    main(["daily", root, "2025-01-06"])
+    assert values_of(result_of("conflicts", "2025-01-08"), "layer", "city") == [("bronze", "Perth")]
+    struck_out = [("Sydney", "removed")]
+    assert values_of(result_of("restatements", "2025-01-08"), "city", "change_type") == struck_out
+
+    main(["daily", root, "2025-01-08"])
+    assert values_of(result_of("table", "bronze", "--set-aside"), "city") == ["Perth", "Perth"]
+    assert values_of(result_of("drift"), "city", "change_type") == struck_out
+
+
+def test_a_stream_takes_only_new_files_on_each_start(spark, folder):
+    inbox, archive, root = folder / "inbox", str(folder / "archive"), folder / "alerts"
+    columns = "city string, country string, reporting_day date"
+    extremes = "max_temperature double, min_temperature double"
+    days = [("Perth", "AU", date(2023, 1, 9), 40.0, 10.0)]
+    frame(spark, days, f"{columns}, {extremes}").write.parquet(archive)
+
+    for number, temperature in enumerate([41.0, 9.0]):
+        rows = [reading(number, "Perth", "2025-01-04 03:00", temperature=temperature)]
+        frame(spark, rows).write.parquet(str(inbox / str(number)))
+        main(["stream", "record_alerts", str(inbox), str(root), archive])
+    alerts = Table(root / "record_alerts").read().orderBy("id")
+    assert values_of(alerts, "record_type") == ["high", "low"]
+
+
 def test_queries_can_be_listed_and_run(spark, awkward, tmp_path, capsys):
     main(["queries"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,15 +11,16 @@ from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
 from stratolake.operators.merge import MergeConflictError
 from stratolake.plans import queries
-from stratolake.plans.daily import backfill, run_daily_job
+from stratolake.plans.backfill import backfill
+from stratolake.plans.daily import run_daily_job
 from stratolake.plans.drill import stop_while_writing
-from stratolake.plans.lake import LAYERS, Lake
+from stratolake.plans.lake import KEYED_LAYERS, LAYERS, Lake
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.sql import after_runs
 from stratolake.plans.stages import run_bronze, run_staging
-from stratolake.sources.schemas import READING_COLUMNS, SchemaMismatchError
+from stratolake.sources.schemas import READING_COLUMNS, READINGS, SchemaMismatchError
 from stratolake.sources.snapshots import MissingSnapshotError
-from tests.support import assert_same_rows, frame, reading, values_of
+from tests.support import DataFolder, arrow_table, assert_same_rows, frame, reading, values_of
 
 FIRST, SECOND, THIRD = (Run(date(2025, 1, day)) for day in (6, 7, 9))
 
@@ -145,10 +147,40 @@ def test_a_backfill_skips_and_reports_missing_dates(loaded):
         backfill(loaded, THIRD.run_date, SECOND.run_date)
 
 
+def test_a_backfill_that_skips_untouched_days_ends_like_daily_runs(spark, tmp_path):
+    deliveries = {
+        FIRST.run_date: [
+            *EXPORTS[FIRST.run_date],
+            reading(20, "Melbourne", "2024-03-15 04:00", country="US"),
+            reading(21, None, "2024-05-05 05:00"),
+            reading(22, "Perth", "2024-09-30 23:00"),
+        ],
+        date(2025, 1, 7): EXPORTS[SECOND.run_date],
+        date(2025, 1, 8): [reading(23, "Sydney", "2025-01-07 03:30")],
+        date(2025, 1, 9): [
+            reading(24, "Perth", "2024-10-01 02:00", country="GB"),
+            reading(25, "Adelaide", "2024-07-31 20:05"),
+        ],
+    }
+    lake = Lake(spark, str(tmp_path / "lake"), period="day")
+    for run_date, rows in deliveries.items():
+        lake.snapshots.publish(frame(spark, rows).coalesce(1), run_date)
+        pq.write_table(arrow_table(rows, READINGS), tmp_path / f"day_{run_date.day}.parquet")
+
+    outcome = backfill(lake, min(deliveries), max(deliveries))
+    rewritten = [report.rows_written for report in outcome.stages if report.stage == "silver"]
+    assert rewritten[2] < rewritten[0] < rewritten[3]
+    daily_runs = after_runs([(f"day_{day.day}", str(day)) for day in deliveries])
+    for name in KEYED_LAYERS:
+        expected = DataFolder(tmp_path).rows(f"{daily_runs} FROM {name}_4")
+        assert_same_rows(lake.table(name).read(), expected)
+    assert backfill(lake, min(deliveries), max(deliveries)).stages == []
+
+
 def test_a_backfill_equals_one_run_per_date(spark, awkward):
-    dates = awkward.rows("SELECT DISTINCT run_date::VARCHAR AS day FROM backlog_readings ORDER BY 1")
+    days = [row["run_date"] for row in awkward.rows("SELECT DISTINCT run_date FROM backlog_readings")]
     runs = [("raw_readings", "2025-01-06")]
-    runs += [(f"(FROM backlog_readings WHERE run_date = '{row['day']}')", row["day"]) for row in dates]
+    runs += [(f"(FROM backlog_readings WHERE run_date = '{day}')", day) for day in sorted(days)]
     expected = awkward.rows(f"{after_runs(runs)} FROM gold_{len(runs)}")
     assert_same_rows(queries.backfill_run_dates(spark, awkward.path), expected)
 

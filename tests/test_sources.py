@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stratolake.quality.inventory import take_inventory
 from stratolake.sources import table as table_module
-from stratolake.sources.partitioning import Partitioning, days_of
-from stratolake.sources.schemas import DATED_READINGS, SchemaMismatchError
+from stratolake.sources.days import days_of, is_on_days
+from stratolake.sources.partitioning import Partitioning
+from stratolake.sources.schemas import DATED_READINGS, SET_ASIDE, SchemaMismatchError
 from stratolake.sources.scratch import scratch_folder
 from stratolake.sources.snapshots import MissingSnapshotError, Snapshots
-from stratolake.sources.table import SET_ASIDE, Table, WriteCounts
+from stratolake.sources.table import Table, WriteCounts
 from tests.support import assert_same_rows, frame, reading, values_of
 
 JANUARY, MARCH = date(2024, 1, 31), date(2024, 3, 1)
@@ -64,6 +65,16 @@ def test_partitions_are_found_for_any_date(folder, days, period):
     assert sorted(values_of(table.read(wanted), "value")) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("wanted", [set(), {None}, {-1, 0, 5, None}, set(range(-50, 50, 2))])
+def test_days_are_selected_to_the_microsecond(spark, wanted):
+    edges = (timedelta(0), timedelta(days=1, microseconds=-1))
+    start = datetime(1970, 1, 1)
+    rows = [(day, start + timedelta(days=day) + edge) for day in range(-9, 9) for edge in edges]
+    moments = frame(spark, [*rows, (None, None)], "day int, moment timestamp_ntz")
+    for day, selected in values_of(moments, "day", is_on_days("moment", wanted)):
+        assert selected is (day in wanted)
+
+
 def test_a_reader_keeps_the_state_it_opened(table, days):
     opened = table.read()
     Table(table.location).overwrite(days((MARCH, 9)))
