@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratolake.operators.sizing import spread
 from stratolake.sources.schemas import PLACE, PLACE_DAY
 from stratolake.sources.selections import daily_series
 
@@ -72,8 +73,8 @@ def _stretches(series: DataFrame, reach: int) -> DataFrame:
     in_leap_year = F.dayofyear(F.make_date(F.lit(_LEAP_YEAR), F.month(day), F.dayofmonth(day)))
     at_centre = F.col("step") == 0
     return (
-        series.withColumn("position", F.year(day) * _LEAP_YEAR_DAYS + in_leap_year)
-        .repartition(*PLACE)
+        spread(series, PLACE)
+        .withColumn("position", F.year(day) * _LEAP_YEAR_DAYS + in_leap_year)
         .withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy(*PLACE, F.expr("position + step").alias("centre"))
         .agg(

@@ -3,10 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stratolake.functions.timestamps import SECOND, second_number
+
 # The cities with a time zone of their own, the zone of all others, and the local time at which
 # a reporting day begins.
 CITY_ZONES = {
@@ -42,16 +45,27 @@ class ReportingCalendar:
         zones = F.create_map(*entries).cast("map<string,string>")
         return F.coalesce(F.try_element_at(zones, city), F.lit(self.default_zone))
 
-    def day_in_zone(self, timestamp: Column, zone: Column) -> Column:
-        """The reporting day of a UTC timestamp.
+    def time_in_city(self, timestamp: Column, city: Column) -> Column:
+        """The ``local_time`` in the zone of ``city``.
+
+        Spark parses a zone that comes from a column anew for each row, so this names each one.
+        """
+        second = second_number(timestamp)
+        shift = partial(F.from_utc_timestamp, F.timestamp_seconds(second))
+        own = [F.when(city == name, shift(zone)) for name, zone in self.city_zones.items()]
+        offset = F.unix_seconds(F.coalesce(*own, shift(self.default_zone))) - second
+        return timestamp + offset * F.lit(SECOND)
+
+    def day_of(self, wall_time: Column) -> Column:
+        """The reporting day of a local time.
 
         The shift is made on the wall clock, so days last 23 or 25 hours when clocks change.
         """
-        return (local_time(timestamp, zone) - F.lit(self.day_starts_at)).cast("date")
+        return (wall_time - F.lit(self.day_starts_at)).cast("date")
 
     def day_in_city(self, timestamp: Column, city: Column) -> Column:
         """The reporting day of a UTC timestamp in the zone of ``city``."""
-        return self.day_in_zone(timestamp, self.zone(city))
+        return self.day_of(self.time_in_city(timestamp, city))
 
     def day_start(self, day: Column, city: Column) -> Column:
         """The UTC timestamp at which a reporting day begins in ``city``."""

@@ -47,13 +47,26 @@ UNUSUAL_TEMPERATURE = RangeRule(
 )
 DEFAULT_RULES = (IMPOSSIBLE_TEMPERATURE, IMPOSSIBLE_HUMIDITY, NEGATIVE_WIND, UNUSUAL_TEMPERATURE)
 
+# The values that analyses take for real. Unlike the rules above, these ranges flag no reading.
+PLAUSIBLE = {
+    "temperature": (IMPOSSIBLE_TEMPERATURE.lower_limit, IMPOSSIBLE_TEMPERATURE.upper_limit),
+    "feels_like": (-60, 65),
+    "wind_speed": (0, 60),
+    "pressure": (850, 1090),
+}
+
+
+def is_plausible(measure: str) -> Column:
+    """True if a measure is present and lies in its ``PLAUSIBLE`` range."""
+    return F.col(measure).between(*PLAUSIBLE[measure])
+
 
 def within_limits(rule: RangeRule) -> Column:
     """True if the measure of a two-sided rule is present and keeps to its limits."""
     return F.col(rule.measure).between(rule.lower_limit, rule.upper_limit)
 
 
-def of_first_broken(rules: Sequence[RangeRule], pick: Callable[[RangeRule], object]) -> Column:
+def _of_first_broken(rules: Sequence[RangeRule], pick: Callable[[RangeRule], object]) -> Column:
     """``pick`` of the first rule that a reading breaks; null if it breaks none."""
     if not rules:
         return F.lit(None)
@@ -65,14 +78,14 @@ def of_first_broken(rules: Sequence[RangeRule], pick: Callable[[RangeRule], obje
 
 def quality_flag(rules: Sequence[RangeRule] = DEFAULT_RULES) -> Column:
     """The flag of the first broken rule, or ``valid``."""
-    return F.coalesce(of_first_broken(rules, lambda rule: rule.flag), F.lit(VALID))
+    return F.coalesce(_of_first_broken(rules, lambda rule: rule.flag), F.lit(VALID))
 
 
 def quality_columns(rules: Sequence[RangeRule] = DEFAULT_RULES) -> dict[str, Column]:
     """``data_quality_flag`` and ``data_quality_notes``, ready for ``withColumns``."""
     return {
         "data_quality_flag": quality_flag(rules),
-        "data_quality_notes": of_first_broken(rules, lambda rule: rule.note).cast("string"),
+        "data_quality_notes": _of_first_broken(rules, lambda rule: rule.note).cast("string"),
     }
 
 

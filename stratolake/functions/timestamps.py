@@ -10,8 +10,10 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+HOUR = timedelta(hours=1)
+MINUTE = timedelta(minutes=1)
+SECOND = timedelta(seconds=1)
 MICROSECOND = timedelta(microseconds=1)
 EPOCH = datetime(1970, 1, 1)
 
@@ -33,6 +35,12 @@ def instant_to_utc(instant: Column) -> Column:
     return utc_literal(EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
 
 
+def second_number(timestamp: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to the second that holds ``timestamp``."""
+    # The cast cuts towards zero, so it has to count from before the timestamp.
+    return (timestamp - utc_literal(datetime.min)).cast("long") - (EPOCH - datetime.min) // SECOND
+
+
 def day_number(moment: Column) -> Column:
     """Days from 1970-01-01 to a date or to the date of a timestamp."""
     return F.unix_date(moment.cast("date"))
@@ -53,11 +61,11 @@ def start_of_month(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds as a decimal, exact to the microsecond."""
-    return (end - start).cast("decimal(20,6)")
+def whole_units_between(start: Column, end: Column, unit: timedelta) -> Column:
+    """How often ``unit`` fits into the elapsed time."""
+    return F.call_function("div", end - start, F.lit(unit))
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """Elapsed hours with their fraction."""
-    return seconds_between(start, end).cast("double") / 3600
+    return whole_units_between(start, end, MICROSECOND) / (HOUR // MICROSECOND)

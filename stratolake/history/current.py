@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.rules import is_valid
-from stratolake.functions.timestamps import seconds_between, utc_literal
+from stratolake.functions.timestamps import MINUTE, utc_literal, whole_units_between
 from stratolake.layers.bronze import bronze_key
 from stratolake.operators.joins import balanced_join
 from stratolake.operators.ranking import first_per_group
@@ -53,6 +53,6 @@ def latest_conditions(
     usable = placed_readings(readings).where(is_valid() & (timestamp <= now))
     return (
         first_per_group(usable, PLACE, [F.desc("timestamp"), F.desc("id")])
-        .withColumn("age_minutes", F.floor(seconds_between(timestamp, now).cast("long") / 60))
+        .withColumn("age_minutes", whole_units_between(timestamp, now, MINUTE))
         .withColumn("is_stale", F.col("age_minutes") > stale_after_minutes)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.functions.local_days import DEFAULT_CALENDAR, local_time, year_week
+from stratolake.functions.local_days import DEFAULT_CALENDAR, year_week
 from stratolake.functions.rules import quality_columns
 from stratolake.functions.timestamps import midnight
 from stratolake.layers.bi import to_bi
@@ -41,12 +41,12 @@ def hourly_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_reporting_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's zone, local time, reporting day and week, to drill down from a report."""
-    timestamp, zone = F.col("timestamp"), F.col("city_tz")
+    timestamp, city = F.col("timestamp"), F.col("city")
     return (
         datasets.raw_readings(spark, data_dir)
-        .select("id", "city", "timestamp", DEFAULT_CALENDAR.zone(F.col("city")).alias("city_tz"))
-        .withColumn("local_ts", local_time(timestamp, zone))
-        .withColumn("reporting_day", DEFAULT_CALENDAR.day_in_zone(timestamp, zone))
+        .select("id", city, timestamp, DEFAULT_CALENDAR.zone(city).alias("city_tz"))
+        .withColumn("local_ts", DEFAULT_CALENDAR.time_in_city(timestamp, city))
+        .withColumn("reporting_day", DEFAULT_CALENDAR.day_of(F.col("local_ts")))
         .withColumn("year_week", year_week(F.col("reporting_day")))
     )
 

@@ -18,7 +18,9 @@ UNLIKELY_SCORE = 13.28
 _MIN_DETERMINANT = 1e-9
 
 
-def climate_types(days: DataFrame, types: int = 5, min_days: int = 30, starts: int = 2) -> DataFrame:
+def climate_types(
+    days: DataFrame, types: int = 5, min_days: int = 30, starts: int = 2
+) -> DataFrame:
     """Cluster places by their standardised mean temperature, its spread and their mean humidity.
 
     K-means can settle badly, so it is started several times. The result with the most non-empty

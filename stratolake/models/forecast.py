@@ -65,7 +65,8 @@ def _yearly_cycles(days: DataFrame) -> DataFrame:
 def _examples(days: DataFrame, cycles: DataFrame) -> DataFrame:
     """The days that have a day before, with their ``change`` and the features to explain it."""
     history = Window.partitionBy(*PLACE).orderBy("day")
-    temperature, normal, previous = map(F.col, ("avg_temperature", "normal", "previous_temperature"))
+    temperature, previous = F.col("avg_temperature"), F.col("previous_temperature")
+    normal = F.col("normal")
     # For a place without a cycle, the recent level is simply its recent mean.
     season = F.coalesce(normal, F.lit(0.0))
     recent_anomaly = F.avg(temperature - season).over(history.rangeBetween(-_RECENT_DAYS, -1))

@@ -8,7 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.functions.rules import IMPOSSIBLE_HUMIDITY, UNUSUAL_TEMPERATURE, within_limits
+from stratolake.functions.rules import (
+    IMPOSSIBLE_HUMIDITY,
+    UNUSUAL_TEMPERATURE,
+    is_plausible,
+    within_limits,
+)
 from stratolake.functions.text import clean_category
 from stratolake.functions.timestamps import utc_literal
 from stratolake.operators.ranking import drop_copies
@@ -18,9 +23,6 @@ from stratolake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-PLAUSIBLE_WIND = (0, 60)
-PLAUSIBLE_FEELS_LIKE = (-60, 65)
-
 # The classifier tells this many of the commonest categories apart; rarer ones are misspellings.
 MAX_CATEGORIES = 32
 # Stands for a missing or absurd measure. It lies below all others, so a tree can single it out.
@@ -36,10 +38,10 @@ def fill_feels_like(readings: DataFrame) -> DataFrame:
     sound = readings.where(
         within_limits(UNUSUAL_TEMPERATURE)
         & within_limits(IMPOSSIBLE_HUMIDITY)
-        & F.col("wind_speed").between(*PLAUSIBLE_WIND)
+        & is_plausible("wind_speed")
     ).withColumn("mugginess", F.expr("temperature * humidity"))
 
-    training = sound.where(F.col("feels_like").between(*PLAUSIBLE_FEELS_LIKE))
+    training = sound.where(is_plausible("feels_like"))
     training = drop_copies(training.select("id", *features, "feels_like"))
     fit = least_squares(training, (), features, "feels_like").first()
 
@@ -78,7 +80,8 @@ def fill_categories(readings: DataFrame, test_from: datetime, depth: int = 8) ->
     labelled = training.withColumn("label", F.array_position(classes, category) - 1)
     tree = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=1)
     predicted = classes[F.col("prediction").cast("int")].alias("predicted_category")
-    return tree.fit(labelled.where("label >= 0")).transform(others).select("id", category, predicted)
+    model = tree.fit(labelled.where("label >= 0"))
+    return model.transform(others).select("id", category, predicted)
 
 
 def category_accuracy(predictions: DataFrame) -> float | None:
@@ -90,5 +93,5 @@ def category_accuracy(predictions: DataFrame) -> float | None:
 
 
 def _features() -> Column:
-    values = (F.when(F.abs(name) < -_NO_VALUE, F.col(name)).otherwise(_NO_VALUE) for name in MEASURES)
+    values = (F.expr(f"if(abs({name}) < {-_NO_VALUE}, {name}, {_NO_VALUE})") for name in MEASURES)
     return array_to_vector(F.array(*values))

@@ -15,7 +15,7 @@ DAYS_PER_YEAR = 365.25
 
 
 def with_time_terms(days: DataFrame) -> DataFrame:
-    """Daily rows with the ``years`` since ``ORIGIN`` and the yearly wave's ``cosine`` and ``sine``."""
+    """Add the ``years`` since ``ORIGIN`` and the yearly wave's ``cosine`` and ``sine``."""
     years = F.datediff("reporting_day", F.lit(ORIGIN)) / DAYS_PER_YEAR
     angle = years * math.tau
     return days.withColumns({"years": years, "cosine": F.cos(angle), "sine": F.sin(angle)})

@@ -1,63 +1,87 @@
 """Sigma clipping: the mean and spread of each group once its outliers are gone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stratolake.operators.joins import balanced_join
-from stratolake.sources.scratch import materialize_counted
+from stratolake.operators.sizing import oversized_groups
+from stratolake.sources.scratch import materialize, materialize_counted
 
+_OUTCOME = "size long, passes int, kept long, mean double, stddev double"
 
-def sigma_clip(
-    rows: DataFrame, group: Sequence[str], value: str, deviations: float, min_size: int
-) -> DataFrame:
-    """Discard values more than ``deviations`` from their group's mean until none is left.
 
-    Each group of at least ``min_size`` finite values gives its original ``size``, the number of
-    ``passes`` that discarded something, and ``kept``, ``mean`` and ``stddev`` of the rest.
+def sigma_clip(rows: DataFrame, group: Sequence[str], value: str, deviations: float) -> DataFrame:
+    """Discard values more than ``deviations`` from their group's mean until none is left.
 
-    A pass is an aggregate and a join, so no group has to fit into a task. Only the groups that
-    lost a value go on to the next pass, so the passes shrink quickly.
+    Each group of finite values gives its original ``size``, the number of ``passes`` that discarded
+    something, and ``kept``, ``mean`` and ``stddev`` of the rest. Groups that a count shows to fit
+    into a task are clipped there in one go. The others stay spread out and take a scan per pass.
     """
-    remaining, count = materialize_counted(rows.select(*group, value), "clipping")
-    history = [remaining.withColumn("passes", F.lit(0))]
-    while count:
-        smallest = min_size if len(history) == 1 else 0
-        survivors = _survivors(remaining, group, value, deviations, smallest)
-        remaining, count = materialize_counted(survivors, "clipping")
-        history.append(remaining.withColumn("passes", F.lit(len(history))))
-
-    summaries = (
-        reduce(DataFrame.unionByName, history)
-        .groupBy(*group, "passes")
-        .agg(F.count("*").alias("kept"), F.avg(value).alias("mean"), F.std(value).alias("stddev"))
-    )
-    passes_of_group = Window.partitionBy(*group)
-    return (
-        summaries.withColumn("size", F.max("kept").over(passes_of_group))
-        .withColumn("_last", F.max("passes").over(passes_of_group))
-        .where((F.col("passes") == F.col("_last")) & (F.col("size") >= min_size))
-        .drop("_last")
+    if deviations < 1:
+        raise ValueError("less than one deviation could discard a whole group")
+    values = materialize(rows.select(*group, F.col(value).alias("_value")), "clipping")
+    oversized, count = materialize_counted(oversized_groups(values, group), "clipping")
+    if count == 0:
+        return _clip_in_tasks(values, group, deviations)
+    small, large = (balanced_join(values, oversized, group, how) for how in ("anti", "semi"))
+    return _clip_in_tasks(small, group, deviations).unionByName(
+        _clip_by_scans(large, group, deviations)
     )
 
 
-def _survivors(
-    rows: DataFrame, group: Sequence[str], value: str, deviations: float, min_size: int
-) -> DataFrame:
-    """The values that one pass keeps, for the groups in which it discards any."""
-    limits = (
-        rows.groupBy(*group)
-        .agg(
-            F.count("*").alias("_size"),
-            F.avg(value).alias("_mean"),
-            (F.std(value) * deviations).alias("_reach"),
-            F.min(value).alias("_low"),
-            F.max(value).alias("_high"),
+def _clip_in_tasks(values: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
+    outcome = StructType.fromDDL(_OUTCOME)
+    outcome_type = pa.struct(to_arrow_schema(outcome))
+
+    def clip(kept: np.ndarray) -> tuple:
+        size, passes = len(kept), 0
+        while kept.min() < kept.max():
+            mean, stddev = kept.mean(), kept.std(ddof=1)
+            outlying = np.abs(kept - mean) > deviations * stddev
+            if not outlying.any():
+                return size, passes, len(kept), mean, stddev
+            kept, passes = kept[~outlying], passes + 1
+        return size, passes, len(kept), kept[0], 0.0
+
+    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [clip(np.sort(own.values.to_numpy())) for own in batch["_values"]]
+            yield batch.select(group).append_column("found", pa.array(found, outcome_type))
+
+    packed = values.groupBy(*group).agg(F.collect_list("_value").alias("_values"))
+    schema = StructType([packed.schema[name] for name in group]).add("found", outcome)
+    return packed.mapInArrow(clip_batches, schema).select(*group, "found.*")
+
+
+def _clip_by_scans(values: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
+    """What a group keeps is always a range of values, so only its two ends go from pass to pass."""
+    reach = F.col("stddev") * deviations
+    limits = {
+        "_from": F.greatest("_low", F.col("mean") - reach),
+        "_to": F.least("_high", F.col("mean") + reach),
+    }
+    goes_on = F.expr("_low < _high and _from <= _to and (_low < _from or _to < _high)")
+    kept, finished = values.withColumn("size", F.lit(None).cast("long")), []
+    while True:
+        summaries = kept.groupBy(*group).agg(
+            F.expr("coalesce(max(size), count(*))").alias("size"),
+            F.lit(len(finished)).alias("passes"),
+            F.count("*").alias("kept"),
+            F.avg("_value").alias("mean"),
+            F.std("_value").alias("stddev"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
         )
-        .where(F.col("_size") >= min_size)
-        .where("_low < _high and greatest(_high - _mean, _mean - _low) > _reach")
-    )
-    within_reach = F.abs(F.col(value) - F.col("_mean")) <= F.col("_reach")
-    return balanced_join(rows, limits, group).where(within_reach).select(*group, value)
+        summaries = materialize(summaries.withColumns(limits), "clipping")
+        finished.append(summaries.where(~goes_on).drop("_low", "_high", *limits))
+        unfinished = summaries.where(goes_on).select(*group, "size", *limits)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        kept = balanced_join(values, unfinished, group).where("_value between _from and _to")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.geo import cartesian_km, great_circle_km
 from stratolake.operators.ranking import top_per_group
+from stratolake.operators.sizing import spread
 from stratolake.sources.scratch import materialize
 
 _SPOT = ("latitude", "longitude")
@@ -69,6 +70,7 @@ def _search_radii(candidates: DataFrame, wanted: int, max_km: float, tie_km: flo
     """Per spot, a ``radius`` sure to hold its nearest candidates, and the cell ``size`` to use."""
     doublings = max(0, math.ceil(math.log2(max_km / _SMALLEST_CELL_KM)))
     sizes = [_SMALLEST_CELL_KM * 2**step for step in range(doublings + 1)]
+    candidates = spread(candidates, _SPOT)
     corners = [F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in _AXES]
     full_cells = (
         _in_cells(candidates, sizes)
@@ -94,10 +96,12 @@ def _pairs_in_reach(searches: DataFrame, candidates: DataFrame, key: str) -> Dat
     """Each search with the candidates ``found`` within its radius, in a straight line."""
     # Powers of two between a millimetre and the search limit: a few dozen at most.
     sizes = [row["size"] for row in searches.select("size").distinct().collect()]
+    searches = spread(searches, _SPOT)
     for axis in _AXES:
         reached = f"sequence(floor(({axis} - radius) / size), floor(({axis} + radius) / size))"
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.expr(reached)))
-    found = _in_cells(candidates, sizes).select(*_CELL, F.struct(key, *_SPOT, *_AXES).alias("found"))
+    candidate = F.struct(key, *_SPOT, *_AXES).alias("found")
+    found = _in_cells(candidates, sizes).select(*_CELL, candidate)
     squared_distance = " + ".join(f"pow({axis} - found.{axis}, 2)" for axis in _AXES)
     return searches.join(found, _CELL).where(f"{squared_distance} <= radius * radius")
 

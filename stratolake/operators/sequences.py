@@ -1,4 +1,9 @@
-"""Neighbours and runs in series ordered by ``timestamp``, then ``id``. Copies count once."""
+"""Neighbours and runs in series ordered by ``timestamp``, then ``id``. Copies count once.
+
+Both operators take the same step twice: first within each slice, then on what lies at the cuts
+between slices. Results that are already complete stay in their own slice for the second step, so
+the window over a whole series sees only two rows per slice.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,33 +16,30 @@ from stratolake.operators.slices import SLICE, slice_series
 ORDER = ("timestamp", "id")
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row with the rows before and after it in its series, as ``previous`` and ``next``.
+def filter_by_neighbours(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """The rows that meet a ``condition`` on themselves and on the rows ``previous`` and ``next``.
 
     Both are structs of the columns other than ``keys``, and null at the ends of a series.
     """
     row = F.struct(*(name for name in rows.columns if name not in keys))
     series = slice_series(rows, keys, ORDER)
     in_slice = series.within_slice()
-    linked = series.rows.select(
-        *rows.columns,
-        F.lag(row).over(in_slice).alias("previous"),
-        F.lead(row).over(in_slice).alias("next"),
-    )
+    neighbours = {"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)}
+    linked = series.rows.withColumns(neighbours)
 
-    at_cut = F.isnull("previous") | F.isnull("next")
-    across_cuts = Window.partitionBy(*keys).orderBy(*ORDER)
-    mended = linked.where(at_cut).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(across_cuts)),
-            "next": F.coalesce("next", F.lead(row).over(across_cuts)),
-        }
+    at_cut = F.expr("previous is null or next is null")
+    mended = _gather(linked.where(at_cut | condition), at_cut).select(
+        *rows.columns, *(F.coalesce(name, found).alias(name) for name, found in neighbours.items())
     )
-    return linked.where(~at_cut).unionByName(mended)
+    return mended.where(condition)
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], value: str, max_pause: timedelta | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    max_pause: timedelta | None = None,
+    min_length: int = 1,
 ) -> DataFrame:
     """The longest stretches of a series with one non-null ``value`` and no longer pause.
 
@@ -45,61 +47,61 @@ def runs(
     rows in ``length``, and ``next``, a struct with the following run's ``value`` and ``run_start``.
     """
     series = slice_series(rows.select(*keys, *ORDER, value), keys, ORDER)
-    single_rows = series.rows.select(
-        *SLICE,
-        *keys,
-        value,
-        F.col("id").alias("first_id"),
-        F.col("timestamp").alias("run_start"),
-        F.col("timestamp").alias("run_end"),
-        F.lit(1).alias("length"),
+    single_rows = series.rows.withColumnsRenamed({"id": "first_id", "timestamp": "run_start"})
+    unknown = F.lit(None).cast(single_rows.select(value, "run_start").schema.toNullable())
+    single_rows = single_rows.withColumns(
+        {"run_end": F.col("run_start"), "length": F.lit(1), "next": unknown}
     )
+    pieces = _join_pieces(single_rows, keys, value, max_pause)
 
-    def continues(window: WindowSpec) -> Column:
-        same = F.col(value) == F.lag(value).over(window)
-        if max_pause is None:
-            return same
-        return same & (F.col("run_start") <= F.lag("run_end").over(window) + F.lit(max_pause))
-
-    opening = F.struct(value, "run_start")
-    in_slice = _in_order(*SLICE, *keys)
-    pieces = _join_pieces(single_rows, [*SLICE, *keys], value, continues(in_slice)).withColumns(
-        {"_opens_slice": F.row_number().over(in_slice) == 1, "next": F.lead(opening).over(in_slice)}
-    )
-
-    # Only the first and last piece of a slice can be part of a longer run.
-    at_cut = F.col("_opens_slice") | F.isnull("next")
-    across_cuts = _in_order(*keys)
-    following = F.coalesce("next", F.lead(opening).over(across_cuts))
-    mended = _join_pieces(
-        pieces.where(at_cut).withColumn("next", following),
-        keys,
-        value,
-        F.col("_opens_slice") & continues(across_cuts),
-        F.max_by("next", F.struct("run_start", "first_id")).alias("next"),
-    )
-    return mended.unionByName(pieces.where(~at_cut).select(*mended.columns))
+    at_cut, long_enough = F.expr("_is_first or next is null"), F.col("length") >= min_length
+    wanted = _gather(pieces.where(at_cut | long_enough), at_cut)
+    return _join_pieces(wanted, keys, value, max_pause).where(long_enough).drop(*SLICE, "_is_first")
 
 
-def _in_order(*group: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("run_start", "first_id")
+def _gather(rows: DataFrame, at_cut: Column) -> DataFrame:
+    """Move each series' rows that lie ``at_cut`` into one slice of their own."""
+    return rows.withColumns({name: F.when(~at_cut, F.col(name)) for name in SLICE})
 
 
 def _join_pieces(
-    pieces: DataFrame, group: Sequence[str], value: str, continues: Column, *more: Column
+    pieces: DataFrame, keys: Sequence[str], value: str, max_pause: timedelta | None
 ) -> DataFrame:
-    """Join each piece of a run to the one before it in its group wherever it ``continues`` it."""
-    so_far = _in_order(*group).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        pieces.withColumn("_starts", ~continues.eqNullSafe(True))
-        .withColumn("_run", F.count_if("_starts").over(so_far))
-        .groupBy(*group, "_run", value)
-        .agg(
-            F.max(F.when(F.col("_starts"), F.col("first_id"))).alias("first_id"),
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.sum("length").alias("length"),
-            *more,
-        )
-        .drop("_run")
+    """Join each piece whose ``next`` is unknown with the following one, if that continues it.
+
+    Only the piece that opens a run is kept. The run ends where the next opening piece looks back.
+    """
+    in_order = Window.partitionBy(*SLICE, *keys).orderBy("run_start", "first_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def progress(frame: WindowSpec) -> Column:
+        rows = F.coalesce(F.sum("length").over(frame), F.lit(0))
+        return F.struct(rows.alias("rows"), F.max("run_end").over(frame).alias("time"))
+
+    continues = F.expr(f"`{value}` <=> _last_value and _announced is null")
+    if max_pause is not None:
+        continues &= F.col("run_start") <= F.col("_before.time") + F.lit(max_pause)
+    openings = pieces.withColumns(
+        {
+            "_last_value": F.lag(value).over(in_order),
+            "_announced": F.lag("next").over(in_order),
+            "_before": progress(before),
+            "_at_end": progress(whole_slice),
+        }
+    ).where(~continues)
+
+    following = F.struct(value, "run_start")
+    closed = openings.withColumns(
+        {
+            "_after": F.coalesce(F.lead("_before").over(in_order), "_at_end"),
+            "_next": F.lead(F.coalesce("_announced", following)).over(in_order),
+        }
+    )
+    return closed.selectExpr(
+        *pieces.drop("run_end", "length", "next", "_is_first").columns,
+        "_after.time as run_end",
+        "_after.rows - _before.rows as length",
+        "coalesce(next, _next) as next",
+        "_before.rows = 0 as _is_first",
     )

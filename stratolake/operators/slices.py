@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.timestamps import day_number
 from stratolake.operators.ranking import drop_copies
+from stratolake.operators.sizing import max_group_rows, oversized_groups
 from stratolake.sources.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.stratolake.maxSliceRows"
-DEFAULT_SLICE_ROWS = 2_000_000
-
 _DAY, _PART = "_day", "_part"
-SLICE = (_DAY, _PART)
+SLICE = (_PART, _DAY)
 
 
 @dataclass(frozen=True)
@@ -67,25 +65,29 @@ class SlicedSeries:
         return replace(self, rows=accumulated(rows, in_slice, 0).where(F.isnotnull(self.order[0])))
 
 
-def slice_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedSeries:
+def slice_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], day: str | None = None
+) -> SlicedSeries:
     """Slice the series named by ``keys``. Rows equal in ``keys`` and ``order`` count once.
 
-    ``order`` starts with a timestamp that is never null. Normally each day of a series is a
-    slice, and one shuffle serves both the removal of copies and the windows that follow. If a
-    count finds a day with more rows than ``SLICE_ROWS_SETTING`` allows, be it from a busy series,
-    a stuck clock or a flood of copies, the rows are instead sorted across the cluster and cut by
-    position, which bounds every slice whatever the data.
+    ``order`` starts with a timestamp that is never null, and days are its dates unless the column
+    ``day`` gives others. Normally each day of a series is a slice, and one shuffle serves both the
+    removal of copies and the windows that follow. If a count finds a day with more rows than a
+    task may hold, be it from a busy series, a stuck clock or a flood of copies, the rows are
+    instead sorted across the cluster and cut by position, which bounds every slice.
     """
-    limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    dated = rows.withColumn(_DAY, day_number(F.col(order[0])))
+    limit = max_group_rows(rows.sparkSession)
+    dated = rows.withColumn(_DAY, day_number(F.col(day or order[0])))
     identity = [_DAY, *keys, *order]
 
-    if dated.groupBy(_DAY, *keys).count().where(F.col("count") > limit).isEmpty():
+    if oversized_groups(dated, [_DAY, *keys]).isEmpty():
         days = drop_copies(dated.repartition(_DAY, *keys), identity)
-        return SlicedSeries(days.withColumn(_PART, F.lit(0)), keys, order, days_are_split=False)
+        # Sorting by a number first spares the windows most comparisons of the keys themselves.
+        numbered = days.withColumn(_PART, F.xxhash64(_DAY, *keys))
+        return SlicedSeries(numbered, keys, order, days_are_split=False)
 
-    in_order = drop_copies(dated, identity).repartitionByRange(*identity)
+    ranges = drop_copies(dated, identity).repartitionByRange(*identity)
     position = F.expr(f"monotonically_increasing_id() div {limit}")
+    numbered = ranges.sortWithinPartitions(*identity).withColumn(_PART, position)
     # Positions depend on how the sort was spread out, so they are stored before anyone uses them.
-    parts = materialize(in_order.sortWithinPartitions(*identity).withColumn(_PART, position), "slices")
-    return SlicedSeries(parts, keys, order, days_are_split=True)
+    return SlicedSeries(materialize(numbered, "slices"), keys, order, days_are_split=True)

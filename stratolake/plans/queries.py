@@ -94,7 +94,8 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a second upsert; days that lost all valid readings keep their old row."""
     lake, second = _with_first_gold(spark, data_dir), _second_load(spark, data_dir)
-    stages.run_silver(lake, replace(SECOND_RUN, only_days=second.delivery.days), second.contenders())
+    delivered_days = replace(SECOND_RUN, only_days=second.delivery.days)
+    stages.run_silver(lake, delivered_days, second.contenders())
     stages.run_gold(lake, SECOND_RUN)
     return lake.gold.read()
 

@@ -70,8 +70,10 @@ def lost_hours(readings: DataFrame) -> DataFrame:
 def review_sample(readings: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A sample from every city and quality flag. Hashing the id makes it the same on each run."""
     checked = readings.select("id", "city", "timestamp", "temperature", "humidity", "wind_speed")
+    # With the timestamp in the key, ranking and counting need the same columns and share a shuffle.
+    unique = drop_copies(checked, ["id", "timestamp"])
     return top_with_group_size(
-        drop_copies(checked).withColumn("data_quality_flag", rules.quality_flag()),
+        unique.withColumn("data_quality_flag", rules.quality_flag()),
         group=["city", "data_quality_flag"],
         order=[F.md5(F.col("id").cast("string")), "id"],
         count=per_stratum,

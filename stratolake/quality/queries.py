@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratolake.quality import accounting, profiles, screening, sensors
+from stratolake.quality import accounting, collectors, profiles, screening, sensors
 from stratolake.quality.inventory import take_inventory
 from stratolake.quality.spellings import spelling_variants
 from stratolake.sources.datasets import (
@@ -33,14 +33,15 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine after a snapshot has been split by the built-in rules."""
     folder = scratch_folder(spark, "screening")
-    quarantine = Table(folder / "quarantine")
-    screening.split_by_quality(raw_readings(spark, data_dir), Table(folder / "accepted"), quarantine)
+    accepted, quarantine = Table(folder / "accepted"), Table(folder / "quarantine")
+    screening.split_by_quality(raw_readings(spark, data_dir), accepted, quarantine)
     return quarantine.read()
 
 
 def quality_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading flagged by the data team's table of limits."""
-    flagged = screening.flag_by_limits(raw_readings(spark, data_dir), quality_limits(spark, data_dir))
+    limits = quality_limits(spark, data_dir)
+    flagged = screening.flag_by_limits(raw_readings(spark, data_dir), limits)
     return flagged.drop(*MEASURES, "description", "weather_category")
 
 
@@ -74,6 +75,16 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.spikes(raw_readings(spark, data_dir))
 
 
+def unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures and pressures that were sent in another unit, with their converted values."""
+    return collectors.foreign_values(raw_readings(spark, data_dir))
+
+
+def readings_stamped_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings stamped hours later than those that arrived after them."""
+    return collectors.stamped_ahead(raw_readings(spark, data_dir))
+
+
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible temperature limits per place and month, with outliers discarded."""
     return sensors.plausible_limits(raw_readings(spark, data_dir))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.rules import (
@@ -11,7 +11,6 @@ from stratolake.functions.rules import (
     VALID,
     RangeRule,
     is_valid,
-    of_first_broken,
     quality_columns,
     rules_broken,
 )
@@ -54,13 +53,24 @@ def flag_by_limits(
     leading = usable.orderBy("rule_id").take(max_inline_rules + 1)
     if len(leading) > max_inline_rules:
         return _flag_by_join(readings, usable)
-    rules = [RangeRule(**row.asDict()) for row in leading]
-    return readings.withColumns(
-        {
-            "rule_id": of_first_broken(rules, lambda rule: rule.rule_id).cast("long"),
-            **quality_columns(rules),
-            "rules_broken": rules_broken(rules),
-        }
+    return _flag_inline(readings, [RangeRule(**row.asDict()) for row in leading])
+
+
+def _flag_inline(readings: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
+    """Test each rule once, and look the first broken one up by its position."""
+    positions = [F.when(rule.is_broken(), position) for position, rule in enumerate(rules)]
+    broken = F.array_compact(F.array(*positions).cast("array<int>"))
+
+    def of_first(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), F.get("_broken", 0))
+
+    flag = of_first([rule.flag for rule in rules], "string")
+    return readings.withColumn("_broken", broken).select(
+        *readings.columns,
+        of_first([rule.rule_id for rule in rules], "long").alias("rule_id"),
+        F.coalesce(flag, F.lit(VALID)).alias("data_quality_flag"),
+        of_first([rule.note for rule in rules], "string").alias("data_quality_notes"),
+        F.size("_broken").alias("rules_broken"),
     )
 
 

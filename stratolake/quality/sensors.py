@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite
-from stratolake.functions.rules import IMPOSSIBLE_TEMPERATURE, within_limits
+from stratolake.functions.rules import is_plausible
 from stratolake.functions.timestamps import HOUR
 from stratolake.operators.clipping import sigma_clip
 from stratolake.operators.ranking import drop_copies
-from stratolake.operators.sequences import runs, with_neighbours
+from stratolake.operators.sequences import filter_by_neighbours, runs
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings
 
@@ -20,8 +20,7 @@ def stuck_runs(
 ) -> DataFrame:
     """Stretches in which a place keeps sending exactly the same temperature."""
     return (
-        runs(_temperatures(readings), PLACE, "temperature")
-        .where(F.col("length") >= min_readings)
+        runs(_temperatures(readings), PLACE, "temperature", min_length=min_readings)
         .where(F.col("run_end") >= F.col("run_start") + F.lit(min_duration))
         .selectExpr("first_id", *PLACE, "run_start", "run_end", "temperature", "length as readings")
     )
@@ -29,29 +28,25 @@ def stuck_runs(
 
 def spikes(readings: DataFrame, jump: float = 8, max_distance: timedelta = 2 * HOUR) -> DataFrame:
     """Readings more than ``jump`` degrees above, or below, both of their neighbours in time."""
-    possible = _temperatures(readings).where(within_limits(IMPOSSIBLE_TEMPERATURE))
-    timestamp, reach = F.col("timestamp"), F.lit(max_distance)
-    differences = ("diff_previous", "diff_next")
-    return (
-        with_neighbours(possible, PLACE)
-        .where(F.col("previous.timestamp") >= timestamp - reach)
-        .where(F.col("next.timestamp") <= timestamp + reach)
-        .selectExpr(
-            *possible.columns,
-            "round(temperature - previous.temperature, 2) as diff_previous",
-            "round(temperature - next.temperature, 2) as diff_next",
-        )
-        .where((F.least(*differences) > jump) | (F.greatest(*differences) < -jump))
-    )
+    possible = _temperatures(readings).where(is_plausible("temperature"))
+    distance = F.expr("greatest(timestamp - previous.timestamp, next.timestamp - timestamp)")
+    before = F.expr("round(temperature - previous.temperature, 2)")
+    after = F.expr("round(temperature - next.temperature, 2)")
+    stands_out = ((before > jump) & (after > jump)) | ((before < -jump) & (after < -jump))
+    found = filter_by_neighbours(possible, PLACE, (distance <= F.lit(max_distance)) & stands_out)
+    return found.select(*possible.columns, before.alias("diff_previous"), after.alias("diff_next"))
 
 
-def plausible_limits(readings: DataFrame, deviations: float = 3, min_readings: int = 20) -> DataFrame:
+def plausible_limits(
+    readings: DataFrame, deviations: float = 3, min_readings: int = 20
+) -> DataFrame:
     """Temperature limits per place and UTC calendar month, learnt from its own readings."""
     month = F.month(F.col("timestamp").cast("date")).alias("calendar_month")
     values = drop_copies(_temperatures(readings).select("id", *PLACE, month, "temperature"))
     group = [*PLACE, "calendar_month"]
     mean, reach = F.col("mean"), F.col("stddev") * deviations
-    return sigma_clip(values, group, "temperature", deviations, min_readings).select(
+    clipped = sigma_clip(values, group, "temperature", deviations)
+    return clipped.where(F.col("size") >= min_readings).select(
         *group,
         F.col("size").alias("readings"),
         F.col("kept").alias("kept_readings"),

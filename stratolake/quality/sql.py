@@ -98,3 +98,27 @@ TEMPERATURE_SPIKES = f"""
     QUALIFY lag(timestamp) OVER series >= timestamp - INTERVAL 2 HOUR
         AND lead(timestamp) OVER series <= timestamp + INTERVAL 2 HOUR
         AND (diff_previous > 8 AND diff_next > 8 OR diff_previous < -8 AND diff_next < -8)"""
+
+UNIT_REPAIRS = " UNION ALL ".join(
+    f"""
+    SELECT DISTINCT id, city, country, timestamp, '{measure}' AS measure, {measure} AS sent_value,
+        '{unit}' AS sent_unit, {half_away(f"{measure} {conversion}")} AS repaired_value
+    FROM raw_readings WHERE {measure} {conversion} BETWEEN {plausible}"""
+    for measure, unit, conversion, plausible in (
+        ("temperature", "K", "- 273.15", "-50 AND 60"),
+        ("feels_like", "K", "- 273.15", "-60 AND 65"),
+        ("pressure", "Pa", "* 0.01", "850 AND 1090"),
+        ("pressure", "kPa", "* 10", "850 AND 1090"),
+        ("pressure", "inHg", "* 33.8639", "850 AND 1090"),
+    )
+)
+
+READINGS_STAMPED_AHEAD = """
+    WITH stamps AS (
+        SELECT DISTINCT id, city, country, timestamp, id >> 8 AS block,
+            floor(epoch(timestamp)) AS stamped
+        FROM raw_readings WHERE timestamp IS NOT NULL),
+    blocks AS (
+        SELECT block, median(stamped) AS arrived FROM stamps GROUP BY block HAVING count(*) >= 16)
+    SELECT id, city, country, timestamp, (stamped - arrived) / 3600 AS hours_ahead
+    FROM stamps JOIN blocks ON blocks.block = stamps.block + 1 WHERE hours_ahead > 3"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
-from stratolake.functions.timestamps import HOUR, hours_between, utc_literal
+from stratolake.functions.timestamps import HOUR, hours_between, utc_literal, whole_units_between
 from stratolake.operators.spans import block_spans
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings
@@ -40,7 +40,7 @@ def coverage(readings: DataFrame, calendar: ReportingCalendar = DEFAULT_CALENDAR
     reported = (
         placed_readings(readings)
         .withColumn("reporting_day", calendar.day_in_city(timestamp, city))
-        .withColumn("slot", hours_between(day_start, timestamp).cast("int"))
+        .withColumn("slot", whole_units_between(day_start, timestamp, HOUR).cast("int"))
         .groupBy("city", "reporting_day")
         .agg(F.expr("bit_count(bit_or(shiftleft(1L, slot)))").alias("slots"))
     )
@@ -56,6 +56,6 @@ def coverage(readings: DataFrame, calendar: ReportingCalendar = DEFAULT_CALENDAR
     return every_day.select(
         "city",
         "reporting_day",
-        hours_between(day_start, day_end).cast("int").alias("expected_hours"),
+        whole_units_between(day_start, day_end, HOUR).cast("int").alias("expected_hours"),
         F.expr("if(step = 0, slots, 0)").alias("covered_hours"),
     ).withColumn("coverage", F.expr("covered_hours / expected_hours"))

@@ -2,22 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
-from stratolake.functions.rules import UNUSUAL_TEMPERATURE, within_limits
-from stratolake.functions.timestamps import HOUR, hour_number, seconds_between, start_of_hour
+from stratolake.functions.timestamps import (
+    HOUR,
+    MICROSECOND,
+    hour_number,
+    start_of_hour,
+    whole_units_between,
+)
 from stratolake.layers.silver import only_valid
-from stratolake.operators.sequences import with_neighbours
+from stratolake.operators.sequences import ORDER
+from stratolake.operators.slices import SLICE, slice_series
 from stratolake.sources.schemas import PLACE, PLACE_DAY
-from stratolake.sources.selections import placed_readings
-
-
-def trusted_temperatures(readings: DataFrame) -> DataFrame:
-    """Id, place, timestamp and temperature of the readings whose temperature isn't suspect."""
-    trusted = placed_readings(readings).where(within_limits(UNUSUAL_TEMPERATURE))
-    return trusted.select("id", *PLACE, "timestamp", "temperature")
+from stratolake.sources.selections import placed_readings, trusted_temperatures
 
 
 def fill_hours(silver: DataFrame, max_missing: int = 6) -> DataFrame:
@@ -66,23 +66,54 @@ def time_weighted_means(
     """
     if max_hold > 23 * HOUR:
         raise ValueError("max_hold must not exceed the shortest reporting day, 23 hours")
-    city, day, start, end = map(F.col, ("city", "day", "timestamp", "held_until"))
-    held = (
-        with_neighbours(trusted_temperatures(readings), PLACE)
-        .withColumn("held_until", F.least("next.timestamp", start + F.lit(max_hold)))
-        .withColumn("day", calendar.day_in_city(start, city))
-        .withColumn("cut", F.least(end, calendar.day_start(F.date_add(day, 1), city)))
+    slices = _held_within_slices(trusted_temperatures(readings), max_hold, calendar)
+
+    # What remains is the last reading of each slice, which holds until the next slice begins.
+    city, day, start, end, cut = map(F.col, ("city", "day", "last", "held_until", "cut"))
+    resumes = F.lead("first").over(Window.partitionBy(*PLACE).orderBy("last", "last_id"))
+    shares = F.array(
+        _share(day, F.col("micros"), "mean"),
+        _share(day, whole_units_between(start, cut, MICROSECOND), "last_temperature"),
+        _share(F.date_add(day, 1), whole_units_between(cut, end, MICROSECOND), "last_temperature"),
     )
-    shares = F.array(seconds_between(start, F.col("cut")), seconds_between(F.col("cut"), end))
-    seconds = F.col("seconds")
-    covered = F.sum(seconds).cast("double")
     return (
-        held.select(*PLACE, "day", "temperature", F.posexplode(shares).alias("later", "seconds"))
-        .where(seconds > 0)
-        .withColumn("reporting_day", F.date_add(day, "later"))
+        slices.withColumn("held_until", F.least(resumes, start + F.lit(max_hold)))
+        .withColumn("cut", F.least(end, calendar.day_start(F.date_add(day, 1), city)))
+        .select(*PLACE, F.inline(shares))
+        .where("micros > 0")
         .groupBy(*PLACE_DAY)
         .agg(
-            covered.alias("covered_seconds"),
-            (F.sum(F.col("temperature") * seconds) / covered).alias("mean_temperature"),
+            F.expr("sum(micros) / 1e6").alias("covered_seconds"),
+            F.expr("sum(temperature * micros) / sum(micros)").alias("mean_temperature"),
         )
     )
+
+
+def _held_within_slices(
+    temperatures: DataFrame, max_hold: timedelta, calendar: ReportingCalendar
+) -> DataFrame:
+    """Per slice of a reporting day, the time held and the ``mean`` of all readings but the last."""
+    timestamp = F.col("timestamp")
+    dated = temperatures.withColumn("day", calendar.day_in_city(timestamp, F.col("city")))
+    series = slice_series(dated, PLACE, ORDER, "day")
+    following = F.lead(timestamp).over(series.within_slice())
+    longest = max_hold // MICROSECOND
+    return (
+        series.rows.withColumn("pause", whole_units_between(timestamp, following, MICROSECOND))
+        .withColumn("held", F.expr(f"if(pause > {longest}, {longest}, pause)"))
+        .groupBy(*SLICE, *PLACE, "day")
+        .agg(
+            F.min(timestamp).alias("first"),
+            F.max(timestamp).alias("last"),
+            F.sum("held").alias("micros"),
+            F.expr("try_divide(sum(temperature * held), sum(held))").alias("mean"),
+            F.expr("max(if(held is null, id, null))").alias("last_id"),
+            F.expr("max(if(held is null, temperature, null))").alias("last_temperature"),
+        )
+    )
+
+
+def _share(day: Column, micros: Column, temperature: str) -> Column:
+    return F.struct(
+        day.alias("reporting_day"), micros.alias("micros"), F.col(temperature).alias("temperature")
+    )

@@ -5,14 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratolake.functions.rules import is_plausible
 from stratolake.functions.timestamps import HOUR
 from stratolake.operators.lookback import with_earlier_row, with_trailing_day
-from stratolake.series.resampling import trusted_temperatures
 from stratolake.sources.schemas import PLACE
-from stratolake.sources.selections import placed_readings
-
-# Pressures outside this range, in hPa, are faults or in another unit.
-PLAUSIBLE_PRESSURE = (850, 1090)
+from stratolake.sources.selections import placed_readings, trusted_temperatures
 
 
 def trailing_temperatures(readings: DataFrame) -> DataFrame:
@@ -31,7 +28,7 @@ def pressure_changes(
     """For every reading, the change in pressure since the latest one that is old enough."""
     pressures = (
         placed_readings(readings)
-        .where(F.col("pressure").between(*PLAUSIBLE_PRESSURE))
+        .where(is_plausible("pressure"))
         .select("id", *PLACE, "timestamp", "pressure")
     )
     return with_earlier_row(pressures, PLACE, min_age, max_age).selectExpr(

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar, local_time
+from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.numeric import is_finite
 from stratolake.functions.text import clean_category
 from stratolake.functions.timestamps import HOUR
@@ -20,7 +20,7 @@ COMPASS_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 def daily_cycle(silver: DataFrame, calendar: ReportingCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Temperature and humidity per place, local month and local hour, all years pooled."""
-    wall_time = local_time(F.col("timestamp"), calendar.zone(F.col("city")))
+    wall_time = calendar.time_in_city(F.col("timestamp"), F.col("city"))
     return (
         placed_readings(only_valid(silver))
         .withColumn("wall_time", wall_time)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import is_finite
-from stratolake.functions.rules import IMPOSSIBLE_TEMPERATURE
+from stratolake.functions.rules import PLAUSIBLE, UNUSUAL_TEMPERATURE, within_limits
 from stratolake.sources.days import Days, is_on_days
-from stratolake.sources.schemas import PLACE_DAY
+from stratolake.sources.schemas import PLACE, PLACE_DAY
 
 
 def due_for_merge(rows: DataFrame, column: str, days: Days | None) -> DataFrame:
@@ -21,6 +21,12 @@ def placed_readings(readings: DataFrame) -> DataFrame:
     return readings.where("city is not null and timestamp is not null")
 
 
+def trusted_temperatures(readings: DataFrame) -> DataFrame:
+    """Id, place, timestamp and temperature of the readings whose temperature isn't suspect."""
+    trusted = placed_readings(readings).where(within_limits(UNUSUAL_TEMPERATURE))
+    return trusted.select("id", *PLACE, "timestamp", "temperature")
+
+
 def placed_days(days: DataFrame) -> DataFrame:
     """The daily rows that have a city and a reporting day."""
     return days.where("city is not null and reporting_day is not null")
@@ -40,5 +46,4 @@ def daily_series(days: DataFrame, *measures: str) -> DataFrame:
 
 def possible_days(days: DataFrame) -> DataFrame:
     """The daily rows whose mean temperature is physically possible; others would wreck a fit."""
-    limits = IMPOSSIBLE_TEMPERATURE
-    return days.where(F.col("avg_temperature").between(limits.lower_limit, limits.upper_limit))
+    return days.where(F.col("avg_temperature").between(*PLAUSIBLE["temperature"]))

@@ -1,34 +1,57 @@
 """Comparing each place's weather with that of the places around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.climate.normals import monthly_anomalies
+from stratolake.operators.joins import balanced_join
 from stratolake.operators.nearest import nearest_neighbours
 from stratolake.sources.schemas import PLACE, PLACE_DAY
-from stratolake.sources.selections import daily_series
+from stratolake.sources.scratch import materialize
+from stratolake.sources.selections import daily_series, possible_days
 from stratolake.spatial.register import locate
 
+# Averages of the sorted anomalies ``around`` a place. The second needs at least three.
+MEDIAN = "(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2"
+MEAN_WITHOUT_EXTREMES = """try_divide(
+    aggregate(slice(around, 2, greatest(size(around) - 2, 0)), 0d, (total, one) -> total + one),
+    greatest(size(around) - 2, 0))"""
+
 
 def with_neighbour_anomaly(
-    days: DataFrame, register: DataFrame, neighbours: int = 5, max_km: float = 1000
+    days: DataFrame,
+    register: DataFrame,
+    neighbours: int = 5,
+    max_km: float = 1000,
+    average: str = MEDIAN,
 ) -> DataFrame:
-    """Each day's temperature ``anomaly`` beside the median of its neighbours' on that day.
+    """Each day's temperature ``anomaly`` beside the ``average`` of its neighbours' on that day.
 
-    A place's neighbours are its nearest others with daily rows, the same for all days. Days on
-    which none of them reported are left out.
+    A place's neighbours are its nearest others with daily rows, the same for all days. It gets a
+    row for each day on which one of them reported; ``anomaly`` is null if it didn't itself.
     """
-    places = locate(daily_series(days, "avg_temperature").select(*PLACE).distinct(), register)
-    links = nearest_neighbours(places, "city_id", neighbours, max_km)
-    anomalies = locate(monthly_anomalies(days), register)
-    around = (
-        anomalies.selectExpr("city_id as neighbour_id", "reporting_day", "anomaly")
-        .join(links, "neighbour_id")
-        .groupBy("city_id", "reporting_day")
-        .agg(F.median("anomaly").alias("neighbour_anomaly"), F.count("*").alias("neighbour_count"))
+    reporting = daily_series(days, "avg_temperature").select(*PLACE).distinct()
+    places = materialize(locate(reporting, register), "places")
+    names = places.select("city_id", *PLACE)
+    # With each place as its own neighbour of rank 0, one aggregate lines all anomalies up.
+    links = (
+        nearest_neighbours(places, "city_id", neighbours, max_km)
+        .select("city_id", "neighbour_rank", "neighbour_id")
+        .union(places.selectExpr("city_id", "0", "city_id"))
+        .join(names.withColumnRenamed("city_id", "neighbour_id"), "neighbour_id")
     )
-    return anomalies.join(around, ["city_id", "reporting_day"]).select(
-        *PLACE_DAY, "anomaly", "neighbour_anomaly", "neighbour_count"
+    own, *others = (
+        F.expr(f"max(if(neighbour_rank = {rank}, anomaly, null))") for rank in range(neighbours + 1)
+    )
+    return (
+        monthly_anomalies(days)
+        .join(links, list(PLACE))
+        .groupBy("city_id", "reporting_day")
+        .agg(own.alias("anomaly"), F.sort_array(F.array_compact(F.array(*others))).alias("around"))
+        .withColumn("neighbour_count", F.size("around").cast("long"))
+        .where("neighbour_count > 0")
+        .join(names, "city_id")
+        .selectExpr(*PLACE_DAY, "anomaly", f"{average} as neighbour_anomaly", "neighbour_count")
     )
 
 
@@ -41,3 +64,37 @@ def departures(
         .where(F.col("neighbour_count") >= min_neighbours)
         .where(F.expr("abs(anomaly - neighbour_anomaly)") > degrees)
     )
+
+
+def estimate_missing_days(
+    days: DataFrame, register: DataFrame, min_neighbours: int = 2, min_normal_days: int = 10
+) -> DataFrame:
+    """A mean temperature for the days that a place lacks between its first and its last.
+
+    The estimate is the place's own mean for the calendar month plus the anomaly of its neighbours
+    on that day, so it follows the weather through an outage of any length.
+    """
+    usable = possible_days(days)
+    whole_history = Window.partitionBy(*PLACE)
+    normals = (
+        daily_series(usable, "avg_temperature")
+        .groupBy(*PLACE, F.month("reporting_day").alias("month"))
+        .agg(
+            F.avg("avg_temperature").alias("normal"),
+            F.count("*").alias("normal_days"),
+            F.min(F.min("reporting_day")).over(whole_history).alias("first_day"),
+            F.max(F.max("reporting_day")).over(whole_history).alias("last_day"),
+        )
+        .where(F.col("normal_days") >= min_normal_days)
+    )
+    lacking = (
+        with_neighbour_anomaly(usable, register)
+        .where(F.isnull("anomaly") & (F.col("neighbour_count") >= min_neighbours))
+        .withColumn("month", F.month("reporting_day"))
+    )
+    estimate = F.expr("normal + neighbour_anomaly").alias("estimated_temperature")
+    return (
+        balanced_join(lacking, normals, [*PLACE, "month"])
+        .where("reporting_day between first_day and last_day")
+        .select(*PLACE_DAY, estimate, "neighbour_count")
+    )

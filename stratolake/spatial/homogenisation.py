@@ -1,7 +1,7 @@
 """Finding and removing the level shifts that station moves leave in a temperature series.
 
 Weather and climate are shared by nearby places, and a move is not. A lasting step in the
-difference between a place and the median of its neighbours is therefore put down to the place.
+difference between a place and the average of its neighbours is therefore put down to the place.
 """
 
 import sys
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from stratolake.sources.schemas import PLACE, PLACE_DAY
 from stratolake.sources.selections import daily_series, possible_days
-from stratolake.spatial.comparison import with_neighbour_anomaly
+from stratolake.spatial.comparison import MEAN_WITHOUT_EXTREMES, with_neighbour_anomaly
 
 # Tasks get the step search with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SHIFTS = "city string, country string, reporting_day date, shift double, t_value double"
+# Keeps a perfect fit from dividing by zero.
+_MIN_SQUARES = 1e-12
 
 
 @dataclass(frozen=True)
@@ -34,34 +36,59 @@ class StepSearch:
     def steps(self, differences: np.ndarray, months: np.ndarray) -> pd.DataFrame:
         """The ``position``, ``shift`` and ``t_value`` of each step in one series.
 
-        The best further step is added as long as it is significant. All are then fitted together
-        with a level per calendar month, and any that the others have made needless is dropped.
+        The best further step is added as long as it is significant. Each is then dated anew in
+        view of the others, all are fitted together with a level per calendar month, and any that
+        the others have made needless is dropped.
         """
         values = np.clip(differences, *np.quantile(differences, [0.01, 0.99]))
         positions = []
-        while (best := self._best_further_step(values, months, positions)) is not None:
+        while (best := self._further_step(values, months, positions)) is not None:
             if abs(_fit(values, months, [*positions, best])["t_value"].iloc[-1]) < self.min_t_value:
                 break
             positions.append(best)
+        for _ in range(len(positions)):
+            near = positions.pop(0)
+            positions.append(self._expected_position(values, months, positions, near))
         while True:
             fit = _fit(values, months, positions)
-            weak = fit[(fit["shift"].abs() < self.min_shift) | (fit["t_value"].abs() < self.min_t_value)]
+            strength = fit["t_value"].abs()
+            weak = strength[(fit["shift"].abs() < self.min_shift) | (strength < self.min_t_value)]
             if weak.empty:
                 return fit
-            del positions[weak["t_value"].abs().idxmin()]
-
-    def _best_further_step(
-        self, values: np.ndarray, months: np.ndarray, positions: list[int]
-    ) -> int | None:
-        """Where one more step explains most. Running sums try every day in linear time."""
+            del positions[weak.idxmin()]
+
+    def _further_step(self, values: np.ndarray, months: np.ndarray, known: list[int]) -> int | None:
+        """Where one more step explains most."""
+        days, squares = self._unexplained(values, months, known)
+        return int(days[squares.argmin()]) if len(days) else None
+
+    def _expected_position(
+        self, values: np.ndarray, months: np.ndarray, known: list[int], near: int
+    ) -> int:
+        """The days around a step averaged by likelihood; noise often misplaces the best one."""
+        days, squares = self._unexplained(values, months, known)
+        close = np.abs(days - near) < self.min_days
+        if not close.any():
+            return near
+        likelihood = (squares[close].min() / squares[close]) ** (len(values) / 2)
+        expected = np.average(days[close], weights=likelihood)
+        return int(days[np.abs(days - expected).argmin()])
+
+    def _unexplained(
+        self, values: np.ndarray, months: np.ndarray, known: list[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The days with room for one more step, and the sum of squares that it would leave.
+
+        Running sums try every day in linear time.
+        """
         days = np.arange(len(values))
-        room = np.abs(days[:, None] - [0, *positions, len(values)]).min(axis=1)
-        basis = np.linalg.qr(_design(months, positions)).Q
+        room = np.abs(days[:, None] - [0, *known, len(values)]).min(axis=1)
+        basis = np.linalg.qr(_design(months, known)).Q
         residuals = values - basis @ (basis.T @ values)
         novelty = days - ((np.cumsum(basis, axis=0) - basis) ** 2).sum(axis=1)
         allowed = days[(room >= self.min_days) & (novelty > 1)]
         gains = (np.cumsum(residuals) - residuals)[allowed] ** 2 / novelty[allowed]
-        return int(allowed[gains.argmax()]) if len(allowed) else None
+        return allowed, np.maximum(residuals @ residuals - gains, _MIN_SQUARES)
 
 
 def level_shifts(
@@ -73,8 +100,8 @@ def level_shifts(
 ) -> DataFrame:
     """One row per shift: the place, its first day at the new level, the degrees and the t-value.
 
-    With three or more neighbours, a move of one of them hardly shows in their median. Each place
-    is searched in a task of its own; it has at most one row per day.
+    The neighbours' highest and lowest anomaly are left out each day, so a move of one of them
+    hardly shows. Each place is searched within one task; it has at most one row per day.
     """
 
     def shifts_of(place: pd.DataFrame) -> pd.DataFrame:
@@ -82,12 +109,14 @@ def level_shifts(
         steps = search.steps(place["difference"].to_numpy(), place["month"].to_numpy())
         return place[list(PLACE_DAY)].join(steps.set_index("position"), how="inner")
 
+    usable = possible_days(days)
     return (
-        with_neighbour_anomaly(possible_days(days), register, neighbours)
+        with_neighbour_anomaly(usable, register, neighbours, average=MEAN_WITHOUT_EXTREMES)
         .where(F.col("neighbour_count") >= min_neighbours)
         .selectExpr(
             *PLACE_DAY, "anomaly - neighbour_anomaly as difference", "month(reporting_day) as month"
         )
+        .where("difference is not null")
         .groupBy(*PLACE)
         .applyInPandas(shifts_of, _SHIFTS)
     )
@@ -123,7 +152,7 @@ def _fit(values: np.ndarray, months: np.ndarray, positions: list[int]) -> pd.Dat
     inverse = np.linalg.inv(design.T @ design)
     levels = inverse @ (design.T @ values)
     residuals = values - design @ levels
-    squares = max(residuals @ residuals, 1e-12)
+    squares = max(residuals @ residuals, _MIN_SQUARES)
     likeness = np.clip(residuals[1:] @ residuals[:-1] / squares, 0, 0.99)
     variance = squares / len(values) * (1 + likeness) / (1 - likeness)
     shifts = levels[: len(positions)]

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratolake.layers.silver import flagged_winners
 from stratolake.sources.datasets import city_register, daily_archive, raw_readings
-from stratolake.spatial.comparison import departures
+from stratolake.spatial.comparison import departures, estimate_missing_days
 from stratolake.spatial.heat_events import heat_events
 from stratolake.spatial.homogenisation import homogenise, level_shifts
 from stratolake.spatial.patterns import anomaly_patterns
 from stratolake.spatial.register import nearest_entries
+from stratolake.spatial.upkeep import register_faults
 from stratolake.spatial.zones import daily_figures_by_register, propose_zones
 
 
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty register entries and unregistered places, with the readings that each affects."""
+    return register_faults(city_register(spark, data_dir), raw_readings(spark, data_dir))
+
+
 def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered place's five nearest others within 500 km."""
     return nearest_entries(city_register(spark, data_dir))
@@ -33,6 +39,11 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return departures(daily_archive(spark, data_dir), city_register(spark, data_dir))
 
 
+def missing_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures for the days that the archive lacks, from each place's neighbours."""
+    return estimate_missing_days(daily_archive(spark, data_dir), city_register(spark, data_dir))
+
+
 def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived days of 35 degrees or more, grouped into regional events."""
     return heat_events(daily_archive(spark, data_dir), city_register(spark, data_dir))

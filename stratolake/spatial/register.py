@@ -27,4 +27,5 @@ def locate(rows: DataFrame, register: DataFrame) -> DataFrame:
 
 def nearest_entries(register: DataFrame, count: int = 5, max_km: float = 500) -> DataFrame:
     """Each entry's nearest other entries, by distances rounded to the metre."""
-    return nearest_neighbours(with_valid_coordinates(register), "city_id", count, max_km, decimals=3)
+    located = with_valid_coordinates(register)
+    return nearest_neighbours(located, "city_id", count, max_km, decimals=3)

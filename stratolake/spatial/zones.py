@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
+from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar, local_time
 from stratolake.layers.gold import daily_figures
 from stratolake.layers.silver import only_valid
 from stratolake.sources.schemas import PLACE
@@ -30,12 +30,13 @@ def daily_figures_by_register(
 ) -> DataFrame:
     """Gold's figures with each place's zone from the register, or else the default zone."""
     zones = with_checked_zones(first_entries(register)).select(*PLACE, "time_zone")
+    wall_time = local_time(F.col("timestamp"), F.col("time_zone"))
     readings = (
         only_valid(silver)
         .join(zones, list(PLACE), "left")
         .withColumn("zone_source", F.expr("if(time_zone is null, 'default', 'register')"))
         .fillna({"time_zone": calendar.default_zone})
-        .withColumn("reporting_day", calendar.day_in_zone(F.col("timestamp"), F.col("time_zone")))
+        .withColumn("reporting_day", calendar.day_of(wall_time))
     )
     return daily_figures(readings, attributes=("time_zone", "zone_source"))
 
@@ -64,7 +65,7 @@ def propose_zones(register: DataFrame) -> DataFrame:
 
 
 def _take_zones(waiting: DataFrame, donors: DataFrame) -> DataFrame:
-    """Each waiting entry with its few ``links`` and its nearest of the ``donors``, if it has one."""
+    """Each waiting entry with its few ``links`` and the nearest of the ``donors`` among them."""
     offers = waiting.join(donors.selectExpr("city_id as donor_id", "time_zone"), "donor_id", "left")
     rank = F.when(F.isnotnull("time_zone"), F.col("neighbour_rank"))
     return offers.groupBy("city_id").agg(

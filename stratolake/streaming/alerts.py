@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import is_valid
 from stratolake.functions.timestamps import hour_number, start_of_hour
-from stratolake.series.resampling import trusted_temperatures
 from stratolake.sources.days import days_within, is_on_days
 from stratolake.sources.schemas import PLACE
-from stratolake.sources.selections import placed_readings
+from stratolake.sources.selections import placed_readings, trusted_temperatures
 from stratolake.sources.table import Table
 from stratolake.streaming.inbox import Batch
 from stratolake.streaming.ledger import unseen

@@ -116,7 +116,8 @@ def settings(spark: SparkSession, changes: dict[str, object]):
 def _sorted_tuples(rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows_of(rows)
-    return sorted((tuple(row.values() if isinstance(row, dict) else row) for row in rows), key=_rank)
+    tuples = (tuple(row.values() if isinstance(row, dict) else row) for row in rows)
+    return sorted(tuples, key=_rank)
 
 
 def _rank(row: tuple) -> tuple:

@@ -178,7 +178,7 @@ def test_a_backfill_that_skips_untouched_days_ends_like_daily_runs(spark, tmp_pa
 
 
 def test_a_backfill_equals_one_run_per_date(spark, awkward):
-    days = [row["run_date"] for row in awkward.rows("SELECT DISTINCT run_date FROM backlog_readings")]
+    days = {row["run_date"] for row in awkward.rows("FROM backlog_readings")}
     runs = [("raw_readings", "2025-01-06")]
     runs += [(f"(FROM backlog_readings WHERE run_date = '{day}')", day) for day in sorted(days)]
     expected = awkward.rows(f"{after_runs(runs)} FROM gold_{len(runs)}")

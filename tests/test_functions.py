@@ -3,6 +3,7 @@ import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ def test_keys_equal_the_hash_of_pythons_own_text(spark):
     city, timestamp = F.col("city"), F.col("timestamp")
     keyless = [(None, at("2024-03-01")), ("Sydney", None)]
     readings = frame(spark, rows + keyless, "city string, timestamp timestamp_ntz")
-    keys = values_of(readings, reading_key(city, timestamp), daily_key(city, timestamp.cast("date")))
+    day = timestamp.cast("date")
+    keys = values_of(readings, reading_key(city, timestamp), daily_key(city, day))
     expected = [(md5(f"{name}|{time}"), md5(f"{name}|{time.date()}")) for name, time in rows]
     assert keys == expected + [(None, None)] * 2
 
@@ -71,6 +73,15 @@ def test_reporting_days_turn_at_six_local_time(spark):
     assert values_of(rows, utc_days) == [at(time).date() for _, time, _ in cases]
 
 
+def test_wall_times_are_exact_around_clock_changes_before_and_after_1970(spark):
+    changes = [at("1943-10-02 16:00"), at("2024-04-06 16:00"), at("2024-10-05 16:00")]
+    times = [change - timedelta(microseconds=early) for change in changes for early in (0, 1)]
+    rows = frame(spark, [("Sydney", time) for time in times], "c string, t timestamp_ntz")
+    zone = ZoneInfo("Australia/Sydney")
+    expected = [zone.fromutc(time.replace(tzinfo=zone)).replace(tzinfo=None) for time in times]
+    assert values_of(rows, DEFAULT_CALENDAR.time_in_city(F.col("t"), F.col("c"))) == expected
+
+
 def test_week_labels_around_new_year(spark):
     labels = {
         date(2024, 1, 1): ("2024-W01", "2024-W01"),
@@ -134,7 +145,10 @@ def test_rounded_mean_equals_exact_arithmetic(spark):
     chance = random.Random(1)
     groups = [[1.005], [2.675], [-0.125], [0.01, -1e-19], [0.1 + 0.2, 0.31], [9999999999.99, 0.0]]
     groups += [
-        [round(chance.uniform(-60, 60), chance.choice(digits)) for _ in range(chance.choice([2, 4]))]
+        [
+            round(chance.uniform(-60, 60), chance.choice(digits))
+            for _ in range(chance.choice([2, 4]))
+        ]
         for digits in [(2,), (1, 2, 3), (3, 17)] * 500
     ]
 

@@ -22,7 +22,8 @@ def test_seasonal_trends_equal_a_fit_per_place(spark, data):
         years, months = {day.year for day in days}, {day.month for day in days}
         if len(days) >= 100 and len(years) >= 2 and len(months) >= 4:
             time = np.array([(day - date(2020, 1, 1)).days / 365.25 for day in days])
-            design = np.column_stack([time**0, time, np.cos(math.tau * time), np.sin(math.tau * time)])
+            angle = math.tau * time
+            design = np.column_stack([time**0, time, np.cos(angle), np.sin(angle)])
             weights, (squares,), *_ = np.linalg.lstsq(design, [r["avg_temperature"] for r in rows])
             amplitude, rmse = math.hypot(*weights[2:]), math.sqrt(squares / len(days))
             expected.append((*place, len(days), *weights[:2], amplitude, rmse))
@@ -57,7 +58,8 @@ def test_felt_temperature_equals_one_dense_fit(spark, data):
         temperature, humidity = row["temperature"], row["humidity"]
         return [1, temperature, humidity, row["wind_speed"], temperature * humidity]
 
-    felt = [row for row in sound if row["feels_like"] is not None and -60 <= row["feels_like"] <= 65]
+    sent = [row for row in sound if row["feels_like"] is not None]
+    felt = [row for row in sent if -60 <= row["feels_like"] <= 65]
     weights, *_ = np.linalg.lstsq([terms(row) for row in felt], [row["feels_like"] for row in felt])
     expected = [
         (row["id"], row["city"], row["timestamp"], weights @ terms(row), len(felt))
@@ -70,7 +72,9 @@ def test_felt_temperature_equals_one_dense_fit(spark, data):
 
 @pytest.mark.parametrize("size", [0, 30])
 def test_felt_temperature_is_null_without_a_unique_fit(spark, size):
-    rows = [reading(n, "Perth", None, temperature=n / 2, humidity=n * 7 % 90.0) for n in range(size)]
+    rows = [
+        reading(n, "Perth", None, temperature=n / 2, humidity=n * 7 % 90.0) for n in range(size)
+    ]
     filled = fill_feels_like(frame(spark, [*rows, reading(99, None, None, feels_like=None)]))
     assert_same_rows(filled, [(99, None, None, None, size)])
 
@@ -79,8 +83,10 @@ def test_forecasts_cover_the_test_year_and_beat_the_day_before(spark, data):
     forecasts = queries.next_day_forecast(spark, data.path)
     days = archive_days("avg_temperature")
     expected = data.rows(
-        f"""SELECT a.city, a.country, a.reporting_day, a.avg_temperature, b.avg_temperature AS before
-        FROM {days} a JOIN {days} b ON {same_place("a", "b")} AND b.reporting_day = a.reporting_day - 1
+        f"""SELECT a.city, a.country, a.reporting_day, a.avg_temperature,
+            b.avg_temperature AS before
+        FROM {days} a JOIN {days} b
+            ON {same_place("a", "b")} AND b.reporting_day = a.reporting_day - 1
         WHERE a.reporting_day >= '2023-01-01'"""
     )
     assert_same_rows(forecasts.drop("predicted_temperature"), expected)
@@ -119,7 +125,8 @@ def test_categories_beat_the_commonest_on_held_out_readings(spark, sample):
 
 def test_a_single_known_category_is_always_predicted(spark):
     rows = [reading(1, "Perth", "2024-01-01"), reading(2, None, "2024-01-02", weather_category=" ")]
-    assert_same_rows(fill_categories(frame(spark, rows), datetime(2025, 1, 1)), [(2, None, "clear")])
+    predictions = fill_categories(frame(spark, rows), datetime(2025, 1, 1))
+    assert_same_rows(predictions, [(2, None, "clear")])
 
 
 def test_climate_clusters_are_tight_and_settled(spark, data):
@@ -149,5 +156,6 @@ def test_there_are_as_many_climates_as_distinct_places_allow(spark, distinct_poi
     ]
     schema = "city string, country string, reporting_day date"
     days = frame(spark, rows, f"{schema}, avg_temperature double, avg_humidity double")
-    clusters = {(row["mean_temperature"] // 1, row["cluster_id"]) for row in rows_of(climate_types(days))}
+    places = rows_of(climate_types(days))
+    clusters = {(row["mean_temperature"] // 1, row["cluster_id"]) for row in places}
     assert len(clusters) == len({cluster for _, cluster in clusters}) == distinct_points

@@ -1,18 +1,32 @@
 import statistics
 import unicodedata
 from bisect import bisect_left, bisect_right
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratolake.history.cardinality import estimate_sizes, summarize
 from stratolake.history.queries import approx_distinct_readings
 from stratolake.history.sql import DELIVERIES
+from stratolake.operators.sizing import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
 from stratolake.quality import queries
+from stratolake.quality.collectors import foreign_values, stamped_ahead
 from stratolake.quality.profiles import QUANTILES
 from stratolake.quality.screening import flag_by_limits, split_by_quality
 from stratolake.sources import datasets
 from stratolake.sources.table import Table
-from tests.support import assert_same_rows, grouped, place_of, rows_of
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    frame,
+    grouped,
+    place_of,
+    reading,
+    rows_of,
+    settings,
+    values_of,
+)
 
 
 def test_each_reading_is_either_accepted_or_quarantined(spark, awkward, folder):
@@ -44,7 +58,7 @@ def test_inventory_of_the_backlog(spark, awkward):
 
 def test_spelling_variants_equal_a_plain_grouping(spark, data):
     spellings = data.rows(
-        "SELECT city, count(DISTINCT id) AS n FROM raw_readings WHERE city IS NOT NULL GROUP BY city"
+        "SELECT city, count(DISTINCT id) AS n FROM raw_readings WHERE city IS NOT NULL GROUP BY 1"
     )
 
     def normal_name(row: dict) -> str:
@@ -59,7 +73,8 @@ def test_spelling_variants_equal_a_plain_grouping(spark, data):
     assert_same_rows(queries.city_name_variants(spark, data.path), expected)
 
 
-def test_clipped_baseline_equals_clipping_one_group_at_a_time(spark, data):
+@pytest.mark.parametrize("group_rows", [DEFAULT_GROUP_ROWS, 60])
+def test_clipped_baseline_equals_clipping_one_group_at_a_time(spark, data, group_rows):
     readings = data.rows(
         """SELECT DISTINCT id, city, country, month(timestamp) AS month, temperature
         FROM raw_readings WHERE city IS NOT NULL AND month IS NOT NULL AND isfinite(temperature)"""
@@ -76,13 +91,37 @@ def test_clipped_baseline_equals_clipping_one_group_at_a_time(spark, data):
                 break
             values, passes = kept, passes + 1
     assert max(row[5] for row in expected) > 1
-    assert_same_rows(queries.clipped_baseline(spark, data.path), expected)
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        assert_same_rows(queries.clipped_baseline(spark, data.path), expected)
+
+
+def test_only_values_that_convert_to_plausible_ones_are_repaired(spark):
+    rows = [
+        reading(1, "Perth", None, temperature=293.15, feels_like=290.0, pressure=29.92),
+        reading(2, None, None, temperature=99.0, pressure=101.3),
+        reading(3, "Perth", None, temperature=NAN, feels_like=None, pressure=0.0),
+    ]
+    repairs = foreign_values(frame(spark, rows * 2)).select("id", "sent_unit", "repaired_value")
+    expected = [(1, "K", 20.0), (1, "K", 16.85), (1, "inHg", 1013.21), (2, "kPa", 1013.0)]
+    assert_same_rows(repairs, expected)
+
+
+def test_a_fast_clock_is_found_among_late_readings_copies_and_a_long_pause(spark):
+    def stamp(row_id: int) -> str:
+        error = {-3: 10, 700: 10}.get(row_id, -200 if row_id % 10 == 1 else 0)
+        pause = timedelta(days=90 if row_id > 400 else 0)
+        return str(datetime(2024, 1, 1) + pause + timedelta(hours=error, seconds=10 * row_id))
+
+    rows = [reading(row_id, "Perth", stamp(row_id)) for row_id in [*range(-200, 1000), *[11] * 999]]
+    found = stamped_ahead(frame(spark, [*rows, reading(1000, None, None)]))
+    assert sorted(values_of(found, "id")) == [-3, 700]
 
 
 def test_percentiles_are_close_in_rank(spark, data):
     values = data.rows(
         """SELECT city, measure, value
-        FROM raw_readings UNPIVOT (value FOR measure IN (temperature, humidity, wind_speed, pressure))
+        FROM raw_readings
+        UNPIVOT (value FOR measure IN (temperature, humidity, wind_speed, pressure))
         WHERE city IS NOT NULL AND isfinite(value) ORDER BY value"""
     )
     groups = grouped(values, lambda row: ("city", row["city"], row["measure"]))

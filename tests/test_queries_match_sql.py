@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from stratolake.catalog import named_queries
-from stratolake.operators.slices import SLICE_ROWS_SETTING
+from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from tests.support import DataFolder, assert_same_rows, settings
 
 QUERIES = named_queries()
@@ -46,5 +46,5 @@ def test_query_matches_sql(spark, data, name):
     ],
 )
 def test_splitting_crowded_days_changes_nothing(spark, awkward, name, slice_rows):
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    with settings(spark, {GROUP_ROWS_SETTING: slice_rows}):
         assert_matches_sql(spark, awkward, name)

@@ -5,12 +5,27 @@ from itertools import count, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stratolake.sources.schemas import CITY_REGISTER
+from stratolake.climate.normals import monthly_anomalies
+from stratolake.functions.sql import archive_days
+from stratolake.sources import datasets
+from stratolake.sources.schemas import CITY_REGISTER, PLACE_DAY
 from stratolake.spatial import queries
+from stratolake.spatial.comparison import estimate_missing_days
 from stratolake.spatial.homogenisation import StepSearch, homogenise, level_shifts
 from stratolake.spatial.sql import NEAREST_PLACES
-from tests.support import NAN, assert_same_rows, frame, grouped, rows_of, values_of
+from stratolake.spatial.upkeep import register_faults
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    frame,
+    grouped,
+    place_of,
+    reading,
+    rows_of,
+    values_of,
+)
 
 DAYS = "city string, country string, reporting_day date, avg_temperature double"
 
@@ -20,7 +35,9 @@ def test_zones_spread_as_in_a_plain_loop(spark, data):
     links = data.rows(f"FROM ({NEAREST_PLACES}) ORDER BY neighbour_rank DESC")
     names = {name for name in zoneinfo.available_timezones() if "/" in name}
     zones = {
-        key: (row["time_zone"], 0, None) for key, row in register.items() if row["time_zone"] in names
+        key: (row["time_zone"], 0, None)
+        for key, row in register.items()
+        if row["time_zone"] in names
     }
     for step in count(1):
         filled = {}
@@ -67,6 +84,54 @@ def test_heat_events_equal_a_flood_fill(spark, data):
     assert_same_rows(queries.regional_heat_events(spark, data.path), expected)
 
 
+def test_each_fault_of_the_register_is_listed(spark):
+    entries = [
+        (1, "Perth", "AU", "Australia/Perth", -31.9, 115.9),
+        (2, "Perth", "AU", "Australia/Eucla", 115.9, -31.9),
+        (3, "Perth", "GB", "europe/london", NAN, -3.4),
+        (4, "Adrift", None, "Pacific/Fiji", None, 180.0),
+    ]
+    rows = [reading(1, "Perth", None)] * 2 + [reading(2, "Sydney", None), reading(3, None, None)]
+    assert_same_rows(
+        register_faults(frame(spark, entries, CITY_REGISTER), frame(spark, rows)),
+        [
+            (2, "Perth", "AU", "swapped_coordinates", 2),
+            (2, "Perth", "AU", "repeated_entry", 2),
+            (2, "Perth", "AU", "conflicting_zone", 2),
+            (3, "Perth", "GB", "unusable_zone", 0),
+            (3, "Perth", "GB", "unusable_coordinates", 0),
+            (4, "Adrift", None, "no_country", 0),
+            (4, "Adrift", None, "unusable_coordinates", 0),
+            (None, "Sydney", "AU", "not_registered", 1),
+        ],
+    )
+
+
+def test_estimates_of_hidden_days_beat_the_monthly_mean(spark, sample):
+    archive = datasets.daily_archive(spark, sample.path)
+    hidden = F.xxhash64(*PLACE_DAY) % 10 == 0
+    register = datasets.city_register(spark, sample.path)
+    estimates = estimate_missing_days(archive.where(~hidden), register)
+    known = estimates.join(monthly_anomalies(archive), list(PLACE_DAY))
+    misses = F.expr("estimated_temperature - avg_temperature")
+    were_hidden, errors, anomalies = np.array(values_of(known, hidden, misses, "anomaly")).T
+    assert were_hidden.all()
+    assert len(errors) > 500
+    assert np.abs(errors).mean() < 0.8 * np.abs(anomalies).mean()
+
+
+def test_only_lacking_days_within_a_places_history_are_estimated(spark, awkward):
+    known = grouped(awkward.rows(archive_days("avg_temperature")), place_of)
+    estimates = grouped(rows_of(queries.missing_day_estimates(spark, awkward.path)), place_of)
+    assert estimates
+    for place, rows in estimates.items():
+        own_days = {row["reporting_day"] for row in known[place]}
+        days = {row["reporting_day"] for row in rows}
+        assert len(days - own_days) == len(rows)
+        assert min(own_days) < min(days) <= max(days) < max(own_days)
+        assert all(math.isfinite(row["estimated_temperature"]) for row in rows)
+
+
 def test_planted_station_moves_are_found_and_undone(spark):
     chance = np.random.default_rng(5)
     steps = np.arange(1461)
@@ -82,10 +147,11 @@ def test_planted_station_moves_are_found_and_undone(spark):
         series["Town 2"][[10, 600]] += 25
 
     rows = [(city, "AU", *pair) for city in measured for pair in zip(days, measured[city])]
-    rows += [(None, "AU", days[0], 1.0), ("Town 3", "AU", None, 1.0), ("Town 3", None, days[0], NAN)]
+    rows += [(None, "AU", days[0], 1.0), ("Town 3", "AU", None, 1.0)]
+    rows += [("Town 3", None, days[0], NAN)]
     archive = frame(spark, rows, DAYS)
     entries = [(n, f"Town {n}", "AU", None, -30 + n / 5, 140.0) for n in range(8)]
-    shifts = level_shifts(archive, frame(spark, entries, CITY_REGISTER)).orderBy("city", "reporting_day")
+    shifts = level_shifts(archive, frame(spark, entries, CITY_REGISTER)).orderBy(*PLACE_DAY)
 
     for found, (city, step, shift) in zip(rows_of(shifts), moves, strict=True):
         assert found["city"] == city
@@ -128,7 +194,7 @@ def test_patterns_equal_a_dense_decomposition(spark, data):
     patterns = queries.temperature_patterns(spark, data.path)
     found = patterns.selectExpr("*", "concat(city, '/', coalesce(country, '')) as place").toPandas()
     loadings, strengths = (
-        found[found["kind"] == kind].pivot(index=index, columns="pattern", values="value").to_numpy()
+        found[found["kind"] == kind].pivot(index=index, columns="pattern", values="value").values
         for kind, index in (("loading", "place"), ("strength", "reporting_day"))
     )
     assert loadings == pytest.approx(left[:, :4] * np.sign(left[:, :4].sum(axis=0)), abs=1e-4)

@@ -82,7 +82,9 @@ def test_a_late_winner_moves_its_hour_to_another_day_or_strikes_it(table, delive
 def test_late_good_readings_withdraw_alerts_across_midnight(table, deliver_twice):
     sink = QualityAlerts(table("ledger"), table("alerts", "window_start"))
     winds = [-1.0, -1.0, 2.0, 2.0]
-    rows = [reading(n, "Perth", "2025-01-01 01:00", wind_speed=wind) for n, wind in enumerate(winds)]
+    rows = [
+        reading(n, "Perth", "2025-01-01 01:00", wind_speed=wind) for n, wind in enumerate(winds)
+    ]
 
     deliver_twice(sink, "a", *rows)
     assert values_of(sink.alerts.read(), "readings", "bad_readings") == [(4, 2)] * 6
@@ -112,11 +114,14 @@ def test_sessions_survive_a_stop_between_their_two_writes(spark, table):
 
 
 def test_each_record_alert_is_stored_once(spark, table, deliver_twice):
-    schema = "city string, country string, calendar_month int, record_high double, record_low double"
+    place_month = "city string, country string, calendar_month int"
+    schema = f"{place_month}, record_high double, record_low double"
     sink = RecordAlerts(frame(spark, [("Perth", "AU", 1, 40.0, None)], schema), table("alerts"))
     rows = [
-        reading(n, "Perth", "2025-01-04", temperature=value) for n, value in enumerate([41.0, 40.0, -5.0])
+        reading(n, "Perth", "2025-01-04", temperature=value)
+        for n, value in enumerate([41.0, 40.0, -5.0])
     ]
     deliver_twice(sink, "a", *rows, rows[0])
     deliver_twice(sink, "b", rows[0])
-    assert values_of(sink.alerts.read(), "id", "record_type", "archive_record") == [(0, "high", 40.0)]
+    alerts = values_of(sink.alerts.read(), "id", "record_type", "archive_record")
+    assert alerts == [(0, "high", 40.0)]
