@@ -33,10 +33,10 @@ def normals_by_month(days: DataFrame) -> DataFrame:
 
 
 def monthly_anomalies(days: DataFrame) -> DataFrame:
-    """Each day with ``anomaly``: its temperature less the place's mean for the calendar month."""
-    same_month = Window.partitionBy(F.month("reporting_day"), *PLACE)
-    anomaly = F.col("avg_temperature") - F.avg("avg_temperature").over(same_month)
-    return daily_series(days, "avg_temperature").withColumn("anomaly", anomaly)
+    """Each day with its ``anomaly`` from the place's mean for the calendar ``month``."""
+    series = daily_series(days, "avg_temperature").withColumn("month", F.month("reporting_day"))
+    normal = F.avg("avg_temperature").over(Window.partitionBy("month", *PLACE))
+    return series.withColumn("anomaly", F.col("avg_temperature") - normal)
 
 
 def seasonal_anomalies(days: DataFrame, reach: int = 7, min_baseline_days: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ A row that a snapshot lacks has not been deleted.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import salted_join
 from stratolake.operators.ranking import drop_copies
 from stratolake.sources.schemas import READING_COLUMNS
 from stratolake.sources.snapshots import DELIVERY
@@ -15,7 +15,7 @@ from stratolake.sources.snapshots import DELIVERY
 
 def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids that ``new`` inserts or updates, with the names of the columns that changed."""
-    resent = drop_copies(balanced_join(old, new.select("id").distinct(), ["id"], "left_semi"))
+    resent = drop_copies(salted_join(old, new.select("id").distinct(), ["id"], "left_semi"))
     before = F.col("before")
     differing = [F.when(~F.col(name).eqNullSafe(before[name]), name) for name in READING_COLUMNS]
     return (

@@ -9,7 +9,7 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.rules import is_valid
 from stratolake.functions.timestamps import MINUTE, utc_literal, whole_units_between
 from stratolake.layers.bronze import bronze_key
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import salted_join
 from stratolake.operators.ranking import first_per_group
 from stratolake.sources.schemas import DATED_READINGS, PLACE, SET_ASIDE
 from stratolake.sources.selections import placed_readings
@@ -42,7 +42,7 @@ def consolidate(deliveries: DataFrame) -> DataFrame:
 def with_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Both snapshots pooled; an id that is in both keeps only its rows in ``corrections``."""
     corrected = corrections.select("id").distinct()
-    return balanced_join(readings, corrected, ["id"], "left_anti").unionByName(corrections)
+    return salted_join(readings, corrected, ["id"], "left_anti").unionByName(corrections)
 
 
 def latest_conditions(

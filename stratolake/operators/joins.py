@@ -1,10 +1,17 @@
-"""A join that stays balanced when one key holds much of a side."""
+"""Joins that stay balanced when one key holds much of a side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratolake.operators.sizing import oversized_groups, shuffle_partitions
+
+# A key beyond this many larger ones holds under a thousandth of the rows and is joined unsalted.
+_MAX_SALTED_KEYS = 1000
+
+_KEEPS_UNMATCHED_RIGHT = ("full", "right", "outer")
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,6 +26,32 @@ def balanced_join(
     twins = {key: f"_right_{key}" for key in keys}
     same_keys = " and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(same_keys), how)
-    if how.startswith(("full", "right", "outer")):
+    if how.startswith(_KEEPS_UNMATCHED_RIGHT):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``balanced_join`` for a left side that may be flooded with copies.
+
+    Copies compress so well that adaptive execution, which measures bytes, overlooks them. So the
+    hot keys are looked for first. Their left rows stay as spread out as they came, and their right
+    rows are repeated to meet them.
+    """
+    if how.startswith(_KEEPS_UNMATCHED_RIGHT):
+        raise ValueError("a salted join would repeat unmatched right rows")
+    key_hash = F.xxhash64(*keys)
+    hot = [row[0] for row in oversized_groups(left, keys).select(key_hash).take(_MAX_SALTED_KEYS)]
+    if not hot:
+        return balanced_join(left, right, keys, how)
+
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(left.sparkSession)).otherwise(1)
+    right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
+    return balanced_join(
+        left.withColumn("_salt", F.spark_partition_id() % salts),
+        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt")

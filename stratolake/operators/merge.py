@@ -12,7 +12,7 @@ Both upserts give the rows of a table after a source is merged into it on a key:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import balanced_join, salted_join
 from stratolake.sources.schemas import SET_ASIDE, require_same_columns
 
 # How to work out, for a row of a table, those columns of a scope that the table lacks.
@@ -33,7 +33,7 @@ def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     offers = both.select(key, "_is_stored", F.when(~F.col("_is_stored"), whole_row).alias("_offer"))
     shared = _shared_keys(offers, key, F.first("_offer", ignorenulls=True).alias("_offer"))
     return (
-        balanced_join(both, shared, [key], "left")
+        salted_join(both, shared, [key], "left")
         .where("_is_stored or source_rows is distinct from 1")
         .select(
             F.coalesce(F.expr("if(source_rows = 1, _offer, null)"), whole_row).alias("_row"),

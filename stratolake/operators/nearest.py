@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.geo import cartesian_km, great_circle_km
+from stratolake.operators.joins import balanced_join
 from stratolake.operators.ranking import top_per_group
 from stratolake.operators.sizing import spread
 from stratolake.sources.scratch import materialize
@@ -60,7 +61,7 @@ def nearest_neighbours(
 
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col(key))
     return (
-        points.join(nearest, list(_SPOT))
+        balanced_join(points, nearest, _SPOT)
         .select(key, F.posexplode(F.slice(others, 1, count)))
         .selectExpr(key, "pos + 1 as neighbour_rank", "col.neighbour_id", "col.distance_km")
     )

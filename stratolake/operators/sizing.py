@@ -8,16 +8,29 @@ from pyspark.sql import functions as F
 GROUP_ROWS_SETTING = "spark.stratolake.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
+_SAMPLES_AT_THE_LIMIT = 1000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that an operator may hand to a single task."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups with more rows than ``max_group_rows``."""
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession)).drop("_rows")
+    """The groups with more rows than ``max_group_rows``, the largest first.
+
+    Sizes are estimated from a sample, to within about a tenth, which takes a scan but hardly any
+    shuffle. They decide only how work is laid out, never what it gives.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLES_AT_THE_LIMIT / limit)
+    sizes = rows.sample(share, seed=0).groupBy(*group).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > share * limit).orderBy(F.desc("_rows")).drop("_rows")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,4 +38,4 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would make too few, so the number is fixed.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

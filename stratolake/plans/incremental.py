@@ -20,9 +20,10 @@ def refresh_silver_hours(
     """Choose the winner anew for each city hour of ``delivery``, removing the former one."""
     by_hour = {"hour": hour_number(F.col("timestamp"))}
     hours = delivery.rows.withColumns(by_hour).select("hour", "city").distinct()
-    contenders = rows_in_scope(bronze.read(delivery.days), hours, by_hour)
+    # Choosing before narrowing down lets a crowded hour shrink before it is shuffled.
+    winners = to_silver(bronze.read(delivery.days), run.clock, run.rules)
     replace = partial(replace_scope, scope=hours, grain=by_hour)
-    return silver.update(to_silver(contenders, run.clock, run.rules), replace, delivery.days, tags)
+    return silver.update(rows_in_scope(winners, hours, by_hour), replace, delivery.days, tags)
 
 
 def refresh_gold_days(

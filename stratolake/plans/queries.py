@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.layers.gold import with_daily_key
-from stratolake.layers.staging import rows_per_file
+from stratolake.layers.staging import rows_per_file, to_staging
 from stratolake.plans import audit, stages
 from stratolake.plans.backfill import backfill
 from stratolake.plans.daily import finish_run, run_daily_job
@@ -46,7 +46,10 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the earliest and then the latest backlog snapshot: only the latest remains."""
     lake = _with_backlog(scratch_lake(spark), data_dir)
     dates = lake.snapshots.dates()
-    for run_date in dates[:1] + dates[-1:]:
+    if not dates:
+        no_rows = lake.snapshots.read_all(READINGS).drop("run_date")
+        return to_staging(no_rows, FIRST_RUN.run_date, FIRST_RUN.clock)
+    for run_date in (dates[0], dates[-1]):
         stages.run_staging(lake, Run(run_date))
     return lake.staging.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratolake.functions import rules
 from stratolake.functions.timestamps import hour_number, start_of_hour, start_of_month
 from stratolake.layers.silver import flagged_winners
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import balanced_join, salted_join
 from stratolake.operators.ranking import drop_copies, top_with_group_size
 from stratolake.sources.selections import placed_readings
 
@@ -58,7 +58,7 @@ def lost_hours(readings: DataFrame) -> DataFrame:
     valid = placed.where(rules.is_valid()).select("city", hour, "id", "timestamp")
     hour_start = start_of_hour(F.col("hour")).alias("hour_start")
     return (
-        balanced_join(valid, bad_winners, ["hour", "city"])
+        salted_join(valid, bad_winners, ["hour", "city"])
         .groupBy("city", hour_start, "winner_timestamp", "winner_flag")
         .agg(
             F.count_distinct("id").alias("valid_readings"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.rules import PLAUSIBLE
 from stratolake.functions.timestamps import second_number
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import salted_join
 from stratolake.operators.ranking import drop_copies
 from stratolake.sources.schemas import PLACE
 
@@ -80,7 +80,7 @@ def stamped_ahead(
         .agg(F.median("second").alias("arrived_by"), F.count("*").alias("witnesses"))
         .where(F.col("witnesses") >= min_witnesses)
     )
-    ahead = balanced_join(stamps, arrivals, ["block"]).selectExpr(
+    ahead = salted_join(stamps, arrivals, ["block"]).selectExpr(
         "id", *PLACE, "timestamp", "(second - arrived_by) / 3600 as hours_ahead"
     )
     return drop_copies(ahead.where(F.col("hours_ahead") > min_hours))

@@ -14,6 +14,7 @@ from stratolake.functions.rules import (
     quality_columns,
     rules_broken,
 )
+from stratolake.operators.joins import salted_join
 from stratolake.operators.ranking import drop_copies
 from stratolake.sources.schemas import MEASURES, QUALITY_LIMITS
 from stratolake.sources.table import Table
@@ -91,7 +92,7 @@ def _flag_by_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.min("rule").alias("_first"), F.count("*").alias("_broken"))
     )
-    return readings.join(verdicts, "id", "left").select(
+    return salted_join(readings, verdicts, ["id"], "left").select(
         *readings.columns,
         "_first.rule_id",
         F.coalesce("_first.flag", F.lit(VALID)).alias("data_quality_flag"),

@@ -14,7 +14,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new, empty folder that all executors can reach and that lasts for the application."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return Location(spark, shared).make_temporary_folder(f"stratolake-{label}")

@@ -40,12 +40,14 @@ def with_neighbour_anomaly(
         .union(places.selectExpr("city_id", "0", "city_id"))
         .join(names.withColumnRenamed("city_id", "neighbour_id"), "neighbour_id")
     )
+    # Joining by month too reuses the anomalies' shuffle and splits a much-used neighbour.
+    links = links.withColumn("month", F.expr("explode(sequence(1, 12))"))
     own, *others = (
         F.expr(f"max(if(neighbour_rank = {rank}, anomaly, null))") for rank in range(neighbours + 1)
     )
     return (
         monthly_anomalies(days)
-        .join(links, list(PLACE))
+        .join(links, ["month", *PLACE])
         .groupBy("city_id", "reporting_day")
         .agg(own.alias("anomaly"), F.sort_array(F.array_compact(F.array(*others))).alias("around"))
         .withColumn("neighbour_count", F.size("around").cast("long"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import is_valid
 from stratolake.functions.timestamps import hour_number, start_of_hour
+from stratolake.operators.joins import salted_join
 from stratolake.sources.days import days_within, is_on_days
 from stratolake.sources.schemas import PLACE
 from stratolake.sources.selections import placed_readings, trusted_temperatures
@@ -70,11 +71,11 @@ class RecordAlerts:
     calendar: ReportingCalendar = DEFAULT_CALENDAR
 
     def __call__(self, batch: Batch) -> None:
-        readings = trusted_temperatures(batch.rows)
+        readings = trusted_temperatures(batch.rows).where("country is not null")
         month = F.month(self.calendar.day_in_city(F.col("timestamp"), F.col("city")))
+        dated = readings.withColumn("calendar_month", month)
         alerts = (
-            readings.withColumn("calendar_month", month)
-            .join(self.records, [*PLACE, "calendar_month"])
+            salted_join(dated, self.records, [*PLACE, "calendar_month"])
             .where("temperature > record_high or temperature < record_low")
             .selectExpr(
                 *readings.columns,

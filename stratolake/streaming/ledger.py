@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from stratolake.operators.ranking import drop_copies
 from stratolake.sources.days import Days
 from stratolake.sources.table import Table
 
@@ -12,6 +11,7 @@ def unseen(rows: DataFrame, ledger: Table, days: Days) -> DataFrame:
 
     Copies share their timestamp, so only the ledger's partitions for the rows' ``days`` are read.
     """
+    unique = rows.dropDuplicates(["id"])
     if not ledger.exists():
-        return drop_copies(rows)
-    return drop_copies(rows).join(ledger.read(days).select("id"), "id", "left_anti")
+        return unique
+    return unique.join(ledger.read(days).select("id"), "id", "left_anti")

@@ -23,8 +23,8 @@ _AS_SPAN = {session: span for span, session in _AS_SESSION.items()}
 class ReportingSessions:
     """Sessions end at a pause of more than ``max_pause_hours``; a late reading can join two.
 
-    Readings that are new to ``ledger`` are merged into the stored sessions, which never need their
-    old readings again. The ledger is written last, so a repeated batch finds the same ones new.
+    ``ledger`` notes the batch in which each id first came. A batch's new readings are merged into
+    the stored sessions, which never need their old readings again.
     """
 
     ledger: Table
@@ -33,12 +33,14 @@ class ReportingSessions:
 
     def __call__(self, batch: Batch) -> None:
         readings = placed_readings(batch.rows).select("id", *PLACE, "timestamp")
-        fresh = unseen(readings, self.ledger, batch.days)
-        if not batch.is_in(self.sessions):
-            spans = block_spans(fresh, PLACE, self.max_pause_hours).withColumnsRenamed(_AS_SESSION)
-            affected = batch.days | self._starts_of_sessions_near(readings)
-            self.sessions.fold(spans, self._merged, affected, batch.tags)
-        self.ledger.append(fresh.select("id", "timestamp"))
+        first_seen = unseen(readings, self.ledger, batch.days)
+        self.ledger.append(first_seen.withColumn("batch", F.lit(batch.name)))
+        if batch.is_in(self.sessions):
+            return
+        fresh = self.ledger.read(batch.days).where(F.col("batch") == batch.name)
+        spans = block_spans(fresh, PLACE, self.max_pause_hours).withColumnsRenamed(_AS_SESSION)
+        affected = batch.days | self._starts_of_sessions_near(fresh)
+        self.sessions.fold(spans, self._merged, affected, batch.tags)
 
     def _merged(self, sessions: DataFrame) -> DataFrame:
         spans = merge_spans(sessions.withColumnsRenamed(_AS_SPAN), PLACE, self.max_pause_hours)

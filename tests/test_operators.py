@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratolake.operators.components import with_component
+from stratolake.operators.joins import salted_join
 from stratolake.operators.lookback import with_earlier_row
 from stratolake.operators.merge import (
     MergeConflictError,
@@ -17,10 +18,15 @@ from stratolake.operators.merge import (
 )
 from stratolake.operators.nearest import nearest_neighbours
 from stratolake.operators.regression import least_squares
+from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.sources.schemas import SchemaMismatchError
-from tests.support import assert_same_rows, frame, grouped, rows_of
+from tests.support import assert_same_rows, frame, grouped, rows_of, settings, values_of
 
 KEYED = "key string, value int"
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 @pytest.mark.parametrize("merge", [upsert, upsert_in_one_pass])
@@ -39,6 +45,20 @@ def test_upsert_follows_its_rules_for_every_mix_of_repeats(spark, merge):
     assert_same_rows(merged, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_floods_and_gives_the_rows_of_a_plain_one(spark, how):
+    key = "case id % 4 when 0 then 0 when 1 then 1 when 2 then null else id end as key"
+    left = spark.range(0, 4000, numPartitions=8).selectExpr(key, "'copy' as text")
+    right = frame(spark, [(0, 1), (0, 2), (None, 3), (7, 4), (-1, 5)], "key int, value int")
+    plain = left.join(right, left["key"].eqNullSafe(right["key"]), how).drop(right["key"])
+    with settings(spark, SHUFFLED_JOINS | {GROUP_ROWS_SETTING: 100}):
+        salted = salted_join(left, right, ["key"], how)
+        assert_same_rows(salted, plain)
+        tasks = Counter(values_of(salted, "key", F.spark_partition_id()))
+    flood = 1 if how == "left_anti" else 0
+    assert sum(key == flood for key, _ in tasks) >= 4
+
+
 def test_a_strict_upsert_minds_only_repeats_of_stored_keys(spark):
     stored = frame(spark, [("a", 1), (None, 1)], KEYED)
     harmless = frame(spark, [("a", 2), ("b", 1), ("b", 2), (None, 1), (None, 1)], KEYED)

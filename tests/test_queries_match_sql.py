@@ -48,3 +48,19 @@ def test_query_matches_sql(spark, data, name):
 def test_splitting_crowded_days_changes_nothing(spark, awkward, name, slice_rows):
     with settings(spark, {GROUP_ROWS_SETTING: slice_rows}):
         assert_matches_sql(spark, awkward, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_merge",
+        "snapshot_changes",
+        "current_conditions",
+        "lost_valid_hours",
+        "readings_stamped_ahead",
+        "stream_record_alerts",
+    ],
+)
+def test_salting_hot_keys_changes_nothing(spark, awkward, name):
+    with settings(spark, {GROUP_ROWS_SETTING: 1}):
+        assert_matches_sql(spark, awkward, name)

@@ -104,9 +104,10 @@ def test_a_late_reading_joins_a_session_that_began_days_ago(table, deliver_twice
     assert_same_rows(sink.sessions.read(), [("Perth", None, at(times[0]), at(times[-1]), 18)])
 
 
-def test_sessions_survive_a_stop_between_their_two_writes(spark, table):
+@pytest.mark.parametrize(("ledger", "sessions"), [("lost", "sessions"), ("ledger", "lost")])
+def test_sessions_survive_the_loss_of_either_of_their_two_writes(spark, table, ledger, sessions):
     batch = Batch(frame(spark, [reading(1, "Perth", "2025-01-01")]), "a")
-    ReportingSessions(table("lost_ledger"), table("sessions", "session_start"))(batch)
+    ReportingSessions(table(ledger), table(sessions, "session_start"))(batch)
     resumed = ReportingSessions(table("ledger"), table("sessions", "session_start"))
     resumed(batch)
     assert values_of(resumed.sessions.read(), "readings") == [1]
