@@ -8,10 +8,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from stratolake.catalog import named_queries
+from stratolake.plans.adoption import adopt_layer
 from stratolake.plans.audit import audit_grain, drift_from_bronze
 from stratolake.plans.backfill import backfill
 from stratolake.plans.daily import run_daily_job, run_reports
-from stratolake.plans.lake import FOLDERS, REPORTS, TABLES, Lake
+from stratolake.plans.lake import FOLDERS, KEYED_LAYERS, REPORTS, TABLES, Lake
 from stratolake.plans.preview import Preview
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.stages import STAGES
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.format, header=True)
     else:
         result.show(truncate=40)
 
@@ -80,6 +81,12 @@ def _table(options: Namespace) -> DataFrame:
     return table.read_set_aside() if options.set_aside else table.read()
 
 
+def _adopt(options: Namespace) -> None:
+    """Create a layer from a table that was built elsewhere."""
+    lake = _lake(options)
+    adopt_layer(lake, options.name, lake.spark.read.load(options.source, options.format))
+
+
 def _inventory(options: Namespace) -> DataFrame:
     """Count the rows and files of each snapshot, and find the dates without one."""
     lake = _lake(options)
@@ -162,6 +169,10 @@ def _parser() -> ArgumentParser:
     table = _command(commands, "table", _table, _lake_options, _output_option)
     table.add_argument("name", choices=TABLES)
     table.add_argument("--set-aside", action="store_true", help="its conflicting rows instead")
+    adopt = _command(commands, "adopt", _adopt, _lake_options, _format_option)
+    adopt.add_argument("name", choices=KEYED_LAYERS)
+    adopt.add_argument("source", help="the path of the existing table")
+
     for name, check in (("inventory", _inventory), ("audit", _audit), ("drift", _drift)):
         _command(commands, name, check, _lake_options, _output_option)
     for name, preview in (("conflicts", _conflicts), ("restatements", _restatements)):
@@ -223,4 +234,9 @@ def _stream_options(command: ArgumentParser) -> None:
 
 
 def _output_option(command: ArgumentParser) -> None:
-    command.add_argument("--output", help="a new Parquet folder for all rows; else some are shown")
+    command.add_argument("--output", help="a new folder for all rows; else some are shown")
+    _format_option(command)
+
+
+def _format_option(command: ArgumentParser) -> None:
+    command.add_argument("--format", default="parquet", help="any format that Spark has installed")

@@ -21,8 +21,8 @@ def sigma_clip(rows: DataFrame, group: Sequence[str], value: str, deviations: fl
     """Discard values more than ``deviations`` from their group's mean until none is left.
 
     Each group of finite values gives its original ``size``, the number of ``passes`` that discarded
-    something, and ``kept``, ``mean`` and ``stddev`` of the rest. Groups that a count shows to fit
-    into a task are clipped there in one go. The others stay spread out and take a scan per pass.
+    something, and ``kept``, ``mean`` and ``stddev`` of the rest. Groups that are found to fit into
+    a task are clipped there in one go. The others stay spread out and take a scan per pass.
     """
     if deviations < 1:
         raise ValueError("less than one deviation could discard a whole group")

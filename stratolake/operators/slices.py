@@ -72,9 +72,9 @@ def slice_series(
 
     ``order`` starts with a timestamp that is never null, and days are its dates unless the column
     ``day`` gives others. Normally each day of a series is a slice, and one shuffle serves both the
-    removal of copies and the windows that follow. If a count finds a day with more rows than a
-    task may hold, be it from a busy series, a stuck clock or a flood of copies, the rows are
-    instead sorted across the cluster and cut by position, which bounds every slice.
+    removal of copies and the windows that follow. If any day is oversized, be it from a busy
+    series, a stuck clock or a flood of copies, the rows are instead sorted across the cluster and
+    cut by position, which bounds every slice.
     """
     limit = max_group_rows(rows.sparkSession)
     dated = rows.withColumn(_DAY, day_number(F.col(day or order[0])))

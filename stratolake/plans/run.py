@@ -1,5 +1,6 @@
 """What a run is given and what its stages report."""
 
+import textwrap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -10,6 +11,9 @@ from stratolake.functions.timestamps import midnight
 from stratolake.layers.bronze import SOURCE_SYSTEM
 from stratolake.sources.days import Days
 
+# An export can have a million files, so a log line gets only this many characters of details.
+_MAX_LOGGED = 10_000
+
 
 def today_in_utc() -> date:
     """The run date of a scheduled run."""
@@ -61,4 +65,4 @@ class StageReport:
     def __str__(self) -> str:
         counts = f"{self.rows_written} rows written, {self.rows_set_aside} set aside"
         details = "".join(f"; {name}: {value}" for name, value in self.details.items() if value)
-        return f"{self.run_date} {self.stage}: {counts}{details}"
+        return f"{self.run_date} {self.stage}: {counts}{textwrap.shorten(details, _MAX_LOGGED)}"

@@ -75,10 +75,13 @@ class Table:
 
     def version(self) -> Version:
         """The current state; its number is 0 until the first write."""
-        versions = self.location / "versions"
-        number = self._latest.number or max(map(int, versions.names()), default=0)
-        while (versions / str(number + 1)).exists():
-            number += 1
+        # Numbers have no gaps, so the last is found without listing a stream's many versions.
+        number, step = self._latest.number, 1
+        while step:
+            if (self.location / "versions" / str(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number != self._latest.number:
             self._latest = self.past_version(number)
         return self._latest

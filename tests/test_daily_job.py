@@ -11,6 +11,7 @@ from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
 from stratolake.operators.merge import MergeConflictError
 from stratolake.plans import queries
+from stratolake.plans.adoption import adopt_layer
 from stratolake.plans.backfill import backfill
 from stratolake.plans.daily import run_daily_job
 from stratolake.plans.drill import stop_while_writing
@@ -114,6 +115,24 @@ def test_a_restart_ends_like_an_unbroken_run(spark, tmp_path, loaded):
         assert_same_rows(stopped.table(name).read(), loaded.table(name).read())
 
 
+def test_adopted_layers_carry_on_like_the_lake_they_came_from(spark, tmp_path, loaded):
+    adopting = with_exports(Lake(spark, str(tmp_path / "adopting")))
+    with pytest.raises(SchemaMismatchError):
+        adopt_layer(adopting, "bronze", loaded.silver.read())
+    for name in KEYED_LAYERS:
+        rows = loaded.table(name).read()
+        clocks = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+        zoned = {column: F.expr(f"timestamp({column} || 'Z')") for column in clocks}
+        adopt_layer(adopting, name, rows.withColumns(zoned).select(sorted(rows.columns)))
+    with pytest.raises(FileExistsError):
+        adopt_layer(adopting, "gold", loaded.gold.read())
+
+    for lake in (adopting, loaded):
+        run_daily_job(lake, SECOND)
+    for name in LAYERS[1:]:
+        assert_same_rows(adopting.table(name).read(), loaded.table(name).read())
+
+
 def assert_equals_a_full_rebuild(lake: Lake) -> None:
     silver = to_silver(lake.bronze.read(), FIRST.clock)
     gold = to_gold(silver, FIRST.clock).drop("aggregated_at")

@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -40,6 +41,13 @@ def test_a_missing_table_cannot_be_read(folder):
         Table(folder / "nothing").read()
 
 
+def test_the_last_of_many_versions_is_found(folder, tmp_path):
+    (tmp_path / "versions").mkdir()
+    for number in range(1, 40):
+        (tmp_path / "versions" / str(number)).write_text(json.dumps({"number": number}))
+        assert Table(folder).version().number == number
+
+
 def test_an_empty_table_keeps_its_schema(folder, days):
     table = Table(folder / "empty", Partitioning("day"))
     assert table.overwrite(days()) == WriteCounts(0, 0)
