@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -76,6 +77,12 @@ def values_of(result: DataFrame, *columns) -> list:
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from stratolake.catalog import named_queries
 from stratolake.operators.sizing import GROUP_ROWS_SETTING
-from tests.support import DataFolder, assert_same_rows, settings
+from tests.support import DataFolder, assert_same_rows, plan_of, settings
 
 QUERIES = named_queries()
 
@@ -20,8 +21,9 @@ def statement_of(name: str) -> str | None:
 
 
 def assert_matches_sql(spark, data: DataFolder, name: str) -> None:
-    actual = QUERIES[name](spark, data.path).toArrow()
-    expected = data.table(statement_of(name))
+    result = QUERIES[name](spark, data.path)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual, expected = result.toArrow(), data.table(statement_of(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
