@@ -18,10 +18,15 @@ UNDATED = "undated"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One partition per ``period`` of a date or timestamp column, named after its first day."""
+    """One partition per ``period`` of a date or timestamp column, named after its first day.
+
+    Up to ``writers`` tasks share a partition even if it is small in bytes. That is for tables
+    that keep copies, a flood of which compresses to almost nothing.
+    """
 
     column: str
     period: str = "month"
+    writers: int = 1
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS:

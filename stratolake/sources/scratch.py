@@ -32,8 +32,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows taken from the same pass."""
+def materialize_counted(rows: DataFrame, label: str, column: str = "*") -> tuple[DataFrame, int]:
+    """Like ``materialize``, counting the rows, or the values in ``column``, in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")), label)
+    stored = materialize(rows.observe(observation, F.count(column).alias("rows")), label)
     return stored, observation.get["rows"]

@@ -231,7 +231,8 @@ def _write_files(
     labelled = rows.withColumn(_PARTITION, label).drop(SET_ASIDE)
     if partitioning:
         # Adaptive execution splits large partitions and joins small ones, which evens out files.
-        labelled = labelled.hint("rebalance", _PARTITION)
+        dealt = labelled.withColumn("_writer", F.spark_partition_id() % partitioning.writers)
+        labelled = dealt.hint("rebalance", _PARTITION, "_writer").drop("_writer")
 
     observation = Observation()
     is_aside = F.col(_PARTITION) == _ASIDE

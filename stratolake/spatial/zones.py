@@ -9,7 +9,7 @@ from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar,
 from stratolake.layers.gold import daily_figures
 from stratolake.layers.silver import only_valid
 from stratolake.sources.schemas import PLACE
-from stratolake.sources.scratch import materialize
+from stratolake.sources.scratch import materialize, materialize_counted
 from stratolake.spatial.register import first_entries, nearest_entries
 
 
@@ -54,10 +54,10 @@ def propose_zones(register: DataFrame) -> DataFrame:
     )
     filled, waiting = [known], materialize(_possible_donors(entries), "donors")
     while True:
-        step = materialize(_take_zones(waiting, filled[-1]), "zones")
-        takers = step.where("time_zone is not null").withColumn("fill_round", F.lit(len(filled)))
-        if takers.isEmpty():
+        step, found = materialize_counted(_take_zones(waiting, filled[-1]), "zones", "time_zone")
+        if not found:
             break
+        takers = step.where("time_zone is not null").withColumn("fill_round", F.lit(len(filled)))
         filled.append(takers.select(*known.columns))
         waiting = step.where("time_zone is null").selectExpr("city_id", "inline(links)")
     zones = reduce(DataFrame.unionByName, filled)

@@ -15,7 +15,7 @@ from stratolake.sources.schemas import DATED_READINGS, SET_ASIDE, SchemaMismatch
 from stratolake.sources.scratch import scratch_folder
 from stratolake.sources.snapshots import MissingSnapshotError, Snapshots
 from stratolake.sources.table import Table, WriteCounts
-from tests.support import assert_same_rows, frame, reading, values_of
+from tests.support import assert_same_rows, frame, reading, settings, values_of
 
 JANUARY, MARCH = date(2024, 1, 31), date(2024, 3, 1)
 
@@ -83,6 +83,14 @@ def test_days_are_selected_to_the_microsecond(spark, wanted):
         assert selected is (day in wanted)
 
 
+def test_a_flood_of_copies_is_shared_between_writers(spark, folder):
+    copies = spark.range(0, 16_000, numPartitions=16).select(F.lit(MARCH).alias("day"))
+    table = Table(folder / "flooded", Partitioning("day", writers=16))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert table.overwrite(copies) == WriteCounts(16_000, 0)
+    assert len(table.read().inputFiles()) >= 4
+
+
 def test_a_reader_keeps_the_state_it_opened(table, days):
     opened = table.read()
     Table(table.location).overwrite(days((MARCH, 9)))
