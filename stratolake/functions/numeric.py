@@ -16,6 +16,19 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def median_of_sorted(values: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    last = F.size(values) - 1
+    return (F.get(values, F.floor(last / 2)) + F.get(values, F.ceil(last / 2))) / 2
+
+
+def trimmed_mean_of_sorted(values: Column) -> Column:
+    """The mean of a sorted array without its first and last value; null if nothing is left."""
+    count = F.size(values) - 2
+    total = F.aggregate(F.slice(values, 2, count), F.lit(0.0), lambda so_far, one: so_far + one)
+    return F.when(count > 0, total / count)
+
+
 def rounded_mean(column: str) -> Column:
     """Aggregate: the mean of the values as written, to two decimals, halves away from zero.
 

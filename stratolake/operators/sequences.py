@@ -69,7 +69,8 @@ def _join_pieces(
 ) -> DataFrame:
     """Join each piece whose ``next`` is unknown with the following one, if that continues it.
 
-    Only the piece that opens a run is kept. The run ends where the next opening piece looks back.
+    Each piece notes how many rows came before it and when they ended. Only the pieces that open a
+    run are kept, and each takes its run's length and end from the notes of the one after it.
     """
     in_order = Window.partitionBy(*SLICE, *keys).orderBy("run_start", "first_id")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -79,6 +80,7 @@ def _join_pieces(
         rows = F.coalesce(F.sum("length").over(frame), F.lit(0))
         return F.struct(rows.alias("rows"), F.max("run_end").over(frame).alias("time"))
 
+    # A piece that has announced its successor is closed, even if that successor isn't here.
     continues = F.expr(f"`{value}` <=> _last_value and _announced is null")
     if max_pause is not None:
         continues &= F.col("run_start") <= F.col("_before.time") + F.lit(max_pause)

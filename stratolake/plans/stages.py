@@ -23,7 +23,7 @@ from stratolake.operators.merge import refuse_conflicts, replace_scope, upsert,
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
-from stratolake.sources.days import Delivery, days_within
+from stratolake.sources.days import Delivery, days_of, days_within
 from stratolake.sources.selections import due_for_merge
 from stratolake.sources.table import Combine, Tags, WriteCounts
 
@@ -54,7 +54,7 @@ def run_bronze(lake: Lake, run: Run, readings: DataFrame | None = None) -> Stage
         tags = lake.lineage("bronze", snapshot_only=True)
     else:
         details, tags = {}, lake.present_lineage("bronze")
-    days = Delivery(readings).days if lake.bronze.exists() else None
+    days = days_of(readings, "timestamp") if lake.bronze.exists() else None
     rows = to_bronze(readings, run.clock, run.source_system)
     counts = lake.bronze.update(rows, _merging_by(upsert, run.strict), days, tags)
     return _report("bronze", run, counts, **details)

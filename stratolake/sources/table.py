@@ -62,7 +62,7 @@ class WriteCounts:
     """What one write stored, counted by the write itself."""
 
     rows_written: int
-    rows_set_aside: int
+    rows_set_aside: int = 0
 
 
 class Table:
@@ -225,25 +225,29 @@ def _write_files(
     rows: DataFrame, folder: Location, partitioning: Partitioning | None
 ) -> WriteCounts:
     """Write one subfolder per partition, and one for the rows set aside, in a single pass."""
+    written = Observation()
+    if partitioning is None and SET_ASIDE not in rows.columns:
+        counted = rows.observe(written, F.count("*").alias("rows_written"))
+        counted.write.parquet(f"{folder}/{_PARTITION}={_WHOLE_TABLE}")
+    else:
+        is_aside = F.col(_PARTITION) == _ASIDE
+        counted = _by_partition(rows, partitioning).observe(
+            written,
+            F.count_if(~is_aside).alias("rows_written"),
+            F.count_if(is_aside).alias("rows_set_aside"),
+        )
+        counted.write.partitionBy(_PARTITION).parquet(str(folder))
+    return WriteCounts(**written.get)
+
+
+def _by_partition(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+    """The rows with the name of their subfolder, brought together so that files are few."""
     label = partitioning.label() if partitioning else F.lit(_WHOLE_TABLE)
     if SET_ASIDE in rows.columns:
         label = F.when(F.col(SET_ASIDE), _ASIDE).otherwise(label)
     labelled = rows.withColumn(_PARTITION, label).drop(SET_ASIDE)
-    if partitioning:
-        # Adaptive execution splits large partitions and joins small ones, which evens out files.
-        dealt = labelled.withColumn("_writer", F.spark_partition_id() % partitioning.writers)
-        labelled = dealt.hint("rebalance", _PARTITION, "_writer").drop("_writer")
-
-    observation = Observation()
-    is_aside = F.col(_PARTITION) == _ASIDE
-    counted = labelled.observe(
-        observation,
-        F.count_if(~is_aside).alias("rows_written"),
-        F.count_if(is_aside).alias("rows_set_aside"),
-    )
-    if partitioning or SET_ASIDE in rows.columns:
-        counted.write.partitionBy(_PARTITION).parquet(str(folder))
-    else:
-        # A partitioned write would sort the rows by their constant label.
-        counted.drop(_PARTITION).write.parquet(f"{folder}/{_PARTITION}={_WHOLE_TABLE}")
-    return WriteCounts(**observation.get)
+    if partitioning is None:
+        return labelled
+    # Adaptive execution splits large partitions and joins small ones, which evens out the files.
+    dealt = labelled.withColumn("_writer", F.spark_partition_id() % partitioning.writers)
+    return dealt.hint("rebalance", _PARTITION, "_writer").drop("_writer")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.climate.normals import monthly_anomalies
+from stratolake.functions.numeric import median_of_sorted
 from stratolake.operators.joins import balanced_join
 from stratolake.operators.nearest import nearest_neighbours
 from stratolake.sources.schemas import PLACE, PLACE_DAY
@@ -11,24 +12,14 @@ from stratolake.sources.scratch import materialize
 from stratolake.sources.selections import daily_series, possible_days
 from stratolake.spatial.register import locate
 
-# Averages of the sorted anomalies ``around`` a place. The second needs at least three.
-MEDIAN = "(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2"
-MEAN_WITHOUT_EXTREMES = """try_divide(
-    aggregate(slice(around, 2, greatest(size(around) - 2, 0)), 0d, (total, one) -> total + one),
-    greatest(size(around) - 2, 0))"""
 
-
-def with_neighbour_anomaly(
-    days: DataFrame,
-    register: DataFrame,
-    neighbours: int = 5,
-    max_km: float = 1000,
-    average: str = MEDIAN,
+def with_anomalies_around(
+    days: DataFrame, register: DataFrame, neighbours: int = 5, max_km: float = 1000
 ) -> DataFrame:
-    """Each day's temperature ``anomaly`` beside the ``average`` of its neighbours' on that day.
+    """Each day's temperature ``anomaly``, and in ``around`` the neighbours' in ascending order.
 
     A place's neighbours are its nearest others with daily rows, the same for all days. It gets a
-    row for each day on which one of them reported; ``anomaly`` is null if it didn't itself.
+    row for each day on which it or one of them reported; ``anomaly`` is null if it didn't.
     """
     reporting = daily_series(days, "avg_temperature").select(*PLACE).distinct()
     places = materialize(locate(reporting, register), "places")
@@ -50,10 +41,8 @@ def with_neighbour_anomaly(
         .join(links, ["month", *PLACE])
         .groupBy("city_id", "reporting_day")
         .agg(own.alias("anomaly"), F.sort_array(F.array_compact(F.array(*others))).alias("around"))
-        .withColumn("neighbour_count", F.size("around").cast("long"))
-        .where("neighbour_count > 0")
         .join(names, "city_id")
-        .selectExpr(*PLACE_DAY, "anomaly", f"{average} as neighbour_anomaly", "neighbour_count")
+        .select(*PLACE_DAY, "anomaly", "around")
     )
 
 
@@ -62,7 +51,7 @@ def departures(
 ) -> DataFrame:
     """Days on which a place's anomaly is more than ``degrees`` from that of its neighbours."""
     return (
-        with_neighbour_anomaly(days, register)
+        _with_median_around(days, register)
         .where(F.col("neighbour_count") >= min_neighbours)
         .where(F.expr("abs(anomaly - neighbour_anomaly)") > degrees)
     )
@@ -90,7 +79,7 @@ def estimate_missing_days(
         .where(F.col("normal_days") >= min_normal_days)
     )
     lacking = (
-        with_neighbour_anomaly(usable, register)
+        _with_median_around(usable, register)
         .where(F.isnull("anomaly") & (F.col("neighbour_count") >= min_neighbours))
         .withColumn("month", F.month("reporting_day"))
     )
@@ -100,3 +89,12 @@ def estimate_missing_days(
         .where("reporting_day between first_day and last_day")
         .select(*PLACE_DAY, estimate, "neighbour_count")
     )
+
+
+def _with_median_around(days: DataFrame, register: DataFrame) -> DataFrame:
+    return with_anomalies_around(days, register).select(
+        *PLACE_DAY,
+        "anomaly",
+        median_of_sorted(F.col("around")).alias("neighbour_anomaly"),
+        F.size("around").cast("long").alias("neighbour_count"),
+    )

@@ -13,9 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratolake.functions.numeric import trimmed_mean_of_sorted
 from stratolake.sources.schemas import PLACE, PLACE_DAY
 from stratolake.sources.selections import daily_series, possible_days
-from stratolake.spatial.comparison import MEAN_WITHOUT_EXTREMES, with_neighbour_anomaly
+from stratolake.spatial.comparison import with_anomalies_around
 
 # Tasks get the step search with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,16 +93,13 @@ class StepSearch:
 
 
 def level_shifts(
-    days: DataFrame,
-    register: DataFrame,
-    search: StepSearch = StepSearch(),
-    neighbours: int = 7,
-    min_neighbours: int = 3,
+    days: DataFrame, register: DataFrame, search: StepSearch = StepSearch(), neighbours: int = 7
 ) -> DataFrame:
     """One row per shift: the place, its first day at the new level, the degrees and the t-value.
 
     The neighbours' highest and lowest anomaly are left out each day, so a move of one of them
-    hardly shows. Each place is searched within one task; it has at most one row per day.
+    hardly shows; a day needs three of them to count. Each place is searched within one task, as
+    it has at most one row per day.
     """
 
     def shifts_of(place: pd.DataFrame) -> pd.DataFrame:
@@ -109,13 +107,10 @@ def level_shifts(
         steps = search.steps(place["difference"].to_numpy(), place["month"].to_numpy())
         return place[list(PLACE_DAY)].join(steps.set_index("position"), how="inner")
 
-    usable = possible_days(days)
+    difference = F.col("anomaly") - trimmed_mean_of_sorted(F.col("around"))
     return (
-        with_neighbour_anomaly(usable, register, neighbours, average=MEAN_WITHOUT_EXTREMES)
-        .where(F.col("neighbour_count") >= min_neighbours)
-        .selectExpr(
-            *PLACE_DAY, "anomaly - neighbour_anomaly as difference", "month(reporting_day) as month"
-        )
+        with_anomalies_around(possible_days(days), register, neighbours)
+        .select(*PLACE_DAY, difference.alias("difference"), F.month("reporting_day").alias("month"))
         .where("difference is not null")
         .groupBy(*PLACE)
         .applyInPandas(shifts_of, _SHIFTS)

@@ -54,7 +54,9 @@ class Inbox:
 
     def _writer(self, sink: Sink) -> DataStreamWriter:
         def deliver(rows: DataFrame, number: int) -> None:
-            sink(Batch(rows, f"{self.checkpoint}#{number}"))
+            # Numbers start again with a new checkpoint, but then the stream's id is new too.
+            stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            sink(Batch(rows, f"{stream}#{number}"))
 
         reader = self.folder.spark.readStream.schema(self.schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"

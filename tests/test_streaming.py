@@ -114,6 +114,17 @@ def test_sessions_survive_the_loss_of_either_of_their_two_writes(spark, table, l
     assert values_of(resumed.ledger.read(), "id") == [1]
 
 
+def test_sessions_count_each_reading_once_after_the_checkpoint_is_lost(spark, folder, table):
+    inbox = Inbox(folder / "inbox", folder / "checkpoint", READINGS)
+    sink = ReportingSessions(table("ledger"), table("sessions", "session_start"))
+    for number in range(2):
+        rows = frame(spark, [reading(number, "Perth", f"2025-01-01 0{number}:00")])
+        rows.write.parquet(str(inbox.folder / str(number)))
+        inbox.drain(sink)
+        inbox.checkpoint.rename_to(folder / f"lost-{number}")
+    assert values_of(sink.sessions.read(), "readings") == [2]
+
+
 def test_each_record_alert_is_stored_once(spark, table, deliver_twice):
     place_month = "city string, country string, calendar_month int"
     schema = f"{place_month}, record_high double, record_low double"
