@@ -12,7 +12,7 @@ from stratolake.functions.sql import (
     wall_time,
 )
 
-_YEAR_WEEK = "strftime(reporting_day, '%Y-W%V')"
+_YEAR_WEEK = "year(reporting_day) || strftime(reporting_day, '-W%V')"
 
 _WEEKLY_FIGURES = f"""
     {exact_mean("avg_temperature")} AS weekly_avg_temp,
@@ -132,6 +132,6 @@ GOLD_DAILY = gold(FIRST_SILVER, "2025-01-06")
 BI_FEATURES = bi(f"({GOLD_DAILY})", "2025-01-06")
 
 WEEKLY_ROLLUP_ISO = f"""
-    SELECT city, country, strftime(reporting_day, '%G-W%V') AS year_week,
+    SELECT city, country, isoyear(reporting_day) || strftime(reporting_day, '-W%V') AS year_week,
         date_trunc('week', reporting_day)::DATE AS week_start, {_WEEKLY_FIGURES}
     FROM daily_archive GROUP BY city, country, year_week, week_start"""

@@ -1,7 +1,6 @@
 """Where the layers are stored and which is built from which."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -53,7 +52,7 @@ class Lake:
         self.file_counts = Table(at["file_counts"])
         self.staging = Table(at["staging"])
         self.quarantine = Table(at["quarantine"])
-        self.bronze = Table(at["bronze"], replace(by_time, writers=16))
+        self.bronze = Table(at["bronze"], by_time.for_copies())
         self.silver = Table(at["silver"], by_time)
         self.gold = Table(at["gold"], by_time.for_daily_rows())
         self.bi = Table(at["bi"], by_time.for_daily_rows())

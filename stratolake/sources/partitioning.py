@@ -20,8 +20,7 @@ UNDATED = "undated"
 class Partitioning:
     """One partition per ``period`` of a date or timestamp column, named after its first day.
 
-    Up to ``writers`` tasks share a partition even if it is small in bytes. That is for tables
-    that keep copies, a flood of which compresses to almost nothing.
+    Up to ``writers`` tasks share the writing of a partition even if it is small in bytes.
     """
 
     column: str
@@ -41,6 +40,10 @@ class Partitioning:
         """One step coarser, for the much smaller tables that sum these readings up by day."""
         return Partitioning("reporting_day", "month" if self.period == "day" else "year")
 
+    def for_copies(self) -> Partitioning:
+        """For a table that keeps repeated rows, a flood of which compresses to almost nothing."""
+        return Partitioning(self.column, self.period, writers=16)
+
     def label(self) -> Column:
         """The name of each row's partition."""
         day = F.col(self.column).cast("date")

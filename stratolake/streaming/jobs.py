@@ -14,7 +14,7 @@ from stratolake.streaming.sessions import ReportingSessions
 
 def bronze(root: Location) -> LatestBronze:
     """Keep the latest delivery of each reading, from files that have a ``run_date`` column."""
-    return LatestBronze(_dated_table(root / "bronze"))
+    return LatestBronze(Table(root / "bronze", Partitioning.for_readings(root.spark).for_copies()))
 
 
 def silver(root: Location) -> HourlySilver:

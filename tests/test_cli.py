@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from pathlib import Path
 
 from stratolake.catalog import named_queries
 from stratolake.cli import main
@@ -77,3 +79,8 @@ def test_queries_can_be_listed_and_run(spark, awkward, tmp_path, capsys):
     output = str(tmp_path / "result")
     main(["query", "wind_rose", awkward.path, "--output", output])
     assert spark.read.parquet(output).count() > 0
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(named_queries())
