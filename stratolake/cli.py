@@ -21,6 +21,7 @@ from stratolake.session import build_session
 from stratolake.sources.locations import Location
 from stratolake.sources.partitioning import PERIODS
 from stratolake.sources.schemas import DATED_READINGS
+from stratolake.sources.table import Table
 from stratolake.streaming import jobs
 from stratolake.streaming.inbox import Inbox
 
@@ -114,10 +115,12 @@ def _drift(options: Namespace) -> DataFrame:
 
 
 def _obsolete(options: Namespace) -> None:
-    """List the folders that no table uses any more."""
+    """List the folders that the tables of a lake or of a stream no longer use."""
     lake = _lake(options)
-    for name in TABLES:
-        for folder in lake.table(name).obsolete_folders():
+    root = Location(lake.spark, options.root)
+    others = [Table(root / name) for name in root.names() if name not in FOLDERS]
+    for table in [*map(lake.table, TABLES), *filter(Table.exists, others)]:
+        for folder in table.obsolete_folders():
             print(folder)
 
 

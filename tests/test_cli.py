@@ -71,6 +71,16 @@ def test_a_stream_takes_only_new_files_on_each_start(spark, folder):
     assert values_of(alerts, "record_type") == ["high", "low"]
 
 
+def test_only_replaced_writes_of_real_tables_are_obsolete(spark, folder, capsys):
+    sessions = Table(folder / "sessions")
+    for _ in range(2):
+        sessions.overwrite(spark.range(1))
+    (folder / "notes/data/2024/kind=draft").make_folder()
+    main(["obsolete", str(folder)])
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert listed.startswith(f"{sessions.location}/data/1-")
+
+
 def test_queries_can_be_listed_and_run(spark, awkward, tmp_path, capsys):
     main(["queries"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
