@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.operators.sizing import oversized_groups, shuffle_partitions
+from stratolake.sources.scratch import materialize_counted
 
-# A key beyond this many larger ones holds under a thousandth of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 1000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _KEEPS_UNMATCHED_RIGHT = ("full", "right", "outer")
 
 
+def broadcast_if_small(side: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a side of a join for broadcast if its measured size allows; otherwise it is shuffled."""
+    return F.broadcast(side) if measured_bytes <= MAX_BROADCAST_BYTES else side
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,15 +48,21 @@ def salted_join(
     if how.startswith(_KEEPS_UNMATCHED_RIGHT):
         raise ValueError("a salted join would repeat unmatched right rows")
     key_hash = F.xxhash64(*keys)
-    hot = [row[0] for row in oversized_groups(left, keys).select(key_hash).take(_MAX_SALTED_KEYS)]
-    if not hot:
+    hot, count = materialize_counted(
+        oversized_groups(left, keys).select(key_hash.alias("_hot")).distinct(), "hot-keys"
+    )
+    if not count:
         return balanced_join(left, right, keys, how)
 
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(left.sparkSession)).otherwise(1)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(broadcast_if_small(hot, 8 * count), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
+    salts = F.when(F.isnull("_hot"), 1).otherwise(shuffle_partitions(left.sparkSession))
     right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
     return balanced_join(
-        left.withColumn("_salt", F.spark_partition_id() % salts),
-        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        salted(left, F.spark_partition_id() % salts),
+        salted(right, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")

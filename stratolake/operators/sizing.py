@@ -22,7 +22,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups with more rows than ``max_group_rows``, the largest first.
+    """The groups with more rows than ``max_group_rows``.
 
     Sizes are estimated from a sample, to within about a tenth, which takes a scan but hardly any
     shuffle. They decide only how work is laid out, never what it gives.
@@ -30,7 +30,7 @@ def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     limit = max_group_rows(rows.sparkSession)
     share = min(1.0, _SAMPLES_AT_THE_LIMIT / limit)
     sizes = rows.sample(share, seed=0).groupBy(*group).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > share * limit).orderBy(F.desc("_rows")).drop("_rows")
+    return sizes.where(F.col("_rows") > share * limit).drop("_rows")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

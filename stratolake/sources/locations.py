@@ -34,6 +34,10 @@ class Location:
         """The full path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def uri(self) -> str:
+        """The full path with special characters escaped, as other file libraries take it."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)

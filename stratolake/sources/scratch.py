@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.sources.locations import Location
@@ -32,8 +32,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(
+    rows: DataFrame, label: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, working out named ``aggregates`` of the rows in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = materialize(rows.observe(observation, *named), label)
+    return stored, observation.get
+
+
 def materialize_counted(rows: DataFrame, label: str, column: str = "*") -> tuple[DataFrame, int]:
     """Like ``materialize``, counting the rows, or the values in ``column``, in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count(column).alias("rows")), label)
-    return stored, observation.get["rows"]
+    stored, measured = materialize_measured(rows, label, count=F.count(column))
+    return stored, measured["count"]
