@@ -1,44 +1,11 @@
-"""DataFrame steps that several operators share. None of them runs Python on the executors."""
+"""Adding working columns to tables whose own columns may have any names."""
 
-from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from stratolake.sources.scratch import materialize
+from pyspark.sql import DataFrame
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the columns of ``rows`` has."""
+    """``stem``, with as many underscores added as it takes to differ from all columns."""
     taken = {name.lower() for name in rows.columns}
     return next(name for length in count() if (name := stem + "_" * length) not in taken)
-
-
-def with_totals_before(rows: DataFrame, order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    """Add columns that sum others over all earlier rows in ``order``; ``sums`` maps new to old.
-
-    Rows are cut into ranges, which are stored so that retried tasks see the same cut. Each range
-    is then summed in a task of its own.
-    """
-    part = unused_name(rows, "part")
-    ranged = rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = {new: F.sum(old).over(so_far) - F.col(old) for new, old in sums.items()}
-    return add_earlier_parts(ranged.withColumns(local), ranged, part, sums).drop(part)
-
-
-def add_earlier_parts(
-    rows: DataFrame, amounts: DataFrame, part: str, sums: Mapping[str, str]
-) -> DataFrame:
-    """Turn running sums within numbered partitions into running sums over all of them.
-
-    ``sums`` maps each running column of ``rows`` to the column of ``amounts`` that it adds up. Only
-    one row per partition meets in one task and is broadcast.
-    """
-    totals = amounts.groupBy(part).agg(*(F.sum(old).alias(new) for new, old in sums.items()))
-    before = [(F.sum(new).over(Window.orderBy(part)) - F.col(new)).alias(new) for new in sums]
-    earlier = unused_name(rows, "earlier")
-    joined = rows.join(F.broadcast(totals.select(part, F.struct(*before).alias(earlier))), part)
-    return joined.withColumns({new: F.col(new) + F.col(earlier)[new] for new in sums}).drop(earlier)

@@ -59,7 +59,7 @@ class Recipe:
 
 
 def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``copies``."""
+    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``copies``."""
     draws = _draws(docs, recipe)
     plan = _thresholds(draws, recipe, [recipe.budget]).withColumnRenamed("source", "planned")
     copies = _copies(F.struct("epochs", "threshold"), F.col("draw"))
@@ -107,7 +107,7 @@ def _targets(sizes: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> Data
     """Share each budget out by weight, up to each source's cap. ``sizes`` has a row per source.
 
     Sources reach their caps in the order of cap by weight. Supposing that all before one of them
-    are capped gives the others some words per unit of weight; the true rate is the highest of these.
+    are capped gives the others some words per unit of weight; the highest is the true rate.
     """
     weighted = sizes.withColumns(
         {"weight": recipe.weight(), "cap": F.col("source_size") * recipe.max_epochs}

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.llm.frames import unused_name
+from stratolake.llm.prefix_filter import possible_links
 from stratolake.llm.superminhash import shingles_of, sketch_of
 from stratolake.llm.union_find import find_roots
 from stratolake.operators.joins import balanced_join, broadcast_if_small, salted_join
@@ -46,7 +47,7 @@ class Similarity:
 
 
 def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, ``kept``."""
+    """Per row: ``doc_id``, ``n_shingles``, its group's lowest id as ``component_id``, ``kept``."""
     return _group(docs, similarity).selectExpr(
         "doc_id", "n_shingles", "keeper.doc_id as component_id", "kept"
     )
@@ -120,7 +121,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     members = _bucket_members(nodes)
     sets = _sets(docs, nodes, members, similarity)
     roots = find_roots(_verified(members.select("node", "pivot"), sets, similarity))
-    pairs = _possible_links(_unsettled(members, roots).join(sets, "node"), similarity)
+    pairs = possible_links(_unsettled(members, roots).join(sets, "node"), similarity.is_reached)
     return find_roots(roots.where("node != root").union(_verified(pairs, sets, similarity)))
 
 
@@ -173,41 +174,3 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) as mixed")).where("mixed")
     return balanced_join(rooted, mixed, ["bucket"]).select("node", "root").distinct()
-
-
-def _possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes with different roots that the prefix filter can't rule out.
-
-    Shingles that occur in exactly the same nodes form a passage, and every node orders its passages
-    rarest first. Two nodes overlap by at most what either has left from their first common passage
-    on. So a passage that is frequent, but too small a part of its nodes, pairs nothing (Xiao, Wang,
-    Lin and Yu, 2008).
-    """
-    rows = sets.select("node", "root", F.size("shingles").cast("long").alias("size"), "shingles")
-    rows = rows.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(
-        F.count("*").alias("frequency"),
-        F.bit_xor(F.xxhash64("node")).alias("passage"),
-        F.expr("min(root) < max(root) as mixed"),
-    )
-    passages = (
-        salted_join(rows, shared.where("mixed"), ["shingle"])
-        .groupBy("node", "root", "size", "frequency", "passage")
-        .count()
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("passage"))
-    size, left = F.col("size"), F.col("left")
-    prefixes = passages.withColumn("left", F.sum("count").over(commonest_first))
-    prefixes = materialize(prefixes.where(similarity.is_reached(left, size, left)), "prefixes")
-
-    # The smaller node of a pair needs more of itself in common, so its prefix is shorter. Meeting
-    # its root first keeps the nodes of one group from being paired with each other.
-    smaller = prefixes.where(similarity.is_reached(left, size, size)).selectExpr(
-        "passage", "root as other_root", "node as other", "size as other_size", "left as other_left"
-    )
-    other_roots = smaller.select("passage", "other_root").distinct()
-    across = balanced_join(prefixes, other_roots, ["passage"]).where("root != other_root")
-    pairs = balanced_join(across, smaller, ["passage", "other_root"])
-    possible = similarity.is_reached(F.least(left, "other_left"), size, F.col("other_size"))
-    is_larger = F.expr("size > other_size or size = other_size and node > other")
-    return pairs.where(is_larger & possible).select("node", "other")

@@ -1,8 +1,8 @@
 """The corpus operators with production parameters, over the tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Bulky results, such as token
-ids, are reported by count and digest.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Bulky results,
+such as token ids, are reported by count and digest.
 """
 
 import os

@@ -79,6 +79,7 @@ def _draw(random: Random, alphabet: str, shortest: int, longest: int) -> str:
 
 def _key(random: Random) -> str:
     body, digits = _draw(random, ALPHANUMERIC, 20, 48), _draw(random, string.digits, 10, 13)
+    base64_alphabet = ALPHANUMERIC + random.choice(("+/", "-_"))
     prefix = random.choice(CUES["prefix"].split())
     return random.choice(
         (
@@ -88,7 +89,7 @@ def _key(random: Random) -> str:
             f"{prefix}_{random.choice(('live', 'test'))}_{body}",
             f"{prefix}-{digits}-{body}",
             "eyJ" + ".".join(_draw(random, ALPHANUMERIC, 20, 60) for _ in range(3)),
-            body[:4] + _draw(random, ALPHANUMERIC + random.choice(("+/", "-_")), 30, 56) + body[-4:],
+            body[:4] + _draw(random, base64_alphabet, 30, 56) + body[-4:],
             _draw(random, random.choice((HEX, HEX.upper())), 32, 64),
             _draw(random, string.ascii_uppercase + string.digits, 20, 32),
         )

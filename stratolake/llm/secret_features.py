@@ -168,7 +168,8 @@ def _switches(data: np.ndarray, tokens: words.Spans) -> np.ndarray:
 
 def _file_kinds(texts: Ragged, tokens: words.Spans, cue: np.ndarray) -> np.ndarray:
     """Per text: is it as full of assignments as code or settings, and does it speak of secrets?"""
-    assignments = count_by_row((texts.values == ord("=")) | (texts.values == ord(":")), texts.bounds)
+    data, bounds = texts
+    assignments = count_by_row((data == ord("=")) | (data == ord(":")), bounds)
     secret_kinds = [1 + list(CUES).index(name) for name in SECRET_CUES]
     mentions = count_by_row(np.isin(cue, secret_kinds), tokens.bounds)
     return 2 * (10 * assignments > np.diff(tokens.bounds)) + (mentions > 0)

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.llm.frames import unused_name, with_totals_before
+from stratolake.llm.frames import unused_name
 from stratolake.operators.joins import broadcast_if_small
+from stratolake.operators.totals import with_totals_before
 from stratolake.sources.scratch import materialize_measured
 
 BALANCES = {"bytes": "size", "rows": "one"}

@@ -28,10 +28,11 @@ MEASURES = {
 
 def measures_of(text: Column | str = "text") -> Column:
     """A struct of all ``MEASURES`` of the whole text. They are zero for null and empty texts."""
-    return over_texts(_measure, ", ".join(f"{name} long" for name in MEASURES), text)
+    return over_texts(measure, ", ".join(f"{name} long" for name in MEASURES), text)
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def measure(texts: pa.Array) -> pa.StructArray:
+    """The ``MEASURES`` of a slab of texts. Words and windows are compared by 64-bit hashes."""
     data, bounds = bytes_of(texts)
     in_word = ~words.is_space(data)
     spans = words.runs(in_word, bounds)

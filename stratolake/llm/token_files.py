@@ -38,10 +38,10 @@ from stratolake.llm.batches import (
     text_or_empty,
 )
 from stratolake.llm.bit_packing import LANES, bits_for, pack, packed_size, unpack
-from stratolake.llm.frames import add_earlier_parts
 from stratolake.llm.memo import MEMO_SLAB_BYTES, WordMemo
 from stratolake.llm.pieces import split_pieces
 from stratolake.operators.sizing import shuffle_partitions
+from stratolake.operators.totals import add_earlier_parts
 from stratolake.sources.locations import Location
 from stratolake.sources.scratch import materialize
 

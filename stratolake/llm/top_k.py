@@ -65,7 +65,7 @@ def top_k(
         return spread(side.withColumn(other, F.expr(f"explode(sequence(0, {blocks - 1}))")), pair)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_block(query_rows, candidate_rows.sort_by("vec_id"), k)
+        return search_block(query_rows, candidate_rows.sort_by("vec_id"), k)
 
     hits = (
         meeting_every(queries, "candidate_block", candidate_blocks)
@@ -104,8 +104,8 @@ class _Vertical:
         self.remaining[:-1] = np.sqrt(np.cumsum(mass[:0:-1], axis=0)[::-1]) * (1 + 1e-9)
 
 
-def _search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
-    """Candidates come by ascending id, so a later one must be strictly better to get in."""
+def search_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
+    """Each query's best hits. Candidates come by ascending id, so later ones lose all ties."""
     found = [np.zeros((3, 0), np.int64)]
     if len(query_rows) and len(candidate_rows):
         queries, candidates = _lay_out(query_rows, candidate_rows)
