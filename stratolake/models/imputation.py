@@ -23,8 +23,6 @@ from stratolake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The classifier tells this many of the commonest categories apart; rarer ones are misspellings.
-MAX_CATEGORIES = 32
 # Stands for a missing or absurd measure. It lies below all others, so a tree can single it out.
 _NO_VALUE = -1e9
 
@@ -58,7 +56,8 @@ def fill_feels_like(readings: DataFrame) -> DataFrame:
 def fill_categories(readings: DataFrame, test_from: datetime, depth: int = 8) -> DataFrame:
     """``predicted_category`` for the readings from ``test_from`` on and those without a category.
 
-    A decision tree learns it from the measures of all other readings.
+    A decision tree learns it from the measures of all other readings, whatever their category. It
+    has ``depth`` levels, or more if that is too few to tell all categories apart.
     """
     category = F.col("actual_category")
     examples = readings.where("timestamp is not null").select(
@@ -71,16 +70,22 @@ def fill_categories(readings: DataFrame, test_from: datetime, depth: int = 8) ->
     for_training = F.col("is_early") & category.isNotNull()
     training, others = examples.where(for_training), examples.where(~for_training)
 
-    commonest = training.groupBy(category).count().orderBy(F.desc("count"), category)
-    names = [name for name, _ in commonest.take(MAX_CATEGORIES)]
+    names = sorted(name for (name,) in training.select(category).distinct().collect())
     classes = F.lit(names).cast("array<string>")
     if len(names) < 2:
         return others.select("id", category, F.get(classes, 0).alias("predicted_category"))
 
-    labelled = training.withColumn("label", F.array_position(classes, category) - 1)
-    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=1)
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
+    label = (F.array_position(classes, category) - 1).alias("label", metadata=nominal)
+    tree = DecisionTreeClassifier(
+        impurity="entropy",
+        maxDepth=max(depth, 2 * len(names).bit_length()),
+        maxBins=max(64, 8 * len(names)),
+        minInstancesPerNode=5,
+        seed=1,
+    )
     predicted = classes[F.col("prediction").cast("int")].alias("predicted_category")
-    model = tree.fit(labelled.where("label >= 0"))
+    model = tree.fit(training.select("features", label))
     return model.transform(others).select("id", category, predicted)
 
 

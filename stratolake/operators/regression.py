@@ -80,11 +80,13 @@ def _factor(
     """The LDL' factors of each group's covariance matrix.
 
     ``_own_i`` is the variance of column i that the columns before it leave unexplained, and
-    ``_slope_i_j`` the slope of column j on that part of column i.
+    ``_slope_i_j`` the slope of column j on that part of column i. A constant column is told by its
+    extremes, because merging partial aggregates leaves it a variance of rounding noise.
     """
     count = len(columns)
     moments = [f"avg(`{name}`) as _mean_{i}" for i, name in enumerate(columns)]
     moments += [f"covar_pop(`{name}`, `{name}`) as _variance_{i}" for i, name in enumerate(columns)]
+    moments += [f"min(`{name}`) < max(`{name}`) as _varies_{i}" for i, name in enumerate(columns)]
     moments += [
         f"covar_pop(`{columns[i]}`, `{columns[j]}`) as _cov_{i}_{j}"
         for i, j in combinations_with_replacement(range(count), 2)
@@ -96,7 +98,8 @@ def _factor(
     )
     for i in range(count):
         later = range(i + 1, count)
-        own = f"if(_cov_{i}_{i} > {_MIN_OWN_VARIANCE} * _variance_{i}, _cov_{i}_{i}, 0)"
+        is_new = f"_varies_{i} and _cov_{i}_{i} > {_MIN_OWN_VARIANCE} * _variance_{i}"
+        own = f"if({is_new}, _cov_{i}_{i}, 0)"
         slopes = {f"_slope_{i}_{j}": f"coalesce(try_divide(_cov_{i}_{j}, {own}), 0)" for j in later}
         remainders = {
             f"_cov_{j}_{k}": f"_cov_{j}_{k} - _slope_{i}_{j} * _cov_{i}_{k}"

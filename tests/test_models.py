@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.sql import CATEGORY, archive_days, same_place
 from stratolake.models import queries
-from stratolake.models.climates import WEATHER_MIX, climate_types
+from stratolake.models.climates import WEATHER_MIX, climate_types, unlikely_days
 from stratolake.models.forecast import forecast_errors, forecast_next_day
 from stratolake.models.imputation import category_accuracy, fill_categories, fill_feels_like
 from stratolake.sources.datasets import daily_archive
-from tests.support import assert_same_rows, frame, grouped, place_of, reading, rows_of, values_of
+from tests.support import (
+    assert_same_rows,
+    frame,
+    grouped,
+    place_of,
+    reading,
+    rows_of,
+    settings,
+    values_of,
+)
+
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def test_seasonal_trends_equal_a_fit_per_place(spark, data):
@@ -79,6 +90,32 @@ def test_felt_temperature_is_null_without_a_unique_fit(spark, size):
     assert_same_rows(filled, [(99, None, None, None, size)])
 
 
+@pytest.mark.parametrize("wind", [0.1, 0.7, 3.1, 5.3, 9.9, 17.3])
+def test_constant_wind_gives_no_fit_when_rows_are_spread_over_tasks(spark, wind):
+    chance = np.random.default_rng(0)
+    rows = [
+        reading(n, "Perth", None, temperature=t, humidity=h, feels_like=felt, wind_speed=wind)
+        for n, (t, h, felt) in enumerate(chance.uniform(0, 40, (200, 3)))
+    ]
+    readings = frame(spark, [*rows, reading(200, None, None, feels_like=None)])
+    with settings(spark, UNCOALESCED):
+        assert_same_rows(fill_feels_like(readings), [(200, None, None, None, 200)])
+
+
+def test_places_with_a_constant_measure_are_skipped_when_spread_over_files(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    rows = [
+        (f"Town {town}", "AU", date(2020, 1, 1) + timedelta(day), *values, 990.27 + town * 0.71)
+        for town in range(60)
+        for day, values in enumerate(chance.standard_t(3, (150 + town, 3)))
+    ]
+    measures = ", ".join(f"{name} double" for name in WEATHER_MIX)
+    days = frame(spark, rows, f"city string, country string, reporting_day date, {measures}")
+    days.repartition(7).write.parquet(str(tmp_path / "days"))
+    with settings(spark, UNCOALESCED):
+        assert unlikely_days(spark.read.parquet(str(tmp_path / "days"))).isEmpty()
+
+
 def test_forecasts_cover_the_test_year_and_beat_the_day_before(spark, data):
     forecasts = queries.next_day_forecast(spark, data.path)
     days = archive_days("avg_temperature")
@@ -123,6 +160,18 @@ def test_categories_beat_the_commonest_on_held_out_readings(spark, sample):
     assert category_accuracy(predictions) >= max(actual.values()) / actual.total() + 0.10
 
 
+def test_each_of_many_categories_can_be_predicted(spark):
+    kinds = [(kind, "2024-01-01") for kind in range(40) for _ in range(10 + kind)]
+    kinds += [(kind, "2025-06-01") for kind in range(40)]
+    rows = [
+        reading(n, "Perth", time, temperature=float(kind), weather_category=f"kind {kind}")
+        for n, (kind, time) in enumerate(kinds)
+    ]
+    predictions = fill_categories(frame(spark, rows), datetime(2025, 1, 1))
+    pairs = values_of(predictions, "actual_category", "predicted_category")
+    assert sorted(pairs) == sorted((f"kind {kind}",) * 2 for kind in range(40))
+
+
 def test_a_single_known_category_is_always_predicted(spark):
     rows = [reading(1, "Perth", "2024-01-01"), reading(2, None, "2024-01-02", weather_category=" ")]
     predictions = fill_categories(frame(spark, rows), datetime(2025, 1, 1))
