@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratolake.functions.numeric import median_of_sorted
 from stratolake.functions.rules import PLAUSIBLE
 from stratolake.functions.timestamps import second_number
-from stratolake.operators.joins import salted_join
 from stratolake.operators.ranking import drop_copies
+from stratolake.operators.totals import with_totals_before
 from stratolake.sources.schemas import PLACE
 
 
@@ -56,31 +57,34 @@ def foreign_values(readings: DataFrame, units: Sequence[ForeignUnit] = FOREIGN_U
     return drop_copies(proposed.where("measure is not null"), ["id", "measure"])
 
 
-def stamped_ahead(
-    readings: DataFrame, min_hours: float = 3, block_ids: int = 256, min_witnesses: int = 16
-) -> DataFrame:
-    """Readings stamped more than ``min_hours`` later than those that arrived just after them.
+def stamped_ahead(readings: DataFrame, min_hours: float = 4, witnesses: int = 7) -> DataFrame:
+    """Readings stamped more than ``min_hours`` later than those that arrived around them.
 
     A collector that sends local time as UTC books its readings to the wrong hours and days. Ids
-    rise in order of arrival, so they are cut into blocks, and each reading is compared with the
-    median time of the next block, which a minority of late readings cannot move far. The ids bound
-    the size of a block. One with fewer than ``min_witnesses`` readings proves nothing.
+    rise in order of arrival, and only their order counts here. ``hours_ahead`` is measured from the
+    median time of a reading and the ``witnesses`` on either side of it, as far as there are any,
+    which a few late readings cannot move far. The reading must also be later than most of those
+    after it, which spares the first ones after a pause.
     """
-    stamps = readings.where("timestamp is not null").select("id", *PLACE, "timestamp")
-    stamps = stamps.withColumns(
-        {
-            "block": F.expr(f"(id - pmod(id, {block_ids})) div {block_ids}"),
-            "second": second_number(F.col("timestamp")),
-        }
-    )
-    arrivals = (
-        stamps.select("block", "id", "second")
-        .distinct()
-        .groupBy(F.expr("block - 1").alias("block"))
-        .agg(F.median("second").alias("arrived_by"), F.count("*").alias("witnesses"))
-        .where(F.col("witnesses") >= min_witnesses)
-    )
-    ahead = salted_join(stamps, arrivals, ["block"]).selectExpr(
-        "id", *PLACE, "timestamp", "(second - arrived_by) / 3600 as hours_ahead"
+    stamps = drop_copies(readings.where("timestamp is not null").select("id", *PLACE, "timestamp"))
+    arrivals = with_totals_before(stamps.withColumn("one", F.lit(1)), ["id"], {"position": "one"})
+
+    # Readings are judged in blocks, and those near a block's edge also witness in the next one.
+    def block_at(offset: int) -> Column:
+        return F.floor((F.col("position") + offset) / (100 * witnesses))
+
+    second = second_number(F.col("timestamp"))
+    blocks = F.explode(F.array_distinct(F.array(block_at(-witnesses), block_at(witnesses))))
+    in_blocks = arrivals.select("*", second.alias("second"), blocks.alias("block"))
+
+    def seconds_from(first: int) -> Column:
+        frame = Window.partitionBy("block").orderBy("position").rowsBetween(first, witnesses)
+        return F.sort_array(F.collect_list("second").over(frame))
+
+    hours_ahead = (F.col("second") - median_of_sorted(F.col("around"))) / 3600
+    is_overtaken = (F.size("after") == 0) | (F.col("second") > median_of_sorted(F.col("after")))
+    return (
+        in_blocks.withColumns({"around": seconds_from(-witnesses), "after": seconds_from(1)})
+        .where((F.col("block") == block_at(0)) & (hours_ahead > min_hours) & is_overtaken)
+        .select("id", *PLACE, "timestamp", hours_ahead.alias("hours_ahead"))
     )
-    return drop_copies(ahead.where(F.col("hours_ahead") > min_hours))

@@ -81,7 +81,7 @@ def unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_stamped_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings stamped hours later than those that arrived after them."""
+    """Readings stamped hours later than those that arrived around them."""
     return collectors.stamped_ahead(raw_readings(spark, data_dir))
 
 

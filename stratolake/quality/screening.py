@@ -14,14 +14,13 @@ from stratolake.functions.rules import (
     quality_columns,
     rules_broken,
 )
-from stratolake.operators.joins import salted_join
-from stratolake.operators.ranking import drop_copies
 from stratolake.sources.schemas import MEASURES, QUALITY_LIMITS
 from stratolake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-MAX_INLINE_RULES = 100
+# Rules are settings that people write. A table with more than this many is taken for a mistake.
+MAX_RULES = 10_000
 
 
 def split_by_quality(
@@ -42,22 +41,20 @@ def split_by_quality(
     return passed, failed
 
 
-def flag_by_limits(
-    readings: DataFrame, limits: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
-) -> DataFrame:
+def flag_by_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings with ``rule_id``, flag and note of their first broken rule, and ``rules_broken``.
 
-    Lower ids go first, and rules on columns that aren't measures never fire. A small rule table
-    becomes a plain expression, which needs no shuffle; a larger one is joined.
+    Lower ids go first, and rules on columns that aren't measures never fire. The rules become one
+    expression, which judges each row by its own values without a shuffle.
     """
     usable = limits.where(F.col("measure").isin(*MEASURES)).select(*QUALITY_LIMITS.names)
-    leading = usable.orderBy("rule_id").take(max_inline_rules + 1)
-    if len(leading) > max_inline_rules:
-        return _flag_by_join(readings, usable)
-    return _flag_inline(readings, [RangeRule(**row.asDict()) for row in leading])
+    rules = usable.orderBy("rule_id").take(MAX_RULES + 1)
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"the table of limits has more than {MAX_RULES} rules")
+    return _flag(readings, [RangeRule(**row.asDict()) for row in rules])
 
 
-def _flag_inline(readings: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
+def _flag(readings: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
     """Test each rule once, and look the first broken one up by its position."""
     positions = [F.when(rule.is_broken(), position) for position, rule in enumerate(rules)]
     broken = F.array_compact(F.array(*positions).cast("array<int>"))
@@ -73,29 +70,3 @@ def _flag_inline(readings: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
         of_first([rule.note for rule in rules], "string").alias("data_quality_notes"),
         F.size("_broken").alias("rules_broken"),
     )
-
-
-def _flag_by_join(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Meet each value with the rules for its measure, first everywhere and then in its country."""
-    scopes = F.array_distinct(F.array(F.lit(None), "country"))
-    values = (
-        drop_copies(readings.select("id", "country", *MEASURES))
-        .unpivot(["id", "country"], list(MEASURES), "measure", "value")
-        .withColumn("country", F.explode(scopes))
-    )
-    subject = F.struct("measure", "country").alias("subject")
-    rule = F.struct("rule_id", "flag", "note").alias("rule")
-    verdicts = (
-        values.select("id", "value", subject)
-        .join(limits.select(subject, rule, "lower_limit", "upper_limit"), "subject")
-        .where("value < lower_limit or value > upper_limit")
-        .groupBy("id")
-        .agg(F.min("rule").alias("_first"), F.count("*").alias("_broken"))
-    )
-    return salted_join(readings, verdicts, ["id"], "left").select(
-        *readings.columns,
-        "_first.rule_id",
-        F.coalesce("_first.flag", F.lit(VALID)).alias("data_quality_flag"),
-        F.col("_first.note").alias("data_quality_notes"),
-        F.zeroifnull("_broken").cast("int").alias("rules_broken"),
-    )

@@ -115,10 +115,11 @@ UNIT_REPAIRS = " UNION ALL ".join(
 
 READINGS_STAMPED_AHEAD = """
     WITH stamps AS (
-        SELECT DISTINCT id, city, country, timestamp, id >> 8 AS block,
-            floor(epoch(timestamp)) AS stamped
-        FROM raw_readings WHERE timestamp IS NOT NULL),
-    blocks AS (
-        SELECT block, median(stamped) AS arrived FROM stamps GROUP BY block HAVING count(*) >= 16)
-    SELECT id, city, country, timestamp, (stamped - arrived) / 3600 AS hours_ahead
-    FROM stamps JOIN blocks ON blocks.block = stamps.block + 1 WHERE hours_ahead > 3"""
+        SELECT DISTINCT id, city, country, timestamp, floor(epoch(timestamp)) AS stamped
+        FROM raw_readings WHERE timestamp IS NOT NULL)
+    SELECT id, city, country, timestamp,
+        (stamped - median(stamped) OVER around) / 3600 AS hours_ahead
+    FROM stamps
+    WINDOW around AS (ORDER BY id ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING),
+        later AS (ORDER BY id ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)
+    QUALIFY hours_ahead > 4 AND coalesce(stamped > median(stamped) OVER later, true)"""

@@ -1,3 +1,4 @@
+import os
 import statistics
 import unicodedata
 from bisect import bisect_left, bisect_right
@@ -15,6 +16,7 @@ from stratolake.quality.collectors import foreign_values, stamped_ahead
 from stratolake.quality.profiles import QUANTILES
 from stratolake.quality.screening import flag_by_limits, split_by_quality
 from stratolake.sources import datasets
+from stratolake.sources.schemas import QUALITY_LIMITS
 from stratolake.sources.table import Table
 from tests.support import (
     NAN,
@@ -37,13 +39,14 @@ def test_each_reading_is_either_accepted_or_quarantined(spark, awkward, folder):
     assert_same_rows(accepted.read().union(quarantine.read().select(readings.columns)), readings)
 
 
-def test_a_joined_rule_table_flags_like_an_inlined_one(spark, data):
-    readings = datasets.raw_readings(spark, data.path)
-    limits = datasets.quality_limits(spark, data.path)
-    joined = flag_by_limits(readings, limits, max_inline_rules=2)
-    inlined = flag_by_limits(readings, limits)
-    assert joined.dtypes == inlined.dtypes
-    assert_same_rows(joined, inlined)
+def test_many_rules_judge_each_row_of_an_id_by_its_own_values(spark):
+    rules = [(150 - n, None, "humidity", None, n, "suspect", f"over {n}") for n in range(150)]
+    rows = [reading(1, "Perth", None, humidity=value) for value in (0.0, 2.5, 149.5)]
+    flagged = flag_by_limits(frame(spark, rows), frame(spark, rules, QUALITY_LIMITS))
+    assert_same_rows(
+        flagged.select("humidity", "rule_id", "data_quality_notes", "rules_broken"),
+        [(0.0, None, None, 0), (2.5, 148, "over 2", 3), (149.5, 1, "over 149", 150)],
+    )
 
 
 def test_inventory_of_the_backlog(spark, awkward):
@@ -117,6 +120,24 @@ def test_a_fast_clock_is_found_among_late_readings_copies_and_a_long_pause(spark
     assert sorted(values_of(found, "id")) == [-3, 700]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_planted_fast_clocks_are_found_in_samples_of_any_density(spark, scale):
+    readings = datasets.raw_readings(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}")
+    readings = readings.where("timestamp is not null")
+    newest, total = readings.select(F.max("id"), F.count("*")).first()
+    is_planted = (F.xxhash64("id") % 100 == 0) | (F.col("id") == newest)
+    ahead = F.when(is_planted, F.expr("timestamp + interval 10 hours"))
+    altered = readings.withColumn("timestamp", F.coalesce(ahead, "timestamp"))
+
+    planted = set(values_of(readings.where(is_planted), "id"))
+    found = set(values_of(stamped_ahead(altered), "id"))
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found - planted) <= 0.003 * total
+    assert newest in found
+    spaced_out = stamped_ahead(altered.withColumn("id", F.col("id") * 20))
+    assert set(values_of(spaced_out, "id")) == {20 * row_id for row_id in found}
+
+
 def test_percentiles_are_close_in_rank(spark, data):
     values = data.rows(
         """SELECT city, measure, value

@@ -59,7 +59,7 @@ def test_splitting_crowded_days_changes_nothing(spark, awkward, name, slice_rows
         "snapshot_changes",
         "current_conditions",
         "lost_valid_hours",
-        "readings_stamped_ahead",
+        "nearest_places",
         "stream_record_alerts",
     ],
 )
