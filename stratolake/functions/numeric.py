@@ -34,11 +34,12 @@ def rounded_mean(column: str) -> Column:
 
     A floating-point sum depends on the order of its terms, and means of two-decimal values often
     lie exactly on a half, so ``round(avg(x), 2)`` can change between runs. Here each value goes
-    into one of three sums:
+    into one of four sums:
 
     * values with at most two decimals, nearly all, are added as whole hundredths, which is fast;
     * values with more are added as decimals, to twenty places;
-    * NaN, infinities and magnitudes from 1e10 up are added as doubles and carry into the mean
+    * magnitudes from 1e10 up, which have at most seven places, are added as wider decimals;
+    * NaN, infinities and magnitudes from 1e20 up are added as doubles and carry into the mean
       as floating-point arithmetic has it.
 
     Nulls are skipped; the mean of no value is null.
@@ -48,10 +49,14 @@ def rounded_mean(column: str) -> Column:
     short = f"rint({value} * 100) / 100 = {value}"
     hundredths = f"sum(if({moderate} and {short}, cast(rint({value} * 100) as bigint), 0))"
     longer = f"sum(if({moderate} and not ({short}), cast({value} as decimal(30,20)), null))"
-    extreme = f"sum(if({moderate}, 0, {value}))"
+    fits = f"abs({value}) < 1e20"
+    large = f"sum(if(not {moderate} and {fits}, cast({value} as decimal(27,7)), null))"
+    extreme = f"sum(if({fits}, 0, {value}))"
     count = f"nullif(count({value}), 0)"
 
     # Cutting the total to whole half hundredths never moves its mean across a rounding boundary.
     total = f"cast({longer} as decimal(37,20)) + cast({hundredths} * 0.01 as decimal(19,2))"
     half_hundredths = f"coalesce(({total}) div 0.005, 2 * {hundredths})"
-    return F.expr(f"round({half_hundredths} / (200 * {count}) + {extreme} / {count}, 2)")
+    rest = f"cast({hundredths} * 0.01 as decimal(19,2)) + nvl(cast({longer} as decimal(26,7)), 0)"
+    mean = f"nvl(double(({large} + ({rest})) / {count}), {half_hundredths} / (200 * {count}))"
+    return F.expr(f"round({mean} + {extreme} / {count}, 2)")

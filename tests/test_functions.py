@@ -144,6 +144,7 @@ def means_of(spark, groups):
 def test_rounded_mean_equals_exact_arithmetic(spark):
     chance = random.Random(1)
     groups = [[1.005], [2.675], [-0.125], [0.01, -1e-19], [0.1 + 0.2, 0.31], [9999999999.99, 0.0]]
+    groups += [[1e17, 10000000000.5, -1e17], [-9e19, 0.015, 9e19], [12345678901.005]]
     groups += [
         [
             round(chance.uniform(-60, 60), chance.choice(digits))
