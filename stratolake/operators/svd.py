@@ -1,10 +1,9 @@
 """The leading singular vectors of a matrix with one row per series and one column per day.
 
 The matrix stays in the cluster. Only a thin basis over the days moves back and forth, and the
-calendar bounds its size whatever the number of series: a century takes about five megabytes.
+calendar bounds its size whatever the number of series: a century takes about fifty megabytes.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +14,15 @@ from pyspark.sql import functions as F
 
 from stratolake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _SPARE_VECTORS = 12
+_REMEMBERED_BLOCKS = 4
 _NEGLIGIBLE_SHARE = 1e-12
 
 
+class NotConvergedError(ArithmeticError):
+    """An iteration didn't reach its tolerance."""
+
+
 @dataclass(frozen=True)
 class DayVectors:
     """Right singular vectors, one column each, with their singular values and variance shares."""
@@ -36,13 +38,14 @@ def leading_day_vectors(
     keys: Sequence[str],
     count: int,
     tolerance: float = 1e-6,
-    max_passes: int = 30,
+    max_passes: int = 200,
 ) -> DayVectors:
-    """Subspace iteration on ``entries``, which have ``keys``, a ``day`` number and a ``value``.
+    """Block Davidson iteration on ``entries``, with ``keys``, a ``day`` number and a ``value``.
 
     Missing entries are zeros. Each pass reads the stored series once and shuffles only a sum per
     task. Signs are chosen so that the left vectors sum to a positive number. A matrix of lower
-    rank gives fewer than ``count`` vectors.
+    rank gives fewer than ``count`` vectors. If ``max_passes`` don't reach the ``tolerance``, it
+    raises ``NotConvergedError``.
     """
     per_day = entries.groupBy("day").agg(F.sum("value"), F.expr("sum(value * value)")).collect()
     days, sums, squares = np.array(sorted(per_day), dtype=float).reshape(-1, 3).T
@@ -52,18 +55,23 @@ def leading_day_vectors(
 
     packed = entries.groupBy(*keys).agg(F.collect_list(F.struct("day", "value")).alias("entries"))
     series = materialize(packed.select("entries.day", "entries.value"), "series")
-    product = np.random.default_rng(0).standard_normal((len(days), count + _SPARE_VECTORS))
+    block = count + _SPARE_VECTORS
+    residuals = np.random.default_rng(0).standard_normal((len(days), block))
+    basis = product = np.empty((len(days), 0))
     for _ in range(max_passes):
-        basis = np.linalg.qr(product).Q
-        product = _times_gram_matrix(series, days, basis)
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, fresh])
+        product = np.hstack([product, _times_gram_matrix(series, days, fresh)])
         variances, rotation = np.linalg.eigh(basis.T @ product)
-        variances, rotation = variances[::-1][:count], rotation[:, ::-1][:, :count]
-        vectors = basis @ rotation
-        if np.linalg.norm(product @ rotation - vectors * variances) <= tolerance * variances[0]:
+        best = np.argsort(-variances)[: _REMEMBERED_BLOCKS * block]
+        basis, product = basis @ rotation[:, best], product @ rotation[:, best]
+        residuals = (product - basis * variances[best])[:, :block]
+        if np.linalg.norm(residuals[:, :count]) <= tolerance * variances.max():
             break
     else:
-        log.warning("the singular vectors are still moving after %d passes", max_passes)
+        raise NotConvergedError(f"the singular vectors are still moving after {max_passes} passes")
 
+    variances, vectors = variances[best[:count]], basis[:, :count]
     kept = variances > _NEGLIGIBLE_SHARE * total
     vectors = vectors * np.where(sums @ vectors < 0, -1, 1)
     return DayVectors(days, vectors[:, kept], np.sqrt(variances[kept]), variances[kept] / total)

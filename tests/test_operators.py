@@ -19,6 +19,8 @@ from stratolake.operators.merge import (
 from stratolake.operators.nearest import nearest_neighbours
 from stratolake.operators.regression import least_squares
 from stratolake.operators.sizing import GROUP_ROWS_SETTING
+from stratolake.operators.svd import NotConvergedError, leading_day_vectors
+from stratolake.operators.totals import with_totals_before
 from stratolake.sources.schemas import SchemaMismatchError
 from tests.support import assert_same_rows, frame, grouped, rows_of, settings, values_of
 
@@ -59,6 +61,33 @@ def test_a_salted_join_spreads_floods_and_gives_the_rows_of_a_plain_one(spark, h
     assert sum(key == flood for key, _ in tasks) >= 4
 
 
+def test_every_one_of_many_hot_keys_is_spread(spark):
+    left = spark.range(0, 24_000, numPartitions=8).selectExpr("id % 1500 as key")
+    with settings(spark, SHUFFLED_JOINS | {GROUP_ROWS_SETTING: 10}):
+        joined = salted_join(left, spark.range(1500).toDF("key"), ["key"])
+        tasks = Counter(key for key, _ in set(values_of(joined, "key", F.spark_partition_id())))
+    assert len(tasks) == 1500
+    assert min(tasks.values()) > 1
+
+
+def test_running_totals_continue_across_partitions(spark):
+    rows = spark.range(200).selectExpr("id * 37 % 200 as place", "id % 5 as amount")
+    with settings(spark, SHUFFLED_JOINS):
+        summed = with_totals_before(rows, ["place"], {"before": "amount"}).orderBy("place")
+        amounts, before = zip(*values_of(summed, "amount", "before"))
+    assert list(before) == [sum(amounts[:place]) for place in range(200)]
+
+
+def test_a_flat_spectrum_converges_or_raises(spark):
+    noise = np.random.default_rng(1).standard_normal((150, 150))
+    cells = [(row, day, value) for (row, day), value in np.ndenumerate(noise)]
+    entries = frame(spark, cells, "series int, day int, value double")
+    found = leading_day_vectors(entries, ["series"], 4)
+    assert found.singular_values == pytest.approx(np.linalg.svdvals(noise)[:4], rel=1e-9)
+    with pytest.raises(NotConvergedError):
+        leading_day_vectors(entries, ["series"], 4, max_passes=2)
+
+
 def test_a_strict_upsert_minds_only_repeats_of_stored_keys(spark):
     stored = frame(spark, [("a", 1), (None, 1)], KEYED)
     harmless = frame(spark, [("a", 2), ("b", 1), ("b", 2), (None, 1), (None, 1)], KEYED)
