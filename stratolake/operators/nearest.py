@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.geo import cartesian_km, great_circle_km
-from stratolake.operators.joins import balanced_join
+from stratolake.operators.joins import balanced_join, salted_join
 from stratolake.operators.ranking import top_per_group
 from stratolake.operators.sizing import spread
 from stratolake.sources.scratch import materialize
@@ -85,8 +85,7 @@ def _search_radii(candidates: DataFrame, wanted: int, max_km: float, tie_km: flo
     ]
     to_far_corner = F.sqrt(sum(span * span for span in spans))
     return (
-        _in_cells(candidates.where("on_spot = 1"), sizes)
-        .join(full_cells, _CELL, "left")
+        salted_join(_in_cells(candidates.where("on_spot = 1"), sizes), full_cells, _CELL, "left")
         .groupBy(*_SPOT, *_AXES)
         .agg((F.least(F.min(to_far_corner), F.lit(max_km)) + 2 * tie_km).alias("radius"))
         .withColumn("size", F.pow(2.0, F.ceil(F.log2("radius"))))
@@ -104,7 +103,7 @@ def _pairs_in_reach(searches: DataFrame, candidates: DataFrame, key: str) -> Dat
     candidate = F.struct(key, *_SPOT, *_AXES).alias("found")
     found = _in_cells(candidates, sizes).select(*_CELL, candidate)
     squared_distance = " + ".join(f"pow({axis} - found.{axis}, 2)" for axis in _AXES)
-    return searches.join(found, _CELL).where(f"{squared_distance} <= radius * radius")
+    return salted_join(found, searches, _CELL).where(f"{squared_distance} <= radius * radius")
 
 
 def _in_cells(points: DataFrame, sizes: list[float]) -> DataFrame:

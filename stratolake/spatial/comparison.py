@@ -12,6 +12,9 @@ from stratolake.sources.scratch import materialize
 from stratolake.sources.selections import daily_series, possible_days
 from stratolake.spatial.register import locate
 
+# A neighbour's days are sent out once more for each so many places that compare with it.
+_PLACES_PER_COPY = 100
+
 
 def with_anomalies_around(
     days: DataFrame, register: DataFrame, neighbours: int = 5, max_km: float = 1000
@@ -31,14 +34,18 @@ def with_anomalies_around(
         .union(places.selectExpr("city_id", "0", "city_id"))
         .join(names.withColumnRenamed("city_id", "neighbour_id"), "neighbour_id")
     )
-    # Joining by month too reuses the anomalies' shuffle and splits a much-used neighbour.
-    links = links.withColumn("month", F.expr("explode(sequence(1, 12))"))
+    links = materialize(links, "links")
+    copies = links.groupBy(*PLACE).agg(F.ceil(F.count("*") / _PLACES_PER_COPY).alias("copies"))
+    own_copy = F.expr("pmod(xxhash64(city_id), copies)")
+    links = balanced_join(links, copies, PLACE).withColumn("copy", own_copy).drop("copies")
     own, *others = (
         F.expr(f"max(if(neighbour_rank = {rank}, anomaly, null))") for rank in range(neighbours + 1)
     )
     return (
         monthly_anomalies(days)
-        .join(links, ["month", *PLACE])
+        .join(copies, list(PLACE))
+        .withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+        .join(links, [*PLACE, "copy"])
         .groupBy("city_id", "reporting_day")
         .agg(own.alias("anomaly"), F.sort_array(F.array_compact(F.array(*others))).alias("around"))
         .join(names, "city_id")
@@ -60,34 +67,31 @@ def departures(
 def estimate_missing_days(
     days: DataFrame, register: DataFrame, min_neighbours: int = 2, min_normal_days: int = 10
 ) -> DataFrame:
-    """A mean temperature for the days that a place lacks between its first and its last.
+    """A mean temperature for each day that a place lacks between its first and its last.
 
     The estimate is the place's own mean for the calendar month plus the anomaly of its neighbours
-    on that day, so it follows the weather through an outage of any length.
+    on that day, so it follows the weather through an outage of any length. It is null if the
+    month has fewer than ``min_normal_days`` days, or fewer than ``min_neighbours`` reported.
     """
     usable = possible_days(days)
-    whole_history = Window.partitionBy(*PLACE)
-    normals = (
-        daily_series(usable, "avg_temperature")
-        .groupBy(*PLACE, F.month("reporting_day").alias("month"))
-        .agg(
-            F.avg("avg_temperature").alias("normal"),
-            F.count("*").alias("normal_days"),
-            F.min(F.min("reporting_day")).over(whole_history).alias("first_day"),
-            F.max(F.max("reporting_day")).over(whole_history).alias("last_day"),
-        )
-        .where(F.col("normal_days") >= min_normal_days)
+    known = daily_series(usable, "avg_temperature")
+    month = F.month("reporting_day").alias("month")
+    normals = known.groupBy(*PLACE, month).agg(
+        F.when(F.count("*") >= min_normal_days, F.avg("avg_temperature")).alias("normal")
     )
+    next_day = F.lead("reporting_day").over(Window.partitionBy(*PLACE).orderBy("reporting_day"))
     lacking = (
-        _with_median_around(usable, register)
-        .where(F.isnull("anomaly") & (F.col("neighbour_count") >= min_neighbours))
-        .withColumn("month", F.month("reporting_day"))
+        known.withColumn("next_day", next_day)
+        .where("next_day > reporting_day + 1")
+        .selectExpr(*PLACE, "explode(sequence(reporting_day + 1, next_day - 1)) as reporting_day")
+        .select("*", month)
     )
-    estimate = F.expr("normal + neighbour_anomaly").alias("estimated_temperature")
-    return (
-        balanced_join(lacking, normals, [*PLACE, "month"])
-        .where("reporting_day between first_day and last_day")
-        .select(*PLACE_DAY, estimate, "neighbour_count")
+    with_normals = balanced_join(lacking, normals, [*PLACE, "month"], "left")
+    compared = balanced_join(with_normals, _with_median_around(usable, register), PLACE_DAY, "left")
+    count = F.zeroifnull("neighbour_count")
+    estimate = F.when(count >= min_neighbours, F.expr("normal + neighbour_anomaly"))
+    return compared.select(
+        *PLACE_DAY, estimate.alias("estimated_temperature"), count.alias("neighbour_count")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.numeric import trimmed_mean_of_sorted
 from stratolake.sources.schemas import PLACE, PLACE_DAY
+from stratolake.sources.scratch import materialize
 from stratolake.sources.selections import daily_series, possible_days
 from stratolake.spatial.comparison import with_anomalies_around
 
@@ -92,14 +93,22 @@ class StepSearch:
         return allowed, np.maximum(residuals @ residuals - gains, _MIN_SQUARES)
 
 
-def level_shifts(
-    days: DataFrame, register: DataFrame, search: StepSearch = StepSearch(), neighbours: int = 7
-) -> DataFrame:
-    """One row per shift: the place, its first day at the new level, the degrees and the t-value.
+def neighbour_differences(days: DataFrame, register: DataFrame, neighbours: int = 7) -> DataFrame:
+    """Per place and day, the ``difference`` of its anomaly from the average of its neighbours'.
 
     The neighbours' highest and lowest anomaly are left out each day, so a move of one of them
-    hardly shows; a day needs three of them to count. Each place is searched within one task, as
-    it has at most one row per day.
+    hardly shows; a day needs three of them to get a row.
+    """
+    difference = F.col("anomaly") - trimmed_mean_of_sorted(F.col("around"))
+    compared = with_anomalies_around(possible_days(days), register, neighbours)
+    differences = compared.select(*PLACE_DAY, difference.alias("difference"))
+    return materialize(differences.where("difference is not null"), "differences")
+
+
+def level_shifts(differences: DataFrame, search: StepSearch = StepSearch()) -> DataFrame:
+    """One row per shift: the place, its first day at the new level, the degrees and the t-value.
+
+    Each place is searched within one task, as it has at most one row per day.
     """
 
     def shifts_of(place: pd.DataFrame) -> pd.DataFrame:
@@ -107,22 +116,21 @@ def level_shifts(
         steps = search.steps(place["difference"].to_numpy(), place["month"].to_numpy())
         return place[list(PLACE_DAY)].join(steps.set_index("position"), how="inner")
 
-    difference = F.col("anomaly") - trimmed_mean_of_sorted(F.col("around"))
-    return (
-        with_anomalies_around(possible_days(days), register, neighbours)
-        .select(*PLACE_DAY, difference.alias("difference"), F.month("reporting_day").alias("month"))
-        .where("difference is not null")
-        .groupBy(*PLACE)
-        .applyInPandas(shifts_of, _SHIFTS)
-    )
+    with_months = differences.withColumn("month", F.month("reporting_day"))
+    return with_months.groupBy(*PLACE).applyInPandas(shifts_of, _SHIFTS)
 
 
-def homogenise(days: DataFrame, shifts: DataFrame) -> DataFrame:
+def homogenise(
+    days: DataFrame, differences: DataFrame, search: StepSearch = StepSearch()
+) -> DataFrame:
     """Every daily temperature, moved to the level of its place's present site.
 
     ``adjustment`` is the sum of the place's later shifts, so recent days stay as measured.
-    ``shift`` is null except on the first day at a new level.
+    ``shift`` is null except on the first day at a new level. ``is_examined`` is false for places
+    with too few ``differences`` to show any shift: these are unadjusted, but not known to be sound.
     """
+    shifts = level_shifts(differences, search)
+    compared = differences.groupBy(*PLACE).agg(F.count("*").alias("compared_days"))
     later_days = (
         Window.partitionBy(*PLACE)
         .orderBy(F.desc("reporting_day"))
@@ -133,6 +141,9 @@ def homogenise(days: DataFrame, shifts: DataFrame) -> DataFrame:
         .join(shifts.select(*PLACE_DAY, "shift"), list(PLACE_DAY), "left")
         .withColumn("adjustment", F.coalesce(F.sum("shift").over(later_days), F.lit(0.0)))
         .withColumn("homogenised_temperature", F.expr("avg_temperature + adjustment"))
+        .join(compared, list(PLACE), "left")
+        .withColumn("is_examined", F.zeroifnull("compared_days") >= 2 * search.min_days)
+        .drop("compared_days")
     )
 
 

@@ -6,7 +6,7 @@ from stratolake.layers.silver import flagged_winners
 from stratolake.sources.datasets import city_register, daily_archive, raw_readings
 from stratolake.spatial.comparison import departures, estimate_missing_days
 from stratolake.spatial.heat_events import heat_events
-from stratolake.spatial.homogenisation import homogenise, level_shifts
+from stratolake.spatial.homogenisation import homogenise, level_shifts, neighbour_differences
 from stratolake.spatial.patterns import anomaly_patterns
 from stratolake.spatial.register import nearest_entries
 from stratolake.spatial.upkeep import register_faults
@@ -51,12 +51,14 @@ def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected station moves, to be checked against the station's own records."""
-    return level_shifts(daily_archive(spark, data_dir), city_register(spark, data_dir))
+    days = daily_archive(spark, data_dir)
+    return level_shifts(neighbour_differences(days, city_register(spark, data_dir)))
 
 
 def homogenised_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived temperatures with the shifts of station moves taken out."""
-    return homogenise(daily_archive(spark, data_dir), station_shifts(spark, data_dir))
+    days = daily_archive(spark, data_dir)
+    return homogenise(days, neighbour_differences(days, city_register(spark, data_dir)))
 
 
 def temperature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,12 @@ from stratolake.sources import datasets
 from stratolake.sources.schemas import CITY_REGISTER, PLACE_DAY
 from stratolake.spatial import queries
 from stratolake.spatial.comparison import estimate_missing_days
-from stratolake.spatial.homogenisation import StepSearch, homogenise, level_shifts
+from stratolake.spatial.homogenisation import (
+    StepSearch,
+    homogenise,
+    level_shifts,
+    neighbour_differences,
+)
 from stratolake.spatial.sql import NEAREST_PLACES
 from stratolake.spatial.upkeep import register_faults
 from tests.support import (
@@ -111,7 +116,7 @@ def test_estimates_of_hidden_days_beat_the_monthly_mean(spark, sample):
     archive = datasets.daily_archive(spark, sample.path)
     hidden = F.xxhash64(*PLACE_DAY) % 10 == 0
     register = datasets.city_register(spark, sample.path)
-    estimates = estimate_missing_days(archive.where(~hidden), register)
+    estimates = estimate_missing_days(archive.where(~hidden), register).dropna()
     known = estimates.join(monthly_anomalies(archive), list(PLACE_DAY))
     misses = F.expr("estimated_temperature - avg_temperature")
     were_hidden, errors, anomalies = np.array(values_of(known, hidden, misses, "anomaly")).T
@@ -120,16 +125,19 @@ def test_estimates_of_hidden_days_beat_the_monthly_mean(spark, sample):
     assert np.abs(errors).mean() < 0.8 * np.abs(anomalies).mean()
 
 
-def test_only_lacking_days_within_a_places_history_are_estimated(spark, awkward):
+def test_every_lacking_day_within_a_places_history_is_listed(spark, awkward):
     known = grouped(awkward.rows(archive_days("avg_temperature")), place_of)
-    estimates = grouped(rows_of(queries.missing_day_estimates(spark, awkward.path)), place_of)
-    assert estimates
-    for place, rows in estimates.items():
-        own_days = {row["reporting_day"] for row in known[place]}
-        days = {row["reporting_day"] for row in rows}
-        assert len(days - own_days) == len(rows)
-        assert min(own_days) < min(days) <= max(days) < max(own_days)
-        assert all(math.isfinite(row["estimated_temperature"]) for row in rows)
+    listed = rows_of(queries.missing_day_estimates(spark, awkward.path))
+    estimates = grouped(listed, place_of)
+    for place, rows in known.items():
+        own_days = {row["reporting_day"].toordinal() for row in rows}
+        lacking = sorted(set(range(min(own_days), max(own_days))) - own_days)
+        assert sorted(row["reporting_day"].toordinal() for row in estimates[place]) == lacking
+
+    filled = [row for row in listed if row["estimated_temperature"] is not None]
+    assert 0 < len(filled) < len(listed)
+    assert all(math.isfinite(row["estimated_temperature"]) for row in filled)
+    assert all(row["neighbour_count"] >= 2 for row in filled)
 
 
 def test_planted_station_moves_are_found_and_undone(spark):
@@ -151,17 +159,33 @@ def test_planted_station_moves_are_found_and_undone(spark):
     rows += [("Town 3", None, days[0], NAN)]
     archive = frame(spark, rows, DAYS)
     entries = [(n, f"Town {n}", "AU", None, -30 + n / 5, 140.0) for n in range(8)]
-    shifts = level_shifts(archive, frame(spark, entries, CITY_REGISTER)).orderBy(*PLACE_DAY)
+    differences = neighbour_differences(archive, frame(spark, entries, CITY_REGISTER))
+    shifts = level_shifts(differences).orderBy(*PLACE_DAY)
 
     for found, (city, step, shift) in zip(rows_of(shifts), moves, strict=True):
         assert found["city"] == city
         assert abs((found["reporting_day"] - days[step]).days) <= 5
         assert found["shift"] == pytest.approx(shift, abs=0.25)
-    adjusted = homogenise(archive, shifts).orderBy("reporting_day").toPandas()
+    adjusted = homogenise(archive, differences).orderBy("reporting_day").toPandas()
     assert len(adjusted) == len(true) * len(days)
     for city, series in adjusted.groupby("city"):
         assert np.abs(series["homogenised_temperature"] - true[city]).mean() < 0.15
         assert series["adjustment"].iloc[-1] == 0
+        assert set(series["is_examined"]) == {city != "Unregistered"}
+
+
+def test_steps_are_dated_and_sized_well_over_many_seeds():
+    days = np.arange(1461)
+    moves = {300: -2.0, 1100: 1.2}
+    dating_errors = []
+    for seed in range(50):
+        noise = np.random.default_rng(seed).normal(0, 0.65, len(days))
+        series = noise + sum(shift * (days >= day) for day, shift in moves.items())
+        found = StepSearch().steps(series, days * 12 // 365 % 12).sort_values("position")
+        assert found["shift"].tolist() == pytest.approx(list(moves.values()), abs=0.25)
+        dating_errors += np.abs(found["position"] - list(moves)).tolist()
+    assert np.mean(dating_errors) < 1.5
+    assert np.quantile(dating_errors, 0.95) <= 5
 
 
 @pytest.mark.parametrize("length", [1, 5, 400])
