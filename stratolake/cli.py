@@ -3,17 +3,20 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from stratolake.catalog import named_queries
 from stratolake.plans.adoption import adopt_layer
-from stratolake.plans.audit import audit_grain, drift_from_bronze
+from stratolake.plans.audit import audit_grain, drift_from_bronze, load_times
 from stratolake.plans.backfill import backfill
 from stratolake.plans.daily import run_daily_job, run_reports
+from stratolake.plans.export import export_dashboard
 from stratolake.plans.lake import FOLDERS, KEYED_LAYERS, REPORTS, TABLES, Lake
 from stratolake.plans.preview import Preview
+from stratolake.plans.repair import repair_lake
+from stratolake.plans.retention import close_days_before
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.stages import STAGES
 from stratolake.quality.inventory import take_inventory
@@ -51,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(options: Namespace) -> None:
     """Run or resume the whole job for one date."""
-    run_daily_job(_lake(options), _run(options), options.rerun)
+    run_daily_job(_lake(options), _run(options), options.rerun, export_root=options.export_to)
 
 
 def _stage(options: Namespace) -> None:
@@ -60,7 +63,23 @@ def _stage(options: Namespace) -> None:
 
 def _backfill(options: Namespace) -> None:
     """Load a range of dates in order."""
-    backfill(_lake(options), options.run_date, options.last, _run(options), options.rerun)
+    settings = Run(strict=options.strict, incremental=options.incremental)
+    backfill(_lake(options), options.first, options.last, settings, options.rerun)
+
+
+def _export(options: Namespace) -> None:
+    """Export the dashboard table and both reports for a date, without running a stage."""
+    export_dashboard(_lake(options), options.export_to, options.run_date)
+
+
+def _repair(options: Namespace) -> None:
+    """Rebuild all later layers from bronze."""
+    repair_lake(_lake(options), Run(stamped_at=options.clock), options.respell)
+
+
+def _close(options: Namespace) -> None:
+    """Drop the readings of old days and make their daily figures final."""
+    close_days_before(_lake(options), options.first_open_day)
 
 
 def _stream(options: Namespace) -> None:
@@ -114,6 +133,11 @@ def _drift(options: Namespace) -> DataFrame:
     return drift_from_bronze(_lake(options), Run())
 
 
+def _load_times(options: Namespace) -> DataFrame:
+    """Show when, and by which run, the rows of each layer were written."""
+    return load_times(_lake(options))
+
+
 def _obsolete(options: Namespace) -> None:
     """List the folders that the tables of a lake or of a stream no longer use."""
     lake = _lake(options)
@@ -140,8 +164,7 @@ def _lake(options: Namespace) -> Lake:
 
 
 def _run(options: Namespace) -> Run:
-    stamped_at = datetime.now(timezone.utc) if options.stamp_now else None
-    return Run(options.run_date, stamped_at, options.strict, options.incremental)
+    return Run(options.run_date, options.clock, options.strict, options.incremental)
 
 
 def _summary(function: Callable) -> str:
@@ -152,16 +175,25 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stratolake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    daily = _command(commands, "daily", _daily, _lake_options, _run_options, _date_option)
+    of_one_run = (_lake_options, _run_options, _clock_option, _date_option)
+    daily = _command(commands, "daily", _daily, *of_one_run)
+    daily.add_argument("--export-to", help="a folder for plain copies of bi and both reports")
     catch_up = _command(commands, "backfill", _backfill, _lake_options, _run_options)
-    catch_up.add_argument("run_date", metavar="first", type=date.fromisoformat)
+    catch_up.add_argument("first", type=date.fromisoformat)
     catch_up.add_argument("last", type=date.fromisoformat)
     for command in (daily, catch_up):
         command.add_argument("--rerun", action="store_true", help="repeat finished stages too")
     single = {name: stage for name, stage in STAGES.items() if name not in REPORTS}
     for name, stage in (single | {"reports": run_reports}).items():
-        groups = (_lake_options, _run_options, _date_option)
-        _command(commands, name, _stage, *groups, about=stage).set_defaults(stage=stage)
+        _command(commands, name, _stage, *of_one_run, about=stage).set_defaults(stage=stage)
+
+    export = _command(commands, "export", _export, _lake_options)
+    export.add_argument("export_to", metavar="folder")
+    _date_option(export)
+    repair = _command(commands, "repair", _repair, _lake_options, _clock_option)
+    repair.add_argument("--respell", action="store_true", help="first unify spellings of cities")
+    close = _command(commands, "close", _close, _lake_options)
+    close.add_argument("first_open_day", type=date.fromisoformat)
 
     stream = commands.add_parser("stream", help="Keep tables current while files arrive.")
     streams = stream.add_subparsers(required=True, metavar="JOB")
@@ -176,7 +208,8 @@ def _parser() -> ArgumentParser:
     adopt.add_argument("name", choices=KEYED_LAYERS)
     adopt.add_argument("source", help="the path of the existing table")
 
-    for name, check in (("inventory", _inventory), ("audit", _audit), ("drift", _drift)):
+    checks = {"inventory": _inventory, "audit": _audit, "drift": _drift, "load-times": _load_times}
+    for name, check in checks.items():
         _command(commands, name, check, _lake_options, _output_option)
     for name, preview in (("conflicts", _conflicts), ("restatements", _restatements)):
         _command(commands, name, preview, _lake_options, _date_option, _output_option)
@@ -211,13 +244,20 @@ def _lake_options(command: ArgumentParser) -> None:
         metavar=("NAME", "PATH"),
         help=f"keep one of {', '.join(FOLDERS)} outside the root",
     )
-    command.add_argument("--period", choices=PERIODS, help="the partitions of new reading tables")
+    command.add_argument("--period", choices=PERIODS, help="the partitions of new tables")
 
 
 def _run_options(command: ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a merge conflict")
     command.add_argument("--incremental", action="store_true", help="rebuild only what is touched")
-    command.add_argument("--stamp-now", action="store_true", help="write the time, not midnight")
+
+
+def _clock_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--clock",
+        type=datetime.fromisoformat,
+        help="the UTC time to stamp rows with, such as 2025-01-06T00:00; by default the real one",
+    )
 
 
 def _date_option(command: ArgumentParser) -> None:

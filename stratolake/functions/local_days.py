@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratolake.functions.timestamps import SECOND, second_number
+from stratolake.functions.timestamps import HOUR, SECOND, hour_number, second_number, start_of_hour
 
 # The cities with a time zone of their own, the zone of all others, and the local time at which
 # a reporting day begins.
@@ -67,6 +67,12 @@ class ReportingCalendar:
         """The reporting day of a UTC timestamp in the zone of ``city``."""
         return self.day_of(self.time_in_city(timestamp, city))
 
+    def days_of_hour(self, timestamp: Column, city: Column) -> Column:
+        """The reporting days at both ends of a UTC hour. In a half-hour zone they can differ."""
+        start = start_of_hour(hour_number(timestamp))
+        ends = (start, start + F.lit(HOUR - SECOND))
+        return F.array(*(self.day_in_city(end, city) for end in ends))
+
     def day_start(self, day: Column, city: Column) -> Column:
         """The UTC timestamp at which a reporting day begins in ``city``."""
         wall_time = day.cast("timestamp_ntz") + F.lit(self.day_starts_at)

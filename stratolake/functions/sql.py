@@ -20,10 +20,10 @@ NOTE = """CASE
 CITY_ZONE = """CASE WHEN city IN ('Brisbane', 'Sydney', 'Melbourne', 'Perth', 'Adelaide')
     THEN 'Australia/' || city ELSE 'Australia/Sydney' END"""
 
-READING_KEY = """md5(city || '|'
+KEY_OF_READING = """md5(city || '|'
     || replace(strftime(timestamp, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''))"""
 
-DAILY_KEY = "md5(city || '|' || strftime(reporting_day, '%Y-%m-%d'))"
+KEY_OF_DAY = "md5(city || '|' || strftime(reporting_day, '%Y-%m-%d'))"
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 CATEGORY = f"nullif(lower(regexp_replace(weather_category, '^{_SPACE}+|{_SPACE}+$', '', 'g')), '')"

@@ -24,12 +24,6 @@ DAILY_FIGURES = (
     "avg_pressure",
 )
 
-_STATISTICS = {
-    "avg": rounded_mean,
-    "max": lambda measure: F.round(F.max(measure), 2),
-    "min": lambda measure: F.round(F.min(measure), 2),
-}
-
 
 def with_daily_key(days: DataFrame) -> DataFrame:
     """Daily rows with their ``surrogate_key`` in front."""
@@ -42,12 +36,15 @@ def daily_figures(readings: DataFrame, attributes: Sequence[str] = ()) -> DataFr
     Only valid readings come this far, so ``valid_readings`` always equals ``total_readings``.
     ``attributes`` are columns that depend on the place alone; they follow the figures.
     """
-    figures = []
-    for name in DAILY_FIGURES:
-        statistic, _, measure = name.partition("_")
-        figures.append(_STATISTICS[statistic](measure).alias(name))
     days = readings.groupBy(*PLACE_DAY, *attributes).agg(
-        *figures, F.count("*").alias("total_readings")
+        rounded_mean("temperature").alias("avg_temperature"),
+        F.round(F.max("temperature"), 2).alias("max_temperature"),
+        F.round(F.min("temperature"), 2).alias("min_temperature"),
+        rounded_mean("feels_like").alias("avg_feels_like"),
+        rounded_mean("humidity").alias("avg_humidity"),
+        rounded_mean("wind_speed").alias("avg_wind_speed"),
+        rounded_mean("pressure").alias("avg_pressure"),
+        F.count("*").alias("total_readings"),
     )
     counts = ["total_readings", F.col("total_readings").alias("valid_readings")]
     return with_daily_key(days.select(*PLACE_DAY, *DAILY_FIGURES, *counts, *attributes))

@@ -17,17 +17,17 @@ from stratolake.sources.schemas import PLACE_DAY, READING_COLUMNS
 CLOCK = midnight(datasets.RAW_DATE)
 
 
-def reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze key of each exported row, to trace a stored reading back to its source id."""
     return datasets.raw_readings(spark, data_dir).select("id", "city", "timestamp", bronze_key())
 
 
-def daily_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold key of each archived day."""
     return with_daily_key(datasets.daily_archive(spark, data_dir).select(*PLACE_DAY))
 
 
-def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag and note of every reading, beside the measures that decide them."""
     readings = datasets.raw_readings(spark, data_dir)
     checked = readings.select("id", "city", "timestamp", "temperature", "humidity", "wind_speed")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.functions.rules import DEFAULT_RULES, VALID, RangeRule, quality_columns
@@ -30,6 +30,12 @@ def hourly_winners(readings: DataFrame) -> DataFrame:
     return first_per_group(readings, city_hour, ["timestamp", *ties])
 
 
+def hourly_precedence(readings: DataFrame) -> Column:
+    """A value that is lowest for the reading that ``hourly_winners`` chooses."""
+    ties = [name for name in _TIE_BREAKERS if name in readings.columns]
+    return F.struct("timestamp", *(part for name in ties for part in (F.isnull(name), name)))
+
+
 def winning_times(readings: DataFrame) -> DataFrame:
     """``city`` and ``timestamp`` of the winners that have a key, from these two columns alone."""
     hours = placed_readings(readings).groupBy(hour_number(F.col("timestamp")), "city")
@@ -41,18 +47,12 @@ def flagged_winners(readings: DataFrame, rules: Sequence[RangeRule] = DEFAULT_RU
     return hourly_winners(readings).withColumns(quality_columns(rules))
 
 
-def with_quality(
-    bronze: DataFrame, clock: datetime, rules: Sequence[RangeRule] = DEFAULT_RULES
-) -> DataFrame:
-    """Bronze rows with the columns that silver adds: ``processed_at``, flag and note."""
-    return bronze.withColumns({"processed_at": utc_literal(clock), **quality_columns(rules)})
-
-
 def to_silver(
     bronze: DataFrame, clock: datetime, rules: Sequence[RangeRule] = DEFAULT_RULES
 ) -> DataFrame:
     """Silver rows: the hourly winners of bronze with their quality."""
-    return with_quality(hourly_winners(bronze), clock, rules)
+    added = {"processed_at": utc_literal(clock), **quality_columns(rules)}
+    return hourly_winners(bronze).withColumns(added)
 
 
 def only_valid(silver: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from stratolake.functions.sql import (
     CITY_ZONE,
-    DAILY_KEY,
     FLAG,
+    KEY_OF_DAY,
+    KEY_OF_READING,
     NOTE,
-    READING_KEY,
     exact_mean,
     half_away,
     reporting_day,
@@ -23,7 +23,7 @@ _WEEKLY_FIGURES = f"""
     count(*) AS days_in_week"""
 
 DAILY_COLUMNS = f"""
-    {DAILY_KEY} AS surrogate_key, city, country, reporting_day,
+    {KEY_OF_DAY} AS surrogate_key, city, country, reporting_day,
     {exact_mean("temperature")} AS avg_temperature,
     {half_away("max(temperature)")} AS max_temperature,
     {half_away("min(temperature)")} AS min_temperature,
@@ -38,7 +38,7 @@ DAILY_COLUMNS = f"""
 def bronze(readings: str, run_date: str) -> str:
     """Keyed readings."""
     return f"""
-        SELECT {READING_KEY} AS surrogate_key, city, country, temperature, feels_like, humidity,
+        SELECT {KEY_OF_READING} AS surrogate_key, city, country, temperature, feels_like, humidity,
             description, wind_speed, wind_direction, pressure, visibility, weather_category,
             timestamp, TIMESTAMP '{run_date}' AS ingested_at, 'weather_api_sql' AS source_system
         FROM {readings}"""
@@ -111,11 +111,11 @@ def weekly_rollup(gold_rows: str, run_date: str) -> str:
 _FIRST_BRONZE = f"({bronze('raw_readings', '2025-01-06')})"
 FIRST_SILVER = f"({silver(_FIRST_BRONZE, '2025-01-06')})"
 
-READING_KEYS = f"SELECT id, city, timestamp, {READING_KEY} AS surrogate_key FROM raw_readings"
+READING_KEY = f"SELECT id, city, timestamp, {KEY_OF_READING} AS surrogate_key FROM raw_readings"
 
-DAILY_KEYS = f"SELECT {DAILY_KEY} AS surrogate_key, city, country, reporting_day FROM daily_archive"
+DAILY_KEY = f"SELECT {KEY_OF_DAY} AS surrogate_key, city, country, reporting_day FROM daily_archive"
 
-QUALITY_FLAGS = f"""
+QUALITY_FLAG = f"""
     SELECT id, city, timestamp, temperature, humidity, wind_speed,
         {FLAG} AS data_quality_flag, {NOTE} AS data_quality_notes
     FROM raw_readings"""

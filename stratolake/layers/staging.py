@@ -12,8 +12,12 @@ AUDIT_COLUMNS = ("loaded_at", "source_file", "run_date", "load_status")
 
 def to_staging(snapshot: DataFrame, run_date: date, clock: datetime) -> DataFrame:
     """The columns of a snapshot read by ``Snapshots.read``, followed by the audit columns."""
-    values = (utc_literal(clock), F.col("_file"), F.lit(run_date.isoformat()), F.lit("loaded"))
-    audit = dict(zip(AUDIT_COLUMNS, values))
+    audit = {
+        "loaded_at": utc_literal(clock),
+        "source_file": F.col("_file"),
+        "run_date": F.lit(run_date.isoformat()),
+        "load_status": F.lit("loaded"),
+    }
     return snapshot.withColumnRenamed("source_file", "_file").withColumns(audit).drop("_file")
 
 

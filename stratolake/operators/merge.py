@@ -26,21 +26,24 @@ class MergeConflictError(ValueError):
 def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge by a join, which suits a source that is small beside the table, and any hot key.
 
-    Every row meets one summary of its key, so the join multiplies nothing and can be split.
+    Only the source is summed up by key. The stored rows meet that summary in one join, which
+    multiplies nothing and can be split; otherwise just their key column is read.
     """
-    both = _both_sides(stored, source)
+    require_same_columns(stored.schema, source.schema)
     whole_row = F.struct(*stored.columns)
-    offers = both.select(key, "_is_stored", F.when(~F.col("_is_stored"), whole_row).alias("_offer"))
-    shared = _shared_keys(offers, key, F.first("_offer", ignorenulls=True).alias("_offer"))
-    return (
-        salted_join(both, shared, [key], "left")
-        .where("_is_stored or source_rows is distinct from 1")
-        .select(
-            F.coalesce(F.expr("if(source_rows = 1, _offer, null)"), whole_row).alias("_row"),
-            F.expr("not _is_stored and source_rows is not null").alias(SET_ASIDE),
-        )
-        .select("_row.*", SET_ASIDE)
+    offers = (
+        source.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("_offers"), F.first(whole_row).alias("_offer"))
+    )
+    updated = (
+        salted_join(stored, offers.where("_offers = 1"), [key], "left")
+        .select(F.coalesce("_offer", whole_row).alias("_row"))
+        .select("_row.*", F.lit(False).alias(SET_ASIDE))
     )
+    already_stored = offers.drop("_offer").join(stored.select(key).distinct(), key)
+    others = salted_join(source, already_stored, [key], "left").where("_offers is distinct from 1")
+    return updated.union(others.select(*stored.columns, F.isnotnull("_offers")))
 
 
 def upsert_in_one_pass(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -121,10 +124,10 @@ def _rows_per_side(key: str) -> dict[str, Column]:
     }
 
 
-def _shared_keys(both: DataFrame, key: str, *more: Column) -> DataFrame:
+def _shared_keys(both: DataFrame, key: str) -> DataFrame:
     """The keys on both sides, with their row counts. Each task sums up its own rows first."""
     counts = [count.alias(name) for name, count in _rows_per_side(key).items()]
-    return both.groupBy(key).agg(*counts, *more).where("stored_rows > 0 and source_rows > 0")
+    return both.groupBy(key).agg(*counts).where("stored_rows > 0 and source_rows > 0")
 
 
 def _match_scope(rows: DataFrame, scope: DataFrame, grain: Grain | None, how: str) -> DataFrame:

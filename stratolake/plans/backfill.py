@@ -3,15 +3,10 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import cache, partial
-from itertools import pairwise
 
-from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
-from stratolake.layers.conform import conform
 from stratolake.plans.daily import run_daily_job
 from stratolake.plans.lake import REPORTS, Lake
 from stratolake.plans.run import Run, StageReport
-from stratolake.sources.days import Days, days_of, days_within
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +25,10 @@ def backfill(
 ) -> Backfill:
     """Load the snapshots from ``first`` to ``last`` as if the job had run on each of their days.
 
-    Only the last date passes over the whole tables. Elsewhere than on its snapshot's days, a run
-    just renews clocks, and a clock lasts only on rows that the next snapshot displaces. So each
-    earlier date merges the days of its own and of the next snapshot, and the tables end the same.
-    A standing conflict on other days is set aside once instead of once per date.
-
-    Dates without a snapshot are skipped and reported. A backfill that is started again goes on
-    from the date at which it stopped; ``rerun`` makes it begin at ``first`` all the same.
+    Each run's clock is the start of its date. Dates without a snapshot are skipped and reported. A
+    backfill that is started again goes on from the date at which it stopped. If an earlier date is
+    missing from the layers, or with ``rerun``, it begins at ``first``, so that later corrections
+    still come last.
     """
     if first > last:
         raise ValueError(f"the first date {first} lies after the last date {last}")
@@ -56,27 +48,25 @@ def backfill(
 def _load_in_order(lake: Lake, dates: list[date], settings: Run, rerun: bool) -> list[StageReport]:
     # Tables that are overwritten keep no history, so they are built only once, at the end.
     overwritten = ("bi", *REPORTS) if settings.incremental else REPORTS
-    reach_of = cache(partial(_days_in_reach, lake))
     stages = []
-    for run_date, next_date in pairwise(dates):
-        run = replace(settings, run_date=run_date)
-        # A strict run has to look for conflicts everywhere.
-        if not (run.incremental or run.strict) and lake.is_settled():
-            run = replace(run, only_days=reach_of(run_date) | reach_of(next_date))
-        stages += run_daily_job(lake, run, rerun, postponed=overwritten)
-    return stages + run_daily_job(lake, replace(settings, run_date=dates[-1]), rerun)
-
-
-def _days_in_reach(lake: Lake, run_date: date) -> Days:
-    """The UTC days and reporting days that a snapshot can change."""
-    readings = conform(lake.snapshots.read(run_date)).readings
-    return days_within(days_of(readings, "timestamp"), MAX_DAYS_FROM_UTC)
+    for run_date in dates:
+        run = replace(settings, run_date=run_date).pinned()
+        stages += run_daily_job(lake, run, rerun, () if run_date == dates[-1] else overwritten)
+    return stages
 
 
 def _finished_dates(lake: Lake, due: list[date]) -> int:
-    """How many of ``due`` an earlier attempt got past, if the last dates staged are its first."""
-    staged = lake.staged_dates(len(due))
-    if not staged or staged[-1] not in due:
+    """How many of ``due`` are done, if the last dates that reached bronze are its first.
+
+    Having been staged doesn't count: the next snapshot replaces staging, whereas every later run
+    carries what bronze holds on into the other layers. The last of these dates is resumed, unless
+    another has been staged since and a later one is still due.
+    """
+    loaded = lake.run_dates("bronze", len(due))
+    if not loaded or loaded[-1] not in due:
+        return 0
+    begun = due[: due.index(loaded[-1]) + 1]
+    if loaded[-len(begun) :] != begun:
         return 0
-    begun = due[: due.index(staged[-1]) + 1]
-    return len(begun) - 1 if staged[-len(begun) :] == begun else 0
+    has_moved_on = begun != due and lake.run_dates("staging", 1) != begun[-1:]
+    return len(begun) if has_moved_on else len(begun) - 1

@@ -5,24 +5,33 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 
+from stratolake.plans.export import export_dashboard
 from stratolake.plans.lake import REPORTS, Lake
 from stratolake.plans.run import Run, StageReport
 from stratolake.plans.stages import STAGES, run_staging
 
 
 def run_daily_job(
-    lake: Lake, run: Run, rerun: bool = False, postponed: Collection[str] = ()
+    lake: Lake,
+    run: Run,
+    rerun: bool = False,
+    postponed: Collection[str] = (),
+    export_root: str | None = None,
 ) -> list[StageReport]:
     """Take the snapshot of the run date through all layers and rebuild both reports.
 
     Every table records which state of its input it reflects, in the same step that publishes its
     rows. Starting the job again for the same date therefore resumes at the first unfinished stage
     and never applies one twice. ``rerun`` stages the snapshot afresh, which runs all stages anew.
-    A stage that fails raises, so those that depend on it don't run.
+    A stage that fails raises, so those that depend on it don't run. With an ``export_root``, the
+    job ends by exporting the dashboard table and both reports for its date.
     """
-    is_staged = lake.staged_dates(1) == [run.run_date]
+    is_staged = lake.run_dates("staging", 1) == [run.run_date]
     done = [] if is_staged and not rerun else [run_staging(lake, run)]
-    return done + finish_run(lake, run, postponed)
+    done += finish_run(lake, run, postponed)
+    if export_root:
+        export_dashboard(lake, export_root, run.run_date)
+    return done
 
 
 def finish_run(lake: Lake, run: Run, postponed: Collection[str] = ()) -> list[StageReport]:
@@ -32,10 +41,10 @@ def finish_run(lake: Lake, run: Run, postponed: Collection[str] = ()) -> list[St
     """
     done = []
     for name in ("bronze", "silver", "gold"):
-        if lake.versions_behind(name):
+        if lake.is_behind(name):
             done.append(STAGES[name](lake, run))
     from_gold = [name for name in ("bi", *REPORTS) if name not in postponed]
-    return done + _run_together(lake, run, list(filter(lake.versions_behind, from_gold)))
+    return done + _run_together(lake, run, list(filter(lake.is_behind, from_gold)))
 
 
 def run_reports(lake: Lake, run: Run) -> list[StageReport]:

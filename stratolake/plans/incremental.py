@@ -1,51 +1,82 @@
 """Updates whose cost follows the size of a delivery rather than the size of the table."""
 
-from functools import partial
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
-from stratolake.functions.timestamps import HOUR, MICROSECOND, hour_number, start_of_hour
+from stratolake.functions.local_days import MAX_DAYS_FROM_UTC, ReportingCalendar
+from stratolake.functions.timestamps import hour_number
+from stratolake.layers.closing import OpenDays
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
-from stratolake.operators.merge import replace_scope, rows_in_scope
+from stratolake.operators.merge import Grain, replace_scope, rows_in_scope
 from stratolake.plans.run import Run
-from stratolake.sources.days import Delivery, days_within
+from stratolake.sources.days import Delivery, days_of, days_within
 from stratolake.sources.table import Table, Tags, WriteCounts
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The groups that a delivery can change, and how to work out the group of a reading."""
+
+    groups: DataFrame
+    grain: Grain
+
+    def readings_in(self, readings: DataFrame) -> DataFrame:
+        """The readings that belong to these groups."""
+        return rows_in_scope(readings, self.groups, self.grain)
+
+
+def touched_hours(readings: DataFrame) -> Reach:
+    """The city hours of ``readings``."""
+    by_hour = {"hour": hour_number(F.col("timestamp"))}
+    return Reach(readings.withColumns(by_hour).select("hour", "city").distinct(), by_hour)
+
+
+def touched_days(readings: DataFrame, calendar: ReportingCalendar, open_days: OpenDays) -> Reach:
+    """The open city days that ``readings`` can change.
+
+    The groups leave out the country, because an hour's new winner can name another one. They take
+    the days of both ends of each hour, because the displaced winner may lie in the other.
+    """
+    timestamp, city = F.col("timestamp"), F.col("city")
+    days = F.explode(calendar.days_of_hour(timestamp, city)).alias("reporting_day")
+    city_days = readings.select(days, city).where(open_days.is_open()).distinct()
+    return Reach(city_days, {"reporting_day": calendar.day_in_city(timestamp, city)})
+
+
 def refresh_silver_hours(
     bronze: Table, silver: Table, delivery: Delivery, run: Run, tags: Tags | None = None
 ) -> WriteCounts:
     """Choose the winner anew for each city hour of ``delivery``, removing the former one."""
-    by_hour = {"hour": hour_number(F.col("timestamp"))}
-    hours = delivery.rows.withColumns(by_hour).select("hour", "city").distinct()
+    hours = touched_hours(delivery.rows)
+
+    def replace(stored: DataFrame, winners: DataFrame) -> DataFrame:
+        return replace_scope(stored, winners, hours.groups, hours.grain)
+
     # Choosing before narrowing down lets a crowded hour shrink before it is shuffled.
-    winners = to_silver(bronze.read(delivery.days), run.clock, run.rules)
-    replace = partial(replace_scope, scope=hours, grain=by_hour)
-    return silver.update(rows_in_scope(winners, hours, by_hour), replace, delivery.days, tags)
+    winners = hours.readings_in(to_silver(bronze.read(delivery.days), run.clock, run.rules))
+    return silver.update(winners, replace, delivery.days, tags)
 
 
 def refresh_gold_days(
-    silver: Table, gold: Table, delivery: Delivery, run: Run, tags: Tags | None = None
+    silver: Table,
+    gold: Table,
+    delivery: Delivery,
+    run: Run,
+    tags: Tags | None = None,
+    open_days: OpenDays = OpenDays(),
 ) -> WriteCounts:
     """Recompute each city day that ``delivery`` can change, removing those left empty.
 
-    The scope leaves out the country, because an hour's new winner can name another one. It takes
-    the days of both ends of each hour, because in a half-hour zone an hour can straddle two days
-    and the displaced winner may lie in the other.
+    Only the partitions of these very days are rewritten.
     """
-    by_day = {"reporting_day": run.calendar.day_in_city(F.col("timestamp"), F.col("city"))}
-    start = F.col("hour_start")
-    city_days = (
-        delivery.rows.withColumn("hour_start", start_of_hour(hour_number(F.col("timestamp"))))
-        .withColumn("timestamp", F.explode(F.array(start, start + F.lit(HOUR - MICROSECOND))))
-        .withColumns(by_day)
-        .select("reporting_day", "city")
-        .distinct()
-    )
-
-    days = days_within(delivery.days, MAX_DAYS_FROM_UTC)
-    nearby = silver.read(days_within(days, MAX_DAYS_FROM_UTC))
-    figures = to_gold(rows_in_scope(nearby, city_days, by_day), run.clock, run.calendar)
-    return gold.update(figures, partial(replace_scope, scope=city_days), days, tags)
+    city_days = touched_days(delivery.rows, run.calendar, open_days)
+
+    def replace(stored: DataFrame, figures: DataFrame) -> DataFrame:
+        return replace_scope(stored, figures, city_days.groups)
+
+    days = days_of(city_days.groups, "reporting_day")
+    readings = city_days.readings_in(silver.read(days_within(days, MAX_DAYS_FROM_UTC)))
+    return gold.update(to_gold(readings, run.clock, run.calendar), replace, days, tags)

@@ -1,10 +1,12 @@
 """Where the layers are stored and which is built from which."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
+from itertools import groupby, islice
 
 from pyspark.sql import SparkSession
 
+from stratolake.layers.closing import OpenDays
 from stratolake.sources.locations import Location
 from stratolake.sources.partitioning import Partitioning
 from stratolake.sources.scratch import scratch_folder
@@ -14,6 +16,7 @@ from stratolake.sources.table import Table, Tags
 BUILT_FROM = {
     "bronze": "staging",
     "quarantine": "staging",
+    "refused": "staging",
     "silver": "bronze",
     "gold": "silver",
     "bi": "gold",
@@ -23,7 +26,7 @@ BUILT_FROM = {
 KEYED_LAYERS = ("bronze", "silver", "gold", "bi")
 REPORTS = ("city_summary", "weekly_rollup")
 LAYERS = ("staging", *KEYED_LAYERS, *REPORTS)
-TABLES = (*LAYERS, "quarantine", "file_counts")
+TABLES = (*LAYERS, "quarantine", "refused", "closings", "staged_files", "file_counts")
 FOLDERS = ("raw", *TABLES)
 
 
@@ -51,7 +54,10 @@ class Lake:
         self.snapshots = Snapshots(at["raw"])
         self.file_counts = Table(at["file_counts"])
         self.staging = Table(at["staging"])
+        self.staged_files = Table(at["staged_files"])
         self.quarantine = Table(at["quarantine"])
+        self.refused = Table(at["refused"])
+        self.closings = Table(at["closings"])
         self.bronze = Table(at["bronze"], by_time.for_copies())
         self.silver = Table(at["silver"], by_time)
         self.gold = Table(at["gold"], by_time.for_daily_rows())
@@ -63,44 +69,56 @@ class Lake:
         """A table by its name."""
         return getattr(self, name)
 
-    def staged_dates(self, count: int) -> list[date]:
-        """The run dates of the last ``count`` snapshots that were staged, in that order."""
-        numbers = range(self.staging.version().number, 0, -1)[:count]
-        versions = [self.staging.past_version(number) for number in reversed(numbers)]
-        return [date.fromisoformat(version.tags["run_date"]) for version in versions]
+    def past_tags(self, name: str) -> Iterator[Tags]:
+        """The tags of the writes to the table ``name``, the latest first."""
+        table = self.table(name)
+        return (table.past_version(number).tags for number in range(table.version().number, 0, -1))
+
+    def run_dates(self, name: str, count: int) -> list[date]:
+        """The dates of the last ``count`` snapshots that reached staging or bronze, in order."""
+        dates = (tags["run_date"] for tags in self.past_tags(name) if "run_date" in tags)
+        return [date.fromisoformat(day) for day, _ in islice(groupby(dates), count)][::-1]
+
+    def open_days(self) -> OpenDays:
+        """The reporting days that runs may still change."""
+        first = self.closings.version().tags.get("first_open_day")
+        return OpenDays(date.fromisoformat(first) if first else None)
+
+    def revision(self, name: str) -> int:
+        """The last write to the table ``name`` that matters to the tables built from it."""
+        version = self.table(name).version()
+        return version.tags.get("revision", version.number)
 
     def lineage(self, name: str, snapshot_only: bool = False) -> Tags:
         """Tags for a write that brings the table ``name`` up to its stored input.
 
         ``snapshot_only`` records that the write changes only what the staged snapshot touches.
         """
-        tags = {"input_version": self.table(BUILT_FROM[name]).version().number}
-        return tags | {"scope": self.staging.version().number} if snapshot_only else tags
+        tags = {"input_version": self.revision(BUILT_FROM[name])}
+        if not snapshot_only:
+            return tags
+        staged = self.staging.version()
+        scope = {"scope": staged.number, "run_date": staged.tags["run_date"]}
+        return tags | scope | {"follows": self.revision(name)}
 
     def present_lineage(self, name: str) -> Tags:
         """Tags for a write that brings the table ``name`` no closer to its stored input."""
         return {"input_version": self.table(name).version().tags.get("input_version", 0)}
 
-    def versions_behind(self, name: str) -> int:
-        """How many writes its input has had since the table ``name`` was last brought up to it."""
-        return self.lineage(name)["input_version"] - self.present_lineage(name)["input_version"]
-
-    def is_settled(self) -> bool:
-        """Whether every keyed layer has been built and reflects the whole of its input."""
-        return all(
-            self.table(name).exists() and not self.versions_behind(name) for name in KEYED_LAYERS
-        )
+    def is_behind(self, name: str) -> bool:
+        """Whether its input has changed since the table ``name`` was last brought up to it."""
+        return self.lineage(name) != self.present_lineage(name)
 
     def lacks_only_the_snapshot(self, name: str) -> bool:
         """Whether the staged snapshot accounts for all that the table ``name`` hasn't seen yet.
 
         It doesn't on a first load or after an abandoned run.
         """
-        scope = self.table(BUILT_FROM[name]).version().tags.get("scope")
+        last_write = self.table(BUILT_FROM[name]).version().tags
         return (
             self.table(name).exists()
-            and self.versions_behind(name) == 1
-            and scope == self.staging.version().number
+            and last_write.get("scope") == self.staging.version().number
+            and last_write.get("follows") == self.present_lineage(name)["input_version"]
         )
 
 

@@ -1,4 +1,4 @@
-"""Dry runs: what loading a delivery would do, worked out without writing anything."""
+"""Dry runs: what loading a delivery would do, worked out without changing any table."""
 
 from __future__ import annotations
 
@@ -11,15 +11,18 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
 from stratolake.history.restatements import restated_days
 from stratolake.layers.bronze import to_bronze
+from stratolake.layers.closing import OpenDays
 from stratolake.layers.conform import conform
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import to_silver, winning_times
-from stratolake.operators.merge import conflicts, replace_scope, upsert
+from stratolake.layers.silver import to_silver
+from stratolake.operators.merge import conflicts, replace_scope, rows_in_scope, upsert
+from stratolake.plans.incremental import touched_days, touched_hours
 from stratolake.plans.lake import Lake
 from stratolake.plans.run import Run
 from stratolake.sources.days import Delivery, days_within, is_on_days
 from stratolake.sources.schemas import PLACE_DAY, SET_ASIDE
-from stratolake.sources.selections import due_for_merge
+from stratolake.sources.scratch import materialize
+from stratolake.sources.selections import due_for_merge, placed_readings
 
 
 @dataclass(frozen=True)
@@ -54,29 +57,23 @@ class Preview:
     before: Layers
     delivery: Delivery
     run: Run
+    open_days: OpenDays = OpenDays()
 
     @classmethod
     def of_snapshot(cls, lake: Lake, run: Run) -> Preview:
         """The snapshot of the run date against the stored layers."""
         readings = conform(lake.snapshots.read(run.run_date)).readings
-        return cls(Layers.stored_in(lake), Delivery(readings), run)
-
-    def contenders(self) -> DataFrame:
-        """The rows of the merged bronze table whose winners would change silver."""
-        return self._merged(self._bronze_due())
-
-    def silver(self) -> DataFrame:
-        """Silver after its upsert, except that rows of other days keep their old clock."""
-        winners = to_silver(self.contenders(), self.run.clock, self.run.rules)
-        # A merge neither adds nor loses a key, so the winning times are known without it.
-        times = winning_times(self._bronze_due().unionByName(self._delivered()))
-        return replace_scope(self.before.silver, winners, times)
+        accepted = readings.where(~lake.open_days().is_expired(run.calendar))
+        return cls(Layers.stored_in(lake), Delivery(accepted), run, lake.open_days())
 
     def conflicts(self) -> DataFrame:
         """The keys whose rows the merges into bronze and gold would set aside, by ``layer``."""
         in_bronze = conflicts(self._bronze_due(), self._delivered(), SURROGATE_KEY, "city")
+        winners = self._winners()
+        keys = placed_readings(winners).select("timestamp", "city")
+        silver = replace_scope(self.before.silver, winners, keys)
         # Daily rows with one key differ in their country, so their figures needn't be worked out.
-        days = to_gold(self.silver(), self.run.clock, self.run.calendar)
+        days = to_gold(silver, self.run.clock, self.run.calendar).where(self.open_days.is_open())
         days = days.select(SURROGATE_KEY, *PLACE_DAY)
         in_gold = conflicts(self.before.gold, days, SURROGATE_KEY, "city")
         return in_bronze.select(F.lit("bronze").alias("layer"), "*").unionByName(
@@ -84,12 +81,19 @@ class Preview:
         )
 
     def restatements(self) -> DataFrame:
-        """The place days that an incremental run would add, change or remove."""
-        # Days at the edge of this selection are incomplete, but equally so before and after.
+        """The published place days that an incremental run would add, change or remove."""
+        hours = touched_hours(self.delivery.rows)
+        days = touched_days(self.delivery.rows, self.run.calendar, self.open_days)
         nearby = days_within(self.delivery.days, 2 * MAX_DAYS_FROM_UTC)
-        bronze = self.before.bronze.where(is_on_days("timestamp", nearby))
-        old, new = (Layers.rebuilt_from(rows, self.run) for rows in (bronze, self._merged(bronze)))
-        return restated_days(old.gold, new.gold)
+        silver = replace_scope(
+            self.before.silver.where(is_on_days("timestamp", nearby)),
+            hours.readings_in(self._winners()),
+            hours.groups,
+            hours.grain,
+        )
+        published = self.before.gold.where(is_on_days("reporting_day", nearby))
+        figures = to_gold(days.readings_in(silver), self.run.clock, self.run.calendar)
+        return restated_days(rows_in_scope(published, days.groups), figures)
 
     def _delivered(self) -> DataFrame:
         return to_bronze(self.delivery.rows, self.run.clock, self.run.source_system)
@@ -97,6 +101,8 @@ class Preview:
     def _bronze_due(self) -> DataFrame:
         return due_for_merge(self.before.bronze, "timestamp", self.delivery.days)
 
-    def _merged(self, bronze: DataFrame) -> DataFrame:
-        merged = upsert(bronze, self._delivered(), SURROGATE_KEY)
-        return merged.where(~F.col(SET_ASIDE)).drop(SET_ASIDE)
+    def _winners(self) -> DataFrame:
+        """The silver rows of the delivered days once bronze is merged, worked out only once."""
+        merged = upsert(self._bronze_due(), self._delivered(), SURROGATE_KEY)
+        bronze = merged.where(~F.col(SET_ASIDE)).drop(SET_ASIDE)
+        return materialize(to_silver(bronze, self.run.clock, self.run.rules), "winners")

@@ -5,31 +5,38 @@ query about one layer stores that layer and the one it reads; those further up a
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratolake.layers.gold import with_daily_key
+from stratolake.layers.bronze import to_bronze
+from stratolake.layers.gold import to_gold, with_daily_key
+from stratolake.layers.silver import to_silver
 from stratolake.layers.staging import rows_per_file, to_staging
 from stratolake.plans import audit, stages
 from stratolake.plans.backfill import backfill
 from stratolake.plans.daily import finish_run, run_daily_job
 from stratolake.plans.drill import stop_while_writing
+from stratolake.plans.export import export_dashboard, export_path
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import Lake, scratch_lake
 from stratolake.plans.preview import Layers, Preview
+from stratolake.plans.repair import repair_lake
+from stratolake.plans.retention import close_days_before, rows_per_city_day
 from stratolake.plans.run import Run
 from stratolake.sources import datasets
 from stratolake.sources.days import Delivery
 from stratolake.sources.schemas import READINGS
-from stratolake.sources.scratch import scratch_folder
+from stratolake.sources.scratch import materialize, scratch_folder
 from stratolake.sources.snapshots import with_source_file
 
-FIRST_RUN = Run(datasets.RAW_DATE)
-SECOND_RUN = Run(datasets.NEXT_DATE)
-RESHAPED_RUN = Run(datasets.RESHAPED_DATE)
+FIRST_RUN = Run(datasets.RAW_DATE).pinned()
+SECOND_RUN = Run(datasets.NEXT_DATE).pinned()
+RESHAPED_RUN = Run(datasets.RESHAPED_DATE).pinned()
+REPAIR_RUN = Run(date(2025, 1, 8)).pinned()
+FIRST_OPEN_DAY = date(2024, 10, 6)
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
         no_rows = lake.snapshots.read_all(READINGS).drop("run_date")
         return to_staging(no_rows, FIRST_RUN.run_date, FIRST_RUN.clock)
     for run_date in (dates[0], dates[-1]):
-        stages.run_staging(lake, Run(run_date))
+        stages.run_staging(lake, Run(run_date).pinned())
     return lake.staging.read()
 
 
@@ -91,16 +98,15 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after its first load from silver."""
-    return _with_first_gold(spark, data_dir).gold.read()
+    lake = scratch_lake(spark)
+    stages.run_silver(lake, FIRST_RUN, _first_bronze(spark, data_dir))
+    stages.run_gold(lake, FIRST_RUN)
+    return lake.gold.read()
 
 
 def gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a second upsert; days that lost all valid readings keep their old row."""
-    lake, second = _with_first_gold(spark, data_dir), _second_load(spark, data_dir)
-    delivered_days = replace(SECOND_RUN, only_days=second.delivery.days)
-    stages.run_silver(lake, delivered_days, second.contenders())
-    stages.run_gold(lake, SECOND_RUN)
-    return lake.gold.read()
+    return _after_two_runs(spark, data_dir, ["silver", "gold"]).gold.read()
 
 
 def bi_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +118,7 @@ def bi_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table after a second upsert from gold."""
-    lake, second = scratch_lake(spark), _second_load(spark, data_dir)
-    for run, silver in ((FIRST_RUN, second.before.silver), (SECOND_RUN, second.silver())):
-        stages.run_gold(lake, run, silver)
-        stages.run_bi(lake, run)
-    return lake.bi.read()
+    return _after_two_runs(spark, data_dir, ["silver", "gold", "bi"]).bi.read()
 
 
 def report_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +137,7 @@ def report_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly report after the whole job has run on two days' snapshots."""
-    lake = _with_two_snapshots(scratch_lake(spark), data_dir)
-    for run in (FIRST_RUN, SECOND_RUN):
-        run_daily_job(lake, run)
-    return lake.weekly_rollup.read()
+    return _after_two_jobs(spark, data_dir, FIRST_RUN, SECOND_RUN).weekly_rollup.read()
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +168,7 @@ def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.run_staging(lake, FIRST_RUN, with_source_file(datasets.raw_readings(spark, data_dir)))
     finish_run(lake, FIRST_RUN)
     if dates := lake.snapshots.dates():
-        backfill(lake, dates[0], dates[-1], rerun=True)
+        backfill(lake, dates[0], dates[-1])
     return lake.gold.read()
 
 
@@ -209,23 +208,60 @@ def gold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drift_from_bronze(_after_two_runs(spark, data_dir, ["silver", "gold"]), SECOND_RUN)
 
 
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds of the dashboard table after two runs that export it."""
+    lake = _with_two_snapshots(scratch_lake(spark), data_dir)
+    root, runs = scratch_folder(spark, "exports").path, (FIRST_RUN, SECOND_RUN)
+    for run in runs:
+        run_daily_job(lake, run, export_root=root)
+    export_dashboard(lake, root, SECOND_RUN.run_date)
+
+    def exported(run: Run) -> DataFrame:
+        reader = spark.read.option("recursiveFileLookup", True)
+        rows = reader.parquet(export_path(root, run.run_date, "bi"))
+        return rows.select(F.lit(run.run_date).alias("run_date"), "*")
+
+    return reduce(DataFrame.unionByName, map(exported, runs))
+
+
+def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after two runs and a repair that unifies spellings and rebuilds from bronze."""
+    lake = _after_two_jobs(spark, data_dir, FIRST_RUN, SECOND_RUN)
+    repair_lake(lake, REPAIR_RUN)
+    return lake.gold.read()
+
+
+def reading_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer holds of each city day when old days are closed between two runs."""
+    root = scratch_folder(spark, "lake").path
+    lake = _with_two_snapshots(Lake(spark, root), data_dir)
+    run_daily_job(lake, FIRST_RUN)
+    close_days_before(lake, FIRST_OPEN_DAY)
+
+    reopened = Lake(spark, root)
+    run_daily_job(reopened, SECOND_RUN)
+    return rows_per_city_day(reopened)
+
+
+def load_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the rows of each layer were written, after two runs on the real clock."""
+    runs = Run(datasets.RAW_DATE), Run(datasets.NEXT_DATE)
+    return audit.load_times(_after_two_jobs(spark, data_dir, *runs))
+
+
 def _next_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery(datasets.next_readings(spark, data_dir))
 
 
-def _first_layers(spark: SparkSession, data_dir: str) -> Layers:
-    return Layers.first_load(datasets.raw_readings(spark, data_dir), FIRST_RUN)
+def _first_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_bronze(datasets.raw_readings(spark, data_dir), FIRST_RUN.clock)
 
 
 def _second_load(spark: SparkSession, data_dir: str) -> Preview:
-    return Preview(_first_layers(spark, data_dir), _next_delivery(spark, data_dir), SECOND_RUN)
-
-
-def _with_first_gold(spark: SparkSession, data_dir: str) -> Lake:
-    lake = scratch_lake(spark)
-    stages.run_silver(lake, FIRST_RUN, _first_layers(spark, data_dir).bronze)
-    stages.run_gold(lake, FIRST_RUN)
-    return lake
+    bronze = materialize(_first_bronze(spark, data_dir), "bronze")
+    silver = materialize(to_silver(bronze, FIRST_RUN.clock), "silver")
+    before = Layers(bronze, silver, to_gold(silver, FIRST_RUN.clock))
+    return Preview(before, _next_delivery(spark, data_dir), SECOND_RUN)
 
 
 def _load(lake: Lake, run: Run, readings: DataFrame, later_stages: Sequence[str]) -> Lake:
@@ -245,6 +281,13 @@ def _after_two_runs(spark: SparkSession, data_dir: str, later_stages: Sequence[s
     return _load(lake, SECOND_RUN, datasets.next_readings(spark, data_dir), later_stages)
 
 
+def _after_two_jobs(spark: SparkSession, data_dir: str, first: Run, second: Run) -> Lake:
+    lake = _with_two_snapshots(scratch_lake(spark), data_dir)
+    for run in (first, second):
+        run_daily_job(lake, run)
+    return lake
+
+
 def _staged_into_bronze(export: DataFrame, run: Run) -> DataFrame:
     lake = scratch_lake(export.sparkSession)
     stages.run_staging(lake, run, with_source_file(export))

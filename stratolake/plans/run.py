@@ -1,18 +1,15 @@
 """What a run is given and what its stages report."""
 
-import textwrap
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
 
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
 from stratolake.functions.timestamps import midnight
 from stratolake.layers.bronze import SOURCE_SYSTEM
-from stratolake.sources.days import Days
-
-# An export can have a million files, so a log line gets only this many characters of details.
-_MAX_LOGGED = 10_000
 
 
 def today_in_utc() -> date:
@@ -24,13 +21,11 @@ def today_in_utc() -> date:
 class Run:
     """The settings of one run of the daily job.
 
-    * ``stamped_at`` is the time written into the audit columns. By default it is the start of the
-      run date, so that a run can be repeated exactly.
+    * ``stamped_at`` is the time written into the audit columns. By default each stage writes the
+      real time at which it starts.
     * ``strict`` makes a merge conflict fail the stage instead of setting its rows aside.
     * ``incremental`` rebuilds only the hours and days that the snapshot touches and deletes what
       they displace, instead of recomputing whole layers and upserting them.
-    * ``only_days`` limits the upserts into silver, gold and bi to these days. If they cover all
-      that the snapshot can change, the other rows miss nothing but the new clock.
     """
 
     run_date: date = field(default_factory=today_in_utc)
@@ -40,16 +35,15 @@ class Run:
     rules: Sequence[RangeRule] = DEFAULT_RULES
     calendar: ReportingCalendar = DEFAULT_CALENDAR
     source_system: str = SOURCE_SYSTEM
-    only_days: Days | None = None
-
-    def __post_init__(self) -> None:
-        if self.incremental and self.only_days is not None:
-            raise ValueError("an incremental run finds its own days")
 
     @property
     def clock(self) -> datetime:
-        """The one time that all stages of this run write."""
-        return self.stamped_at or midnight(self.run_date)
+        """The time for a stage to write. A stage reads it once, so its rows bear one stamp."""
+        return self.stamped_at or datetime.now(timezone.utc).replace(tzinfo=None)
+
+    def pinned(self) -> Run:
+        """This run with the start of its date as its clock, so that it can be repeated exactly."""
+        return replace(self, stamped_at=midnight(self.run_date))
 
 
 @dataclass(frozen=True)
@@ -65,4 +59,4 @@ class StageReport:
     def __str__(self) -> str:
         counts = f"{self.rows_written} rows written, {self.rows_set_aside} set aside"
         details = "".join(f"; {name}: {value}" for name, value in self.details.items() if value)
-        return f"{self.run_date} {self.stage}: {counts}{textwrap.shorten(details, _MAX_LOGGED)}"
+        return f"{self.run_date} {self.stage}: {counts}{details}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from stratolake.functions.sql import DAILY_KEY
+from stratolake.functions.sql import KEY_OF_DAY, day_start, reporting_day
 from stratolake.layers import sql as layers
 
 _KEYED = {"bronze": layers.bronze, "silver": layers.silver, "gold": layers.gold, "bi": layers.bi}
@@ -42,7 +42,7 @@ _TWO_RUNS = after_runs([_FIRST, _SECOND])
 BRONZE_LOAD = f"{_ONE_RUN} FROM bronze_1"
 SILVER_LOAD = f"{_ONE_RUN} FROM silver_1"
 GOLD_LOAD = f"{_ONE_RUN} FROM gold_1"
-BI_LOAD = layers.bi(f"(SELECT {DAILY_KEY} AS surrogate_key, * FROM daily_archive)", "2025-01-06")
+BI_LOAD = layers.bi(f"(SELECT {KEY_OF_DAY} AS surrogate_key, * FROM daily_archive)", "2025-01-06")
 
 BRONZE_MERGE = f"{_TWO_RUNS} FROM bronze_2"
 SILVER_MERGE = f"{_TWO_RUNS} FROM silver_2"
@@ -55,6 +55,35 @@ REPORT_WEEKLY_ROLLUP = layers.weekly_rollup("daily_archive", "2025-01-06")
 DAILY_RUN = f"{_TWO_RUNS} {layers.weekly_rollup('gold_2', '2025-01-07')}"
 DAILY_RUN_RESTART = f"{_TWO_RUNS} {layers.city_summary('gold_2', '2025-01-07')}"
 
+DASHBOARD_EXPORT = f"""
+    {_TWO_RUNS}
+    SELECT DATE '2025-01-06' AS run_date, * FROM bi_1
+    UNION ALL SELECT DATE '2025-01-07', * FROM bi_2"""
+
+_EXPIRED = f"""coalesce(
+    date_trunc('hour', timestamp) + INTERVAL 1 HOUR <= {day_start("DATE '2024-10-06'")}, false)"""
+
+READING_RETENTION = f"""
+    {_TWO_RUNS},
+    readings AS (
+        SELECT 'bronze' AS layer, city, timestamp FROM bronze_2 WHERE NOT {_EXPIRED}
+        UNION ALL SELECT 'silver', city, timestamp FROM silver_2 WHERE NOT {_EXPIRED}
+        UNION ALL SELECT 'refused', city, timestamp FROM next_readings WHERE {_EXPIRED}),
+    days AS (
+        FROM gold_1 WHERE reporting_day < '2024-10-06'
+        UNION ALL FROM gold_2 WHERE coalesce(reporting_day >= '2024-10-06', true))
+    SELECT city, reporting_day,
+        count(*) FILTER (layer = 'bronze') AS bronze_rows,
+        count(*) FILTER (layer = 'silver') AS silver_rows,
+        count(total_readings) AS gold_rows,
+        count(*) FILTER (layer = 'refused') AS refused_rows,
+        coalesce(sum(total_readings), 0)::BIGINT AS gold_readings,
+        max(aggregated_at) AS last_aggregated_at
+    FROM (
+        SELECT layer, city, {reporting_day()} AS reporting_day FROM readings
+        UNION ALL BY NAME FROM days)
+    GROUP BY city, reporting_day"""
+
 
 def _row_counts(number: int, readings: str, run_date: str) -> str:
     unkeyed = {

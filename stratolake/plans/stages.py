@@ -8,10 +8,10 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from stratolake.functions.keys import SURROGATE_KEY
-from stratolake.functions.local_days import MAX_DAYS_FROM_UTC
 from stratolake.layers import reports
 from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import to_bronze
@@ -23,41 +23,52 @@ from stratolake.operators.merge import refuse_conflicts, replace_scope, upsert,
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
-from stratolake.sources.days import Delivery, days_of, days_within
-from stratolake.sources.selections import due_for_merge
+from stratolake.sources.days import Delivery, days_of
 from stratolake.sources.table import Combine, Tags, WriteCounts
 
 log = logging.getLogger(__name__)
 
 
 def run_staging(lake: Lake, run: Run, snapshot: DataFrame | None = None) -> StageReport:
-    """Replace staging with the snapshot of the run date; without one, fail and change nothing."""
+    """Replace staging with the snapshot of the run date; without one, fail and change nothing.
+
+    The rows per source file go into the table ``staged_files``, and their totals into the report.
+    """
     if snapshot is None:
         snapshot = lake.snapshots.read(run.run_date)
-    # One row per file, so no more than the file listing that Spark already holds.
-    files = dict(rows_per_file(snapshot).collect())
+    clock, totals = run.clock, Observation()
+    per_file = rows_per_file(snapshot).observe(totals, F.expr("nvl(sum(row_count), 0) as rows"))
+    files = lake.staged_files.overwrite(per_file.withColumn("run_date", F.lit(run.run_date)))
     counts = lake.staging.overwrite(
-        to_staging(snapshot, run.run_date, run.clock),
-        tags={"run_date": run.run_date.isoformat()},
+        to_staging(snapshot, run.run_date, clock),
+        tags={"run_date": run.run_date.isoformat(), "loaded_at": clock.isoformat()},
         allow_schema_change=True,
     )
-    return _report("staging", run, counts, rows_read=sum(files.values()), rows_per_file=files)
+    return report("staging", run, counts, rows_read=totals.get["rows"], files=files.rows_written)
 
 
 def run_bronze(lake: Lake, run: Run, readings: DataFrame | None = None) -> StageReport:
     """Conform the staged rows and upsert them, quarantining those that cannot be converted.
 
-    A key fixes its timestamp, so only the partitions of the delivered days are rewritten.
+    A key fixes its timestamp, so only the partitions of the delivered days are rewritten. Readings
+    of closed days go into the table ``refused``.
     """
-    if readings is None:
+    is_staged = readings is None
+    if is_staged:
         readings, details = _conform_staging(lake)
         tags = lake.lineage("bronze", snapshot_only=True)
     else:
         details, tags = {}, lake.present_lineage("bronze")
-    days = days_of(readings, "timestamp") if lake.bronze.exists() else None
     rows = to_bronze(readings, run.clock, run.source_system)
+    if lake.closings.exists():
+        expired = lake.open_days().is_expired(run.calendar)
+        if not is_staged or lake.is_behind("refused"):
+            lineage = lake.lineage("refused") if is_staged else lake.present_lineage("refused")
+            details["rows_refused"] = lake.refused.append(rows.where(expired), lineage).rows_written
+        rows = rows.where(~expired)
+    days = days_of(rows, "timestamp") if lake.bronze.exists() else None
     counts = lake.bronze.update(rows, _merging_by(upsert, run.strict), days, tags)
-    return _report("bronze", run, counts, **details)
+    return report("bronze", run, counts, **details)
 
 
 def run_silver(lake: Lake, run: Run, bronze: DataFrame | None = None) -> StageReport:
@@ -65,27 +76,27 @@ def run_silver(lake: Lake, run: Run, bronze: DataFrame | None = None) -> StageRe
     if bronze is None and run.incremental and lake.lacks_only_the_snapshot("silver"):
         return _refresh(lake, run, "silver", refresh_silver_hours)
     bronze, tags = _input(lake, "silver", bronze)
-    bronze = due_for_merge(bronze, "timestamp", run.only_days)
     # Each winner has a key of its own, so it simply takes the place of the row with that key.
     merge = partial(replace_scope, scope=winning_times(bronze))
     return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), merge, tags)
 
 
 def run_gold(lake: Lake, run: Run, silver: DataFrame | None = None) -> StageReport:
-    """Bring the daily figures of silver into gold."""
+    """Bring the daily figures of silver into gold. Those of closed days stay as they are."""
+    open_days = lake.open_days()
     if silver is None and run.incremental and lake.lacks_only_the_snapshot("gold"):
-        return _refresh(lake, run, "gold", refresh_gold_days)
+        return _refresh(lake, run, "gold", partial(refresh_gold_days, open_days=open_days))
     silver, tags = _input(lake, "gold", silver)
-    if run.only_days is not None:
-        silver = due_for_merge(silver, "timestamp", days_within(run.only_days, MAX_DAYS_FROM_UTC))
-    rows = due_for_merge(to_gold(silver, run.clock, run.calendar), "reporting_day", run.only_days)
+    rows = to_gold(silver, run.clock, run.calendar).where(open_days.is_open())
+    if run.incremental:
+        rows = with_closed_days(lake, rows)
     return _store(lake, run, "gold", rows, _merging_by(upsert_in_one_pass, run.strict), tags)
 
 
 def run_bi(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Bring gold into the dashboard table. Every row is renewed, since its age has changed."""
     gold, tags = _input(lake, "bi", gold)
-    rows = to_bi(due_for_merge(gold, "reporting_day", run.only_days), run.clock)
+    rows = to_bi(gold, run.clock)
     return _store(lake, run, "bi", rows, _merging_by(upsert_in_one_pass, run.strict), tags)
 
 
@@ -93,14 +104,14 @@ def run_city_summary(lake: Lake, run: Run, gold: DataFrame | None = None) -> Sta
     """Rebuild the city summary from gold; a change of its schema is refused."""
     gold, tags = _input(lake, "city_summary", gold)
     counts = lake.city_summary.overwrite(reports.city_summary(gold, run.clock), tags)
-    return _report("city_summary", run, counts)
+    return report("city_summary", run, counts)
 
 
 def run_weekly_rollup(lake: Lake, run: Run, gold: DataFrame | None = None) -> StageReport:
     """Rebuild the weekly report from gold; a change of its schema is refused."""
     gold, tags = _input(lake, "weekly_rollup", gold)
     counts = lake.weekly_rollup.overwrite(reports.weekly_rollup(gold, run.clock), tags)
-    return _report("weekly_rollup", run, counts)
+    return report("weekly_rollup", run, counts)
 
 
 STAGES: dict[str, Callable[[Lake, Run], StageReport]] = {
@@ -114,11 +125,25 @@ STAGES: dict[str, Callable[[Lake, Run], StageReport]] = {
 }
 
 
+def with_closed_days(lake: Lake, open_rows: DataFrame) -> DataFrame:
+    """A whole gold table: the rows of the open days, and the stored ones of the closed days."""
+    if not (lake.closings.exists() and lake.gold.exists()):
+        return open_rows
+    return open_rows.unionByName(lake.gold.read().where(~lake.open_days().is_open()))
+
+
+def report(stage: str, run: Run, counts: WriteCounts, **details: object) -> StageReport:
+    """Log and return the outcome of a stage."""
+    outcome = StageReport(stage, run.run_date, counts.rows_written, counts.rows_set_aside, details)
+    log.log(logging.WARNING if counts.rows_set_aside else logging.INFO, "%s", outcome)
+    return outcome
+
+
 def _conform_staging(lake: Lake) -> tuple[DataFrame, dict[str, object]]:
     """The usable staged readings, and what there is to report. The others go into quarantine."""
     staged = conform(lake.staging.read())
     details = {"added_columns": staged.added_columns, "retyped_columns": staged.retyped_columns}
-    if staged.rejected is not None and lake.versions_behind("quarantine"):
+    if staged.rejected is not None and lake.is_behind("quarantine"):
         counts = lake.quarantine.append(to_quarantine(staged.rejected), lake.lineage("quarantine"))
         details["rows_quarantined"] = counts.rows_written
     return staged.readings, details
@@ -138,8 +163,8 @@ def _store(
     if run.incremental:
         counts = lake.table(name).overwrite(rows, tags)
     else:
-        counts = lake.table(name).update(rows, merge, run.only_days, tags)
-    return _report(name, run, counts)
+        counts = lake.table(name).update(rows, merge, tags=tags)
+    return report(name, run, counts)
 
 
 def _refresh(lake: Lake, run: Run, name: str, refresh: Callable[..., WriteCounts]) -> StageReport:
@@ -147,7 +172,7 @@ def _refresh(lake: Lake, run: Run, name: str, refresh: Callable[..., WriteCounts
     delivery = Delivery(conform(lake.staging.read()).readings)
     tags = lake.lineage(name, snapshot_only=True)
     counts = refresh(lake.table(BUILT_FROM[name]), lake.table(name), delivery, run, tags)
-    return _report(name, run, counts)
+    return report(name, run, counts)
 
 
 def _merging_by(merge: Callable[[DataFrame, DataFrame, str], DataFrame], strict: bool) -> Combine:
@@ -157,9 +182,3 @@ def _merging_by(merge: Callable[[DataFrame, DataFrame, str], DataFrame], strict:
         return merge(stored, source, SURROGATE_KEY)
 
     return combine
-
-
-def _report(stage: str, run: Run, counts: WriteCounts, **details: object) -> StageReport:
-    report = StageReport(stage, run.run_date, counts.rows_written, counts.rows_set_aside, details)
-    log.log(logging.WARNING if counts.rows_set_aside else logging.INFO, "%s", report)
-    return report

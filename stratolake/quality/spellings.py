@@ -12,11 +12,15 @@ from stratolake.sources.scratch import materialize
 
 
 def spelling_variants(readings: DataFrame) -> DataFrame:
-    """Each spelling of a name that has several, with the one that most readings use."""
+    """Each spelling of a name that has several, with the one that most readings use.
+
+    Readings that have an ``id`` count once per id, others once per row.
+    """
+    count = F.count_distinct("id") if "id" in readings.columns else F.count("*")
     spellings = (
         readings.where(F.isnotnull("city"))
         .groupBy("city")
-        .agg(F.count_distinct("id").alias("readings"))
+        .agg(count.alias("readings"))
         .withColumn("normal_name", _normal_name(F.col("city")))
     )
     # Stored, or the filters below would be pushed down and call Python for every reading.

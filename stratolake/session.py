@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder per day. Listing them takes far less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # A small write still creates a file per day, so it shouldn't be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Later dates and batches can reuse generated code only while it is still cached.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

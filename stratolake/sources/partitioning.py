@@ -24,7 +24,7 @@ class Partitioning:
     """
 
     column: str
-    period: str = "month"
+    period: str = "day"
     writers: int = 1
 
     def __post_init__(self) -> None:
@@ -33,12 +33,12 @@ class Partitioning:
 
     @classmethod
     def for_readings(cls, spark: SparkSession, column: str = "timestamp") -> Partitioning:
-        """By ``PERIOD_SETTING``: ``month``, or ``day`` once a day fills several files."""
-        return cls(column, spark.conf.get(PERIOD_SETTING, "month"))
+        """By day, so that an update rewrites no other day, unless ``PERIOD_SETTING`` differs."""
+        return cls(column, spark.conf.get(PERIOD_SETTING, "day"))
 
     def for_daily_rows(self) -> Partitioning:
-        """One step coarser, for the much smaller tables that sum these readings up by day."""
-        return Partitioning("reporting_day", "month" if self.period == "day" else "year")
+        """For the tables that sum these readings up by day."""
+        return Partitioning("reporting_day", self.period)
 
     def for_copies(self) -> Partitioning:
         """For a table that keeps repeated rows, a flood of which compresses to almost nothing."""
@@ -52,11 +52,17 @@ class Partitioning:
 
     def holding(self, days: Days, labels: Collection[str]) -> set[str]:
         """Those of the partitions ``labels`` that hold one of the ``days``."""
-        # NumPy's calendar, unlike Python's, covers the absurd years that a broken clock can send.
-        unit = f"datetime64[{self.period[0].upper()}]"
+        periods = {self._period_of(day) for day in days}
+        return {label for label in labels if self._period_of(label) in periods}
 
-        def period_of(day: int | str | None) -> str:
-            return UNDATED if day in (None, UNDATED) else str(np.datetime64(day, "D").astype(unit))
+    def reaching(self, day: int, labels: Collection[str]) -> set[str]:
+        """Those of the partitions ``labels`` that hold ``day`` or later ones."""
+        first = self._period_of(day)
+        return {label for label in labels if label != UNDATED and self._period_of(label) >= first}
 
-        periods = {period_of(day) for day in days}
-        return {label for label in labels if period_of(label) in periods}
+    def _period_of(self, day: int | str | None) -> int | None:
+        if day in (None, UNDATED):
+            return None
+        # NumPy's calendar, unlike Python's, covers the absurd years that a broken clock can send.
+        period = np.datetime64(day, "D").astype(f"datetime64[{self.period[0].upper()}]")
+        return int(period.astype(int))

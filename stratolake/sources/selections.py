@@ -9,10 +9,8 @@ from stratolake.sources.days import Days, is_on_days
 from stratolake.sources.schemas import PLACE, PLACE_DAY
 
 
-def due_for_merge(rows: DataFrame, column: str, days: Days | None) -> DataFrame:
-    """The rows of ``days``, or all for None, and those without a key: every merge appends them."""
-    if days is None:
-        return rows
+def due_for_merge(rows: DataFrame, column: str, days: Days) -> DataFrame:
+    """The rows of ``days``, and those without a key: every merge appends them."""
     return rows.where(is_on_days(column, days | {None}) | F.isnull("city"))
 
 

@@ -105,6 +105,12 @@ class Table:
             return rows
         return rows.where(is_on_days(version.partitioning["column"], days))
 
+    def read_from(self, day: int) -> DataFrame:
+        """The partitions that hold ``day`` or later ones."""
+        version = self.version()
+        labels = Partitioning(**version.partitioning).reaching(day, version.partitions)
+        return self._read_partitions(version, labels)
+
     def read_set_aside(self) -> DataFrame:
         """The rows that writes have set aside since the table was last overwritten."""
         version = self.version()
@@ -136,18 +142,6 @@ class Table:
             rows = combine(self._read_partitions(base, labels), rows)
         return self._commit(base, rows, labels, tags)
 
-    def fold(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        days: Days | None = None,
-        tags: Tags | None = None,
-    ) -> WriteCounts:
-        """Pool ``rows`` with the stored ones, if any, and keep what ``reduce`` makes of them."""
-        if not self.exists():
-            return self.overwrite(reduce(rows), tags)
-        return self.update(rows, lambda stored, new: reduce(stored.unionByName(new)), days, tags)
-
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the storage's retention policy."""
         version = self.version()

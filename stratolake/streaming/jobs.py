@@ -36,7 +36,7 @@ def quality_alerts(root: Location) -> QualityAlerts:
 
 def sessions(root: Location) -> ReportingSessions:
     """Keep each place's unbroken periods of reporting."""
-    periods = _dated_table(root / "sessions", "session_start")
+    periods = _dated_table(root / "sessions", "session_end")
     return ReportingSessions(_dated_table(root / "session_ledger"), periods)
 
 

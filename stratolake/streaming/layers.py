@@ -1,21 +1,30 @@
-"""Sinks that maintain the layers. Their results don't depend on batches or on arrival order."""
+"""Sinks that maintain the layers. Their results don't depend on batches or on arrival order.
+
+A batch is first reduced to its best row per key, and these are compared with the stored rows of
+their days. Rows with a new key are appended, and a day is rewritten only if one of its rows loses.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
+from stratolake.functions.timestamps import day_number, hour_number
 from stratolake.layers.bronze import SOURCE_SYSTEM, bronze_key, to_bronze
-from stratolake.layers.silver import hourly_winners, with_quality
+from stratolake.layers.silver import hourly_precedence, to_silver
+from stratolake.operators.joins import balanced_join
+from stratolake.operators.merge import replace_scope
 from stratolake.operators.ranking import first_per_group
 from stratolake.plans.incremental import refresh_gold_days
 from stratolake.plans.run import Run
+from stratolake.sources.days import Delivery
 from stratolake.sources.schemas import READING_COLUMNS, SET_ASIDE
+from stratolake.sources.scratch import materialize, materialize_measured
+from stratolake.sources.selections import placed_readings
 from stratolake.sources.table import Table
 from stratolake.streaming.inbox import Batch
 
@@ -36,7 +45,11 @@ class LatestBronze:
             return
         source = F.lit(self.source_system).alias("source_system")
         rows = batch.rows.select(bronze_key(), *READING_COLUMNS, source, "id", "run_date")
-        self.bronze.fold(rows, _latest_per_key, batch.days, batch.tags)
+        key = {"_time": F.col("timestamp"), "_city": F.col("city")}
+        latest_first = F.expr("struct(run_date is null, ~unix_date(run_date), id is null, ~id)")
+        latest = first_per_group(placed_readings(rows), list(key.values()), [latest_first])
+        keyless = rows.where("city is null or timestamp is null")
+        _store_winners(self.bronze, batch, latest, key, latest_first, keyless)
 
 
 @dataclass(frozen=True)
@@ -47,14 +60,21 @@ class HourlySilver:
     rules: Sequence[RangeRule] = DEFAULT_RULES
 
     def __call__(self, batch: Batch) -> None:
-        now = datetime.now(timezone.utc)
-        contenders = with_quality(to_bronze(batch.rows, now), now, self.rules)
-        self.silver.fold(contenders, hourly_winners, batch.days)
+        self.apply(batch)
+
+    def apply(self, batch: Batch) -> DataFrame:
+        """Store the batch's winners, and return readings that cover all hours that changed."""
+        if batch.is_in(self.silver):
+            return batch.rows
+        now = Run().clock
+        firsts = to_silver(to_bronze(batch.rows, now), now, self.rules)
+        key = {"_hour": hour_number(F.col("timestamp")), "_city": F.col("city")}
+        return _store_winners(self.silver, batch, firsts, key, hourly_precedence(firsts))
 
 
 @dataclass(frozen=True)
 class DailyGold:
-    """Silver as in ``HourlySilver``, and gold restated for every day that a batch touches."""
+    """Silver as in ``HourlySilver``, and gold restated for every day in which an hour changes."""
 
     silver: Table
     gold: Table
@@ -62,13 +82,43 @@ class DailyGold:
     calendar: ReportingCalendar = DEFAULT_CALENDAR
 
     def __call__(self, batch: Batch) -> None:
-        HourlySilver(self.silver, self.rules)(batch)
-        run = Run(stamped_at=datetime.now(timezone.utc), calendar=self.calendar)
-        refresh_gold_days(self.silver, self.gold, batch, run)
-
-
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    keyed = rows.where("city is not null and timestamp is not null")
-    keyless = rows.where("city is null or timestamp is null")
-    latest = first_per_group(keyed, ["timestamp", "city"], [F.desc("run_date"), F.desc("id")])
-    return latest.unionByName(keyless).withColumn(SET_ASIDE, F.isnull(SURROGATE_KEY))
+        changed = HourlySilver(self.silver, self.rules).apply(batch)
+        refresh_gold_days(self.silver, self.gold, Delivery(changed), Run(calendar=self.calendar))
+
+
+def _store_winners(
+    table: Table,
+    batch: Batch,
+    challengers: DataFrame,
+    key: dict[str, Column],
+    precedence: Column,
+    set_aside: DataFrame | None = None,
+) -> DataFrame:
+    """Store and return the ``challengers`` with a new ``key`` or a lower ``precedence``."""
+
+    def with_set_aside(rows: DataFrame) -> DataFrame:
+        if set_aside is None:
+            return rows
+        marked = set_aside.withColumn(SET_ASIDE, F.lit(True))
+        return rows.unionByName(marked, allowMissingColumns=True)
+
+    if not table.exists():
+        table.overwrite(with_set_aside(challengers), batch.tags)
+        return batch.rows
+
+    # Stored, so that Spark knows their size and needn't shuffle the table to meet a small batch.
+    keyed = materialize(challengers.withColumns(key), "challengers")
+    holders = table.read(batch.days).withColumns(key).select(*key, precedence.alias("_held"))
+    rivals = balanced_join(holders, keyed.select(*key), list(key), "left_semi")
+    contests = balanced_join(keyed, rivals, list(key), "left")
+    won = contests.where(F.isnull("_held") | (precedence < F.col("_held")))
+    winners, measured = materialize_measured(
+        won.withColumn("_displaces", F.isnotnull("_held")).drop("_held"),
+        "winners",
+        days=F.collect_set(F.when(F.col("_displaces"), F.array(day_number(F.col("timestamp"))))),
+    )
+
+    replace = partial(replace_scope, scope=winners.where("_displaces").select(*key), grain=key)
+    rows, days = winners.select(*challengers.columns), {day for (day,) in measured["days"]}
+    table.update(rows, lambda stored, new: with_set_aside(replace(stored, new)), days, batch.tags)
+    return rows

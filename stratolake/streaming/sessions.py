@@ -1,5 +1,6 @@
 """A sink that tracks each place's unbroken periods of reporting."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,8 @@ class ReportingSessions:
     """Sessions end at a pause of more than ``max_pause_hours``; a late reading can join two.
 
     ``ledger`` notes the batch in which each id first came. A batch's new readings are merged into
-    the stored sessions, which never need their old readings again.
+    the stored sessions, which never need their old readings again. ``sessions`` is partitioned by
+    ``session_end``, so those that ended well before a batch's readings aren't read.
     """
 
     ledger: Table
@@ -39,21 +41,29 @@ class ReportingSessions:
             return
         fresh = self.ledger.read(batch.days).where(F.col("batch") == batch.name)
         spans = block_spans(fresh, PLACE, self.max_pause_hours).withColumnsRenamed(_AS_SESSION)
-        affected = batch.days | self._starts_of_sessions_near(fresh)
-        self.sessions.fold(spans, self._merged, affected, batch.tags)
+        if not self.sessions.exists():
+            self.sessions.overwrite(self._merged(spans), batch.tags)
+            return
+        self.sessions.update(
+            spans,
+            lambda stored, new: self._merged(stored.unionByName(new)),
+            self._ends_of_sessions_near(fresh, batch.days - {None}),
+            batch.tags,
+        )
 
     def _merged(self, sessions: DataFrame) -> DataFrame:
         spans = merge_spans(sessions.withColumnsRenamed(_AS_SPAN), PLACE, self.max_pause_hours)
         return spans.withColumnsRenamed(_AS_SESSION)
 
-    def _starts_of_sessions_near(self, readings: DataFrame) -> Days:
-        """The days on which the sessions began that ``readings`` could extend."""
-        if not self.sessions.exists():
+    def _ends_of_sessions_near(self, readings: DataFrame, days: Days) -> Days:
+        """The days on which the sessions end that the ``readings`` of ``days`` could extend."""
+        if not days:
             return set()
+        recent = self.sessions.read_from(min(days) - math.ceil(self.max_pause_hours / 24))
         pause = F.lit(self.max_pause_hours * HOUR)
         reach = readings.groupBy(*PLACE).agg(
             (F.min("timestamp") - pause).alias("since"), (F.max("timestamp") + pause).alias("until")
         )
-        of_place = balanced_join(self.sessions.read(), reach, PLACE)
+        of_place = balanced_join(recent, reach, PLACE)
         near = of_place.where("session_end >= since and session_start <= until")
-        return days_of(near, "session_start")
+        return days_of(near, "session_end")

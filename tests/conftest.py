@@ -53,4 +53,4 @@ def folder(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), period="day")
+    return Lake(spark, str(tmp_path / "lake"))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratolake.sources.schemas import READINGS
+from stratolake.sources.table import Table
 
 NAN, INF = math.nan, math.inf
 
@@ -83,6 +84,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_by_day(table: Table) -> dict[str, set[str]]:
+    """The files that make up a table now, by their partition."""
+    partitions = grouped(table.read().inputFiles(), lambda file: file.split("=")[-1].split("/")[0])
+    return {day: set(files) for day, files in partitions.items()}
+
+
 def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

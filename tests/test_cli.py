@@ -1,11 +1,11 @@
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from stratolake.catalog import named_queries
 from stratolake.cli import main
 from stratolake.plans.lake import LAYERS, Lake
-from stratolake.plans.run import today_in_utc
+from stratolake.plans.run import Run, today_in_utc
 from stratolake.sources.table import Table
 from tests.support import frame, reading, values_of
 
@@ -19,7 +19,7 @@ def test_single_stages_then_the_whole_job_then_upkeep(spark, tmp_path, capsys):
     elsewhere = ["--path", "raw", landing]
 
     for stage in ("staging", "bronze", "silver", "gold", "bi", "reports"):
-        main([stage, root, *elsewhere, "--stamp-now"])
+        main([stage, root, *elsewhere])
     assert [lake.table(name).read().count() for name in LAYERS] == [2] * 7
 
     main(["daily", root, "2025-01-07", "--incremental", *elsewhere])
@@ -34,6 +34,28 @@ def test_single_stages_then_the_whole_job_then_upkeep(spark, tmp_path, capsys):
     assert all("/data/1-" in line for line in capsys.readouterr().out.split("\n")[:-1])
 
 
+def test_runs_stamp_the_real_time_export_and_can_be_closed_and_repaired(spark, lake, tmp_path):
+    root, exports = str(tmp_path / "lake"), str(tmp_path / "exports")
+    rows = [reading(n, "Perth", f"2025-01-0{n} 03:00") for n in (1, 2, 3)]
+    rows.append(reading(4, "perth", "2025-01-04 03:00"))
+    lake.snapshots.publish(frame(spark, rows), date(2025, 1, 6))
+
+    started = Run().clock
+    main(["daily", root, "2025-01-06", "--export-to", exports])
+    main(["load-times", root, "--output", str(tmp_path / "times")])
+    times = spark.read.parquet(str(tmp_path / "times"))
+    stamps = dict(values_of(times.where("run_date = '2025-01-06'"), "layer", "stamped_at"))
+    assert started <= stamps["staging"] < stamps["gold"] < stamps["bi"] <= Run().clock
+
+    main(["close", root, "2025-01-02"])
+    main(["repair", root, "--respell", "--clock", "2025-02-01T12:00"])
+    main(["export", root, exports, "2025-02-01"])
+    assert values_of(lake.bronze.read(), "city") == ["Perth"] * 3
+    old, new = (spark.read.parquet(f"{exports}/{day}/bi") for day in ("2025-01-06", "2025-02-01"))
+    assert sorted(values_of(old, "city")) == ["Perth"] * 3 + ["perth"]
+    assert values_of(new, "city", "created_at") == [("Perth", datetime(2025, 2, 1, 12))] * 4
+
+
 def test_previews_foretell_what_a_load_sets_aside_and_leaves_behind(spark, tmp_path):
     root = str(tmp_path / "lake")
     first = [reading(1, "Perth", "2025-01-04 03:00"), reading(2, "Sydney", "2025-01-04 03:00")]

@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,12 +18,20 @@ from stratolake.plans.drill import stop_while_writing
 from stratolake.plans.lake import KEYED_LAYERS, LAYERS, Lake
 from stratolake.plans.run import Run, today_in_utc
 from stratolake.plans.sql import after_runs
-from stratolake.plans.stages import run_bronze, run_staging
+from stratolake.plans.stages import run_bi, run_bronze, run_gold, run_silver, run_staging
 from stratolake.sources.schemas import READING_COLUMNS, READINGS, SchemaMismatchError
 from stratolake.sources.snapshots import MissingSnapshotError
-from tests.support import DataFolder, arrow_table, assert_same_rows, frame, reading, values_of
+from tests.support import (
+    DataFolder,
+    arrow_table,
+    assert_same_rows,
+    files_by_day,
+    frame,
+    reading,
+    values_of,
+)
 
-FIRST, SECOND, THIRD = (Run(date(2025, 1, day)) for day in (6, 7, 9))
+FIRST, SECOND, THIRD = (Run(date(2025, 1, day)).pinned() for day in (6, 7, 9))
 
 EXPORTS = {
     FIRST.run_date: [
@@ -68,18 +76,30 @@ def loaded(lake) -> Lake:
 
 def test_a_run_is_for_today_unless_told_otherwise():
     assert Run().run_date == today_in_utc()
+    assert datetime.now(timezone.utc).replace(tzinfo=None) <= Run(FIRST.run_date).clock
     assert FIRST.clock == datetime(2025, 1, 6)
 
 
 def test_each_stage_reports_its_rows(lake):
     reports = run_daily_job(with_exports(lake), FIRST)
     assert [(report.stage, report.rows_written) for report in reports] == [(n, 6) for n in LAYERS]
-    assert reports[0].details["rows_read"] == 6
-    ((file, rows),) = reports[0].details["rows_per_file"].items()
+    assert reports[0].details == {"rows_read": 6, "files": 1}
+    ((file, rows),) = values_of(lake.staged_files.read(), "source_file", "row_count")
     assert "/2025-01-06/" in file
     assert rows == 6
 
 
+def test_the_rows_of_each_of_many_files_are_stored(lake, tmp_path):
+    folder = tmp_path / "lake" / "raw" / "2025-01-06"
+    folder.mkdir(parents=True)
+    sizes = {f"export-{number}.parquet": 1 + number % 3 for number in range(500)}
+    for name, size in sizes.items():
+        pq.write_table(arrow_table([reading(1, "Perth", None)] * size, READINGS), folder / name)
+    assert run_staging(lake, FIRST).details == {"rows_read": sum(sizes.values()), "files": 500}
+    name = F.substring_index("source_file", "/", -1)
+    assert dict(values_of(lake.staged_files.read(), name, "row_count")) == sizes
+
+
 def test_a_finished_run_and_a_missing_snapshot_change_nothing(loaded):
     assert run_daily_job(loaded, FIRST) == []
     with pytest.raises(MissingSnapshotError):
@@ -97,6 +117,22 @@ def test_a_conflict_fails_a_strict_run_and_is_otherwise_set_aside(loaded):
     assert sorted(values_of(loaded.bronze.read_set_aside(), "temperature")) == [21.0, 22.0]
 
 
+def test_strict_gold_and_bi_stages_fail_on_a_conflict_and_change_nothing(spark, lake):
+    namesakes = [
+        reading(1, "Perth", "2025-01-04 03:00"),
+        reading(2, "Perth", "2025-01-04 04:00", country="GB"),
+    ]
+    run_bronze(lake, FIRST, frame(spark, namesakes))
+    run_silver(lake, FIRST)
+    for stage, table in ((run_gold, lake.gold), (run_bi, lake.bi)):
+        assert stage(lake, replace(FIRST, strict=True)).rows_written == 2
+        with pytest.raises(MergeConflictError):
+            stage(lake, replace(SECOND, strict=True))
+        assert table.version().number == 1
+        assert stage(lake, SECOND).rows_set_aside == 2
+        assert values_of(table.read(), "aggregated_at") == [FIRST.clock] * 2
+
+
 def test_a_restart_ends_like_an_unbroken_run(spark, tmp_path, loaded):
     run_daily_job(loaded, SECOND)
 
@@ -150,6 +186,19 @@ def test_an_incremental_run_leaves_untouched_partitions_alone(loaded):
         assert "=2024-03-" in untouched
 
 
+def test_one_reading_leaves_the_files_of_all_other_days_untouched(spark, lake):
+    week = [reading(day, "Perth", f"2025-01-0{day} 03:30") for day in range(1, 6)]
+    late = [reading(9, "Perth", "2025-01-03 03:10", temperature=30.0)]
+    states = []
+    for run, rows in ((FIRST, week), (SECOND, late)):
+        lake.snapshots.publish(frame(spark, rows), run.run_date)
+        run_daily_job(lake, replace(run, incremental=True))
+        states.append([files_by_day(lake.table(name)) for name in ("bronze", "silver", "gold")])
+    for before, after in zip(*states):
+        assert len(before) == 5
+        assert [day for day in after if after[day] != before[day]] == ["2025-01-03"]
+
+
 def test_an_incremental_run_makes_up_for_an_abandoned_one(loaded):
     stop_while_writing(loaded, replace(SECOND, incremental=True), "silver")
     run_daily_job(loaded, replace(THIRD, incremental=True))
@@ -166,7 +215,21 @@ def test_a_backfill_skips_and_reports_missing_dates(loaded):
         backfill(loaded, THIRD.run_date, SECOND.run_date)
 
 
-def test_a_backfill_that_skips_untouched_days_ends_like_daily_runs(spark, tmp_path):
+def test_a_backfill_loads_a_date_that_was_staged_but_never_reached_bronze(loaded):
+    stop_while_writing(loaded, SECOND, "bronze")
+    run_daily_job(loaded, THIRD)
+    outcome = backfill(loaded, SECOND.run_date, THIRD.run_date)
+    assert outcome.loaded_dates == [SECOND.run_date, THIRD.run_date]
+    assert 30.0 in values_of(loaded.gold.read(), "max_temperature")
+
+
+def test_a_stopped_backfill_loads_no_date_twice(loaded):
+    stop_while_writing(loaded, SECOND, "bronze")
+    assert backfill(loaded, FIRST.run_date, SECOND.run_date).loaded_dates == [SECOND.run_date]
+    assert versions(loaded) == [2] * 7
+
+
+def test_a_backfill_stores_and_sets_aside_what_daily_runs_do(spark, tmp_path):
     deliveries = {
         FIRST.run_date: [
             *EXPORTS[FIRST.run_date],
@@ -181,18 +244,23 @@ def test_a_backfill_that_skips_untouched_days_ends_like_daily_runs(spark, tmp_pa
             reading(25, "Adelaide", "2024-07-31 20:05"),
         ],
     }
-    lake = Lake(spark, str(tmp_path / "lake"), period="day")
+    lake = Lake(spark, str(tmp_path / "lake"))
     for run_date, rows in deliveries.items():
         lake.snapshots.publish(frame(spark, rows).coalesce(1), run_date)
         pq.write_table(arrow_table(rows, READINGS), tmp_path / f"day_{run_date.day}.parquet")
 
-    outcome = backfill(lake, min(deliveries), max(deliveries))
-    rewritten = [report.rows_written for report in outcome.stages if report.stage == "silver"]
-    assert rewritten[2] < rewritten[0] < rewritten[3]
+    backfill(lake, min(deliveries), max(deliveries))
     daily_runs = after_runs([(f"day_{day.day}", str(day)) for day in deliveries])
     for name in KEYED_LAYERS:
         expected = DataFolder(tmp_path).rows(f"{daily_runs} FROM {name}_4")
         assert_same_rows(lake.table(name).read(), expected)
+        conflicting = " UNION ALL ".join(
+            f"""(FROM {name}_source_{run} SEMI JOIN {name}_{run - 1} USING (surrogate_key)
+            QUALIFY count(*) OVER (PARTITION BY surrogate_key) > 1)"""
+            for run in (2, 3, 4)
+        )
+        set_aside = DataFolder(tmp_path).rows(f"{daily_runs} {conflicting}")
+        assert_same_rows(lake.table(name).read_set_aside(), set_aside)
     assert backfill(lake, min(deliveries), max(deliveries)).stages == []
 
 
@@ -231,6 +299,8 @@ def test_dated_folders_give_back_every_row(spark, awkward):
     assert_same_rows(queries.snapshot_scan(spark, awkward.path).drop("source_file"), backlog)
     per_file = queries.source_file_breakdown(spark, awkward.path)
     assert sum(values_of(per_file, "row_count")) == len(backlog)
+    for file, rows in values_of(per_file, "source_file", "row_count"):
+        assert pq.read_metadata(file.removeprefix("file:")).num_rows == rows
 
 
 def test_bronze_quarantines_what_it_cannot_convert_exactly_once(spark, lake):

@@ -1,5 +1,6 @@
 """The shape of the physical plans, on which the cost at scale depends."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,13 +9,15 @@ from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import to_bronze
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
+from stratolake.operators.merge import upsert
+from stratolake.plans import queries as plans
 from stratolake.plans.run import Run
 from stratolake.quality import queries as quality
 from stratolake.series import queries as series
-from stratolake.sources.datasets import raw_readings
+from stratolake.sources.datasets import next_readings, raw_readings
 from tests.support import plan_of
 
-CLOCK = Run(date(2025, 1, 6)).clock
+CLOCK = Run(date(2025, 1, 6)).pinned().clock
 
 
 def line_with(marker: str, plan: str) -> str:
@@ -40,6 +43,24 @@ def test_gold_reads_only_the_valid_rows_days_and_columns_that_it_needs(spark, aw
     assert "description" not in line_with("ReadSchema", plan)
 
 
+def test_the_bronze_upsert_reads_the_wide_stored_rows_once(spark, awkward, lake):
+    lake.bronze.overwrite(to_bronze(raw_readings(spark, awkward.path), CLOCK))
+    delivered = to_bronze(next_readings(spark, awkward.path), CLOCK)
+    steps = plan_of(upsert(lake.bronze.read(), delivered, "surrogate_key")).split("\n\n")
+    wide, *narrow = (line_with("Output", step) for step in steps if "/bronze/data/" in step)
+    assert "description" in wide
+    assert [output[:10] for output in narrow] == ["Output [1]"]
+
+    stored_keys = re.findall(r"surrogate_key#\d+\b", " ".join([wide, *narrow]))
+    sorting = [step for step in steps[1:] if "SortAggregate" in step]
+    assert not any(key in step for key in stored_keys for step in sorting)
+
+
+@pytest.mark.parametrize("query", [plans.merge_conflicts, plans.gold_restatements])
+def test_previews_work_from_layers_that_were_stored_once(spark, awkward, query):
+    assert "raw_readings" not in plan_of(query(spark, awkward.path))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -27,7 +27,7 @@ def days(spark):
 
 @pytest.fixture
 def table(folder, days) -> Table:
-    stored = Table(folder / "table", Partitioning("day"))
+    stored = Table(folder / "table", Partitioning("day", "month"))
     stored.overwrite(days((JANUARY, 1), (MARCH, 2), (None, 3)))
     return stored
 
@@ -71,6 +71,7 @@ def test_partitions_are_found_for_any_date(folder, days, period):
     table.overwrite(days((date.min, 1), (date(1969, 12, 31), 2), (date.max, 3), (MARCH, 4)))
     wanted = days_of(table.read().where("value < 4"), "day")
     assert sorted(values_of(table.read(wanted), "value")) == [1, 2, 3]
+    assert sorted(values_of(table.read_from(-1), "value")) == [2, 3, 4]
 
 
 @pytest.mark.parametrize("wanted", [set(), {None}, {-1, 0, 5, None}, set(range(-50, 50, 2))])

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from stratolake.sources.partitioning import Partitioning
 from stratolake.sources.schemas import DATED_READINGS, READINGS
 from stratolake.sources.table import Table
+from stratolake.streaming import jobs
 from stratolake.streaming.alerts import QualityAlerts, RecordAlerts
 from stratolake.streaming.inbox import Batch, Inbox
 from stratolake.streaming.layers import DailyGold, HourlySilver, LatestBronze
 from stratolake.streaming.sessions import ReportingSessions
-from tests.support import assert_same_rows, frame, reading, values_of
+from tests.support import assert_same_rows, files_by_day, frame, reading, values_of
 
 at = datetime.fromisoformat
 
@@ -79,6 +81,54 @@ def test_a_late_winner_moves_its_hour_to_another_day_or_strikes_it(table, delive
     assert sink.gold.read().count() == 0
 
 
+def test_a_batch_rewrites_only_the_days_on_which_a_stored_row_loses(spark, folder):
+    latest, daily = jobs.bronze(folder / "latest"), jobs.gold(folder / "daily")
+    tables = (latest.bronze, daily.silver, daily.gold)
+
+    def deliver(name: str, *rows: dict) -> list[dict]:
+        dated = frame(spark, [row | {"run_date": date(2025, 1, 8)} for row in rows], DATED_READINGS)
+        for sink in (latest, daily):
+            sink(Batch(dated, name))
+        return [files_by_day(table) for table in tables]
+
+    before = deliver("a", *(reading(10 + n, "Perth", f"2025-01-0{n} 03:30") for n in (1, 2, 3)))
+    after = deliver(
+        "b",
+        reading(1, "Perth", "2025-01-01 03:30", temperature=25.0),
+        reading(22, "Perth", "2025-01-02 03:30", temperature=15.0),
+        reading(23, "Perth", "2025-01-03 05:00"),
+    )
+    for old, new in zip(before, after):
+        assert new["2025-01-01"] == old["2025-01-01"]
+        assert not new["2025-01-02"] & old["2025-01-02"]
+    for old, new in zip(before[:2], after[:2]):
+        assert new["2025-01-03"] > old["2025-01-03"]
+    days = daily.gold.read().orderBy("reporting_day")
+    assert values_of(days, "avg_temperature", "total_readings") == [(20.0, 1), (15.0, 1), (20.0, 2)]
+
+
+def test_gold_catches_up_after_a_stop_between_the_two_writes(spark, table):
+    batches = [Batch(frame(spark, [reading(n, "Perth", f"2025-01-01 0{n}:00")]), n) for n in (1, 2)]
+    sink = DailyGold(table("silver"), table("gold", "reporting_day"))
+    sink(batches[0])
+    HourlySilver(sink.silver)(batches[1])
+    sink(batches[1])
+    assert values_of(sink.gold.read(), "total_readings") == [2]
+
+
+def test_sessions_that_ended_long_ago_are_not_read(spark, folder):
+    sink = jobs.sessions(folder)
+    rows = [reading(1, "Perth", "2024-06-01"), reading(2, "Perth", "2024-12-31 22:00")]
+    sink(Batch(frame(spark, rows), "a"))
+    # Damaged on purpose: reading this file would fail the batch.
+    (old_file,) = files_by_day(sink.sessions)["2024-06-01"]
+    Path(old_file.removeprefix("file://")).write_text("not Parquet")
+
+    sink(Batch(frame(spark, [reading(3, "Perth", "2025-01-01 02:00")]), "b"))
+    recent = sink.sessions.read_from((date(2024, 7, 1) - date(1970, 1, 1)).days)
+    assert_same_rows(recent, [("Perth", "AU", at("2024-12-31 22:00"), at("2025-01-01 02:00"), 2)])
+
+
 def test_late_good_readings_withdraw_alerts_across_midnight(table, deliver_twice):
     sink = QualityAlerts(table("ledger"), table("alerts", "window_start"))
     winds = [-1.0, -1.0, 2.0, 2.0]
@@ -94,7 +144,7 @@ def test_late_good_readings_withdraw_alerts_across_midnight(table, deliver_twice
 
 
 def test_a_late_reading_joins_a_session_that_began_days_ago(table, deliver_twice):
-    sink = ReportingSessions(table("ledger"), table("sessions", "session_start"))
+    sink = ReportingSessions(table("ledger"), table("sessions", "session_end"))
     times = [f"2025-01-0{day} {hour:02}:00" for day in (1, 2, 3) for hour in range(0, 24, 4)]
     rows = [reading(n, "Perth", time, country=None) for n, time in enumerate(times)]
 
@@ -107,8 +157,8 @@ def test_a_late_reading_joins_a_session_that_began_days_ago(table, deliver_twice
 @pytest.mark.parametrize(("ledger", "sessions"), [("lost", "sessions"), ("ledger", "lost")])
 def test_sessions_survive_the_loss_of_either_of_their_two_writes(spark, table, ledger, sessions):
     batch = Batch(frame(spark, [reading(1, "Perth", "2025-01-01")]), "a")
-    ReportingSessions(table(ledger), table(sessions, "session_start"))(batch)
-    resumed = ReportingSessions(table("ledger"), table("sessions", "session_start"))
+    ReportingSessions(table(ledger), table(sessions, "session_end"))(batch)
+    resumed = ReportingSessions(table("ledger"), table("sessions", "session_end"))
     resumed(batch)
     assert values_of(resumed.sessions.read(), "readings") == [1]
     assert values_of(resumed.ledger.read(), "id") == [1]
@@ -116,7 +166,7 @@ def test_sessions_survive_the_loss_of_either_of_their_two_writes(spark, table, l
 
 def test_sessions_count_each_reading_once_after_the_checkpoint_is_lost(spark, folder, table):
     inbox = Inbox(folder / "inbox", folder / "checkpoint", READINGS)
-    sink = ReportingSessions(table("ledger"), table("sessions", "session_start"))
+    sink = ReportingSessions(table("ledger"), table("sessions", "session_end"))
     for number in range(2):
         rows = frame(spark, [reading(number, "Perth", f"2025-01-01 0{number}:00")])
         rows.write.parquet(str(inbox.folder / str(number)))
