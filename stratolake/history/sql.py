@@ -1,6 +1,6 @@
 """The history queries in DuckDB SQL."""
 
-from stratolake.functions.sql import FLAG, READING_KEY
+from stratolake.functions.sql import FLAG, KEY_OF_READING
 
 _COLUMNS = """city, country, temperature, feels_like, humidity, description, wind_speed,
     wind_direction, pressure, visibility, weather_category, timestamp"""
@@ -23,7 +23,7 @@ _DIFFERING = ", ".join(
 )
 
 LATEST_READINGS = f"""
-    SELECT {READING_KEY} AS surrogate_key, id, {_COLUMNS}, run_date,
+    SELECT {KEY_OF_READING} AS surrogate_key, id, {_COLUMNS}, run_date,
         count(DISTINCT (export, run_date)) OVER pair AS snapshot_count
     FROM {DELIVERIES} WHERE city IS NOT NULL AND timestamp IS NOT NULL
     WINDOW pair AS (PARTITION BY city, timestamp)

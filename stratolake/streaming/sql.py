@@ -4,13 +4,13 @@ from stratolake.functions.sql import (
     BY_PLACE_AND_TIME,
     FLAG,
     PLACED_READINGS,
-    READING_KEY,
+    KEY_OF_READING,
     reporting_day,
 )
 from stratolake.layers.sql import FIRST_SILVER, GOLD_DAILY
 
 STREAM_BRONZE_UPSERT = f"""
-    SELECT {READING_KEY} AS surrogate_key, * EXCLUDE (id, run_date),
+    SELECT {KEY_OF_READING} AS surrogate_key, * EXCLUDE (id, run_date),
         'weather_api_sql' AS source_system, id, run_date
     FROM backlog_readings WHERE city IS NOT NULL AND timestamp IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city, timestamp ORDER BY run_date DESC, id DESC) = 1"""
