@@ -125,8 +125,10 @@ def test_planted_fast_clocks_are_found_in_samples_of_any_density(spark, scale):
     readings = datasets.raw_readings(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}")
     readings = readings.where("timestamp is not null")
     newest, total = readings.select(F.max("id"), F.count("*")).first()
+    # The newest id can be a reading that came days late, so it is first moved to the export's time.
+    sent_at = f"if(id = {newest}, timestamp_ntz'{datasets.RAW_DATE}', timestamp)"
     is_planted = (F.xxhash64("id") % 100 == 0) | (F.col("id") == newest)
-    ahead = F.when(is_planted, F.expr("timestamp + interval 10 hours"))
+    ahead = F.when(is_planted, F.expr(f"{sent_at} + interval 10 hours"))
     altered = readings.withColumn("timestamp", F.coalesce(ahead, "timestamp"))
 
     planted = set(values_of(readings.where(is_planted), "id"))
