@@ -34,7 +34,7 @@ class Lake:
     """The snapshot folders and tables of one installation.
 
     Each of ``FOLDERS`` lies under ``root`` unless ``paths`` names another place for it. New
-    reading tables are partitioned by ``period``, or else as the session's settings say.
+    bronze, silver and gold tables are partitioned by ``period``, or else as the session says.
     """
 
     def __init__(
@@ -61,7 +61,8 @@ class Lake:
         self.bronze = Table(at["bronze"], by_time.for_copies())
         self.silver = Table(at["silver"], by_time)
         self.gold = Table(at["gold"], by_time.for_daily_rows())
-        self.bi = Table(at["bi"], by_time.for_daily_rows())
+        # Every run renews all of its rows, so a folder per day would only make more files.
+        self.bi = Table(at["bi"], Partitioning("reporting_day", "year"))
         self.city_summary = Table(at["city_summary"])
         self.weekly_rollup = Table(at["weekly_rollup"])
 
