@@ -33,16 +33,24 @@ class Crf(NamedTuple):
         every best path. Such tokens cut the chain exactly, and Viterbi runs on the rest.
         """
         scores = self.emissions(features)
-        anchored = scores[:, OUTSIDE] - self._reach() > np.maximum(*scores[:, BEGIN:].T)
-        # An inside tag after a token rules outside out, so the next token must be anchored too.
-        doubtful = ~anchored
-        doubtful[:-1] |= ~anchored[1:]
-        stretches = runs(doubtful, bounds)
+        stretches = runs(self._best_gain(scores) >= 0, bounds)
         return viterbi(scores, self.transitions, stretches.starts, stretches.ends)
 
-    def _reach(self) -> float:
-        """The most that a token's two transitions can lose when it turns outside."""
-        return 2 * np.ptp(self.transitions[self.transitions > FORBIDDEN])
+    def _best_gain(self, scores: np.ndarray) -> np.ndarray:
+        """Per token, the most that any path gains by not tagging it outside.
+
+        If the path goes on with an inside tag, that token would have to begin its span instead.
+        """
+        moves = self.transitions
+        restart = np.roll(scores[:, INSIDE] - scores[:, BEGIN], -1)
+        restart += (moves[INSIDE] - moves[BEGIN]).max() - moves[OUTSIDE, BEGIN]
+
+        def gain(tag: int) -> np.ndarray:
+            entering = (moves[:, tag] - moves[:, OUTSIDE]).max()
+            leaving = (moves[tag] - moves[OUTSIDE])[[OUTSIDE, BEGIN]].max()
+            return scores[:, tag] + entering + np.maximum(leaving, moves[tag, INSIDE] + restart)
+
+        return np.maximum(gain(BEGIN), gain(INSIDE)) - scores[:, OUTSIDE]
 
 
 def viterbi(

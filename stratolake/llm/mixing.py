@@ -4,7 +4,7 @@ Each document draws a number from a hash. A source is taken whole as often as it
 and once more for the documents whose draw is below a threshold. The threshold comes from
 histograms of words by the leading bits of the draw, of which only the bucket that holds the
 boundary is split further. Documents are never sorted or shuffled, reruns agree, and the mix for a
-smaller budget is part of the mix for a larger one.
+smaller budget is part of the mix for a larger one. Only one row per source meets in one task.
 
 A source's size is its number of words; null and empty texts have none. A null source is a source
 of its own. Documents are taken whole, however long, so a source misses its target by at most half
