@@ -128,18 +128,16 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Each ``node`` beside the ``pivot`` of each ``bucket`` that it shares; pivots get no row.
 
-    The pivot is the smallest set, which is closest to what the members have in common.
+    The pivot is the member that meets most others over all its buckets. That is the text from which
+    the rest stray least, so it links with most of them, and it tends to lead all their buckets.
     """
-    precedence = F.expr("shiftleft(n_shingles, 32) + shiftrightunsigned(xxhash64(digest), 32)")
-    banded = nodes.select("node", precedence.alias("precedence"), "band_keys").select(
-        "node", "precedence", F.explode("band_keys").alias("bucket")
-    )
-    buckets = banded.groupBy("bucket").agg(
-        F.min_by("node", "precedence").alias("pivot"), F.count("*").alias("size")
-    )
-    shared = buckets.where("size > 1").drop("size")
-    members = salted_join(banded.drop("precedence"), shared, ["bucket"])
-    return materialize(members.where("node != pivot"), "buckets")
+    banded = nodes.select("node", F.explode("band_keys").alias("bucket"))
+    shared = salted_join(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    meetings = F.sum("count").over(Window.partitionBy("node")).alias("meetings")
+    members = materialize(shared.select("node", "bucket", meetings), "buckets")
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).node.alias("pivot"))
+    led = balanced_join(members.drop("meetings"), pivots, ["bucket"])
+    return materialize(led.where("node != pivot"), "buckets")
 
 
 def _sets(
