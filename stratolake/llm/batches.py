@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLAB_BYTES = 1 << 20
 ROW_OVERHEAD = 256
+SLABS_PER_RELEASE = 4
 
 Built = TypeVar("Built")
 
@@ -91,6 +92,23 @@ def slabs(sizes: pa.Array | np.ndarray, limit: int = SLAB_BYTES) -> Iterator[sli
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
 
 
+def slabs_of_batch(sizes: pa.Array | np.ndarray, limit: int = SLAB_BYTES) -> Iterator[slice]:
+    """``slabs``, after each few of which freed memory goes back to the operating system.
+
+    Allocators hold on to it otherwise, and a worker is reused for one operator after another.
+    """
+    for number, rows in enumerate(slabs(sizes, limit)):
+        if number % SLABS_PER_RELEASE == 0:
+            _release_memory()
+        yield rows
+    _release_memory()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as tasks get it: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
     column = F.col(text) if isinstance(text, str) else text
@@ -103,7 +121,8 @@ def over_texts(
     """A column that ``compute`` derives from slabs of texts. Only the text crosses to Python."""
 
     def by_slab(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slabs(pc.binary_length(texts))])
+        sizes = pc.binary_length(texts)
+        return pa.concat_arrays([compute(texts[rows]) for rows in slabs_of_batch(sizes)])
 
     return F.arrow_udf(by_slab, result_type)(text_or_empty(text))
 

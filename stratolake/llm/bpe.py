@@ -19,7 +19,7 @@ from stratolake.llm.batches import (
     bounds_of,
     bytes_of,
     once_per_worker,
-    slabs,
+    slabs_of_batch,
     text_or_empty,
 )
 from stratolake.llm.bpe_sql import MergeDatabase
@@ -27,6 +27,8 @@ from stratolake.llm.memo import MEMO_SLAB_BYTES, WordMemo
 from stratolake.llm.pieces import split_pieces
 from stratolake.llm.words import is_alphanumeric
 
+MEMO_WORDS = 600_000
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The ranks in a ``.tiktoken`` file. Only the submitting machine needs the file."""
@@ -45,7 +47,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], verify: bool = False) -> Da
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slabs(pc.binary_length(batch["text"]), MEMO_SLAB_BYTES):
+            for rows in slabs_of_batch(pc.binary_length(batch["text"]), MEMO_SLAB_BYTES):
                 texts = bytes_of(batch["text"][rows])
                 ids = get_codec().encode(texts)
                 columns = {"doc_id": batch["doc_id"][rows], "ids": ids.to_lists()}
@@ -70,7 +72,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for rows in slabs(4 * sizes.astype(np.int64), MEMO_SLAB_BYTES):
+            for rows in slabs_of_batch(4 * sizes.astype(np.int64), MEMO_SLAB_BYTES):
                 ids = batch["ids"][rows].flatten().fill_null(-1).to_numpy()
                 decoded = get_codec().decode(Ragged(ids, bounds_of(sizes[rows]))).to_binary()
                 columns = {"doc_id": batch["doc_id"][rows], "decoded": decoded.cast(pa.binary())}
@@ -83,8 +85,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 class _Codec:
     def __init__(self, vocabulary: pa.Table, merges: pa.Table):
         database = MergeDatabase(vocabulary, merges)
-        self.encoded = WordMemo(database.encode_words, np.int32)
-        self.decoded = WordMemo(database.decode_words, np.uint8)
+        self.encoded = WordMemo(database.encode_words, np.int32, MEMO_WORDS)
+        self.decoded = WordMemo(database.decode_words, np.uint8, MEMO_WORDS)
         spelt, ids = bytes_of(vocabulary["bytes"].combine_chunks()), vocabulary["id"].to_numpy()
         self.opens_word = np.ones(ids.max() + 1, bool)
         self.opens_word[ids] = ~is_alphanumeric(spelt.values[spelt.bounds[:-1]])

@@ -12,7 +12,7 @@ from stratolake.llm.batches import Ragged, bounds_of, bytes_of, owners, ranges,
 # A word takes a step per merge and every step reads all its tokens, so the cost of the recursion
 # grows with the square of the length. Longer words get the same merges from a heap.
 MAX_RECURSIVE_BYTES = 256
-STATEMENT_SIZE = 8 << 20
+STATEMENT_SIZE = 4 << 20
 
 # Each token row spans bytes start to stop of its word and knows the id after it. A step finds each
 # word's pair of lowest rank, leftmost on ties, and lets the right token swallow the left one.
@@ -83,11 +83,16 @@ class MergeDatabase:
     def decode_words(self, words: pa.Array) -> Ragged:
         """The bytes of each word, given as a string of 32-bit ids. Unknown ids spell nothing."""
         packed = bytes_of(words)
-        ids, bounds = packed.values.view(np.int32), packed.bounds // 4
+        ids = Ragged(packed.values.view(np.int32), packed.bounds // 4)
+        numbers = np.arange(len(words))
+        parts = [self._spell(ids.take(numbers[rows])) for rows in slabs(ids.sizes, STATEMENT_SIZE)]
+        spelt = bytes_of(pa.concat_arrays(parts))
+        return Ragged(spelt.values, spelt.bounds[ids.bounds])
+
+    def _spell(self, words: Ragged) -> pa.Array:
+        ids, bounds = words
         tokens = pa.table({"word": owners(bounds), "position": np.arange(len(ids)), "id": ids})
-        parts = self._run(SPELL_WORDS, "tokens", tokens)["parts"].combine_chunks()
-        spelt = bytes_of(parts.flatten())
-        return Ragged(spelt.values, spelt.bounds[bounds])
+        return self._run(SPELL_WORDS, "tokens", tokens)["parts"].combine_chunks().flatten()
 
     def _ids_of(self, words: pa.Array) -> np.ndarray:
         """The id of each word that is a token, and -1 for the others."""

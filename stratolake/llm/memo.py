@@ -6,26 +6,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stratolake.llm.batches import Ragged, bytes_of
+from stratolake.llm.batches import Ragged, bounds_of, bytes_of
 
 # Each slab is compared with all remembered words, so these slabs are larger than usual.
-MEMO_SLAB_BYTES = 3 << 20
+MEMO_SLAB_BYTES = 2 << 20
+VALUES_PER_ROW = 20
 
 
 class WordMemo:
     """Remembers the row of values that ``compute`` gives for each word, a string of bytes.
 
-    Once it holds more than ``max_bytes``, the later half is forgotten, because frequent words
-    tend to be met early. Forgetting costs time and never changes a result.
+    It has fixed room for ``max_words`` words of usual length. When that is full, the later half is
+    forgotten, because frequent words tend to be met early. Forgetting never changes a result.
     """
 
-    def __init__(
-        self, compute: Callable[[pa.Array], Ragged], dtype: type, max_bytes: int = 48 << 20
-    ):
+    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type, max_words: int = 2**20):
         self.compute = compute
-        self.max_bytes = max_bytes
-        self.words = pa.array([], pa.large_binary())
-        self.rows = Ragged(np.zeros(0, dtype), np.zeros(1, np.int64))
+        self.count = 0
+        self.words, self.rows = _Shelf(np.uint8, max_words), _Shelf(dtype, max_words)
 
     def translate(self, words: Ragged, text_bounds: np.ndarray) -> Ragged:
         """Per text, the joined rows of its ``words``."""
@@ -35,29 +33,42 @@ class WordMemo:
         return Ragged(rows.values, rows.bounds[text_bounds])
 
     def _rows_of(self, distinct: pa.Array) -> Ragged:
-        wanted_as = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_as >= 0)
-        entries = np.full(len(distinct), -1)
-        entries[wanted_as[hits]] = hits
-        missing = np.flatnonzero(entries < 0)
+        wanted_as = pc.index_in(self.words.first(self.count).to_binary(), value_set=distinct)
+        hits = wanted_as.drop_null().to_numpy()
+        rows = self.rows.first(self.count).take(np.flatnonzero(wanted_as.is_valid()))
+        missing = np.delete(np.arange(len(distinct)), hits)
         if len(missing):
-            entries[missing] = len(self.words) + np.arange(len(missing))
-            self._learn(distinct.take(missing))
-        rows = self.rows.take(entries)
-        self._forget()
-        return rows
-
-    def _learn(self, words: pa.Array) -> None:
-        rows = self.compute(words)
-        self.words = pa.concat_arrays([self.words, words])
-        self.rows = Ragged(
-            np.concatenate([self.rows.values, rows.values]),
-            np.concatenate([self.rows.bounds, self.rows.bounds[-1] + rows.bounds[1:]]),
-        )
-
-    def _forget(self) -> None:
-        while sum(part.nbytes for part in (*bytes_of(self.words), *self.rows)) > self.max_bytes:
-            kept = len(self.words) // 2
-            values, bounds = self.rows
-            self.words = self.words[:kept]
-            self.rows = Ragged(values[: bounds[kept]], bounds[: kept + 1])
+            new_words = distinct.take(missing)
+            new_rows = self.compute(new_words)
+            self._remember(bytes_of(new_words), new_rows)
+            sizes = np.append(rows.sizes, new_rows.sizes)
+            rows = Ragged(np.append(rows.values, new_rows.values), bounds_of(sizes))
+        return rows.take(np.argsort(np.append(hits, missing)))
+
+    def _remember(self, words: Ragged, rows: Ragged) -> None:
+        for at in (self.count, self.count // 2):
+            if self.words.has_room(at, words) and self.rows.has_room(at, rows):
+                self.words.put(at, words)
+                self.rows.put(at, rows)
+                self.count = at + len(words.sizes)
+                return
+
+
+class _Shelf:
+    """Room for rows that is set aside once. Growing an array for every slab would waste memory."""
+
+    def __init__(self, dtype: type, rows: int):
+        self.values = np.empty(VALUES_PER_ROW * rows, dtype)
+        self.bounds = np.zeros(rows + 1, np.int64)
+
+    def first(self, count: int) -> Ragged:
+        return Ragged(self.values[: self.bounds[count]], self.bounds[: count + 1])
+
+    def has_room(self, at: int, rows: Ragged) -> bool:
+        values_fit = self.bounds[at] + len(rows.values) <= len(self.values)
+        return values_fit and at + len(rows.bounds) <= len(self.bounds)
+
+    def put(self, at: int, rows: Ragged) -> None:
+        start = self.bounds[at]
+        self.values[start : start + len(rows.values)] = rows.values
+        self.bounds[at : at + len(rows.bounds)] = start + rows.bounds

@@ -34,7 +34,7 @@ from stratolake.llm.batches import (
     bounds_of,
     bytes_of,
     once_per_worker,
-    slabs,
+    slabs_of_batch,
     text_or_empty,
 )
 from stratolake.llm.bit_packing import LANES, bits_for, pack, packed_size, unpack
@@ -89,7 +89,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         files, path = FileSystem.from_uri(ids_folder)
         with files.open_output_stream(f"{path}/{name}") as stream:
             for batch in chain([first], batches):
-                for rows in slabs(pc.binary_length(batch["text"]), MEMO_SLAB_BYTES):
+                for rows in slabs_of_batch(pc.binary_length(batch["text"]), MEMO_SLAB_BYTES):
                     encoded = get_encoder().encode(batch["text"][rows])
                     ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
                     block = {

@@ -80,10 +80,10 @@ def test_a_memo_computes_a_word_once_and_stays_right_when_it_forgets():
         asked.extend(words.to_pylist())
         return bytes_of(words)
 
-    memo = WordMemo(spell, np.uint8, max_bytes=500)
+    memo = WordMemo(spell, np.uint8, max_words=29)
     for start in range(0, 200, 10):
         words = ["the", *map(str, range(start, start + 20)), "the"]
         spelt = memo.translate(bytes_of(pa.array(words)), np.array([0, len(words)]))
         assert bytes(spelt.values).decode() == "".join(words)
-        assert len(memo.words) < 30
+        assert memo.count < 30
     assert asked.count(b"the") == 1
