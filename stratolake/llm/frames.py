@@ -1,11 +1,23 @@
-"""Adding working columns to tables whose own columns may have any names."""
+"""DataFrame steps that several operators share."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """``stem``, with as many underscores added as it takes to differ from all columns."""
     taken = {name.lower() for name in rows.columns}
     return next(name for length in count() if (name := stem + "_" * length) not in taken)
+
+
+def training_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the lowest hash of ``doc_id``; reruns agree.
+
+    The rows are thinned to about twice as many first. Otherwise every partition would send ``size``
+    rows to one place.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    share = 2 * size / max(rows.count(), 1)
+    return rows.where(draw <= share * 2**63).orderBy(draw, *rows.columns).limit(size)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratolake.llm import crf
 from stratolake.llm.batches import Ragged, bytes_of, over_texts, text_or_empty
+from stratolake.llm.frames import training_sample
 from stratolake.llm.secret_examples import make_examples
 from stratolake.llm.secret_features import FEATURE_COUNT, describe
 from stratolake.llm.words import is_continuation
@@ -55,9 +56,8 @@ def train_tagger(docs: DataFrame, max_examples: int = 3000, seed: int = 0) -> cr
     draw = F.xxhash64(F.lit(seed), "doc_id")
     position = 1 + F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int")
     passage = text_or_empty(F.substr("text", position, F.lit(PASSAGE_CHARS)))
-    drawn = docs.select(draw.alias("draw"), passage.alias("passage"))
-    chosen = drawn.orderBy("draw", "passage").take(max_examples)
-    examples = list(make_examples([row.passage for row in chosen], max_examples, seed))
+    chosen = training_sample(docs.select("doc_id", passage.alias("passage")), max_examples)
+    examples = list(make_examples([row.passage for row in chosen.collect()], max_examples, seed))
 
     texts = bytes_of(pa.array([text for text, _ in examples]))
     tokens, features = describe(texts)

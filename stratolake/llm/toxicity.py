@@ -25,6 +25,7 @@ from stratolake.llm.batches import (
     slabs,
     text_or_empty,
 )
+from stratolake.llm.frames import training_sample
 from stratolake.llm.ftrl import Ftrl, sigmoid
 from stratolake.operators.joins import broadcast_if_small
 from stratolake.operators.sizing import spread
@@ -79,7 +80,7 @@ def train(
     example the model scores everything 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
-    sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
+    sample = training_sample(known, max_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     labelled = texts.join(broadcast_if_small(sample, 16 * max_rows), "doc_id")
     examples, size = materialize_measured(
