@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.llm import bpe, mixing, near_duplicates, quality_rules, secret_scan
+from stratolake.llm.headroom import make_room_for_python
 from stratolake.llm.queries import RECIPE, read_table, vocabulary_file
 from stratolake.session import build_session
 from stratolake.sources.scratch import materialize
@@ -20,6 +21,7 @@ from stratolake.sources.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard quality policy rejects."""
+    make_room_for_python(spark)
     return quality_rules.keep_accepted(docs, quality_rules.STANDARD)
 
 
@@ -30,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced and, if so, its ``n_chars`` renewed."""
+    make_room_for_python(spark)
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return secret_scan.redact(docs, secret_scan.train_tagger(docs), length_column=length_column)
 
@@ -41,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``ids``, and whether these decode to the text again."""
+    make_room_for_python(spark)
     encoded = bpe.encode(docs, bpe.read_ranks(vocabulary_file("tiktoken")), verify=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", "round_trip")
