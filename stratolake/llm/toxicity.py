@@ -1,4 +1,4 @@
-"""A toxicity classifier over hashed word n-grams and skip-grams.
+"""A toxicity classifier over hashed word n-grams, skip-grams and word stems.
 
 Shards of the labelled rows are learnt side by side with FTRL-proximal and their weights averaged.
 The L1 penalty leaves few weights, which are broadcast, so scoring is one pass without a shuffle.
@@ -6,8 +6,10 @@ Only the text is ever an input of a score.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,14 @@ from stratolake.sources.scratch import materialize_measured
 # The word offsets of each kind of feature, with the value that its presence has. Pairs count less
 # than words, so that they get weight only for what the words alone don't explain.
 GRAMS = {(0,): 1.0, (0, 1): 0.5, (0, 2): 0.4, (0, 3): 0.3}
-KIND_BITS = 2
-VALUES = np.array(list(GRAMS.values()))
+# The same for words cut to so many characters, which lets a rude word's other forms be recognised.
+STEMS = {4: 0.8, 5: 0.8, 6: 0.8, 7: 0.8}
+VALUES = np.array([*GRAMS.values(), *STEMS.values()])
+KIND_BITS = (len(VALUES) - 1).bit_length()
+
+# A word's stems come together, so their chance errors would add up. To be learnt at all, a stem
+# must go with or against the label by so many standard errors.
+STEM_EVIDENCE = 3.0
 
 INTERCEPT = -1
 FILTER_BITS = 20
@@ -122,16 +130,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", probability.alias("score"))
 
 
-def _hashed_grams(texts: pa.Array) -> list[Ragged]:
+def _hashed_grams(texts: pa.Array) -> Iterator[Ragged]:
     """Per kind of feature, each text's hashes, with the kind in their lowest bits."""
     lowered = bytes_of(pc.utf8_lower(_plain_punctuation(texts)))
-    hashes = words.hash_runs(lowered, words.is_alphanumeric(lowered.values))
-    features = []
-    for kind, offsets in enumerate(GRAMS):
-        grams = words.hash_grams(hashes, offsets)
-        short = (grams.values * words.GOLDEN >> 32 + KIND_BITS).astype(np.uint32)
-        features.append(Ragged(short << KIND_BITS | kind, grams.bounds))
-    return features
+    spans = words.runs(words.is_alphanumeric(lowered.values), lowered.bounds)
+    whole = Ragged(words.hash_spans(lowered.values, spans.starts, spans.ends), spans.bounds)
+    grams = (words.hash_grams(whole, offsets) for offsets in GRAMS)
+    for kind, hashes in enumerate(chain(grams, words.hash_stems(lowered.values, spans, STEMS))):
+        short = (hashes.values * words.GOLDEN >> 32 + KIND_BITS).astype(np.uint32)
+        yield Ragged(short << KIND_BITS | kind, hashes.bounds)
 
 
 def _plain_punctuation(texts: pa.Array) -> pa.Array:
@@ -147,16 +154,29 @@ def _positions_in(features: np.ndarray, rows: Ragged) -> Ragged:
     return Ragged(positions.astype(np.int32), rows.bounds).keep(found)
 
 
+def _admitted(parts: Sequence[Ragged], labels: np.ndarray, evidence: float) -> np.ndarray:
+    """The features whose examples' mean label is ``evidence`` standard errors from that of all.
+
+    A feature of a single example could only learn that example by heart, so it is never admitted.
+    """
+    seen = np.concatenate([part.values for part in parts])
+    features, feature_of, counts = np.unique(seen, return_inverse=True, return_counts=True)
+    surprises = np.repeat(labels - labels.mean(), np.concatenate([part.sizes for part in parts]))
+    excess = np.bincount(feature_of, surprises, len(features))
+    return features[(counts > 1) & (excess**2 >= evidence**2 * counts * labels.var())]
+
+
 def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    texts = shard["text"].combine_chunks()
+    texts, labels = shard["text"].combine_chunks(), shard["toxic"].to_numpy()
     by_slab = [
         [words.distinct_by_row(grams) for grams in _hashed_grams(texts[rows])]
         for rows in slabs(pc.binary_length(texts))
     ]
-    # A feature of a single example could only learn that example by heart.
-    seen = np.concatenate([kind.values for kinds in by_slab for kind in kinds])
-    seen.sort()
-    features = np.unique(seen[1:][seen[1:] == seen[:-1]])
+    admitted = [
+        _admitted(parts, labels, STEM_EVIDENCE if kind >= len(GRAMS) else 0)
+        for kind, parts in enumerate(zip(*by_slab))
+    ]
+    features = np.sort(np.concatenate(admitted))
     values = VALUES[features & (1 << KIND_BITS) - 1].astype(np.float32)
 
     examples = []
@@ -164,7 +184,7 @@ def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
         for parts in zip(*(_positions_in(features, kind).rows() for kind in kinds)):
             coordinates = np.concatenate(parts)
             examples.append((coordinates, values[coordinates]))
-    weights, intercept = learner.fit(examples, shard["toxic"].to_numpy(), len(features))
+    weights, intercept = learner.fit(examples, labels, len(features))
     used = np.flatnonzero(weights)
     return pa.table(
         {

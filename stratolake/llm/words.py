@@ -4,6 +4,7 @@ A word is a run of characters other than the space and U+0009 to U+000D. Hashes
 are the same in every task.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -96,6 +97,16 @@ def hash_runs(texts: Ragged, inside: np.ndarray) -> Ragged:
     return Ragged(hash_spans(texts.values, spans.starts, spans.ends), spans.bounds)
 
 
+def hash_stems(data: np.ndarray, words: Spans, lengths: Iterable[int]) -> Iterator[Ragged]:
+    """Per length and text, a hash of that many first characters of each word that has as many."""
+    characters = np.append(np.flatnonzero(~is_continuation(data)), len(data))
+    first, stop = np.searchsorted(characters, words.starts), np.searchsorted(characters, words.ends)
+    for length in lengths:
+        long = np.flatnonzero(stop - first >= length)
+        hashes = hash_spans(data, words.starts[long], characters[first[long] + length])
+        yield Ragged(hashes, np.searchsorted(long, words.bounds))
+
+
 def hash_grams(words: Ragged, offsets: tuple[int, ...]) -> Ragged:
     """Per text, a hash of the words at these ``offsets`` from each position where all exist.
 

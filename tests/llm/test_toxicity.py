@@ -42,6 +42,17 @@ def test_words_and_word_pairs_are_learnt_across_shards(spark):
     assert again.weights.tolist() == model.weights.tolist()
 
 
+@pytest.mark.parametrize("stem", ["snarg", "снарг"])
+def test_unseen_forms_of_a_rude_word_are_caught(spark, stem):
+    def text(number: int) -> str:
+        return f"{prose(number, 20)} {stem if number % 5 == 0 else stem[:3]}{number}"
+
+    labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(300)], LABELS)
+    model = toxicity.train(documents(spark, [(n, text(n)) for n in range(300)]), labels)
+    scores = model.probabilities(pa.array([text(number) for number in range(300, 400)]))
+    assert np.flatnonzero(scores >= 0.3).tolist() == list(range(0, 100, 5))
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     rows = [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (None, 1), (6, 0), (9, 0), (99, 1)]
     model = toxicity.train(odd_docs, with_clashing_columns(frame(spark, rows, LABELS)))
