@@ -5,7 +5,9 @@ value here is drawn at random and opens nothing.
 """
 
 import string
+import textwrap
 import uuid
+from base64 import b64encode
 from collections.abc import Iterator, Sequence
 from random import Random
 
@@ -14,6 +16,9 @@ from stratolake.llm.secret_features import CUES, SECRET_CUES
 ALPHANUMERIC = string.ascii_letters + string.digits
 HEX = string.digits + "abcdef"
 
+# How often each kind of text is inserted, in percent.
+SHARES = {"key": 24, "password": 14, "block": 6, "harmless": 30, "code": 26}
+
 # How a value is set down; ``{name}`` is a variable's name and ``{}`` the value.
 ASSIGNMENTS = (
     "{name}={}",
@@ -22,10 +27,16 @@ ASSIGNMENTS = (
     "{name}='{}'",
     "{name}: {}",
     '"{name}": "{}",',
+    "<{name}>{}</{name}>",
+    'connect(host, {name}="{}")',
 )
 SECRET_PHRASES = ("the {name} is {}", "set the {name} to {}", "--{name} {}", "?{name}={}&page=2")
 KEY_PHRASES = ("{}", '"{}"', "Authorization: Bearer {}", "Authorization: Basic {}")
-PASSWORD_PHRASES = ("postgres://admin:{}@db.example.org/main", "https://bot:{}@example.org")
+PASSWORD_PHRASES = (
+    "postgres://admin:{}@db.example.org/main",
+    "https://bot:{}@example.org",
+    "login bot {name} {}",
+)
 HARMLESS_PHRASES = (
     "the {name} is required",
     "a {name} to the door",
@@ -34,6 +45,31 @@ HARMLESS_PHRASES = (
     "the {name} was lost",
     "a basic idea of the bearer bond",
 )
+# Lines of source code; each ``{}`` is an identifier.
+STATEMENTS = (
+    "{name} = {}[{number}]",
+    "{name} = {}[-{number}].{}",
+    "{name} = {}[{number}:]",
+    "{name} = {}({}, {number})",
+    "{name} = {}*{number} + {}/{}",
+    "{name} = {}.{}({}={})",
+    "class {}({}):",
+    "def {}({}, {}={number}) -> {}[{}]:",
+    "if {} is {}({}):",
+    "if {} in ('{}', '{}'):",
+    "raise {}('{} %s' % {})",
+    "from {}.{} import {}, {}",
+    "from {} import (\n    {},\n    {},\n    {},\n    {},\n    {},\n)",
+    "{name} = [\n    '{}',\n    '{}',\n    '{}',\n    '{}',\n]",
+    "{}:\n    {}\n    {}\n    {}/{}/{}",
+    r"b'\x{code:.2}\x00\x0{number:.1}\x{code:.2}\xff\x1{code:.1}'",
+    "{}<{}> {} = new {}();",
+    "see ``{}`` or :{}:`{}.{}`",
+    r"0x{code}: '\u{code}\u{code}',",
+    r"r'(?P<{}>\d\d)[A-Za-z0-9_]+\s*'",
+    r"C:\{}\{}\{}",
+)
+KEY_BLOCKS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY")
 PLACEHOLDERS = ("None", "null", "true", "os.environ[name]", "process.env.NAME", "your_value_here")
 FILLER = "the report of this week shows how our team will build and test a small service for users"
 
@@ -59,9 +95,13 @@ def make_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[Ex
 
 def _insertion(random: Random, around: list[str]) -> tuple[str, str, str]:
     """What precedes a secret, the secret and what follows it; or harmless text and no secret."""
-    kind = random.choice(("key", "key", "password", "harmless", "harmless", "harmless"))
+    (kind,) = random.choices(list(SHARES), list(SHARES.values()))
     if kind == "harmless":
         return _harmless(random, around), "", ""
+    if kind == "code":
+        return _statement(random), "", ""
+    if kind == "block":
+        return _key_block(random)
     phrases = KEY_PHRASES if kind == "key" else PASSWORD_PHRASES
     form = random.choice(random.choice((ASSIGNMENTS, SECRET_PHRASES + phrases, phrases)))
     before, after = form.replace("{name}", _name(random, kind)).split("{}")
@@ -88,6 +128,7 @@ def _key(random: Random) -> str:
             f"{prefix}-{body}",
             f"{prefix}_{random.choice(('live', 'test'))}_{body}",
             f"{prefix}-{digits}-{body}",
+            f"{prefix.upper()}.{body}.{_draw(random, ALPHANUMERIC, 20, 48)}",
             "eyJ" + ".".join(_draw(random, ALPHANUMERIC, 20, 60) for _ in range(3)),
             body[:4] + _draw(random, base64_alphabet, 30, 56) + body[-4:],
             _draw(random, random.choice((HEX, HEX.upper())), 32, 64),
@@ -96,6 +137,12 @@ def _key(random: Random) -> str:
     )
 
 
+def _key_block(random: Random) -> tuple[str, str, str]:
+    label, body = random.choice(KEY_BLOCKS), b64encode(random.randbytes(random.randint(90, 220)))
+    lines = textwrap.fill(body.decode().rstrip("="), random.choice((64, 70, 76)))
+    return f"-----BEGIN {label}-----\n", lines, "=" * body.count(b"=") + f"\n-----END {label}-----"
+
+
 def _password(random: Random) -> str:
     word, digits = _draw(random, string.ascii_lowercase, 5, 10), _draw(random, string.digits, 1, 4)
     return random.choice(
@@ -104,10 +151,28 @@ def _password(random: Random) -> str:
             word.title() + digits,
             word.title() + random.choice("!#$_-") + digits,
             _draw(random, ALPHANUMERIC, 8, 20),
+            random.choice("!#$%&*@").join(_draw(random, ALPHANUMERIC, 3, 7) for _ in range(3)),
         )
     )
 
 
+def _statement(random: Random) -> str:
+    def identifier() -> str:
+        some = random.choices(FILLER.split(), k=random.randint(1, 4))
+        camel, initials = "".join(map(str.title, some)), _draw(random, string.ascii_uppercase, 2, 4)
+        plain = random.choice((some[0], some[0], "".join(some), "_".join(some), camel, camel))
+        numbered = plain + _draw(random, string.digits, 1, 3)
+        return random.choice((*[plain] * 6, camel + initials, initials + camel, numbered))
+
+    form = random.choice(STATEMENTS)
+    return form.format(
+        *(identifier() for _ in range(form.count("{}"))),
+        name=identifier() if random.random() < 0.85 else _name(random, random.choice(SECRET_CUES)),
+        number=_draw(random, string.digits, 1, 2),
+        code=_draw(random, HEX, 4, 4),
+    )
+
+
 def _harmless(random: Random, around: list[str]) -> str:
     plain = [word for word in around if word.isalpha()] or FILLER.split()
     some = random.choices(random.choice((plain, FILLER.split())), k=random.randint(2, 6))

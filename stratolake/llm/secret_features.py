@@ -46,6 +46,8 @@ TOKEN_BITS = 6
 
 # A gap is of the first kind all of whose classes it has. The last kind is the edge of a text.
 GAP_KINDS = (
+    ("newline", "other"),
+    ("newline", "space"),
     ("newline",),
     ("equals", "quote"),
     ("colon", "quote"),
