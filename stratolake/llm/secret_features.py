@@ -89,6 +89,8 @@ TEMPLATES = (
     (("gap", 0), ("switches", 1)),
     (("cue", 0), ("gap", 0)),
     (("cue", -1), ("gap", -1)),
+    (("cue", -1), ("switches", 0)),
+    (("cue", -1), ("length", 0)),
     (("cue", -2), ("cue", -1), ("switches", 0)),
     (("file", 0), ("switches", 0)),
 )
