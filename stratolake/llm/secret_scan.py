@@ -70,15 +70,16 @@ def train_tagger(docs: DataFrame, max_examples: int = 3000, seed: int = 0) -> cr
     return crf.fit(features, Ragged(tags, tokens.bounds), FEATURE_COUNT)
 
 
-def scan(docs: DataFrame, tagger: crf.Crf) -> DataFrame:
+def scan(docs: DataFrame, tagger: crf.Crf, whole_matches: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     They are ordered by start, then as in ``KINDS``. Every pattern's spans are listed, even where
-    they coincide; the tagger's are listed unless one of those covers them.
+    they coincide; the tagger's are listed unless one of those covers them. The span of an
+    assignment is its value; with ``whole_matches`` it begins at the name, such as ``password``.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:
-        found = _find(texts, tagger)
+        found = _find(texts, tagger, whole_matches)
         return pa.array([found[row] for row in range(len(texts))], SPANS)
 
     spans = over_texts(spans_of, "array<struct<kind: string, start: long, end: long>>")
@@ -111,10 +112,10 @@ def redact(
     return docs.withColumns(changes)
 
 
-def _find(texts: pa.Array, tagger: crf.Crf) -> dict[int, list[Span]]:
+def _find(texts: pa.Array, tagger: crf.Crf, whole_matches: bool = False) -> dict[int, list[Span]]:
     """The spans of those texts that have any, by their position in ``texts``."""
     found = defaultdict(list)
-    for row, span in (*_matched(texts), *_tagged(bytes_of(texts), tagger)):
+    for row, span in (*_matched(texts, whole_matches), *_tagged(bytes_of(texts), tagger)):
         found[row].append(span)
     for spans in found.values():
         spans[:] = _uncovered(sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))))
@@ -129,13 +130,13 @@ def _uncovered(spans: list[Span]) -> Iterator[Span]:
             yield span
 
 
-def _matched(texts: pa.Array) -> Iterator[tuple[int, Span]]:
+def _matched(texts: pa.Array, whole_matches: bool) -> Iterator[tuple[int, Span]]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 start, end = match.span(match.lastindex)
                 if end - start >= shortest:
-                    yield row, Span(kind, start, end)
+                    yield row, Span(kind, match.start() if whole_matches else start, end)
 
 
 def _tagged(texts: Ragged, tagger: crf.Crf) -> Iterator[tuple[int, Span]]:

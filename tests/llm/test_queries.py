@@ -13,7 +13,7 @@ from stratolake.llm import bpe, queries, sql
 from stratolake.llm.chat_layouts import canonical_turns
 from stratolake.llm.chat_template import format_conversations
 from stratolake.llm.pieces import SPLIT_PATTERN
-from tests.llm.corpus import assert_keeps_columns
+from tests.llm.corpus import assert_keeps_columns, documents
 from tests.support import DataFolder, assert_same_rows, plan_of, rows_of, values_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -49,7 +49,7 @@ def test_secret_digests_equal_plain_matching_and_clean_texts_get_no_span(spark,
     expected = []
     for doc_id, text in texts.items():
         spans = [
-            (kind, *match.span(match.lastindex or 0))
+            (kind, *match.span())
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex or 0]) >= shortest
@@ -60,6 +60,14 @@ def test_secret_digests_equal_plain_matching_and_clean_texts_get_no_span(spark,
     assert_same_rows(queries.secret_spans(spark, sample.path), expected)
 
 
+def test_the_listed_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # The secrets are made up for the test.
+    text = f"\U0001f600 passwd=abcde Token = '{'0123456789ab' * 2}'"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert values_of(found, "n_assign", "base_sha256") == [(1, digest("assign:15:48,hex:24:48"))]
+
+
 def test_held_out_toxic_documents_score_above_the_others(spark, sample):
     scores = queries.toxicity_scores(spark, sample.path).where("held_out")
     known = scores.join(queries.read_table(spark, sample.path, "labels"), "doc_id").toPandas()
