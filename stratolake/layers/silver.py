@@ -25,9 +25,14 @@ def hourly_winners(readings: DataFrame) -> DataFrame:
     A null city or timestamp counts as a value. Equal timestamps are settled by the other columns,
     smallest first and nulls last, so the choice never depends on the order of the input.
     """
-    ties = [F.asc_nulls_last(name) for name in _TIE_BREAKERS if name in readings.columns]
     city_hour = [hour_number(F.col("timestamp")), "city"]
-    return first_per_group(readings, city_hour, ["timestamp", *ties])
+    return first_per_group(readings, city_hour, hourly_order(readings))
+
+
+def hourly_order(readings: DataFrame) -> list[str | Column]:
+    """The sort order that puts the winner of an hour first."""
+    ties = [F.asc_nulls_last(name) for name in _TIE_BREAKERS if name in readings.columns]
+    return ["timestamp", *ties]
 
 
 def hourly_precedence(readings: DataFrame) -> Column:
@@ -51,8 +56,12 @@ def to_silver(
     bronze: DataFrame, clock: datetime, rules: Sequence[RangeRule] = DEFAULT_RULES
 ) -> DataFrame:
     """Silver rows: the hourly winners of bronze with their quality."""
-    added = {"processed_at": utc_literal(clock), **quality_columns(rules)}
-    return hourly_winners(bronze).withColumns(added)
+    return with_silver_columns(hourly_winners(bronze), clock, rules)
+
+
+def with_silver_columns(rows: DataFrame, clock: datetime, rules: Sequence[RangeRule]) -> DataFrame:
+    """Bronze rows with ``processed_at`` and their quality."""
+    return rows.withColumns({"processed_at": utc_literal(clock), **quality_columns(rules)})
 
 
 def only_valid(silver: DataFrame) -> DataFrame:

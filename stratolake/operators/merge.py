@@ -9,6 +9,8 @@ Both upserts give the rows of a table after a source is merged into it on a key:
   source rows come back with ``SET_ASIDE`` true.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,19 +48,28 @@ def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return updated.union(others.select(*stored.columns, F.isnotnull("_offers")))
 
 
-def upsert_in_one_pass(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def upsert_in_one_pass(
+    stored: DataFrame,
+    source: DataFrame,
+    key: str,
+    gather: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Merge by a window, which reads and shuffles each side only once.
 
     The rows of a key meet in one task, so this is for tables whose grain leaves each key only a
     few of them. Rows without a key may be many; they are spread out by their content.
+
+    ``gather`` makes that shuffle in the caller's own way. It partitions the rows by columns that it
+    adds, which must depend on the key alone.
     """
+    both = _both_sides(stored, source)
+    gathered = gather(both) if gather else both
     spread = F.when(F.isnull(key), F.xxhash64(*stored.columns))
-    same_key = Window.partitionBy(key, spread)
+    same_key = Window.partitionBy(*gathered.drop(*both.columns).columns, key, spread)
     counts = {name: count.over(same_key) for name, count in _rows_per_side(key).items()}
     copies = "case when source_rows != 1 then 1 when _is_stored then 0 else stored_rows end"
     return (
-        _both_sides(stored, source)
-        .withColumns(counts)
+        gathered.withColumns(counts)
         .withColumn("_copies", F.expr(f"if(stored_rows = 0, 1, {copies})").cast("int"))
         .withColumn("_copy", F.expr("explode(array_repeat(0, _copies))"))
         .select(

@@ -4,8 +4,10 @@ Spark applies a ``row_number`` limit before the shuffle as well as after it, so
 holds most of the input sends only a few rows per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -28,6 +30,23 @@ def first_per_group(rows: DataFrame, group: Columns, order: Columns) -> DataFram
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
+def first_of_each_run(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The first of each task's consecutive rows that agree in ``group``; nothing is shuffled."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            keys = batch.select(list(group))
+            opens = np.zeros(len(batch), bool)
+            opens[0] = last is None or not keys[:1].equals(last)
+            for column in keys.columns:
+                opens[1:] |= np.diff(column.dictionary_encode("encode").indices.to_numpy()) != 0
+            last = keys[-1:]
+            yield batch.filter(opens)
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def top_with_group_size(
     rows: DataFrame, group: Sequence[str], order: Columns, count: int, rank: str, size: str
 ) -> DataFrame:

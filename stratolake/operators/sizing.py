@@ -1,6 +1,9 @@
 """How much work goes into one task."""
 
-from collections.abc import Sequence
+import math
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,15 @@ DEFAULT_GROUP_ROWS = 500_000
 
 _SAMPLES_AT_THE_LIMIT = 1000
 
+# Compressed rows take ten times these bytes or more once a task sorts them.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_SETTINGS_LOCK = threading.RLock()
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that an operator may hand to a single task."""
@@ -21,16 +33,54 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups with more rows than ``max_group_rows``.
+def rows_per_task(spark: SparkSession) -> int:
+    """The rows to plan for one task. Hashing deals groups unevenly, so this leaves room."""
+    return math.ceil(max_group_rows(spark) / 2)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks should share this many rows; every core gets one at least."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
 
-    Sizes are estimated from a sample, to within about a tenth, which takes a scan but hardly any
-    shuffle. They decide only how work is laid out, never what it gives.
+
+def group_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups with their approximate size in ``_rows``; small ones may be missing.
+
+    Sizes are estimated from a sample, to within about a tenth at ``max_group_rows``, which takes a
+    scan but hardly any shuffle. They decide only how work is laid out, never what it gives.
     """
+    share = min(1.0, _SAMPLES_AT_THE_LIMIT / max_group_rows(rows.sparkSession))
+    return rows.sample(share, seed=0).groupBy(*group).agg((F.count("*") / share).alias("_rows"))
+
+
+def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups with more rows than ``max_group_rows``, going by ``group_sizes``."""
     limit = max_group_rows(rows.sparkSession)
-    share = min(1.0, _SAMPLES_AT_THE_LIMIT / limit)
-    sizes = rows.sample(share, seed=0).groupBy(*group).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > share * limit).drop("_rows")
+    return group_sizes(rows, group).where(F.col("_rows") > limit).drop("_rows")
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks get little enough to sort in memory; the settings return after it.
+
+    All scans of the same files also split them alike, even if executors come and go. To keep it so,
+    threads take turns at such blocks.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in (*_SMALL_TASK_BYTES, _FEWEST_SPLITS)}
+        try:
+            for name, most in _SMALL_TASK_BYTES.items():
+                spark.conf.set(name, min(most, as_bytes(before[name] or str(most))))
+            cores = spark.sparkContext.defaultParallelism
+            spark.conf.set(_FEWEST_SPLITS, before[_FEWEST_SPLITS] or cores)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,16 +15,18 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.layers import reports
 from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import to_bronze
+from stratolake.layers.bundles import Bundles, bundled
 from stratolake.layers.conform import conform, to_quarantine
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import to_silver, winning_times
+from stratolake.layers.silver import to_silver
 from stratolake.layers.staging import rows_per_file, to_staging
-from stratolake.operators.merge import refuse_conflicts, replace_scope, upsert, upsert_in_one_pass
+from stratolake.layers.stored_silver import merge_winners, silver_from_files
+from stratolake.operators.merge import refuse_conflicts, upsert, upsert_in_one_pass
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
 from stratolake.sources.days import Delivery, days_of
-from stratolake.sources.table import Combine, Tags, WriteCounts
+from stratolake.sources.table import Combine, Tags, WriteCounts, in_place
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +68,11 @@ def run_bronze(lake: Lake, run: Run, readings: DataFrame | None = None) -> Stage
             lineage = lake.lineage("refused") if is_staged else lake.present_lineage("refused")
             details["rows_refused"] = lake.refused.append(rows.where(expired), lineage).rows_written
         rows = rows.where(~expired)
-    days = days_of(rows, "timestamp") if lake.bronze.exists() else None
-    counts = lake.bronze.update(rows, _merging_by(upsert, run.strict), days, tags)
+    if lake.bronze.exists():
+        merge = _merging_by(_upsert_readings, run.strict)
+        counts = lake.bronze.update(rows, merge, days_of(rows, "timestamp"), tags)
+    else:
+        counts = lake.bronze.append(bundled(rows), tags)
     return report("bronze", run, counts, **details)
 
 
@@ -75,10 +80,13 @@ def run_silver(lake: Lake, run: Run, bronze: DataFrame | None = None) -> StageRe
     """Bring the hourly winners of bronze into silver."""
     if bronze is None and run.incremental and lake.lacks_only_the_snapshot("silver"):
         return _refresh(lake, run, "silver", refresh_silver_hours)
+    is_stored = bronze is None
     bronze, tags = _input(lake, "silver", bronze)
-    # Each winner has a key of its own, so it simply takes the place of the row with that key.
-    merge = partial(replace_scope, scope=winning_times(bronze))
-    return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), merge, tags)
+    merge = partial(merge_winners, bronze=bronze)
+    if not is_stored:
+        return _store(lake, run, "silver", to_silver(bronze, run.clock, run.rules), merge, tags)
+    with silver_from_files(bronze, run.clock, run.rules) as winners:
+        return _store(lake, run, "silver", winners, merge, tags)
 
 
 def run_gold(lake: Lake, run: Run, silver: DataFrame | None = None) -> StageReport:
@@ -175,6 +183,13 @@ def _refresh(lake: Lake, run: Run, name: str, refresh: Callable[..., WriteCounts
     return report(name, run, counts)
 
 
+def _upsert_readings(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Merge many readings within the bundles that they are stored in; few, or floods, by a join."""
+    if bundles := Bundles.plan(stored, source):
+        return in_place(upsert_in_one_pass(stored, source, key, bundles.gather))
+    return upsert(stored, source, key)
+
+
 def _merging_by(merge: Callable[[DataFrame, DataFrame, str], DataFrame], strict: bool) -> Combine:
     def combine(stored: DataFrame, source: DataFrame) -> DataFrame:
         if strict:

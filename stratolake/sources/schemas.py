@@ -79,6 +79,8 @@ PLACE_DAY = (*PLACE, "reporting_day")
 
 # Rows for which this optional boolean column is true are stored beside a table, not in it.
 SET_ASIDE = "is_set_aside"
+# Rows for which this optional boolean column is true are written by the task that holds them.
+IN_PLACE = "is_in_place"
 
 
 class SchemaMismatchError(ValueError):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratolake.sources.files import compact_writer
 from stratolake.sources.locations import Location
 
 DELIVERY = ("export", "run_date")
@@ -49,13 +50,13 @@ class Snapshots:
     def publish(self, rows: DataFrame, run_date: date) -> None:
         """Land ``rows`` as the snapshot of a date that has none yet."""
         draft = self._draft()
-        rows.write.parquet(str(draft))
+        compact_writer(rows).parquet(str(draft))
         draft.rename_to(self.root / run_date.isoformat())
 
     def publish_by_date(self, rows: DataFrame) -> None:
         """Land one snapshot per value of the column ``run_date``, in a single pass."""
         draft = self._draft()
-        rows.write.partitionBy("run_date").parquet(str(draft))
+        compact_writer(rows).partitionBy("run_date").parquet(str(draft))
         for name in draft.names():
             (draft / name).rename_to(self.root / name.partition("=")[2])
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratolake.sources.days import Days, is_on_days
+from stratolake.sources.files import compact_writer
 from stratolake.sources.locations import Location
 from stratolake.sources.partitioning import Partitioning
-from stratolake.sources.schemas import SET_ASIDE, require_same_columns
+from stratolake.sources.schemas import IN_PLACE, SET_ASIDE, require_same_columns
 
 # A write also gathers the partitions that have become spread over this many folders.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -180,7 +181,7 @@ class Table:
         self, base: Version, rows: DataFrame, replaced: set[str], tags: Tags | None
     ) -> WriteCounts:
         """Write ``rows``, then publish them with the partitions of ``base`` that stay."""
-        schema = rows.drop(SET_ASIDE).schema
+        schema = rows.drop(SET_ASIDE, IN_PLACE).schema
         if base.schema is not None:
             require_same_columns(StructType.fromJson(base.schema), schema)
         partitioning = self.partitioning
@@ -215,14 +216,19 @@ class Table:
         self._latest = version
 
 
+def in_place(rows: DataFrame) -> DataFrame:
+    """Mark rows that already lie together by day, so that storing them takes no shuffle."""
+    return rows.withColumn(IN_PLACE, F.lit(True))
+
+
 def _write_files(
     rows: DataFrame, folder: Location, partitioning: Partitioning | None
 ) -> WriteCounts:
     """Write one subfolder per partition, and one for the rows set aside, in a single pass."""
     written = Observation()
     if partitioning is None and SET_ASIDE not in rows.columns:
-        counted = rows.observe(written, F.count("*").alias("rows_written"))
-        counted.write.parquet(f"{folder}/{_PARTITION}={_WHOLE_TABLE}")
+        counted = rows.drop(IN_PLACE).observe(written, F.count("*").alias("rows_written"))
+        compact_writer(counted).parquet(f"{folder}/{_PARTITION}={_WHOLE_TABLE}")
     else:
         is_aside = F.col(_PARTITION) == _ASIDE
         counted = _by_partition(rows, partitioning).observe(
@@ -230,7 +236,7 @@ def _write_files(
             F.count_if(~is_aside).alias("rows_written"),
             F.count_if(is_aside).alias("rows_set_aside"),
         )
-        counted.write.partitionBy(_PARTITION).parquet(str(folder))
+        compact_writer(counted).partitionBy(_PARTITION).parquet(str(folder))
     return WriteCounts(**written.get)
 
 
@@ -241,7 +247,14 @@ def _by_partition(rows: DataFrame, partitioning: Partitioning | None) -> DataFra
         label = F.when(F.col(SET_ASIDE), _ASIDE).otherwise(label)
     labelled = rows.withColumn(_PARTITION, label).drop(SET_ASIDE)
     if partitioning is None:
-        return labelled
+        return labelled.drop(IN_PLACE)
+    if IN_PLACE not in rows.columns:
+        return _dealt(labelled, partitioning)
+    stays = F.col(IN_PLACE).eqNullSafe(True)
+    return labelled.where(stays).union(_dealt(labelled.where(~stays), partitioning)).drop(IN_PLACE)
+
+
+def _dealt(labelled: DataFrame, partitioning: Partitioning) -> DataFrame:
     # Adaptive execution splits large partitions and joins small ones, which evens out the files.
     dealt = labelled.withColumn("_writer", F.spark_partition_id() % partitioning.writers)
     return dealt.hint("rebalance", _PARTITION, "_writer").drop("_writer")

@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.plans.lake import Lake
 from stratolake.session import build_session
 from stratolake.sources.locations import Location
 from tests.awkward_data import write_awkward_tables
-from tests.support import DataFolder
+from tests.support import DataFolder, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,14 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def bundling(spark, awkward):
+    """The smallest group limit that no city day of the awkward tables exceeds, and tiny batches."""
+    both = "(FROM raw_readings UNION ALL FROM next_readings)"
+    sizes = awkward.rows(f"SELECT count(*) AS size FROM {both} GROUP BY city, timestamp::DATE")
+    limit = max(row["size"] for row in sizes)
+    changes = {GROUP_ROWS_SETTING: limit, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, changes):
+        yield limit
