@@ -7,8 +7,9 @@ from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.timestamps import day_number
 from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import bronze_key
+from stratolake.layers.bundles import bundled
 from stratolake.layers.gold import to_gold
-from stratolake.layers.silver import to_silver
+from stratolake.layers.stored_silver import silver_from_files
 from stratolake.operators.joins import salted_join
 from stratolake.plans.daily import run_reports
 from stratolake.plans.lake import Lake
@@ -30,7 +31,8 @@ def repair_lake(lake: Lake, run: Run, respell: bool = True) -> list[StageReport]
         return report(name, run, lake.table(name).overwrite(rows, lake.lineage(name)))
 
     done = [respell_bronze(lake, run)] if respell else []
-    done.append(replace("silver", to_silver(lake.bronze.read(), run.clock, run.rules)))
+    with silver_from_files(lake.bronze.read(), run.clock, run.rules) as winners:
+        done.append(replace("silver", winners))
     figures = to_gold(lake.silver.read(), run.clock, run.calendar)
     done.append(replace("gold", with_closed_days(lake, figures.where(lake.open_days().is_open()))))
     done.append(replace("bi", to_bi(lake.gold.read(), run.clock)))
@@ -51,7 +53,7 @@ def respell_bronze(lake: Lake, run: Run) -> StageReport:
 
 
 def _respelt(bronze: DataFrame, variants: DataFrame) -> DataFrame:
-    return (
+    return bundled(
         salted_join(bronze, variants, ["city"], "left")
         .withColumn("city", F.coalesce("usual_city", "city"))
         .withColumn(SURROGATE_KEY, bronze_key())
