@@ -2,14 +2,18 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from stratolake.layers.silver import to_silver
 from stratolake.layers.stored_silver import silver_from_files
 from stratolake.operators.sizing import GROUP_ROWS_SETTING
+from stratolake.plans import audit
+from stratolake.plans.lake import Lake
 from stratolake.plans.repair import repair_lake
 from stratolake.plans.run import Run
-from stratolake.plans.stages import run_bronze
+from stratolake.plans.stages import STAGES, run_bronze
 from stratolake.sources.datasets import raw_readings
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, frame, plan_of, reading, settings, values_of
 
 RUN = Run(date(2025, 1, 6)).pinned()
 
@@ -21,3 +25,21 @@ def test_a_repair_leaves_bronze_in_bundles(spark, awkward, lake, bundling):
     assert_same_rows(lake.silver.read(), to_silver(lake.bronze.read(), RUN.clock))
     with silver_from_files(lake.bronze.read(), RUN.clock, RUN.rules) as silver:
         assert "Exchange" not in plan_of(silver)
+
+
+def load_two_readings(lake: Lake, *later_stages: str) -> None:
+    rows = [reading(1, "Perth", "2025-01-02 03:30"), reading(2, "Perth", "2025-01-02 23:30")]
+    run_bronze(lake, RUN, frame(lake.spark, rows))
+    for name in later_stages:
+        STAGES[name](lake, RUN)
+
+
+def test_the_grain_audit_shuffles_only_keys_that_it_cannot_derive(lake):
+    def scans_of_keys() -> int:
+        return plan_of(audit.audit_grain(lake)).count("ReadSchema: struct<surrogate_key")
+
+    load_two_readings(lake, "silver", "gold", "bi")
+    assert scans_of_keys() == 2
+    lake.bronze.overwrite(lake.bronze.read().withColumn("surrogate_key", F.lit("same")))
+    assert scans_of_keys() == 3
+    assert values_of(audit.audit_grain(lake).where("layer = 'bronze'"), "repeated_keys") == [1]
