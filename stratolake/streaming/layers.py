@@ -2,6 +2,7 @@
 
 A batch is first reduced to its best row per key, and these are compared with the stored rows of
 their days. Rows with a new key are appended, and a day is rewritten only if one of its rows loses.
+A large batch meets the stored silver rows in one shuffle, which also lays out the new files.
 """
 
 from collections.abc import Sequence
@@ -15,17 +16,19 @@ from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.rules import DEFAULT_RULES, RangeRule
 from stratolake.functions.timestamps import day_number, hour_number
 from stratolake.layers.bronze import SOURCE_SYSTEM, bronze_key, to_bronze
-from stratolake.layers.silver import hourly_precedence, to_silver
+from stratolake.layers.bundles import BUNDLE, Bundles, pack_keys, unpack_keys
+from stratolake.layers.silver import hourly_order, hourly_precedence, to_silver, with_silver_columns
 from stratolake.operators.joins import balanced_join
 from stratolake.operators.merge import replace_scope
 from stratolake.operators.ranking import first_per_group
+from stratolake.operators.sizing import small_tasks
 from stratolake.plans.incremental import refresh_gold_days
 from stratolake.plans.run import Run
-from stratolake.sources.days import Delivery
+from stratolake.sources.days import Delivery, is_on_days
 from stratolake.sources.schemas import READING_COLUMNS, SET_ASIDE
 from stratolake.sources.scratch import materialize, materialize_measured
 from stratolake.sources.selections import placed_readings
-from stratolake.sources.table import Table
+from stratolake.sources.table import Table, in_place
 from stratolake.streaming.inbox import Batch
 
 
@@ -67,7 +70,14 @@ class HourlySilver:
         if batch.is_in(self.silver):
             return batch.rows
         now = Run().clock
-        firsts = to_silver(to_bronze(batch.rows, now), now, self.rules)
+        bronze = to_bronze(batch.rows, now)
+        bundles = Bundles.plan(bronze)
+        if bundles and self.silver.exists():
+            bundles = Bundles.plan(bronze, self.silver.read(batch.days))
+        if bundles:
+            readings = with_silver_columns(bronze, now, self.rules)
+            return _store_bundled_winners(self.silver, batch, readings, bundles)
+        firsts = to_silver(bronze, now, self.rules)
         key = {"_hour": hour_number(F.col("timestamp")), "_city": F.col("city")}
         return _store_winners(self.silver, batch, firsts, key, hourly_precedence(firsts))
 
@@ -86,6 +96,39 @@ class DailyGold:
         refresh_gold_days(self.silver, self.gold, Delivery(changed), Run(calendar=self.calendar))
 
 
+def _store_bundled_winners(
+    silver: Table, batch: Batch, readings: DataFrame, bundles: Bundles
+) -> DataFrame:
+    """Store those of the ``readings`` that win their hour, and return readings that cover them."""
+    city_hour, order = [BUNDLE, "city", hour_number(F.col("timestamp"))], hourly_order(readings)
+    if not silver.exists():
+        firsts = first_per_group(bundles.gather(readings), city_hour, order).drop(BUNDLE)
+        silver.overwrite(in_place(firsts), batch.tags)
+        return batch.rows
+
+    holders, is_new = silver.read(batch.days), F.col("_is_new")
+    rivals = holders.withColumn("_is_new", F.lit(False)).unionByName(
+        readings.withColumn("_is_new", F.lit(True))
+    )
+    with small_tasks(holders.sparkSession):
+        firsts = first_per_group(bundles.gather(rivals), city_hour, [*order, is_new]).drop(BUNDLE)
+        winners = unpack_keys(materialize(pack_keys(firsts), "winners"))
+        held, kept = _rows_per_day(holders), _rows_per_day(winners.where(~is_new))
+        days = {day for day, count in held.items() if kept.get(day) != count}
+        rows = winners.where(is_new | is_on_days("timestamp", days)).drop("_is_new")
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # A partition of a month or a year holds other days too.
+            return in_place(stored.where(~is_on_days("timestamp", days)).unionByName(new))
+
+        silver.update(rows, replace, days, batch.tags)
+    return winners.where(is_new).drop("_is_new")
+
+
+def _rows_per_day(readings: DataFrame) -> dict[int | None, int]:
+    return dict(readings.groupBy(day_number(F.col("timestamp"))).count().collect())
+
+
 def _store_winners(
     table: Table,
     batch: Batch,
