@@ -78,5 +78,6 @@ def refresh_gold_days(
         return replace_scope(stored, figures, city_days.groups)
 
     days = days_of(city_days.groups, "reporting_day")
-    readings = city_days.readings_in(silver.read(days_within(days, MAX_DAYS_FROM_UTC)))
-    return gold.update(to_gold(readings, run.clock, run.calendar), replace, days, tags)
+    # Summing up before narrowing down shuffles a row per city day instead of one per reading.
+    nearby = to_gold(silver.read(days_within(days, MAX_DAYS_FROM_UTC)), run.clock, run.calendar)
+    return gold.update(rows_in_scope(nearby, city_days.groups.hint("merge")), replace, days, tags)

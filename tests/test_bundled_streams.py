@@ -12,7 +12,7 @@ from stratolake.sources.files import compact_writer
 from stratolake.sources.partitioning import PERIOD_SETTING
 from stratolake.streaming import jobs
 from stratolake.streaming.inbox import Batch
-from tests.support import assert_same_rows, files_by_day, plan_of, settings
+from tests.support import assert_same_rows, files_by_day, frame, plan_of, reading, settings
 
 
 @pytest.fixture
@@ -44,3 +44,11 @@ def test_large_batches_are_stored_from_their_one_shuffle(
     before = files_by_day(sink.silver)
     sink(Batch(readings.where(late), "again"))
     assert files_by_day(sink.silver) == before
+
+
+def test_gold_sums_up_the_readings_before_it_joins_them(spark, folder, written_plans):
+    jobs.gold(folder)(Batch(frame(spark, [reading(1, "Perth", "2025-01-02 03:30")]), "first"))
+    joins = [line for line in written_plans[-1].splitlines() if line.startswith("Left keys")]
+    assert joins
+    steps = written_plans[-1].split("\n\n", 1)[1]
+    assert steps.index("partial_max") < steps.index(joins[0])
