@@ -43,3 +43,12 @@ def test_the_grain_audit_shuffles_only_keys_that_it_cannot_derive(lake):
     lake.bronze.overwrite(lake.bronze.read().withColumn("surrogate_key", F.lit("same")))
     assert scans_of_keys() == 3
     assert values_of(audit.audit_grain(lake).where("layer = 'bronze'"), "repeated_keys") == [1]
+
+
+def test_drift_is_found_against_daily_figures_that_were_rebuilt_once(spark, lake):
+    load_two_readings(lake, "silver", "gold")
+    with settings(spark, {GROUP_ROWS_SETTING: 2}):
+        run_bronze(lake, RUN, frame(spark, [reading(3, "Sydney", "2025-01-02 03:00")]))
+        drift = audit.drift_from_bronze(lake, RUN)
+    assert "/bronze/" not in plan_of(drift)
+    assert values_of(drift, "city") == ["Sydney"]
