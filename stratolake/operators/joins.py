@@ -37,14 +37,18 @@ def balanced_join(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hint: str = ""
 ) -> DataFrame:
     """An inner or left ``balanced_join`` for a left side that may be flooded with copies.
 
     Copies compress so well that adaptive execution, which measures bytes, overlooks them. So the
     hot keys are looked for first. Their left rows stay as spread out as they came, and their right
-    rows are repeated to meet them.
+    rows are repeated to meet them. ``hint`` names a join strategy for Spark.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(hint) if hint else side
+
     if how.startswith(_KEEPS_UNMATCHED_RIGHT):
         raise ValueError("a salted join would repeat unmatched right rows")
     key_hash = F.xxhash64(*keys)
@@ -52,7 +56,7 @@ def salted_join(
         oversized_groups(left, keys).select(key_hash.alias("_hot")).distinct(), "hot-keys"
     )
     if not count:
-        return balanced_join(left, right, keys, how)
+        return balanced_join(left, hinted(right), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(broadcast_if_small(hot, 8 * count), key_hash == F.col("_hot"), "left")
@@ -62,7 +66,7 @@ def salted_join(
     right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
     return balanced_join(
         salted(left, F.spark_partition_id() % salts),
-        salted(right, F.explode(F.sequence(F.lit(0), salts - 1))),
+        hinted(salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")

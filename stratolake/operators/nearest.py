@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratolake.functions.geo import cartesian_km, great_circle_km
 from stratolake.operators.joins import balanced_join, salted_join
 from stratolake.operators.ranking import top_per_group
-from stratolake.operators.sizing import spread
+from stratolake.operators.sizing import small_tasks, spread
 from stratolake.sources.scratch import materialize
 
 _SPOT = ("latitude", "longitude")
@@ -44,7 +44,8 @@ def nearest_neighbours(
     candidates = materialize(candidates.withColumns(cartesian_km(*map(F.col, _SPOT))), "spots")
 
     tie_km = 1e-6 if decimals is None else 10.0**-decimals
-    searches = materialize(_search_radii(candidates, wanted, max_km, tie_km), "searches")
+    with small_tasks(points.sparkSession):
+        searches = materialize(_search_radii(candidates, wanted, max_km, tie_km), "searches")
     distance = great_circle_km(*map(F.col, (*_SPOT, "found.latitude", "found.longitude")))
     pairs = _pairs_in_reach(searches, candidates, key).select(
         *_SPOT,
@@ -58,6 +59,8 @@ def nearest_neighbours(
         .groupBy(*_SPOT)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
     )
+    with small_tasks(points.sparkSession):
+        nearest = materialize(nearest, "nearest")
 
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col(key))
     return (
@@ -85,7 +88,7 @@ def _search_radii(candidates: DataFrame, wanted: int, max_km: float, tie_km: flo
     ]
     to_far_corner = F.sqrt(sum(span * span for span in spans))
     return (
-        salted_join(_in_cells(candidates.where("on_spot = 1"), sizes), full_cells, _CELL, "left")
+        _join_cells(_in_cells(candidates.where("on_spot = 1"), sizes), full_cells, "left")
         .groupBy(*_SPOT, *_AXES)
         .agg((F.least(F.min(to_far_corner), F.lit(max_km)) + 2 * tie_km).alias("radius"))
         .withColumn("size", F.pow(2.0, F.ceil(F.log2("radius"))))
@@ -103,7 +106,12 @@ def _pairs_in_reach(searches: DataFrame, candidates: DataFrame, key: str) -> Dat
     candidate = F.struct(key, *_SPOT, *_AXES).alias("found")
     found = _in_cells(candidates, sizes).select(*_CELL, candidate)
     squared_distance = " + ".join(f"pow({axis} - found.{axis}, 2)" for axis in _AXES)
-    return salted_join(found, searches, _CELL).where(f"{squared_distance} <= radius * radius")
+    return _join_cells(found, searches, "inner").where(f"{squared_distance} <= radius * radius")
+
+
+def _join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    # Spark sizes a side by its points, not by their many cells, and would broadcast it whole.
+    return salted_join(left, right, _CELL, how, hint="merge")
 
 
 def _in_cells(points: DataFrame, sizes: list[float]) -> DataFrame:

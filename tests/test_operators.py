@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stratolake.operators import nearest
 from stratolake.operators.components import with_component
 from stratolake.operators.joins import salted_join
 from stratolake.operators.lookback import with_earlier_row
@@ -22,7 +23,8 @@ from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.operators.svd import NotConvergedError, leading_day_vectors
 from stratolake.operators.totals import with_totals_before
 from stratolake.sources.schemas import SchemaMismatchError
-from tests.support import assert_same_rows, frame, grouped, rows_of, settings, values_of
+from stratolake.sources.scratch import materialize
+from tests.support import assert_same_rows, frame, grouped, plan_of, rows_of, settings, values_of
 
 KEYED = "key string, value int"
 SHUFFLED_JOINS = {
@@ -155,6 +157,21 @@ def test_nearest_neighbours_equal_a_search_of_all_pairs(spark, decimals):
     assert_same_rows(nearest_neighbours(points, "point", 3, 1500, decimals), expected)
 
 
+def test_the_cells_of_a_neighbour_search_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(nearest, "materialize", recording)
+    points = spark.range(20).selectExpr("id", "id / 10 as latitude", "id / 5 as longitude")
+    assert nearest_neighbours(points, "id", 3, 500).count() == 60
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 2
+    assert not any("Broadcast" in plan for plan in joins)
+
+
 def test_least_squares_tells_exact_fits_from_ambiguous_ones(spark):
     rows = [("plane", x, x * x, 5 + 2 * x - 3 * x * x) for x in np.arange(9.0)]
     rows += [("collinear", x, 0.1 * x + 7, 1 + x) for x in np.arange(9.0)]
