@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratolake.operators.slices import SLICE, slice_series
+from stratolake.operators.slices import SLICE, SlicedSeries, slice_series
 
 ORDER = ("timestamp", "id")
 
@@ -28,7 +28,7 @@ def filter_by_neighbours(rows: DataFrame, keys: Sequence[str], condition: Column
     linked = series.rows.withColumns(neighbours)
 
     at_cut = F.expr("previous is null or next is null")
-    mended = _gather(linked.where(at_cut | condition), at_cut).select(
+    mended = _gather(linked.where(at_cut | condition), at_cut, series).select(
         *rows.columns, *(F.coalesce(name, found).alias(name) for name, found in neighbours.items())
     )
     return mended.where(condition)
@@ -55,13 +55,14 @@ def runs(
     pieces = _join_pieces(single_rows, keys, value, max_pause)
 
     at_cut, long_enough = F.expr("_is_first or next is null"), F.col("length") >= min_length
-    wanted = _gather(pieces.where(at_cut | long_enough), at_cut)
+    wanted = _gather(pieces.where(at_cut | long_enough), at_cut, series)
     return _join_pieces(wanted, keys, value, max_pause).where(long_enough).drop(*SLICE, "_is_first")
 
 
-def _gather(rows: DataFrame, at_cut: Column) -> DataFrame:
+def _gather(rows: DataFrame, at_cut: Column, series: SlicedSeries) -> DataFrame:
     """Move each series' rows that lie ``at_cut`` into one slice of their own."""
-    return rows.withColumns({name: F.when(~at_cut, F.col(name)) for name in SLICE})
+    moved = rows.withColumns({name: F.when(~at_cut, F.col(name)) for name in SLICE})
+    return moved.repartition(series.tasks, *SLICE, *series.keys)
 
 
 def _join_pieces(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.timestamps import day_number
 from stratolake.operators.ranking import drop_copies
-from stratolake.operators.sizing import max_group_rows, oversized_groups
+from stratolake.operators.sizing import group_sizes, max_group_rows, tasks_for
 from stratolake.sources.scratch import materialize
 
 _DAY, _PART = "_day", "_part"
@@ -30,6 +30,7 @@ class SlicedSeries:
     keys: Sequence[str]
     order: Sequence[str]
     days_are_split: bool
+    tasks: int
 
     def within_slice(self) -> WindowSpec:
         """A window over one slice of one series, in order."""
@@ -74,20 +75,24 @@ def slice_series(
     ``day`` gives others. Normally each day of a series is a slice, and one shuffle serves both the
     removal of copies and the windows that follow. If any day is oversized, be it from a busy
     series, a stuck clock or a flood of copies, the rows are instead sorted across the cluster and
-    cut by position, which bounds every slice.
+    cut by position, which bounds every slice. The number of tasks follows the number of rows:
+    adaptive execution goes by their compressed bytes and would give each task millions to sort.
     """
     limit = max_group_rows(rows.sparkSession)
     dated = rows.withColumn(_DAY, day_number(F.col(day or order[0])))
     identity = [_DAY, *keys, *order]
 
-    if oversized_groups(dated, [_DAY, *keys]).isEmpty():
-        days = drop_copies(dated.repartition(_DAY, *keys), identity)
+    total, largest = group_sizes(dated, [_DAY, *keys]).agg(F.sum("_rows"), F.max("_rows")).first()
+    tasks = tasks_for(rows.sparkSession, total or 0)
+    if (largest or 0) <= limit:
+        days = drop_copies(dated.repartition(tasks, _DAY, *keys), identity)
         # Sorting by a number first spares the windows most comparisons of the keys themselves.
         numbered = days.withColumn(_PART, F.xxhash64(_DAY, *keys))
-        return SlicedSeries(numbered, keys, order, days_are_split=False)
+        return SlicedSeries(numbered, keys, order, days_are_split=False, tasks=tasks)
 
-    ranges = drop_copies(dated, identity).repartitionByRange(*identity)
+    ranges = drop_copies(dated, identity).repartitionByRange(tasks, *identity)
     position = F.expr(f"monotonically_increasing_id() div {limit}")
     numbered = ranges.sortWithinPartitions(*identity).withColumn(_PART, position)
     # Positions depend on how the sort was spread out, so they are stored before anyone uses them.
-    return SlicedSeries(materialize(numbered, "slices"), keys, order, days_are_split=True)
+    stored = materialize(numbered, "slices")
+    return SlicedSeries(stored, keys, order, days_are_split=True, tasks=tasks)

@@ -10,12 +10,13 @@ from stratolake.layers.bronze import to_bronze
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
 from stratolake.operators.merge import upsert
+from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.plans import queries as plans
 from stratolake.plans.run import Run
 from stratolake.quality import queries as quality
 from stratolake.series import queries as series
 from stratolake.sources.datasets import next_readings, raw_readings
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 CLOCK = Run(date(2025, 1, 6)).pinned().clock
 
@@ -77,3 +78,24 @@ def test_ordered_work_reads_its_rows_once_and_never_pairs_them(spark, awkward, q
     assert plan.count("ReadSchema") == 1
     assert "Join" not in plan
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.stuck_sensor_runs,
+        series.weather_episodes,
+        quality.temperature_spikes,
+    ],
+)
+def test_the_tasks_of_ordered_work_grow_with_its_rows(spark, tmp_path, query):
+    count = 50 * (spark.sparkContext.defaultParallelism + 20)
+    readings = spark.range(count).selectExpr(
+        "id", "string(id) as city", "localtimestamp() as timestamp", "20d as temperature"
+    )
+    path = str(tmp_path / "raw_readings.parquet")
+    readings.selectExpr("*", "'Rain' as weather_category").write.parquet(path)
+    with settings(spark, {GROUP_ROWS_SETTING: 100}):
+        plan = plan_of(query(spark, str(tmp_path)))
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+    assert shuffles == [(str(count // 50), "REPARTITION_BY_NUM")] * 2
