@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratolake.functions.local_days import DEFAULT_CALENDAR, ReportingCalendar
 from stratolake.functions.timestamps import day_number
 from stratolake.plans.lake import Lake
+from stratolake.sources.table import in_place
 
 log = logging.getLogger(__name__)
 
@@ -68,5 +69,6 @@ def _delete(lake: Lake, name: str, expired: Column) -> int:
     per_day = dict(doomed.groupBy(day_number(F.col("timestamp"))).count().collect())
     if per_day:
         tags = table.version().tags | {"revision": lake.revision(name)}
-        table.update(doomed, lambda stored, _: stored.where(~expired), per_day.keys(), tags)
+        days = per_day.keys()
+        table.update(doomed, lambda stored, _: in_place(stored.where(~expired)), days, tags)
     return sum(per_day.values())

@@ -10,9 +10,12 @@ from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.plans import audit
 from stratolake.plans.lake import Lake
 from stratolake.plans.repair import repair_lake
+from stratolake.plans.retention import close_days_before
 from stratolake.plans.run import Run
 from stratolake.plans.stages import STAGES, run_bronze
+from stratolake.sources import table
 from stratolake.sources.datasets import raw_readings
+from stratolake.sources.files import compact_writer
 from tests.support import assert_same_rows, frame, plan_of, reading, settings, values_of
 
 RUN = Run(date(2025, 1, 6)).pinned()
@@ -52,3 +55,17 @@ def test_drift_is_found_against_daily_figures_that_were_rebuilt_once(spark, lake
         drift = audit.drift_from_bronze(lake, RUN)
     assert "/bronze/" not in plan_of(drift)
     assert values_of(drift, "city") == ["Sydney"]
+
+
+def test_closing_days_rewrites_readings_without_a_shuffle(lake, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return compact_writer(rows)
+
+    load_two_readings(lake, "silver", "gold")
+    monkeypatch.setattr(table, "compact_writer", recording)
+    assert close_days_before(lake, date(2025, 1, 3)) == {"bronze": 1, "silver": 1}
+    assert ["Exchange" in plan for plan in plans] == [False] * 3
+    assert values_of(lake.bronze.read(), F.hour("timestamp")) == [23]
