@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratolake.functions.keys import SURROGATE_KEY
 from stratolake.functions.timestamps import day_number
 from stratolake.layers.bronze import bronze_key
+from stratolake.operators.parcels import repartition_in_parcels
 from stratolake.operators.sizing import group_sizes, max_group_rows, rows_per_task, tasks_for
 from stratolake.sources.table import in_place
 
@@ -48,19 +49,26 @@ class Bundles:
 
     def gather(self, readings: DataFrame) -> DataFrame:
         """The readings, partitioned by a new column ``BUNDLE``."""
+        return unpack_keys(self._labelled(readings).repartition(self.tasks, BUNDLE))
+
+    def deal(self, readings: DataFrame) -> DataFrame:
+        """The readings, ready to be stored in their bundles. They travel compressed."""
+        dealt = repartition_in_parcels(self._labelled(readings), self.tasks, BUNDLE)
+        return in_place(unpack_keys(dealt).drop(BUNDLE))
+
+    def _labelled(self, readings: DataFrame) -> DataFrame:
         day = day_number(F.col("timestamp"))
         dated = [number for entry in self.parts.items() if None not in entry for number in entry]
         by_day = F.expr(f"cast(map({', '.join(map(str, dated))}) as map<int, int>)")
         parts = F.when(day.isNull(), self.parts.get(None)).otherwise(F.try_element_at(by_day, day))
         bundle = F.xxhash64(day, F.pmod(F.xxhash64("city"), F.coalesce(parts, F.lit(1))))
-        packed = pack_keys(readings).withColumn(BUNDLE, bundle)
-        return unpack_keys(packed.repartition(self.tasks, BUNDLE))
+        return pack_keys(readings).withColumn(BUNDLE, bundle)
 
 
 def bundled(readings: DataFrame) -> DataFrame:
     """Keyed readings, ready to be stored; in bundles if these suit them."""
     bundles = Bundles.plan(readings)
-    return in_place(bundles.gather(readings).drop(BUNDLE)) if bundles else readings
+    return bundles.deal(readings) if bundles else readings
 
 
 def has_usual_key() -> Column:
