@@ -1,6 +1,6 @@
 """Upserts and scoped replacements that work on plain Parquet.
 
-Both upserts give the rows of a table after a source is merged into it on a key:
+All upserts give the rows of a table after a source is merged into it on a key:
 
 * A source row replaces each stored row with its key in all columns; repeats stay as many.
 * Source rows with a new or null key are appended, repeats included.
@@ -9,10 +9,13 @@ Both upserts give the rows of a table after a source is merged into it on a key:
   source rows come back with ``SET_ASIDE`` true.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratolake.operators.joins import balanced_join, salted_join
 from stratolake.sources.schemas import SET_ASIDE, require_same_columns
@@ -67,16 +70,31 @@ def upsert_in_one_pass(
     spread = F.when(F.isnull(key), F.xxhash64(*stored.columns))
     same_key = Window.partitionBy(*gathered.drop(*both.columns).columns, key, spread)
     counts = {name: count.over(same_key) for name, count in _rows_per_side(key).items()}
-    copies = "case when source_rows != 1 then 1 when _is_stored then 0 else stored_rows end"
-    return (
-        gathered.withColumns(counts)
-        .withColumn("_copies", F.expr(f"if(stored_rows = 0, 1, {copies})").cast("int"))
-        .withColumn("_copy", F.expr("explode(array_repeat(0, _copies))"))
-        .select(
-            *stored.columns,
-            F.expr("not _is_stored and stored_rows > 0 and source_rows > 1").alias(SET_ASIDE),
-        )
-    )
+    return _settled(gathered.withColumns(counts), stored.columns)
+
+
+def upsert_within_tasks(
+    stored: DataFrame, source: DataFrame, key: str, deal: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge where ``deal`` has put the rows, even if Spark doesn't know how it partitions them.
+
+    ``deal`` must bring the rows of a key into one task, and give no task more than fit in memory.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(filter(len, batches))):
+            return
+        rows = pa.Table.from_batches(held)
+        codes = rows[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        has_key, is_stored = rows[key].is_valid().to_numpy(), rows["_is_stored"].to_numpy()
+        for name, on_side in (("stored_rows", is_stored), ("source_rows", ~is_stored)):
+            per_key = np.bincount(codes[on_side & has_key], minlength=len(rows))
+            rows = rows.append_column(name, pa.array(per_key[codes]))
+        yield from rows.to_batches()
+
+    dealt = deal(_both_sides(stored, source))
+    schema = StructType(list(dealt.schema)).add("stored_rows", "long").add("source_rows", "long")
+    return _settled(dealt.mapInArrow(count, schema), stored.columns)
 
 
 def conflicts(stored: DataFrame, source: DataFrame, key: str, *labels: str) -> DataFrame:
@@ -135,6 +153,19 @@ def _rows_per_side(key: str) -> dict[str, Column]:
     }
 
 
+def _settled(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The outcome of a merge, from ``_both_sides`` with the rows per side of each one's key."""
+    copies = "case when source_rows != 1 then 1 when _is_stored then 0 else stored_rows end"
+    return (
+        counted.withColumn("_copies", F.expr(f"if(stored_rows = 0, 1, {copies})").cast("int"))
+        .withColumn("_copy", F.expr("explode(array_repeat(0, _copies))"))
+        .select(
+            *columns,
+            F.expr("not _is_stored and stored_rows > 0 and source_rows > 1").alias(SET_ASIDE),
+        )
+    )
+
+
 def _shared_keys(both: DataFrame, key: str) -> DataFrame:
     """The keys on both sides, with their row counts. Each task sums up its own rows first."""
     counts = [count.alias(name) for name, count in _rows_per_side(key).items()]

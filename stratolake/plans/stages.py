@@ -21,7 +21,12 @@ from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import to_silver
 from stratolake.layers.staging import rows_per_file, to_staging
 from stratolake.layers.stored_silver import merge_winners, silver_from_files
-from stratolake.operators.merge import refuse_conflicts, upsert, upsert_in_one_pass
+from stratolake.operators.merge import (
+    refuse_conflicts,
+    upsert,
+    upsert_in_one_pass,
+    upsert_within_tasks,
+)
 from stratolake.plans.incremental import refresh_gold_days, refresh_silver_hours
 from stratolake.plans.lake import BUILT_FROM, Lake
 from stratolake.plans.run import Run, StageReport
@@ -194,7 +199,7 @@ def _refresh(lake: Lake, run: Run, name: str, refresh: Callable[..., WriteCounts
 def _upsert_readings(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge many readings within the bundles that they are stored in; few, or floods, by a join."""
     if bundles := Bundles.plan(stored, source):
-        return in_place(upsert_in_one_pass(stored, source, key, bundles.gather))
+        return in_place(upsert_within_tasks(stored, source, key, bundles.deal))
     return upsert(stored, source, key)
 
 

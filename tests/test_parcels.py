@@ -5,10 +5,16 @@ from datetime import date
 from stratolake.layers.bronze import to_bronze
 from stratolake.layers.bundles import bundled
 from stratolake.operators import parcels
+from stratolake.operators.merge import upsert_in_one_pass
 from stratolake.operators.parcels import MIN_PARCEL_ROWS, pack_parcels, repartition_in_parcels
+from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.plans.run import Run
+from stratolake.plans.stages import run_bronze
+from stratolake.sources import table
 from stratolake.sources.datasets import raw_readings
-from tests.support import assert_same_rows, plan_of, values_of
+from stratolake.sources.files import compact_writer
+from stratolake.sources.schemas import SET_ASIDE
+from tests.support import assert_same_rows, frame, plan_of, reading, settings, values_of
 
 
 def test_many_rows_of_a_key_travel_as_one_and_few_as_they_are(spark):
@@ -44,3 +50,32 @@ def test_a_large_load_is_packed_before_its_one_shuffle(spark, awkward, bundling)
     (shuffle,) = (step for step in steps if "Exchange" in step)
     assert "_parcel" in shuffle
     assert_same_rows(bundled(rows).drop("is_in_place"), rows)
+
+
+def test_a_large_merge_shuffles_parcels_and_follows_the_rules(spark, lake, monkeypatch):
+    steps = []
+
+    def recording(rows):
+        steps[:] = plan_of(rows).split("\n\n")[1:]
+        return compact_writer(rows)
+
+    def export(cycle: int):
+        rows = [
+            reading(1, city, f"2025-01-02 03:00:00.{moment:06}", temperature=cycle + copy)
+            for city in ("Perth", "Sydney", None)
+            for moment in range(2 * MIN_PARCEL_ROWS)
+            for copy in range(moment % cycle)
+        ]
+        return frame(spark, rows).coalesce(1)
+
+    monkeypatch.setattr(table, "compact_writer", recording)
+    loads = [(Run(date(2025, 1, day)).pinned(), export(day)) for day in (3, 4)]
+    with settings(spark, {GROUP_ROWS_SETTING: 1000}):
+        for run, rows in loads:
+            run_bronze(lake, run, rows)
+    (shuffle,) = (step for step in steps if "Exchange" in step)
+    assert "_parcel#" in shuffle
+    stored, source = (to_bronze(rows, run.clock) for run, rows in loads)
+    merged = upsert_in_one_pass(stored, source, "surrogate_key")
+    assert_same_rows(lake.bronze.read(), merged.where(f"not {SET_ASIDE}").drop(SET_ASIDE))
+    assert_same_rows(lake.bronze.read_set_aside(), merged.where(SET_ASIDE).drop(SET_ASIDE))
