@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratolake.layers.bi import to_bi
 from stratolake.layers.bronze import to_bronze
 from stratolake.layers.gold import to_gold
 from stratolake.layers.silver import with_silver_columns
 from stratolake.operators.merge import upsert_in_one_pass
 from stratolake.operators.sizing import GROUP_ROWS_SETTING
 from stratolake.plans.run import Run
-from stratolake.plans.stages import run_gold
+from stratolake.plans.stages import run_bi, run_gold
 from stratolake.sources import table
 from stratolake.sources.files import compact_writer
 from stratolake.sources.schemas import SET_ASIDE
@@ -71,3 +72,10 @@ def test_a_key_that_does_not_follow_from_its_row_still_matches(spark, lake, shuf
     lake.gold.overwrite(stored)
     run_gold(lake, SECOND, silver_of(spark, SECOND))
     assert_merged(lake.gold, stored, gold_of(spark, SECOND))
+
+
+def test_the_dashboard_rows_are_moved_once(spark, lake, shuffles):
+    for run in (FIRST, SECOND):
+        run_bi(lake, run, gold_of(spark, run))
+    assert shuffles == [["_bundle"]] * 2
+    assert_merged(lake.bi, *(to_bi(gold_of(spark, run), run.clock) for run in (FIRST, SECOND)))
